@@ -1,0 +1,213 @@
+"""The sums that decide one level of many trees, and the best splits that follow from them.
+
+A histogram has one row per statistic: the summed target, the number of rows, and for boosting
+the summed curvature. Its columns run through the bins of each candidate feature of each node.
+All sums are of whole numbers or of multiples of ``GRID``, so their order does not change them
+and the trees do not depend on how the rows are partitioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from types import SimpleNamespace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from rarecast.kernels.batches import matrix
+from rarecast.kernels.predictors import descend, descend_by_mask, sigmoid
+
+GRID = 2.0**-20
+NO_CUT = 255
+POISSON_BITS = 12
+POISSON_TABLE_ROWS = 64
+
+
+class Splits(NamedTuple):
+    """Per node: the feature, its last bin that goes left, the gain and both children's values."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    children: np.ndarray
+
+
+def best_splits(histogram: np.ndarray, candidates: np.ndarray, bin_counts: np.ndarray) -> Splits:
+    """The split of each node that most reduces the target's squared error.
+
+    On a 0/1 target that is the Gini criterion. ``candidates`` has a row of features per node.
+    """
+    lengths = bin_counts[candidates].ravel()
+    ends = lengths.cumsum()
+    starts = ends - lengths
+    running = histogram.cumsum(axis=1, dtype=float)
+    left = running - np.repeat(running[:, starts] - histogram[:, starts], lengths, axis=1)
+    right = np.repeat(running[:, ends - 1], lengths, axis=1) - running
+
+    sizes = left[1] * right[1] * (left[1] + right[1])
+    gain = _ratio((left[0] * right[1] - right[0] * left[1]) ** 2, sizes)
+    firsts = starts[:: candidates.shape[1]]
+    most = np.maximum.reduceat(gain, firsts)
+    is_best = gain == np.repeat(most, np.diff(firsts, append=len(gain)))
+    best = np.minimum.reduceat(np.where(is_best, np.arange(len(gain)), len(gain)), firsts)
+    # Without any gain everything goes left, as it does after a feature's last bin.
+    best = np.where(most > 0, best, ends[:: candidates.shape[1]] - 1)
+
+    chosen = np.searchsorted(ends, best, side="right")
+    values = [_ratio(side[0, best], side[-1, best]) for side in (left, right)]
+    cut = np.where(most > 0, best - starts[chosen], NO_CUT).astype(np.uint8)
+    feature = candidates.ravel()[chosen].astype(np.int16)
+    return Splits(feature, cut, most.astype(np.float32), np.column_stack(values).ravel())
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.divide(part, whole, out=np.zeros(len(part)), where=whole > 0)
+
+
+def forest_block(table: pa.Table) -> SimpleNamespace:
+    return SimpleNamespace(
+        bins=np.ascontiguousarray(matrix(table["bins"]).T, np.uint8),
+        label=table["label"].to_numpy().astype(np.uint8),
+        weight=table["weight"].to_numpy(),
+        lot=table["lot"].to_numpy().astype(np.uint64),
+    )
+
+
+def _poisson_table() -> np.ndarray:
+    """Row n holds evenly spaced quantiles of the Poisson distribution with mean n."""
+    levels = (np.arange(2**POISSON_BITS) + 0.5) / 2**POISSON_BITS
+    steps = np.arange(1, 3 * POISSON_TABLE_ROWS)
+    masses = (np.cumprod([np.exp(-n), *(n / steps)]) for n in range(POISSON_TABLE_ROWS + 1))
+    return np.array([np.searchsorted(mass.cumsum(), levels) for mass in masses], np.uint8)
+
+
+class ForestLevel(NamedTuple):
+    """One level of the forests of all fits. ``grown`` has their (feature, cut) arrays so far."""
+
+    grown: Mapping[int, tuple[np.ndarray, np.ndarray]]
+    level: int
+    bin_counts: np.ndarray
+    seed: int
+
+    def candidates(self, tree: int) -> np.ndarray:
+        """The square root of the features for each node, drawn alike in every task."""
+        features = len(self.bin_counts)
+        random = np.random.default_rng([self.seed, tree, self.level + 1])
+        return random.random((2**self.level, features)).argsort(axis=1)[:, : int(features**0.5)]
+
+    def histograms(self, pair: tuple[int, SimpleNamespace]) -> Iterator[tuple]:
+        """Per tree, the class counts of its bootstrap sample.
+
+        A bootstrap draws each row a Poisson(1) number of times, and so n equal rows Poisson(n)
+        times. The draw is read from a hash, which makes it the same at every level.
+        """
+        fit, block = pair
+        rows, table = len(block.label), _poisson_table()
+        tabled = np.minimum(block.weight, POISSON_TABLE_ROWS)
+        table_start = tabled << POISSON_BITS
+        stretch = np.sqrt(block.weight / tabled)
+        shift, any_beyond = block.weight - tabled * stretch, stretch.max() > 1
+        for tree, (feature, cut) in enumerate(zip(*self.grown[fit])):
+            mixer = np.random.default_rng([self.seed, tree]).integers(2**64, dtype=np.uint64) | 1
+            quantile = (block.lot * mixer) >> np.uint64(64 - POISSON_BITS)
+            drawn = table.take(table_start + quantile.view(np.int64))
+            if any_beyond:
+                drawn = np.rint(drawn * stretch + shift)
+            in_bag = np.flatnonzero(drawn > 0)
+            drawn, label = drawn.take(in_bag).astype(float), block.label.take(in_bag)
+            node = descend(feature, cut, block.bins, self.level).take(in_bag) - 2**self.level
+
+            candidates = self.candidates(tree)
+            lengths = self.bin_counts[candidates]
+            starts = lengths.cumsum().reshape(lengths.shape) - lengths
+            counts = np.zeros(2 * lengths.sum())
+            for column_start, slot_start in zip(candidates.T * rows, starts.T * 2):
+                bins = block.bins.take(column_start.take(node) + in_bag)
+                counts += np.bincount(slot_start.take(node) + (2 * bins + label), drawn, len(counts))
+            yield (fit, tree), np.array([counts[1::2], counts[::2] + counts[1::2]])
+
+    def splits(self, key: tuple[int, int], histogram: np.ndarray) -> Splits:
+        return best_splits(histogram, self.candidates(key[1]), self.bin_counts)
+
+
+def boosting_block(measures: int, ensembles: int, table: pa.Table) -> SimpleNamespace:
+    """Few combinations of the 0/1 features occur, so a row keeps just the number of its own."""
+    bins = matrix(table["bins"]).astype(np.uint8)
+    packed = np.packbits(bins[:, measures:], axis=1)
+    _, examples, pattern = np.unique(packed, axis=0, return_index=True, return_inverse=True)
+    weight = table["weight"].to_numpy()
+    return SimpleNamespace(
+        measures=np.ascontiguousarray(bins[:, :measures].T),
+        patterns=np.ascontiguousarray(bins[examples, measures:].T),
+        pattern=pattern.astype(np.min_scalar_type(len(examples))),
+        label=table["label"].to_numpy().astype(np.uint8),
+        weight=weight.astype(np.min_scalar_type(weight.max())),
+        log_odds=np.zeros((ensembles, len(bins)), np.float32),
+    )
+
+
+class _Columns(dict):
+    """The bins of a boosting block by feature, spelling out a 0/1 feature when it is first read."""
+
+    def __init__(self, block: SimpleNamespace):
+        super().__init__(enumerate(block.measures))
+        self.block = block
+
+    def __missing__(self, feature: int) -> np.ndarray:
+        bits = self.block.patterns[feature - len(self.block.measures)]
+        return self.setdefault(feature, bits.take(self.block.pattern))
+
+
+class BoostingLevel(NamedTuple):
+    """One level of the newest tree of every ensemble.
+
+    ``recent`` has, per fit and ensemble, the (feature, cut, value) arrays of the trees that the
+    blocks' log odds do not include yet. The last of them is the one being grown.
+    """
+
+    recent: Mapping[int, Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+    level: int
+    depth: int
+    bin_counts: np.ndarray
+
+    def _log_odds(self, fit: int, block: SimpleNamespace, columns: _Columns) -> np.ndarray:
+        log_odds = block.log_odds.copy()
+        for own, trees in zip(log_odds, self.recent[fit]):
+            for feature, cut, value in list(zip(*trees))[:-1]:
+                leaf = descend_by_mask(feature, cut, columns, len(own), self.depth)
+                own += value.astype(np.float32).take(leaf)
+        return log_odds
+
+    def catch_up(self, pair: tuple[int, SimpleNamespace]) -> tuple[int, SimpleNamespace]:
+        """The block with the finished recent trees added to its log odds."""
+        fit, block = pair
+        log_odds = self._log_odds(fit, block, _Columns(block))
+        return fit, SimpleNamespace(**{**vars(block), "log_odds": log_odds})
+
+    def histograms(self, pair: tuple[int, SimpleNamespace]) -> Iterator[tuple]:
+        """Per ensemble, the residuals, rows and curvature of the log loss in every bin."""
+        fit, block = pair
+        columns, nodes = _Columns(block), 2**self.level
+        weight, bits = block.weight.astype(float), block.patterns.T.astype(float)
+        bins_of_pattern = np.stack([1 - bits, bits], axis=2).reshape(len(bits), -1)
+        codes = [*zip(block.measures, self.bin_counts), (block.pattern, len(bits))]
+        codes = [(code.astype(np.intp) * nodes, size) for code, size in codes]
+
+        for ensemble, log_odds in enumerate(self._log_odds(fit, block, columns)):
+            probability = (np.rint(sigmoid(log_odds) / GRID) * GRID).clip(GRID, 1 - GRID)
+            curvature = np.rint(probability * (1 - probability) / GRID) * GRID
+            amounts = (weight * (block.label - probability), weight, weight * curvature)
+            feature, cut, _ = (array[-1] for array in self.recent[fit][ensemble])
+            node = descend_by_mask(feature, cut, columns, len(weight), self.level) - nodes
+            sums = []
+            for code, size in codes:
+                slot = code + node
+                by_code = [np.bincount(slot, amount, size * nodes) for amount in amounts]
+                sums.append(np.reshape(by_code, (3, size, nodes)).transpose(0, 2, 1))
+            sums[-1] = sums[-1] @ bins_of_pattern
+            yield (fit, ensemble), np.concatenate(sums, axis=2).reshape(3, -1)
+
+    def splits(self, _: tuple[int, int], histogram: np.ndarray) -> Splits:
+        every_feature = np.tile(np.arange(len(self.bin_counts)), (2**self.level, 1))
+        return best_splits(histogram, every_feature, self.bin_counts)
