@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -20,6 +21,28 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def column_names(wanted: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Names that fit on a header line and that case-blind readers can tell apart.
+
+    'Yes' and 'yes' are different values, but Spark and most other tools take columns named
+    after them for the same one. The later name gets a suffix: ``ever_married_yes~2``.
+    """
+
+    def caseless(name: str) -> str:
+        return name.upper().casefold()
+
+    names, taken = [], {caseless(name) for name in reserved}
+    for name in wanted:
+        base = candidate = re.sub(r"[\r\n]", " ", name)
+        copies = 1
+        while caseless(candidate) in taken:
+            copies += 1
+            candidate = f"{base}~{copies}"
+        taken.add(caseless(candidate))
+        names.append(candidate)
+    return names
+
+
 def require_columns(rows: DataFrame, *names: str) -> None:
     absent = [name for name in names if name not in rows.columns]
     if absent:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ranks ignore differences beyond this many decimals, which summation order can cause.
+RANK_DECIMALS = 9
+
 
 def is_finite(value: Column) -> Column:
     """Two plain comparisons, which reach the Parquet scan. Spark sorts NaN above infinity."""
@@ -26,6 +30,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def add_up(parts: Sequence[Column]) -> Column:
+    """A balanced sum, since a chain of thousands of additions would overflow Spark's analyser."""
+    middle = len(parts) // 2
+    return add_up(parts[:middle]) + add_up(parts[middle:]) if middle else parts[0]
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 

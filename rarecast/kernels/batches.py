@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -18,6 +18,11 @@ def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def unpack_bits(words: np.ndarray, count: int) -> np.ndarray:
+    """The lowest ``count`` bits of each row of packed words, as zeros and ones."""
+    return np.unpackbits(words.astype("<i8").view(np.uint8), axis=1, count=count, bitorder="little")
+
+
 def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     """For each distinct value, the positions that hold it, in ascending order."""
     order = np.argsort(values, kind="stable")

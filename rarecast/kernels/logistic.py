@@ -11,64 +11,91 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from rarecast.kernels.batches import matrix
-from rarecast.kernels.predictors import sigmoid
+from rarecast.kernels.batches import matrix, unpack_bits
 
 MAX_PASSES = 100
 # Convergence is quadratic, so after a step this small the error is about its square.
 LAST_STEP = 1e-4
+# Rows are unpacked in runs short enough to stay in the processor's cache.
+RUN_ROWS = 2048
 
+Block = Mapping[str, np.ndarray]
 
-def build_block(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    features = matrix(table["features"])
-    design = np.column_stack([np.ones(len(features)), features])
-    return design, table["label"].to_numpy(), table["weight"].to_numpy()
 
+def build_block(table: pa.Table) -> Block:
+    columns = zip(table.column_names, table.columns)
+    return {n: matrix(c) if pa.types.is_list(c.type) else c.to_numpy() for n, c in columns}
 
-def loss_terms(block: tuple, coefficients: np.ndarray) -> np.ndarray:
+
+def _design(run: Block, width: int) -> np.ndarray:
+    """One row per coefficient and one column per training row."""
+    measures = run["measures"].shape[1]
+    design = np.ones((width, len(run["label"])))
+    design[1 : 1 + measures] = run["measures"].T
+    bits = design[1 + measures :]
+    bits[:] = unpack_bits(run["bits"], len(bits)).T
+    if "gap" in run:
+        mixed = np.flatnonzero((run["bits"] != run["neighbor_bits"]).any(axis=1))
+        others = unpack_bits(run["neighbor_bits"][mixed], len(bits)).T
+        bits[:, mixed] += run["gap"][mixed] * (others - bits[:, mixed])
+    return design
+
+
+def loss_terms(block: Block, coefficients: np.ndarray) -> np.ndarray:
     """Per row of ``coefficients``: the block's weighted loss, gradient and flattened Hessian."""
-    design, label, weight = block
-    terms = []
-    for log_odds in coefficients @ design.T:
-        probability = sigmoid(log_odds)
-        loss = weight @ (np.logaddexp(0, log_odds) - label * log_odds)
-        gradient = (weight * (probability - label)) @ design
-        curved = design * np.sqrt(weight * probability * (1 - probability))[:, None]
-        terms.append(np.concatenate([[loss], gradient, (curved.T @ curved).ravel()]))
-    return np.array(terms)
+    problems, width = coefficients.shape
+    terms = np.zeros((problems, 1 + width + width**2))
+    for start in range(0, len(block["label"]), RUN_ROWS):
+        run = {name: values[start : start + RUN_ROWS] for name, values in block.items()}
+        design, label, weight = _design(run, width), run["label"], run["weight"]
+        log_odds = coefficients @ design
+        tail = np.exp(-np.abs(log_odds))
+        probability = np.where(log_odds > 0, 1, tail) / (1 + tail)
+        terms[:, 0] += (np.log1p(tail) + ((log_odds > 0) - label) * log_odds) @ weight
+        terms[:, 1 : 1 + width] += (weight * (probability - label)) @ design.T
+        for own, root_curvature in zip(terms, np.sqrt(weight * tail) / (1 + tail)):
+            curved = design * root_curvature
+            own[1 + width :] += (curved @ curved.T).ravel()
+    return terms
 
 
 def keyed_loss_terms(coefficients: Mapping[int, np.ndarray], pair: tuple) -> Iterator[tuple]:
     fit, block = pair
-    yield fit, loss_terms(block, coefficients[fit])
+    if fit in coefficients:
+        yield fit, loss_terms(block, coefficients[fit])
 
 
-def minimise(evaluate: Callable[[np.ndarray], np.ndarray], cs: np.ndarray, width: int) -> np.ndarray:
-    """The optimum of one problem per entry of ``cs``, given their summed :func:`loss_terms`.
+def minimise(
+    evaluate: Callable[[np.ndarray, np.ndarray], np.ndarray], cs: np.ndarray, width: int
+) -> np.ndarray:
+    """The optimum of one problem per entry of ``cs``.
 
-    A step that makes a problem's objective worse is halved until it does not.
+    ``evaluate`` takes the numbers of the unsolved problems and their trial coefficients, and
+    returns their summed :func:`loss_terms`. A step that makes things worse is halved.
     """
     penalised = np.arange(width) > 0
     accepted, step = np.zeros((2, len(cs), width))
-    lowest = np.full(len(cs), np.inf)
+    lowest, unsolved = np.full(len(cs), np.inf), np.arange(len(cs))
     for _ in range(MAX_PASSES):
-        trial = accepted + step
-        terms = cs[:, None] * evaluate(trial)
+        trial = accepted[unsolved] + step[unsolved]
+        terms = cs[unsolved, None] * evaluate(unsolved, trial)
         objective = terms[:, 0] + (trial**2 @ penalised) / 2
-        gradient = terms[:, 1 : width + 1] + trial * penalised
-        hessian = terms[:, width + 1 :].reshape(-1, width, width) + np.diag(penalised)
-
-        improved = objective <= lowest * (1 + 1e-10)
-        accepted[improved], lowest[improved] = trial[improved], objective[improved]
-        step[improved] = -np.linalg.solve(hessian[improved], gradient[improved, :, None])[..., 0]
-        step[~improved] /= 2
-        if np.abs(step).max() < LAST_STEP:
+        gradient = terms[:, 1 : 1 + width] + trial * penalised
+        hessian = terms[:, 1 + width :].reshape(-1, width, width) + np.diag(penalised)
+
+        better = objective <= lowest[unsolved] * (1 + 1e-10)
+        moved = unsolved[better]
+        accepted[moved], lowest[moved] = trial[better], objective[better]
+        step[moved] = -np.linalg.solve(hessian[better], gradient[better, :, None])[..., 0]
+        step[unsolved[~better]] /= 2
+        unsolved = np.flatnonzero(~(np.abs(step).max(axis=1) < LAST_STEP))
+        if not len(unsolved):
             return accepted + step
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def fit_group(c: float, group: pa.Table) -> pa.Table:
+def fit_group(group: pa.Table, c: float, width: int) -> pa.Table:
     """Fit one group that is small enough for a single task."""
     block = build_block(group)
-    optimum = minimise(lambda trial: loss_terms(block, trial), np.array([c]), block[0].shape[1])
+    optimum = minimise(lambda _, trial: loss_terms(block, trial), np.array([c]), width)
     return pa.table({"fit": group["fit"].slice(0, 1), "coefficients": optimum.tolist()})

@@ -1,30 +1,28 @@
 """Cutting feature space into cells, and searching one cell for nearest neighbours.
 
-A point here is its features followed by a hash of its id. The hash weighs nothing in distances;
-it only lets a cell full of identical points be cut like any other.
+A point is its measures followed by its 0/1 features. ``weights`` scale the measures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from rarecast.kernels.batches import matrix, rows_by_value
+from rarecast.kernels.batches import matrix, rows_by_value, unpack_bits
 
-LEAF_POINTS = 256
+LEAF_POINTS = 192
 QUERY_BATCH = 512
 
 
-def as_points(features: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    hashes = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
-    return np.column_stack([features, hashes])
+def as_points(measures: pa.Array, bits: pa.Array, bit_count: int) -> np.ndarray:
+    return np.column_stack([matrix(measures), unpack_bits(matrix(bits), bit_count)])
 
 
 class Cut(NamedTuple):
-    """Points up to ``left_end`` go to node ``left``; the rest, from ``right_start``, to the next."""
+    """Points up to ``left_end`` go to node ``left``, those from ``right_start`` to the next."""
 
     axis: int
     left_end: float
@@ -32,32 +30,32 @@ class Cut(NamedTuple):
     left: int
 
 
-def _choose_cut(points: np.ndarray, weights: np.ndarray, measures: int, least: int) -> tuple:
+def _choose_cut(points: np.ndarray, weights: np.ndarray, least: int) -> tuple | None:
     """Prefer a 0/1 feature, whose sides are a whole unit apart; else halve the widest measure."""
-    size = len(points)
-    ones = points[:, measures:-1].sum(axis=0)
+    size, measures = len(points), len(weights)
+    ones = points[:, measures:].sum(axis=0)
     smaller_side = np.minimum(ones, size - ones)
     if smaller_side.max(initial=0) >= least:
         return measures + int(smaller_side.argmax()), 0.0, 1.0
-    widths = points[:, :measures].std(axis=0) * weights[:measures]
-    for axis in [*np.argsort(-widths).tolist(), points.shape[1] - 1]:
+    widths = points[:, :measures].std(axis=0) * weights
+    for axis in np.argsort(-widths).tolist():
         values, counts = np.unique(points[:, axis], return_counts=True)
         smaller_side = np.minimum(counts.cumsum(), size - counts.cumsum())
         if smaller_side.max() >= least:
-            break
-    middle = float(values[smaller_side.argmax()])
-    return axis, middle, middle
+            middle = float(values[smaller_side.argmax()])
+            return axis, middle, middle
+    return None
 
 
-def cut_space(
-    points: np.ndarray, weights: np.ndarray, measures: int, least: int, most: int
-) -> list[Cut | None]:
-    """A k-d tree whose cells, the None entries, hold ``least`` to ``most`` of the points."""
+def cut_space(points: np.ndarray, weights: np.ndarray, least: int, most: int) -> list[Cut | None]:
+    """A k-d tree whose cells, the None entries, hold about ``least`` to ``most`` of the points."""
     nodes, waiting = [None], [(0, points)]
     while waiting:
         node, own = waiting.pop()
-        if len(own) > max(most, 2 * least):
-            cut = nodes[node] = Cut(*_choose_cut(own, weights, measures, least), len(nodes))
+        if len(own) <= most:
+            continue
+        if chosen := _choose_cut(own, weights, least) or _choose_cut(own, weights, 1):
+            cut = nodes[node] = Cut(*chosen, len(nodes))
             goes_left = own[:, cut.axis] <= cut.left_end
             nodes += [None, None]
             waiting += [(cut.left, own[goes_left]), (cut.left + 1, own[~goes_left])]
@@ -91,16 +89,58 @@ def cells_in_reach(
         if cut is None:
             yield node, rows
             continue
-        x = points[rows, cut.axis]
+        x, weight = points[rows, cut.axis], weights[cut.axis] if cut.axis < len(weights) else 1
         low, high = box.get(cut.axis, (-np.inf, np.inf))
         so_far = (x - x.clip(low, high)) ** 2
         for child, side in enumerate([(low, cut.left_end), (cut.right_start, high)], cut.left):
-            further = ((x - x.clip(*side)) ** 2 - so_far) * weights[cut.axis] ** 2
+            further = ((x - x.clip(*side)) ** 2 - so_far) * weight**2
             waiting.append((child, rows, distance + further, {**box, cut.axis: side}))
 
 
+def _squared_distances(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Measures by differences and 0/1 features by counting, so equal points give exactly 0."""
+    bits_a, bits_b = a[:, len(weights) :], b[:, len(weights) :]
+    total = bits_a.sum(axis=1)[:, None] + (1 - 2 * bits_a) @ bits_b.T
+    for axis, weight in enumerate(weights):
+        total += ((a[:, axis, None] - b[:, axis].copy()) * weight) ** 2
+    return total
+
+
+def _nearest(
+    points: np.ndarray, residents: np.ndarray, weights: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances and positions of each point's k nearest residents, padded with infinity.
+
+    A cell is searched the way the whole space is: the own leaf, then the leaves in reach.
+    """
+    best, found = np.full((len(points), k), np.inf), np.zeros((len(points), k), np.intp)
+    if not len(residents):
+        return best, found
+    nodes = cut_space(points[residents], weights, 4 * k, LEAF_POINTS)
+    homes = home_cells(nodes, points)
+    members = {leaf: residents[at] for leaf, at in rows_by_value(homes[residents]).items()}
+
+    def compare(others: np.ndarray, rows: np.ndarray) -> None:
+        for start in range(0, len(rows), QUERY_BATCH):
+            batch = rows[start : start + QUERY_BATCH]
+            distance = _squared_distances(points[batch], points[others], weights)
+            distance[batch[:, None] == others] = np.inf
+            pool = np.hstack([best[batch], distance])
+            pooled = np.hstack([found[batch], np.broadcast_to(others, distance.shape)])
+            for slot in range(k):
+                nearest = np.arange(len(batch)), pool.argmin(axis=1)
+                best[batch, slot], found[batch, slot] = pool[nearest], pooled[nearest]
+                pool[nearest] = np.inf
+
+    for leaf, rows in rows_by_value(homes).items():
+        compare(members[leaf], rows)
+    for leaf, rows in cells_in_reach(nodes, points, weights, best[:, -1]):
+        compare(members[leaf], rows[homes[rows] != leaf])
+    return best, found
+
+
 class Search(NamedTuple):
-    """One neighbour search: the cells, each fit's axis weights, and how many to find.
+    """One neighbour search: the cells, each fit's weights, and how many neighbours to find.
 
     Other cells are visited only where they could hold a point ``1 + slack`` times nearer than
     the worst neighbour found at home, so a slack of 0 is exact.
@@ -108,83 +148,38 @@ class Search(NamedTuple):
 
     nodes: list[Cut | None]
     weights: Mapping[int, np.ndarray]
-    measures: int
+    bit_count: int
     neighbors: int
     slack: float
 
-    def homes(self, features: pa.Array, ids: pa.Array) -> pa.Array:
-        return pa.array(home_cells(self.nodes, as_points(matrix(features), ids.to_numpy())))
+    def homes(self, measures: pa.Array, bits: pa.Array) -> pa.Array:
+        return pa.array(home_cells(self.nodes, as_points(measures, bits, self.bit_count)))
 
     def plan_visits(self, cell: pa.Table) -> pa.Table:
         """Repeat each of a cell's points once per other cell that may hold a nearer neighbour."""
-        points, ids, weights = self._unpack(cell)
-        everyone = np.ones(len(ids), bool)
-        distances, _ = self._nearest(points, ids, weights, everyone)
+        cell, points, weights = self._unpack(cell)
+        everyone = np.arange(len(points))
+        distances, _ = _nearest(points, everyone, weights, self.neighbors)
         reach = distances[:, -1] / (1 + self.slack) ** 2
         home = cell["cell"][0].as_py()
-        visits = dict(cells_in_reach(self.nodes, points, weights, reach))
-        visits[home] = np.arange(len(ids))
+        visits = {**dict(cells_in_reach(self.nodes, points, weights, reach)), home: everyone}
         cells = np.repeat(list(visits), [len(rows) for rows in visits.values()]).astype(np.int32)
         visitors = cell.drop_columns("cell").take(np.concatenate(list(visits.values())))
         return visitors.append_column("cell", [cells]).append_column("resident", [cells == home])
 
-    def answer_visits(self, cell: pa.Table) -> pa.Table:
-        """For each point in a cell, resident or visiting, its nearest other residents."""
-        points, ids, weights = self._unpack(cell)
-        distances, found = self._nearest(points, ids, weights, cell["resident"].to_numpy())
+    def answer_visits(self, cell: pa.Table, columns: Sequence[str]) -> pa.Table:
+        """Each point in a cell, resident or visiting, beside its nearest other residents."""
+        cell, points, weights = self._unpack(cell)
+        residents = np.flatnonzero(cell["resident"].to_numpy())
+        distances, found = _nearest(points, residents, weights, self.neighbors)
         rows, slots = np.nonzero(np.isfinite(distances))
-        return pa.table(
-            {
-                "fit": cell["fit"].take(rows),
-                "id": ids[rows],
-                "neighbor_id": found[rows, slots],
-                "distance": np.sqrt(distances[rows, slots]),
-            }
-        )
-
-    def _unpack(self, cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = cell["id"].to_numpy()
-        return as_points(matrix(cell["features"]), ids), ids, self.weights[cell["fit"][0].as_py()]
-
-    def _nearest(
-        self, points: np.ndarray, ids: np.ndarray, weights: np.ndarray, resident: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances and ids of each point's nearest residents, padded with infinity.
-
-        The cell is searched the way the whole space is: the own leaf, then the leaves in reach.
-        """
-        k = self.neighbors
-        best = np.full((len(ids), k), np.inf)
-        best_ids = np.zeros((len(ids), k), np.int64)
-        residents = np.flatnonzero(resident)
-        if not len(residents):
-            return best, best_ids
-        residents = residents[np.argsort(ids[residents])]
-        nodes = cut_space(points[residents], weights, self.measures, 4 * k, LEAF_POINTS)
-        homes = home_cells(nodes, points)
-        members = {leaf: residents[at] for leaf, at in rows_by_value(homes[residents]).items()}
-
-        def compare(leaf: int, rows: np.ndarray) -> None:
-            for start in range(0, len(rows), QUERY_BATCH):
-                batch, others = rows[start : start + QUERY_BATCH], members[leaf]
-                distance = self._squared_distances(points[batch], points[others], weights)
-                distance[batch[:, None] == others] = np.inf
-                pool = np.hstack([best[batch], distance])
-                pool_ids = np.hstack([best_ids[batch], np.broadcast_to(ids[others], distance.shape)])
-                nearest = np.argpartition(pool, range(k), axis=1)[:, :k]
-                best[batch] = np.take_along_axis(pool, nearest, axis=1)
-                best_ids[batch] = np.take_along_axis(pool_ids, nearest, axis=1)
-
-        for leaf, rows in rows_by_value(homes).items():
-            compare(leaf, rows)
-        for leaf, rows in cells_in_reach(nodes, points, weights, best[:, -1]):
-            compare(leaf, rows[homes[rows] != leaf])
-        return best, best_ids
-
-    def _squared_distances(self, a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Measures by differences and 0/1 features by counting, so equal points give exactly 0."""
-        bits_a, bits_b = a[:, self.measures : -1], b[:, self.measures : -1]
-        total = bits_a.sum(axis=1)[:, None] + bits_b.sum(axis=1) - 2 * bits_a @ bits_b.T
-        for axis in range(self.measures):
-            total += ((a[:, axis, None] - b[:, axis]) * weights[axis]) ** 2
-        return total
+        answers = cell.select(["fit", *columns]).take(rows)
+        for name in columns:
+            answers = answers.append_column(f"neighbor_{name}", cell[name].take(found[rows, slots]))
+        return answers.append_column("distance", [np.sqrt(distances[rows, slots])])
+
+    def _unpack(self, cell: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """Sorting makes the choice among equally near points independent of the shuffle."""
+        cell = cell.sort_by("id")
+        points = as_points(cell["measures"], cell["bits"], self.bit_count)
+        return cell, points, self.weights[cell["fit"][0].as_py()]

@@ -46,7 +46,9 @@ class Blocks:
         self._release_superseded()
         self._pairs.unpersist()
 
-    def reduce(self, statistic: Statistic, finish: Callable, result_bytes: int) -> dict:
+    def reduce(
+        self, statistic: Statistic, result_bytes: int, finish: Callable = lambda _, total: total
+    ) -> dict:
         """Sum the arrays of ``statistic`` by key, and return ``finish(key, total)`` per key.
 
         ``result_bytes`` bounds what one partition yields. While all partitions together stay

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +24,35 @@ def null_non_finite(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name).cast("double")) for name in measures})
 
 
-def fill_value(rows: DataFrame, settings: Settings) -> float | None:
-    """What stands in for a missing value of the fill column, or None to leave the gaps.
-
-    The strategy is 'mean', 'median' or 'approx_median'; any other warns and fills nothing.
-    """
-    name, strategy = settings.fill_column, settings.fill_strategy
-    if not present(rows, [name], "Filling"):
-        return None
-    values = rows.select(finite(F.col(name).cast("double")).alias(name))
+def fill_aggregate(value: Column, settings: Settings) -> Column:
+    """Aggregate: the fill by a strategy that takes one pass. An unknown one warns and gives null."""
+    strategy = settings.fill_strategy
     if strategy == "mean":
-        statistic = values.agg(mean(F.col(name)))
-    elif strategy == "median":
-        counts = value_counts(values, [name])
-        statistic = quantiles(counts, ["measure"], {"median": 0.5}).select("median")
-    elif strategy == "approx_median":
-        statistic = values.agg(F.percentile_approx(name, 0.5, MEDIAN_SKETCH_ACCURACY))
-    else:
-        log.warning("Unknown fill strategy %r: %s keeps its missing values", strategy, name)
+        return mean(value)
+    if strategy == "approx_median":
+        return F.percentile_approx(value, 0.5, MEDIAN_SKETCH_ACCURACY)
+    if strategy == "median":
+        raise ValueError("The exact median takes more than one pass; use approx_median here")
+    log.warning("Unknown fill strategy %r: %s is not filled", strategy, settings.fill_column)
+    return F.lit(None).cast("double")
+
+
+def fill_values(rows: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group, the ``fill``: the 'mean', 'median' or 'approx_median' of the fill column."""
+    name = settings.fill_column
+    values = rows.select(*by, finite(F.col(name).try_cast("double")).alias(name))
+    if settings.fill_strategy == "median":
+        counts = value_counts(values, [name], by)
+        return quantiles(counts, [*by, "measure"], {"fill": 0.5}).select(*by, "fill")
+    return values.groupBy(*by).agg(fill_aggregate(F.col(name), settings).alias("fill"))
+
+
+def fill_value(rows: DataFrame, settings: Settings) -> float | None:
+    """What stands in for a missing value of the fill column, or None to leave the gaps."""
+    if not present(rows, [settings.fill_column], "Filling"):
         return None
-    found = statistic.first()
-    return found[0] if found else None
+    found = fill_values(rows, settings).first()
+    return found.fill if found else None
 
 
 def fill_missing(rows: DataFrame, settings: Settings, value: float | None) -> DataFrame:

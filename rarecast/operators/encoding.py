@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.frames import bounded_collect, present, quoted
+from rarecast.functions.frames import bounded_collect, column_names, present, quoted
 from rarecast.settings import GENDER, Settings
 
 log = logging.getLogger(__name__)
@@ -79,12 +78,13 @@ class Encoding:
     def of_levels(
         cls, levels: Mapping[str, set], gender_codes: Sequence[str], reserved: Iterable[str]
     ) -> Encoding:
-        taken = {_caseless(name) for name in reserved}
-        baselines, indicators = {}, []
+        baselines, pairs = {}, []
         for column, values in levels.items():
             baselines[column], *others = sorted(values - {None}) or [None]
-            indicators += [Indicator(column, v, _claim_name(f"{column}_{v}", taken)) for v in others]
-        return cls(tuple(gender_codes), baselines, tuple(indicators))
+            pairs += [(column, value) for value in others]
+        names = column_names((f"{column}_{value}" for column, value in pairs), reserved)
+        indicators = tuple(Indicator(*pair, name) for pair, name in zip(pairs, names))
+        return cls(tuple(gender_codes), baselines, indicators)
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> Encoding:
@@ -135,22 +135,3 @@ class Encoded:
 def encode(rows: DataFrame, settings: Settings) -> Encoded:
     encoding = Encoding.fit(rows, settings)
     return Encoded(encoding.encode(rows), encoding)
-
-
-def _caseless(name: str) -> str:
-    return name.upper().casefold()
-
-
-def _claim_name(name: str, taken: set[str]) -> str:
-    """A column name that fits on a header line and that case-blind readers can tell apart.
-
-    'Yes' and 'yes' are different values, but Spark and most other tools take columns named
-    after them for the same one. The later name gets a suffix: ``ever_married_yes~2``.
-    """
-    base = candidate = re.sub(r"[\r\n]", " ", name)
-    copies = 1
-    while _caseless(candidate) in taken:
-        copies += 1
-        candidate = f"{base}~{copies}"
-    taken.add(_caseless(candidate))
-    return candidate

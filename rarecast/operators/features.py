@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.bins import Bins
-from rarecast.functions.frames import quoted, require_columns
+from rarecast.functions.bits import bit, pack_bits
+from rarecast.functions.frames import column_names, quoted, require_columns
 from rarecast.functions.numbers import finite, mean, scale
 from rarecast.operators.cleaning import is_complete
 from rarecast.operators.encoding import Encoded, fit_levels
@@ -42,7 +43,7 @@ class Term:
 
 @dataclass(frozen=True)
 class Scaler:
-    """The means and population deviations of the measures, which lead every feature array."""
+    """The means and population deviations of the measures."""
 
     centers: Sequence[float]
     spreads: Sequence[float]
@@ -62,12 +63,6 @@ class Scaler:
         fitted = zip(measures, self.centers, self.spreads, strict=True)
         return [(value - F.lit(center)) / spread for value, center, spread in fitted]
 
-    def scale(self, features: Column) -> Column:
-        """The feature array with its measures standardised."""
-        count = len(self.centers)
-        scaled = self.standardise([features[slot] for slot in range(count)])
-        return F.concat(F.array(*scaled), F.slice(features, count + 1, F.size(features)))
-
     def scale_terms(self, terms: Sequence[Term]) -> tuple[Term, ...]:
         fitted = zip(terms, self.centers, self.spreads)
         scaled = [replace(term, center=center, spread=spread) for term, center, spread in fitted]
@@ -75,57 +70,84 @@ class Scaler:
 
 
 @dataclass(frozen=True)
-class Examples:
-    """Labelled ``rows`` of (id, label, features), not yet scaled.
+class Layout:
+    """The model inputs in order: ``measure_count`` real numbers, and after them zeros and ones.
 
-    ``terms`` describes the slots of the feature array: ``measure_count`` real numbers, and
-    after them only zeros and ones.
+    Rows carry the former in the array ``measures`` and the latter packed in ``bits``.
     """
 
-    rows: DataFrame
     terms: tuple[Term, ...]
     measure_count: int
 
+    @property
+    def bit_count(self) -> int:
+        return len(self.terms) - self.measure_count
+
     @property
     def measures(self) -> list[Column]:
-        return [F.col("features")[slot] for slot in range(self.measure_count)]
+        return [F.col("measures")[slot] for slot in range(self.measure_count)]
 
     @property
-    def feature_names(self) -> list[str]:
+    def names(self) -> list[str]:
         """Names prefixed by treatment: scaled, encoded for the model, or passed through."""
         rest = self.terms[self.measure_count :]
         prefixes = ["num"] * self.measure_count
         prefixes += ["cat" if term.source_column == AGE_GROUP else "remainder" for term in rest]
         return [f"{prefix}__{term.term}" for prefix, term in zip(prefixes, self.terms)]
 
-    def with_rows(self, rows: DataFrame) -> Examples:
-        return replace(self, rows=rows)
+    @property
+    def columns(self) -> list[str]:
+        """What the inputs are called in :meth:`matrix`."""
+        return column_names(self.names)
+
+    def values(self, rows: DataFrame) -> list[Column]:
+        """Every input, unpacked. A synthetic row lies ``gap`` of the way to ``neighbor_bits``."""
+        bits = [bit("bits", slot) for slot in range(self.bit_count)]
+        if "gap" in rows.columns:
+            gap = F.col("gap")
+            bits = [own + gap * (bit("neighbor_bits", slot) - own) for slot, own in enumerate(bits)]
+        return [*self.measures, *bits]
+
+    def matrix(self, rows: DataFrame, *keep: str | Column) -> DataFrame:
+        """The ``keep`` columns, followed by one column per input."""
+        return rows.select(*keep, *[v.alias(n) for v, n in zip(self.values(rows), self.columns)])
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Labelled ``rows`` of (id, label, measures, bits), not yet scaled."""
+
+    rows: DataFrame
+    layout: Layout
 
 
 def to_examples(final: Encoded, settings: Settings) -> Examples:
-    """The complete rows of a final stage as feature arrays.
+    """The complete rows of a final stage as model inputs.
 
     The order is measures, age-group indicators, coded gender, flags and category indicators.
     """
     require_columns(final.rows, settings.key, settings.target, *settings.measures, *settings.flags)
     rows, encoding = final.rows.where(is_complete(settings)), final.encoding
 
-    inputs = {Term(name, NUMBER, name): F.col(name) for name in settings.measures}
+    bits = {}
     if AGE_GROUP in rows.columns:
         groups = fit_levels(rows, [AGE_GROUP], settings.max_levels)[AGE_GROUP]
         for name, group in sorted((group or NO_AGE_GROUP, group) for group in groups)[1:]:
             term = Term(f"{AGE_GROUP}_{name}", INDICATOR, AGE_GROUP, group)
-            inputs[term] = F.col(AGE_GROUP).eqNullSafe(group)
+            bits[term] = F.col(AGE_GROUP).eqNullSafe(group)
+    stored = {}
     if encoding.gender_codes:
-        inputs[Term(GENDER, INDICATOR, GENDER, encoding.gender_codes[1])] = F.col(GENDER)
-    inputs.update({Term(name, NUMBER, name): F.col(name) for name in settings.flags})
+        stored[Term(GENDER, INDICATOR, GENDER, encoding.gender_codes[1])] = GENDER
+    stored.update({Term(name, NUMBER, name): name for name in settings.flags})
     for each in encoding.indicators:
-        inputs[Term(each.name, INDICATOR, each.column, each.value)] = quoted(each.stored_as)
+        stored[Term(each.name, INDICATOR, each.column, each.value)] = each.stored_as
+    bits.update({term: quoted(name).eqNullSafe(1) for term, name in stored.items()})
 
-    values = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in inputs.values()]
     table = rows.select(
-        F.col(settings.key).alias("id"),
-        F.col(settings.target).alias("label"),
-        F.array(*values).alias("features"),
+        F.col(settings.key).cast("bigint").alias("id"),
+        F.col(settings.target).cast("int").alias("label"),
+        F.array(*[F.col(name).cast("double") for name in settings.measures]).alias("measures"),
+        pack_bits(list(bits.values())).alias("bits"),
     )
-    return Examples(table, tuple(inputs), len(settings.measures))
+    measures = [Term(name, NUMBER, name) for name in settings.measures]
+    return Examples(table, Layout((*measures, *bits), len(measures)))

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.csv_text import ascii_lower, inferred_type, null_if_missing
-from rarecast.functions.numbers import finite, mean
-from rarecast.operators.cleaning import MEDIAN_SKETCH_ACCURACY, is_included
+from rarecast.operators.cleaning import fill_values, is_included
 from rarecast.operators.encoding import gender_code
 from rarecast.operators.exports import data_lines, header_index, headers
-from rarecast.operators.quantiles import quantiles, value_counts
 from rarecast.operators.skew import join_lookup
 from rarecast.session import checkpoint
 from rarecast.settings import GENDER, Settings
 
-log = logging.getLogger(__name__)
-
 
 def _table_lines(lines: DataFrame, *named: str) -> DataFrame:
     """The lines that fit under their header, with the text of the ``named`` columns."""
@@ -55,22 +49,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_fills(table: DataFrame, settings: Settings) -> DataFrame:
-    name, strategy = settings.fill_column, settings.fill_strategy
-    values = table.select("file_id", finite(F.col(name).try_cast("double")).alias(name))
-    if strategy == "median":
-        counts = value_counts(values, [name], ["file_id"])
-        return quantiles(counts, ["file_id"], {"fill": 0.5}).select("file_id", "fill")
-    if strategy == "mean":
-        fill = mean(F.col(name))
-    elif strategy == "approx_median":
-        fill = F.percentile_approx(name, 0.5, MEDIAN_SKETCH_ACCURACY)
-    else:
-        log.warning("Unknown fill strategy %r: %s keeps its missing values", strategy, name)
-        fill = F.lit(None).cast("double")
-    return values.groupBy("file_id").agg(fill.alias("fill"))
-
-
 def _cleaning_rules(lines: DataFrame, table: DataFrame, settings: Settings) -> DataFrame:
     """Per file, ``rules``: how to treat each header position, so no longer than the header."""
     kept, text = is_included(F.col(GENDER), settings), F.col("text")
@@ -95,7 +73,7 @@ def _cleaning_rules(lines: DataFrame, table: DataFrame, settings: Settings) -> D
         F.when(name == settings.fill_column, F.col("fill")).alias("fill"),
     )
     return (
-        columns.join(_file_fills(table, settings), "file_id", "left")
+        columns.join(fill_values(table, settings, ["file_id"]), "file_id", "left")
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     )

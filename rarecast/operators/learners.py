@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,27 @@ from pyspark.sql import functions as F
 from rarecast.kernels.predictors import Ensemble, Linear
 from rarecast.operators.logistic import fit_logistic
 from rarecast.operators.models import Model, Predictor
-from rarecast.operators.oversampling import balanced_rows, synthetic_rows
+from rarecast.operators.oversampling import balanced_rows
 from rarecast.operators.training_sets import FINAL, TrainingSets
 from rarecast.operators.trees import Cells, grow_boosted, grow_forests, merge_into_cells
-from rarecast.session import checkpoint
 from rarecast.settings import BOOSTING, FOREST, LOGISTIC, Settings, require_family
 
-# Each family's parameters as (default, largest allowed value). All must be above zero.
+
+class Parameter(NamedTuple):
+    """A model parameter. It takes values of its default's type, above 0 and up to ``largest``."""
+
+    default: float
+    largest: float
+
+
 PARAMETERS = {
-    LOGISTIC: {"c": (1.0, 1e9)},
-    FOREST: {"max_depth": (10, 14), "trees": (100, 2000)},
-    BOOSTING: {"learning_rate": (0.1, 1.0), "max_depth": (3, 7), "trees": (100, 10_000)},
+    LOGISTIC: {"c": Parameter(1.0, 1e9)},
+    FOREST: {"max_depth": Parameter(10, 14), "trees": Parameter(100, 2000)},
+    BOOSTING: {
+        "learning_rate": Parameter(0.1, 1.0),
+        "max_depth": Parameter(3, 7),
+        "trees": Parameter(100, 10_000),
+    },
 }
 
 # For each fit, one predictor per candidate.
@@ -41,18 +52,23 @@ class Candidate:
         require_family(self.family)
 
     def __getitem__(self, name: str):
-        return self.chosen.get(name, PARAMETERS[self.family][name][0])
+        return self.chosen.get(name, PARAMETERS[self.family][name].default)
 
     def __str__(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in self.chosen.items())
 
+    def allows(self, name: str) -> bool:
+        """Whether the family has this parameter, and the candidate a usable value for it."""
+        if name not in PARAMETERS[self.family]:
+            return False
+        default, largest = PARAMETERS[self.family][name]
+        return isinstance(self[name], (int, type(default))) and 0 < self[name] <= largest
+
     def validate(self) -> None:
         for name, value in self.chosen.items():
-            if name not in PARAMETERS[self.family]:
-                raise ValueError(f"{self.family} has no parameter {name!r}")
-            default, largest = PARAMETERS[self.family][name]
-            if not (isinstance(value, (int, type(default))) and 0 < value <= largest):
-                raise ValueError(f"{name} must lie above 0 and up to {largest}, not {value!r}")
+            if not self.allows(name):
+                known = PARAMETERS[self.family]
+                raise ValueError(f"{self.family} cannot take {name}={value!r}; it has {known}")
 
 
 def expand_grid(family: str, grid: Mapping[str, Sequence]) -> list[Candidate]:
@@ -64,7 +80,7 @@ def fit_linear(sets: TrainingSets, weighted: DataFrame, cs: Sequence[float]) ->
     """Logistic regression on unscaled, ``weighted`` rows, for every fit that has both classes."""
     fits = [number for number, fit in sets.fits.items() if fit.minority_rows]
     rows = sets.scaled(weighted.where(F.col("fit").isin(fits)))
-    optima = fit_logistic(rows, fits, cs, len(sets.examples.terms))
+    optima = fit_logistic(rows, fits, cs, len(sets.layout.terms))
     return {fit: [Linear(float(row[0]), row[1:]) for row in own] for fit, own in optima.items()}
 
 
@@ -73,8 +89,7 @@ class Learner:
 
     def __init__(self, sets: TrainingSets, settings: Settings):
         self.sets, self.settings = sets, settings
-        synthetic = synthetic_rows(sets, settings).select("fit", "label", "features")
-        self._balanced = balanced_rows(sets, checkpoint(synthetic))
+        self._balanced = balanced_rows(sets, settings)
 
     @cached_property
     def _cells(self) -> Cells:
@@ -89,7 +104,7 @@ class Learner:
 
     def final_model(self, family: str, predictor: Predictor) -> Model:
         """A predictor of the final fit, joined with that fit's preprocessing."""
-        terms = self.sets.fits[FINAL].scaler.scale_terms(self.sets.examples.terms)
+        terms = self.sets.fits[FINAL].scaler.scale_terms(self.sets.layout.terms)
         return Model(family, terms, self.settings.age_bins, predictor)
 
     def train(self, family: str, **parameters: object) -> Model:
@@ -111,13 +126,15 @@ class Learner:
 
     def _boosted(self, candidates: Sequence[Candidate]) -> Fitted:
         """Only the longest ensemble of each depth and rate is grown; the others are its start."""
-        fitted = {fit: [None] * len(candidates) for fit in self.sets.fits}
-        for depth in sorted({each["max_depth"] for each in candidates}):
-            own = {slot: each for slot, each in enumerate(candidates) if each["max_depth"] == depth}
-            rates = sorted({each["learning_rate"] for each in own.values()})
-            count = max(each["trees"] for each in own.values())
-            for fit, grown in grow_boosted(self._cells, rates, count, depth).items():
-                for slot, each in own.items():
-                    trees = grown[rates.index(each["learning_rate"])]
-                    fitted[fit][slot] = Ensemble(trees, each["trees"], depth, boosted=True)
-        return fitted
+        grown = {}
+        for depth in {each["max_depth"] for each in candidates}:
+            own = [each for each in candidates if each["max_depth"] == depth]
+            rates = sorted({float(each["learning_rate"]) for each in own})
+            count = max(each["trees"] for each in own)
+            grown[depth] = grow_boosted(self._cells, rates, count, depth)
+
+        def start_of(fit: int, each: Candidate) -> Ensemble:
+            trees = grown[each["max_depth"]][fit, each["learning_rate"]]
+            return Ensemble(trees, each["trees"], each["max_depth"], boosted=True)
+
+        return {fit: [start_of(fit, each) for each in candidates] for fit in self.sets.fits}

@@ -67,7 +67,8 @@ def describe_levels(rows: DataFrame, columns: Sequence[str], settings: Settings)
 def numbered_levels(rows: DataFrame, settings: Settings) -> DataFrame:
     """Every value of every text column, numbered in code-point order with null last."""
     levels = describe_levels(rows, present(rows, settings.text_columns, "Listing values"), settings)
-    ordered = slice_by_sorting(levels, ["column_name"], [F.asc_nulls_last("level_value")])
+    position = F.struct(F.col("level_value").isNull(), "level_value")
+    ordered = slice_by_sorting(levels, ["column_name"], position)
     return number_rows(ordered, "level_no").select(
         "column_name",
         F.col("level_no").cast("int"),

@@ -14,7 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.functions.bits import pack_bits
 from rarecast.functions.frames import local_table, union_all
+from rarecast.kernels.batches import rows_by_value
 from rarecast.kernels.logistic import build_block, fit_group, keyed_loss_terms, minimise
 from rarecast.operators.blocks import Blocks
 from rarecast.operators.features import Scaler
@@ -23,32 +25,34 @@ from rarecast.operators.skew import join_lookup
 from rarecast.session import checkpoint, rows_per_task
 from rarecast.settings import Settings
 
+INPUT_COLUMNS = ("fit", "label", "weight", "measures", "bits", "neighbor_bits", "gap")
 LARGE_GROUPS_PER_WAVE = 20_000
 
 
 def fit_logistic(
     rows: DataFrame, fits: Sequence[int], cs: Sequence[float], features: int
 ) -> dict[int, np.ndarray]:
-    """For each fit in (fit, label, weight, features), one row of coefficients per penalty C.
+    """For each fit, one row of coefficients per penalty C, starting with the intercept.
 
-    A row starts with the intercept. Every one of ``fits`` must hold both classes.
+    ``rows`` has the ``INPUT_COLUMNS``, the last two only if some rows are synthetic. Every one
+    of ``fits`` must hold both classes.
     """
     if not fits:
         return {}
-    width = features + 1
-    result_bytes = 8 * len(fits) * len(cs) * (width + 1) ** 2
+    fits, width = sorted(fits), features + 1
+    fit_of_problem = np.repeat(fits, len(cs))
+    inputs = rows.select(*[name for name in INPUT_COLUMNS if name in rows.columns])
 
-    def by_fit(coefficients: np.ndarray) -> dict[int, np.ndarray]:
-        return dict(zip(fits, coefficients.reshape(len(fits), len(cs), width)))
+    with Blocks(inputs, build_block) as blocks:
 
-    with Blocks(rows.select("fit", "label", "weight", "features"), build_block) as blocks:
+        def evaluate(problems: np.ndarray, trial: np.ndarray) -> np.ndarray:
+            by_fit = {f: trial[at] for f, at in rows_by_value(fit_of_problem[problems]).items()}
+            result_bytes = 8 * len(problems) * (width + 1) ** 2
+            totals = blocks.reduce(partial(keyed_loss_terms, by_fit), result_bytes)
+            return np.concatenate([totals[fit] for fit in by_fit])
 
-        def evaluate(coefficients: np.ndarray) -> np.ndarray:
-            statistic = partial(keyed_loss_terms, by_fit(coefficients))
-            totals = blocks.reduce(statistic, lambda _, total: total, result_bytes)
-            return np.concatenate([totals[fit] for fit in fits])
-
-        return by_fit(minimise(evaluate, np.tile(np.array(cs, float), len(fits)), width))
+        optima = minimise(evaluate, np.tile(np.array(cs, float), len(fits)), width)
+    return dict(zip(fits, optima.reshape(len(fits), len(cs), width)))
 
 
 def _standardised(rows: DataFrame, groups: DataFrame, settings: Settings) -> DataFrame:
@@ -58,13 +62,13 @@ def _standardised(rows: DataFrame, groups: DataFrame, settings: Settings) -> Dat
         (F.col(name) - F.col("centers")[slot]) / F.col("spreads")[slot]
         for slot, name in enumerate(settings.measures)
     ]
-    flags = [F.col(name).cast("double") for name in settings.flags]
     class_rows = F.when(label == 1, F.col("positives")).otherwise(F.col("negatives"))
     return join_lookup(rows, groups, ["fit"], row_bytes=96 + 16 * len(scaled)).select(
         "fit",
         label,
         (size / (2 * class_rows)).alias("weight"),
-        F.array(*scaled, *flags).alias("features"),
+        F.array(*scaled).alias("measures"),
+        pack_bits([F.col(name).eqNullSafe(1) for name in settings.flags]).alias("bits"),
     )
 
 
@@ -89,8 +93,8 @@ def fit_per_group(rows: DataFrame, group: str, settings: Settings, c: float) ->
         .where((F.col("negatives") > 0) & (F.col("positives") > 0))
     )
     is_large = F.col("group_rows") > rows_per_task(spark)
-    small_rows = _standardised(rows, groups.where(~is_large), settings)
-    solved = [small_rows.groupBy("fit").applyInArrow(lambda own: fit_group(c, own), schema)]
+    small = _standardised(rows, groups.where(~is_large), settings).groupBy("fit")
+    solved = [small.applyInArrow(lambda own: fit_group(own, c, len(inputs) + 1), schema)]
 
     waves = math.ceil(groups.where(is_large).count() / LARGE_GROUPS_PER_WAVE)
     for wave in range(waves):

@@ -32,11 +32,18 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(is_finite(F.col("score")))
 
 
+def confusion_cells(negatives: Column, positives: Column) -> list[Column]:
+    """Aggregates: tp, fp, fn and tn of rows that each stand for so many of either class."""
+    predicted, by_class = prediction(F.col("score")), (negatives, positives)
+    return [
+        F.sum(F.when(predicted == guess, by_class[actual]).otherwise(0)).alias(name)
+        for name, (actual, guess) in CELLS.items()
+    ]
+
+
 def confusion_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """tp, fp, fn and tn per model."""
-    label, predicted = F.col("label"), prediction(F.col("score"))
-    cells = [F.count_if((label == a) & (predicted == p)).alias(n) for n, (a, p) in CELLS.items()]
-    return scores.groupBy(*keys).agg(*cells)
+    return scores.groupBy(*keys).agg(*confusion_cells(1 - F.col("label"), F.col("label")))
 
 
 def _class_metrics(hits: str, false_alarms: str, misses: str) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.bins import Bins
-from rarecast.functions.numbers import sigmoid
+from rarecast.functions.numbers import add_up, sigmoid
 from rarecast.kernels.predictors import Ensemble, Linear, predict_by_fit
 from rarecast.operators.features import Term
 
@@ -20,7 +20,7 @@ def scores_by_fit(
     predictors: Mapping[int, Sequence[Predictor]], fit: Column, features: Column
 ) -> Column:
     """The array of scores that the predictors of a row's fit give to its scaled features."""
-    predict = F.arrow_udf(lambda fits, rows: predict_by_fit(predictors, fits, rows), "array<double>")
+    predict = F.arrow_udf(lambda f, rows: predict_by_fit(predictors, f, rows), "array<double>")
     return predict(fit, features)
 
 
@@ -39,18 +39,17 @@ class Model:
         values = [term.value(self.age_bins) for term in self.terms]
         if isinstance(self.predictor, Ensemble):
             return scores_by_fit({0: [self.predictor]}, F.lit(0), F.array(*values))[0]
-        products = [value * weight for value, weight in zip(values, self.predictor.weights.tolist())]
-        return sigmoid(_add_up([F.lit(self.predictor.intercept), *products]))
+        weights = self.predictor.weights.tolist()
+        products = [value * weight for value, weight in zip(values, weights)]
+        return sigmoid(add_up([F.lit(self.predictor.intercept), *products]))
 
 
-def _add_up(parts: Sequence[Column]) -> Column:
-    """A balanced sum, since a chain of thousands of additions would overflow Spark's analyser."""
-    middle = len(parts) // 2
-    return _add_up(parts[:middle]) + _add_up(parts[middle:]) if middle else parts[0]
+def score_with_each(records: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and one score column per model, named for its family, from one scan."""
+    return records.select(*keep, *[model.score.alias(model.family) for model in models])
 
 
-def score_with_each(records: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """(model_family, keep..., score) for every model and record, from one scan."""
-    wide = records.select(*keep, *[model.score.alias(model.family) for model in models])
-    long = wide.unpivot(list(keep), [model.family for model in models], "model_family", "score")
+def by_family(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The result of :func:`score_with_each` as rows of (model_family, keep..., score)."""
+    long = scored.unpivot(list(keep), None, "model_family", "score")
     return long.select("model_family", *keep, "score")

@@ -4,6 +4,9 @@ A bounded sample cuts feature space into cells of about equal size. Each point f
 neighbours in its own cell, which limits how far away its true ones can be. It then visits just
 the cells within that distance, and the best of all answers are kept. The sample affects only
 how the work is spread: the result is exact, and no step forms all pairs.
+
+No cut can part equal points, so only the first k + 1 copies of a point take part in the search.
+Every further copy has k of those as its neighbours, at distance 0.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.numbers import seeded_uniform
-from rarecast.kernels.batches import matrix
-from rarecast.kernels.neighbors import Search, as_points, cut_space
+from rarecast.kernels.neighbors import Cut, Search, as_points, cut_space
 from rarecast.operators.features import Scaler
-from rarecast.session import rows_per_task
+from rarecast.operators.skew import join_lookup
+from rarecast.session import checkpoint, rows_per_task
 
+PLACE = ("fit", "measures", "bits")
 # A point costs far more to search than a row costs to sort, so cells are this much smaller
 # than other tasks. They grow once the sample has reached its limit.
 POINT_COST = 50
@@ -28,29 +32,19 @@ LEAST_SAMPLE_POINTS = 4
 MAX_SAMPLE_VALUES = 1 << 25
 
 
-def _cut_into_cells(points: DataFrame, largest_fit: int, weights: np.ndarray, measures: int) -> list:
-    cell_points = max(rows_per_task(points.sparkSession) // POINT_COST, SAMPLE_POINTS_PER_CELL)
-    affordable = MAX_SAMPLE_VALUES / (largest_fit * len(weights))
-    share = min(SAMPLE_POINTS_PER_CELL / cell_points, affordable)
-    sample = points.where(seeded_uniform(0, "id") < share).toArrow().sort_by("id")
-    if not sample.num_rows:
-        return [None]
-    sampled = as_points(matrix(sample["features"]), sample["id"].to_numpy())
-    return cut_space(sampled, weights, measures, LEAST_SAMPLE_POINTS, SAMPLE_POINTS_PER_CELL)
-
-
 def nearest_neighbors(
     points: DataFrame,
     sizes: Mapping[int, int],
     scalers: Mapping[int, Scaler],
-    width: int,
+    bit_count: int,
     neighbors: int,
     slack: float = 0.0,
 ) -> DataFrame:
-    """(fit, id, neighbor_no, neighbor_id, distance): each point's nearest others in its fit.
+    """Each point beside each of its nearest others in the same fit.
 
-    ``points`` holds (fit, id, features) for one or more similar point sets, of ``sizes`` points
-    with ``width`` features each. Distances are Euclidean after the fit's scaling. With a positive
+    ``points`` holds fit, id, measures, bits and any other columns, for one or more similar point
+    sets of the given ``sizes``. The result adds the neighbour's columns as ``neighbor_<name>``,
+    the Euclidean ``distance`` after the fit's scaling, and ``neighbor_no``. With a positive
     ``slack`` fewer cells are visited, and a distance may be up to that share too long.
     """
     if min(sizes.values(), default=0) <= neighbors:
@@ -58,34 +52,74 @@ def nearest_neighbors(
             f"Finding {neighbors} neighbours takes at least {neighbors + 1} minority rows, "
             f"but there are only {min(sizes.values(), default=0)}"
         )
+    copy_no = F.row_number().over(Window.partitionBy(*PLACE).orderBy("id"))
+    # Spark applies this limit before the shuffle too, so a much-copied point is no hot key.
+    first_copies = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbors + 1)
+    searched = checkpoint(first_copies.drop("copy_no"))
+
+    weights = {fit: 1 / np.array(scaler.spreads) for fit, scaler in scalers.items()}
     largest = max(sizes, key=sizes.get)
-    measures = len(scalers[largest].spreads)
-    weights = {
-        fit: np.concatenate([1 / np.array(scaler.spreads), np.ones(width - measures), [0.0]])
-        for fit, scaler in scalers.items()
-    }
-    points = points.select("fit", "id", "features")
-    typical = points.where(F.col("fit") == largest)
-    nodes = _cut_into_cells(typical, sizes[largest], weights[largest], measures)
-    search = Search(nodes, weights, measures, neighbors, slack)
-
-    home = F.arrow_udf(lambda features, ids: search.homes(features, ids), "int")
-    answers = (
-        points.withColumn("cell", home("features", "id"))
-        .groupBy("fit", "cell")
-        .applyInArrow(
-            lambda cell: search.plan_visits(cell),
-            "fit int, id bigint, features array<double>, cell int, resident boolean",
-        )
-        .groupBy("fit", "cell")
-        .applyInArrow(
-            lambda cell: search.answer_visits(cell),
-            "fit int, id bigint, neighbor_id bigint, distance double",
-        )
+    typical = searched.where(F.col("fit") == largest)
+    nodes = _cut_into_cells(typical, sizes[largest], weights[largest], bit_count)
+    found = _search(searched, Search(nodes, weights, bit_count, neighbors, slack))
+    return found.unionByName(_link_further_copies(points, searched, neighbors))
+
+
+def _cut_into_cells(
+    points: DataFrame, size: int, weights: np.ndarray, bit_count: int
+) -> list[Cut | None]:
+    cell_points = max(rows_per_task(points.sparkSession) // POINT_COST, SAMPLE_POINTS_PER_CELL)
+    if size <= cell_points:
+        return [None]
+    affordable = MAX_SAMPLE_VALUES / (size * (len(weights) + bit_count))
+    share = min(SAMPLE_POINTS_PER_CELL / cell_points, affordable)
+    sample = points.where(seeded_uniform(0, F.lit("cells"), "id") < share).toArrow().sort_by("id")
+    if not sample.num_rows:
+        return [None]
+    sampled = as_points(sample["measures"], sample["bits"], bit_count)
+    return cut_space(sampled, weights, LEAST_SAMPLE_POINTS, SAMPLE_POINTS_PER_CELL)
+
+
+def _described(points: DataFrame) -> list[str]:
+    """The columns that are reported for the neighbour too, the id first."""
+    return ["id", *[name for name in points.columns if name not in ("fit", "id")]]
+
+
+def _search(points: DataFrame, search: Search) -> DataFrame:
+    columns = _described(points)
+    home = F.arrow_udf(lambda measures, bits: search.homes(measures, bits), "int")
+    housed = points.withColumn("cell", home("measures", "bits"))
+    visit = housed.withColumn("resident", F.lit(True))
+    answer = points.withColumns(
+        {**{f"neighbor_{name}": F.col(name) for name in columns}, "distance": F.lit(0.0)}
     )
     nearest_first = Window.partitionBy("fit", "id").orderBy("distance", "neighbor_id")
     return (
-        answers.withColumn("neighbor_no", F.row_number().over(nearest_first))
-        .where(F.col("neighbor_no") <= neighbors)
-        .select("fit", "id", "neighbor_no", "neighbor_id", "distance")
+        housed.groupBy("fit", "cell")
+        .applyInArrow(lambda cell: search.plan_visits(cell), visit.schema)
+        .groupBy("fit", "cell")
+        .applyInArrow(lambda cell: search.answer_visits(cell, columns), answer.schema)
+        .withColumn("neighbor_no", F.row_number().over(nearest_first))
+        .where(F.col("neighbor_no") <= search.neighbors)
+    )
+
+
+def _link_further_copies(points: DataFrame, searched: DataFrame, neighbors: int) -> DataFrame:
+    columns = _described(points)
+    crowded = (
+        searched.groupBy(*PLACE)
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("copies"))
+        .where(F.size("copies") > neighbors)
+    )
+    row_bytes = 8 * (neighbors + 2) * (F.size("measures") + F.size("bits") + 8 + len(columns))
+    return (
+        join_lookup(points, checkpoint(crowded), PLACE, row_bytes=row_bytes)
+        .where(F.col("id") > F.col("copies")[neighbors]["id"])
+        .select(*points.columns, F.posexplode(F.slice("copies", 1, neighbors)).alias("at", "copy"))
+        .select(
+            *points.columns,
+            *[F.col("copy")[name].alias(f"neighbor_{name}") for name in columns],
+            F.lit(0.0).alias("distance"),
+            (F.col("at") + 1).alias("neighbor_no"),
+        )
     )

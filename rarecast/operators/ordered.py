@@ -2,7 +2,7 @@
 
 A window sends a whole group to one task. Here a hot group is first cut into consecutive slices
 of its sort order; each slice is summed on its own, and then shifted by the totals of the slices
-before it. Groups that fit one task form a single slice.
+before it. Groups that fit one task form a single slice. Group keys must not be null.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,16 +26,17 @@ SAMPLE_ROWS_PER_SLICE = 200
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows whose ``slice_no`` rises along ``order`` within each group of ``keys``."""
+    """Rows whose ``slice_no`` rises with ``position`` within each group of ``keys``."""
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Sequence[Column]
+    position: Column
     has_hot_groups: bool
 
     @property
     def within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        parts = [*self.keys, SLICE] if self.has_hot_groups or not self.keys else self.keys
+        return Window.partitionBy(*parts).orderBy(self.position)
 
     @property
     def across_slices(self) -> WindowSpec:
@@ -46,12 +48,15 @@ class Sliced:
         return replace(self, rows=rows)
 
 
-def with_bucket(rows: DataFrame, value: str, cuts: Sequence[float], output: str) -> DataFrame:
+def with_bucket(rows: DataFrame, value: Column, cuts: Sequence[float], output: str) -> DataFrame:
     """Add the number of ``cuts`` that are at most the value, found by binary search."""
     if not cuts:
         return rows.withColumn(output, F.lit(0))
-    search = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=output)
-    return search.transform(rows).withColumn(output, F.col(output).cast("int"))
+    sought = f"{output}_of"
+    search = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=sought, outputCol=output)
+    # Adding zero turns -0.0, which the search would take for less than 0.0, into 0.0.
+    found = search.transform(rows.withColumn(sought, value + 0.0))
+    return found.withColumn(output, F.col(output).cast("int")).drop(sought)
 
 
 def _slice_count(rows: DataFrame, total_rows: int) -> int:
@@ -59,48 +64,43 @@ def _slice_count(rows: DataFrame, total_rows: int) -> int:
 
 
 def slice_by_value(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    descending: bool = False,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], position: Column, sized_by: DataFrame | None = None
 ) -> Sliced:
     """Slice along a finite number, at sampled quantiles of the hot groups. Adds no shuffle.
 
     The sample only balances the slices; results do not depend on it. When ``rows`` is an
     aggregate, ``sized_by`` may name its input, which is cheaper to scan.
     """
-    order = [F.desc(value) if descending else F.asc(value)]
     measured = rows if sized_by is None else sized_by
     hot = hot_groups(measured, keys)
     if hot is None:
-        return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, order, False)
+        return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, position, False)
 
     count = _slice_count(rows, hot.total_rows)
     share = min(1.0, SAMPLE_ROWS_PER_SLICE * count / hot.total_rows)
     sample = measured.sample(share, seed=0).join(hot.table, list(keys), "left_semi")
-    cuts = sample.approxQuantile(value, [i / count for i in range(1, count)], 0.1 / count)
-    bucketed = with_bucket(rows.join(hot.table, list(keys), "left"), value, sorted(set(cuts)), SLICE)
-    bucket = -F.col(SLICE) if descending else F.col(SLICE)
-    slice_no = F.when(F.col("group_rows").isNotNull(), bucket).otherwise(0)
-    return Sliced(bucketed.select(*rows.columns, slice_no.alias(SLICE)), keys, order, True)
+    sampled = np.sort(sample.select(position.cast("double")).toArrow().column(0).to_numpy())
+    cuts = np.unique(sampled[np.arange(1, count) * len(sampled) // count]).tolist()
+    bucketed = with_bucket(rows.join(hot.table, list(keys), "left"), position, cuts, SLICE)
+    slice_no = F.when(F.col("group_rows").isNotNull(), F.col(SLICE)).otherwise(0)
+    return Sliced(bucketed.select(*rows.columns, slice_no.alias(SLICE)), keys, position, True)
 
 
-def slice_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Sliced:
-    """Slice along any sort order, text included, at the price of one range shuffle."""
+def slice_by_sorting(rows: DataFrame, keys: Sequence[str], position: Column) -> Sliced:
+    """Slice along anything that sorts, text included, at the price of one range shuffle."""
     if hot_groups(rows, keys) is None:
-        return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, order, False)
-    ranges = rows.repartitionByRange(_slice_count(rows, rows.count()), *keys, *order)
+        return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, position, False)
+    ranges = rows.repartitionByRange(_slice_count(rows, rows.count()), *keys, position)
     # Range bounds are sampled anew by every plan, so the slices are fixed before they are reused.
-    return Sliced(checkpoint(ranges.withColumn(SLICE, F.spark_partition_id())), keys, order, True)
+    return Sliced(checkpoint(ranges.withColumn(SLICE, F.spark_partition_id())), keys, position, True)
 
 
 def running_sums(
-    sliced: Sliced, amounts: Mapping[str, Column], look_ahead: Column | None = None
+    sliced: Sliced, amounts: Mapping[str, Column], look_ahead: bool = False
 ) -> DataFrame:
     """Add ``<name>_through`` (up to and including the row) and ``<name>_total`` per amount.
 
-    With ``look_ahead``, also add ``following``: its value in the group's next row.
+    With ``look_ahead``, also add ``<name>_next``: the amount of the group's next row.
     """
     within, across = sliced.within_slice, sliced.across_slices
     so_far = (Window.unboundedPreceding, Window.currentRow)
@@ -110,32 +110,33 @@ def running_sums(
     for name, amount in amounts.items():
         local[f"{name}_through"] = F.sum(amount).over(within.rowsBetween(*so_far))
         local[f"{name}_total"] = F.sum(amount).over(within.rowsBetween(*whole))
-    if look_ahead is not None:
-        local["following"] = F.lead(look_ahead).over(within)
+        if look_ahead:
+            local[f"{name}_next"] = F.lead(amount).over(within)
     if not sliced.has_hot_groups:
         return sliced.rows.withColumns(local)
 
-    carried, combined = {}, {}
-    for name in amounts:
-        in_slice = F.col(f"{name}_total")
+    totals, carried, combined = [], {}, {}
+    for name, amount in amounts.items():
+        totals.append(F.sum(amount).alias(f"{name}_sum"))
+        in_slice = F.col(f"{name}_sum")
         carried[f"{name}_earlier"] = F.sum(in_slice).over(across.rowsBetween(*so_far)) - in_slice
         carried[f"{name}_overall"] = F.sum(in_slice).over(across.rowsBetween(*whole))
         combined[f"{name}_through"] = F.col(f"{name}_through") + F.col(f"{name}_earlier")
         combined[f"{name}_total"] = F.col(f"{name}_overall")
-    if look_ahead is not None:
-        carried["next_slice_opens"] = F.lead(look_ahead).over(across)
-        combined["following"] = F.coalesce("following", "next_slice_opens")
+        if look_ahead:
+            totals.append(F.min_by(amount, sliced.position).alias(f"{name}_first"))
+            carried[f"{name}_beyond"] = F.lead(f"{name}_first").over(across)
+            combined[f"{name}_next"] = F.coalesce(f"{name}_next", f"{name}_beyond")
 
-    summed = sliced.rows.withColumns({**local, "place_in_slice": F.row_number().over(within)})
-    slices = summed.where(F.col("place_in_slice") == 1).select(
-        *sliced.keys, SLICE, *[value.alias(name) for name, value in carried.items()]
-    )
-    # The rows are already partitioned and sorted by slice, so a merge join does not move them.
-    joined = summed.join(slices.hint("merge"), [*sliced.keys, SLICE])
-    return joined.withColumns(combined).drop("place_in_slice", *carried)
+    slice_keys = [*sliced.keys, SLICE]
+    slices = sliced.rows.groupBy(*slice_keys).agg(*totals).withColumns(carried)
+    # The window has partitioned and sorted the rows by slice, so a merge join does not move them.
+    offsets = slices.select(*slice_keys, *carried).hint("merge")
+    joined = sliced.rows.withColumns(local).join(offsets, slice_keys)
+    return joined.withColumns(combined).drop(*carried)
 
 
 def number_rows(sliced: Sliced, output: str) -> DataFrame:
-    """Add each row's position in its group, from 1, as a bigint."""
+    """Add each row's place in its group, from 1, as a bigint."""
     numbered = running_sums(sliced, {output: F.lit(1)})
     return numbered.withColumnRenamed(f"{output}_through", output).drop(f"{output}_total", SLICE)

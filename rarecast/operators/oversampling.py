@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.functions.bits import word_count
 from rarecast.functions.frames import union_all
 from rarecast.functions.numbers import seeded_hash, seeded_uniform
 from rarecast.operators.neighbors import nearest_neighbors
@@ -23,19 +24,20 @@ def minority_neighbors(
 ) -> DataFrame:
     """The nearest neighbours among ``points``, which are the minority rows of every fit."""
     sizes = {number: fit.minority_rows for number, fit in sets.fits.items()}
-    width = len(sets.examples.terms)
-    return nearest_neighbors(points, sizes, sets.scalers, width, settings.neighbors, slack)
+    return nearest_neighbors(
+        points.drop("label"), sizes, sets.scalers, sets.layout.bit_count, settings.neighbors, slack
+    )
 
 
 def _draws(sets: TrainingSets, settings: Settings) -> DataFrame:
     """One narrow row per row to make: which base, which of its neighbours, and how far along."""
-    spark = sets.examples.rows.sparkSession
+    spark = sets.rows.sparkSession
     numbered = []
     for number, fit in sets.fits.items():
         tasks = min(math.ceil(fit.shortfall / rows_per_task(spark)), MAX_DRAW_TASKS)
         tasks = max(tasks, math.ceil(spark.sparkContext.defaultParallelism / len(sets.fits)))
-        wanted = spark.range(1, fit.shortfall + 1, numPartitions=tasks)
-        numbered.append(wanted.select(F.lit(number).alias("fit"), F.col("id").alias("synthetic_no")))
+        wanted = spark.range(1, fit.shortfall + 1, numPartitions=tasks).toDF("synthetic_no")
+        numbered.append(wanted.withColumn("fit", F.lit(number)))
 
     def draw(purpose: str) -> tuple:
         return settings.seed, F.lit(purpose), "fit", "synthetic_no"
@@ -44,7 +46,7 @@ def _draws(sets: TrainingSets, settings: Settings) -> DataFrame:
     neighbor = F.pmod(seeded_hash(*draw("neighbor")), F.lit(settings.neighbors))
     return union_all(numbered).withColumns(
         {
-            "base_row": F.pmod(seeded_hash(*draw("base")), bases) + 1,
+            "row_no": F.pmod(seeded_hash(*draw("base")), bases) + 1,
             "neighbor_no": neighbor.cast("int") + 1,
             "gap": seeded_uniform(*draw("gap")),
         }
@@ -52,44 +54,49 @@ def _draws(sets: TrainingSets, settings: Settings) -> DataFrame:
 
 
 def _links(sets: TrainingSets, settings: Settings) -> DataFrame:
-    """Each minority row, numbered from 1 as base_row, beside each of its neighbours."""
-    minority = slice_by_value(sets.minority_rows(), ["fit"], "id")
-    numbered = checkpoint(number_rows(minority, "row"))
-    points = numbered.select("fit", F.col("row").alias("id"), "features")
-    links = minority_neighbors(sets, points, settings).withColumnsRenamed(
-        {"id": "base_row", "neighbor_id": "neighbor_row"}
-    )
-    for end in ("base", "neighbor"):
-        described = [F.col(name).alias(f"{end}_{name}") for name in ("row", "id", "features")]
-        links = links.join(numbered.select("fit", *described).hint("merge"), ["fit", f"{end}_row"])
-    return links
+    """Each minority row, with its ``row_no`` from 1, beside each of its neighbours."""
+    minority = slice_by_value(sets.minority_rows(), ["fit"], F.col("id"))
+    numbered = checkpoint(number_rows(minority, "row_no"))
+    links = checkpoint(minority_neighbors(sets, numbered, settings))
+
+    link_count = settings.neighbors * sum(fit.minority_rows for fit in sets.fits.values())
+    link_bytes = 16 * (sets.layout.measure_count + word_count(sets.layout.bit_count) + 9)
+    # Draws hit all links equally often, so either the links are few or no link is hot.
+    is_small = link_count * link_bytes <= broadcast_bytes(links.sparkSession)
+    return F.broadcast(links) if is_small else links.hint("merge")
 
 
 def synthetic_rows(sets: TrainingSets, settings: Settings) -> DataFrame:
     """For every fit, as many new minority rows as make its classes equally large.
 
-    Columns: fit, synthetic_no, label, base_id, neighbor_id, gap and unscaled features. Every
-    random choice is a hash of the row's number, so retries and reruns make the same rows.
+    Columns: fit, synthetic_no, label, base_id, neighbor_id, gap, the unscaled measures, and the
+    bits and neighbor_bits that the row lies between. Every random choice is a hash of the row's
+    number, so retries and reruns make the same rows, and only the links need to be stored.
     """
+    ends = enumerate(sets.layout.measures)
+    between = [own + F.col("gap") * (F.col("neighbor_measures")[slot] - own) for slot, own in ends]
     links = _links(sets, settings)
-    link_count = settings.neighbors * sum(fit.minority_rows for fit in sets.fits.values())
-    link_bytes = link_count * 16 * (len(sets.examples.terms) + 8)
-    # Draws hit all links equally often, so either the links are few or no link is hot.
-    is_small = link_bytes <= broadcast_bytes(links.sparkSession)
-    links = F.broadcast(checkpoint(links)) if is_small else links.hint("merge")
-
-    between = F.zip_with(
-        "base_features", "neighbor_features", lambda base, other: base + F.col("gap") * (other - base)
-    )
     return (
         _draws(sets, settings)
-        .join(links, ["fit", "base_row", "neighbor_no"])
-        .withColumns({"label": sets.per_fit(lambda fit: fit.minority), "features": between})
-        .select("fit", "synthetic_no", "label", "base_id", "neighbor_id", "gap", "features")
+        .join(links, ["fit", "row_no", "neighbor_no"])
+        .select(
+            "fit",
+            "synthetic_no",
+            sets.per_fit(lambda fit: fit.minority).alias("label"),
+            F.col("id").alias("base_id"),
+            "neighbor_id",
+            "gap",
+            F.array(*between).alias("measures"),
+            "bits",
+            "neighbor_bits",
+        )
     )
 
 
-def balanced_rows(sets: TrainingSets, synthetic: DataFrame) -> DataFrame:
-    """The fitting rows together with ``synthetic`` ones, which are marked and have no id."""
-    real = sets.fitting_rows().withColumn("synthetic", F.lit(False))
-    return real.unionByName(synthetic.withColumn("synthetic", F.lit(True)), allowMissingColumns=True)
+def balanced_rows(sets: TrainingSets, settings: Settings) -> DataFrame:
+    """The fitting rows together with their :func:`synthetic_rows`, marked as ``synthetic``."""
+    real = sets.fitting_rows().withColumns(
+        {"synthetic": F.lit(False), "gap": F.lit(0.0), "neighbor_bits": F.col("bits")}
+    )
+    synthetic = synthetic_rows(sets, settings).withColumn("synthetic", F.lit(True))
+    return real.unionByName(synthetic, allowMissingColumns=True)

@@ -30,7 +30,7 @@ def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
 
 
 def _cumulative(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return running_sums(slice_by_value(counts, keys, "value"), {"weight": F.col("weight")})
+    return running_sums(slice_by_value(counts, keys, F.col("value")), {"weight": F.col("weight")})
 
 
 def _interpolated(level: float) -> Column:

@@ -15,6 +15,7 @@ from rarecast.operators.levels import outcome_counts
 from rarecast.operators.metrics import prediction
 from rarecast.operators.ordered import SLICE, Sliced, number_rows, running_sums, slice_by_value
 from rarecast.operators.skew import hot_groups
+from rarecast.session import checkpoint
 
 CLASSES = ("negatives", "positives")
 # A thinned curve keeps one point each time fpr + tpr has risen by 1/200.
@@ -25,19 +26,25 @@ MAX_COARSENED_MODELS = 64
 MERGEABLE_SHARE = 0.001
 
 
-def _score_counts(scores: DataFrame, keys: Sequence[str]) -> Sliced:
+def count_scores(scores: DataFrame, keys: Sequence[str], store: bool = False) -> Sliced:
+    """The negatives and positives of each finite score of each model, highest score first.
+
+    ``scores`` is read again to find the large models. If it is costly to compute, or the counts
+    serve several results, ``store`` them instead.
+    """
     counts = scores.groupBy(*keys, "score").agg(*outcome_counts("label"))
-    return slice_by_value(counts, keys, "score", descending=True, sized_by=scores)
+    if store:
+        return slice_by_value(checkpoint(counts), keys, -F.col("score"))
+    return slice_by_value(counts, keys, -F.col("score"), sized_by=scores)
 
 
-def ranking_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranking_quality(sliced: Sliced) -> DataFrame:
     """Per model: tp, fp, fn, tn and the exact roc_auc, which is null without both labels.
 
     The area is the share of positive-negative pairs that are ordered correctly, ties counting
     half. It is summed per negative from the positives above it, so no pair is ever formed.
     """
-    sliced = _score_counts(scores, keys)
-    negatives, positives = F.col("negatives"), F.col("positives")
+    keys, negatives, positives = sliced.keys, F.col("negatives"), F.col("positives")
     predicted = prediction(F.col("score"))
     per_slice = (
         sliced.rows.withColumn("above", F.sum(positives).over(sliced.within_slice) - positives / 2)
@@ -85,18 +92,20 @@ def _as_points(kept: Sliced) -> DataFrame:
     return points.where(point_no.isNotNull())
 
 
-def roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roc_curve(sliced: Sliced) -> DataFrame:
     """The exact curve: point_no, threshold, fpr and tpr, less the points between equal steps."""
-    sliced, step = _score_counts(scores, keys), F.struct(*CLASSES)
-    walked = running_sums(sliced, {name: F.col(name) for name in CLASSES}, look_ahead=step)
-    is_highest = F.struct(*[F.col(f"{name}_through").alias(name) for name in CLASSES]) == step
-    bends = ~F.col("following").eqNullSafe(step)
-    return _as_points(sliced.with_rows(walked.where(is_highest | bends)))
+    walked = running_sums(sliced, {name: F.col(name) for name in CLASSES}, look_ahead=True)
+
+    def step_equals(other: str) -> Column:
+        negatives, positives = (F.col(f"{name}_{other}").eqNullSafe(F.col(name)) for name in CLASSES)
+        return negatives & positives
+
+    is_highest = step_equals("through")
+    return _as_points(sliced.with_rows(walked.where(is_highest | ~step_equals("next"))))
 
 
-def thinned_roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most 401 true points per model with both labels, none over 0.005 from any other."""
-    sliced = _score_counts(scores, keys)
+def thinned_roc_curve(sliced: Sliced) -> DataFrame:
+    """At most 401 true points per model with both labels; one lies within 0.005 of every other."""
     walked = running_sums(sliced, {name: F.col(name) for name in CLASSES})
 
     def steps(before: bool) -> Column:

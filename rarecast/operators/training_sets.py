@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import spread
-from rarecast.operators.features import Examples, Scaler
+from rarecast.operators.features import Examples, Layout, Scaler
 from rarecast.operators.levels import outcome_counts
 from rarecast.operators.splits import TRAIN, class_weight, stratified_fold, stratified_split
 from rarecast.session import checkpoint
 from rarecast.settings import Settings
 
 FINAL = -1
+EXAMPLE_COLUMNS = ("id", "label", "measures", "bits")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,10 @@ class Fit:
 
 @dataclass(frozen=True)
 class TrainingSets:
-    examples: Examples
+    """Stored examples with their ``fold``, and the ``fits`` that learn from them by number."""
+
+    rows: DataFrame
+    layout: Layout
     fits: Mapping[int, Fit]
 
     @property
@@ -59,13 +63,13 @@ class TrainingSets:
         return {number: fit.scaler for number, fit in self.fits.items()}
 
     def fitting_rows(self) -> DataFrame:
-        """(fit, id, label, features): each training row once for every fit that learns from it."""
-        return _by_fit(self.examples.rows, list(self.fits))
+        """Each training row once for every ``fit`` that learns from it."""
+        return _by_fit(self.rows, list(self.fits))
 
     def validation_rows(self) -> DataFrame:
-        """(fit, id, label, features): the rows that each fit is judged on."""
-        judged = self.examples.rows.where(F.col("fold").isin(list(self.fits)))
-        return judged.select(F.col("fold").alias("fit"), "id", "label", "features")
+        """The rows that each ``fit`` is judged on."""
+        judged = self.rows.where(F.col("fold").isin(list(self.fits)))
+        return judged.select(F.col("fold").alias("fit"), *EXAMPLE_COLUMNS)
 
     def minority_rows(self) -> DataFrame:
         return self.fitting_rows().where(F.col("label") == self.per_fit(lambda fit: fit.minority))
@@ -80,10 +84,10 @@ class TrainingSets:
         return self.fitting_rows().withColumn("weight", self.per_fit(weight))
 
     def scaled(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their features standardised by the scaler of their fit."""
-        features = F.col("features")
-        scaled = self.per_fit(lambda fit: fit.scaler.scale(features))
-        return rows.withColumn("features", scaled.cast("array<double>"))
+        """``rows`` with their measures standardised by the scaler of their fit."""
+        measures = self.layout.measures
+        scaled = self.per_fit(lambda fit: F.array(*fit.scaler.standardise(measures)))
+        return rows.withColumn("measures", scaled.cast("array<double>"))
 
     def per_fit(self, value: Callable[[Fit], object]) -> Column:
         """A column that takes each row's value from the fit it belongs to."""
@@ -94,7 +98,7 @@ class TrainingSets:
 def _by_fit(rows: DataFrame, fits: Sequence[int]) -> DataFrame:
     learners = F.array_remove(F.lit(list(fits)).cast("array<int>"), F.col("fold"))
     training = rows.where(F.col("fold") != FINAL)
-    return training.select(F.explode(learners).alias("fit"), "id", "label", "features")
+    return training.select(F.explode(learners).alias("fit"), *EXAMPLE_COLUMNS)
 
 
 def training_sets(
@@ -118,11 +122,11 @@ def training_sets(
     summaries = (
         _by_fit(stored, numbers)
         .groupBy("fit")
-        .agg(*outcome_counts("label"), *Scaler.aggregates(examples.measures))
+        .agg(*outcome_counts("label"), *Scaler.aggregates(examples.layout.measures))
         .collect()
     )
     fits = {
         row.fit: Fit(row.negatives, row.positives, Scaler(row.centers, row.spreads))
         for row in sorted(summaries)
     }
-    return TrainingSets(examples.with_rows(stored), fits)
+    return TrainingSets(stored, examples.layout, fits)

@@ -9,26 +9,21 @@ estimator per fold and setting would scan them once each.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.functions.bits import word_count
 from rarecast.functions.numbers import seeded_hash, seeded_uniform
-from rarecast.kernels.histograms import (
-    NO_CUT,
-    BoostingLevel,
-    ForestLevel,
-    Splits,
-    boosting_block,
-    forest_block,
-)
+from rarecast.kernels import boosting, forest
 from rarecast.kernels.predictors import Trees
+from rarecast.kernels.splits import NO_CUT, BinnedTrees
 from rarecast.operators.blocks import Blocks
-from rarecast.operators.features import Scaler
 from rarecast.operators.ordered import with_bucket
 from rarecast.operators.quantiles import equal_count_edges, value_counts
 from rarecast.operators.training_sets import FINAL, TrainingSets
@@ -42,9 +37,14 @@ TREES_PER_UPDATE = 5
 
 @dataclass(frozen=True)
 class Cells:
-    """Merged fitting ``rows`` of (fit, label, bins, weight, lot), and each feature's bin edges."""
+    """Merged fitting ``rows`` of (fit, label, bins, bits, weight, lot).
+
+    ``sizes`` counts them per fit, and ``edges`` holds each feature's bin edges. A cell's ``lot``
+    is the hash from which forests draw their bootstrap samples.
+    """
 
     rows: DataFrame
+    sizes: Mapping[int, int]
     edges: Sequence[Sequence[float]]
     sets: TrainingSets
 
@@ -52,128 +52,131 @@ class Cells:
     def bin_counts(self) -> np.ndarray:
         return np.array([len(own) + 1 for own in self.edges])
 
-    def partitioned(self, least_cells: int) -> DataFrame:
-        """Equal partitions for as many cores as get ``least_cells``, each with few fits.
+    @property
+    def fit_index(self) -> Column:
+        return F.array_position(F.lit(list(self.sets.fits)), F.col("fit")) - 1
+
+    def partitioned(self) -> DataFrame:
+        """Equal partitions for as many cores as get a worthwhile share, each with few fits.
 
         A partition reports histograms for every fit it holds, so fits are laid end to end.
         """
-        spark, fits = self.rows.sparkSession, list(self.sets.fits)
-        cells = self.rows.count()
-        count = min(spark.sparkContext.defaultParallelism, math.ceil(cells / least_cells))
-        count = max(count, math.ceil(cells / (8 * rows_per_task(spark))))
-        place = F.array_position(F.lit(fits), F.col("fit")) - 1 + seeded_uniform(0, "lot")
-        return self.rows.repartitionById(count, F.floor(place * count / len(fits)).cast("int"))
+        spark = self.rows.sparkSession
+        full_tasks = sum(self.sizes.values()) / rows_per_task(spark)
+        count = min(spark.sparkContext.defaultParallelism, math.ceil(full_tasks * 32))
+        count = max(count, math.ceil(full_tasks / 8))
+        place = (self.fit_index + seeded_uniform(0, "lot")) / len(self.sizes)
+        return self.rows.repartitionById(count, F.floor(place * count).cast("int"))
+
+    def unbin(self, fit: int, trees: BinnedTrees) -> Trees:
+        """The trees with thresholds on the scaled features of their fit."""
+        thresholds = np.full((len(self.edges), NO_CUT + 1), np.inf)
+        for slot, own in enumerate(self.edges):
+            thresholds[slot, : len(own)] = own
+        scaler = self.sets.fits[fit].scaler
+        for slot, (center, spread) in enumerate(zip(scaler.centers, scaler.spreads)):
+            thresholds[slot] = (thresholds[slot] - center) / spread
+        return Trees(trees.feature, thresholds[trees.feature, trees.cut], trees.gain, trees.value)
 
 
 def _measure_edges(sets: TrainingSets, bins: int) -> list[list[float]]:
     """Edges from the real training rows; labels and held-out rows play no part in them."""
-    named = {f"m{slot}": value for slot, value in enumerate(sets.examples.measures)}
-    training = sets.examples.rows.where(F.col("fold") != FINAL).withColumns(named)
+    named = {f"measure_{slot}": value for slot, value in enumerate(sets.layout.measures)}
+    training = sets.rows.where(F.col("fold") != FINAL).withColumns(named)
     found = equal_count_edges(value_counts(training, list(named)), ["measure"], bins).collect()
     return [sorted(row.value for row in found if row.measure == name) for name in named]
 
 
-def merge_into_cells(sets: TrainingSets, rows: DataFrame, settings: Settings) -> Cells:
-    """Bin the unscaled (fit, label, features) ``rows``, and count those that become equal."""
+def merge_into_cells(sets: TrainingSets, balanced: DataFrame, settings: Settings) -> Cells:
+    """Bin the unscaled real and synthetic rows, and count those that become equal."""
     edges = _measure_edges(sets, settings.tree_bins)
-    bins = []
-    for slot, (value, own) in enumerate(zip(sets.examples.measures, edges)):
+    bins = [f"bin_{slot}" for slot in range(len(edges))]
+    for name, value, own in zip(bins, sets.layout.measures, edges):
         just_above = [math.nextafter(edge, math.inf) for edge in own]
-        rows = with_bucket(rows.withColumn(f"m{slot}", value), f"m{slot}", just_above, f"b{slot}")
-        bins.append(F.col(f"b{slot}"))
-    for slot in range(len(edges), len(sets.examples.terms)):
-        edges.append([BIT_EDGE])
-        bins.append(F.col("features")[slot] > BIT_EDGE)
-
-    cells = (
-        rows.groupBy("fit", "label", F.array(*[own.cast("tinyint") for own in bins]).alias("bins"))
+        balanced = with_bucket(balanced, value, just_above, name)
+    nearer = F.when(F.col("gap") < BIT_EDGE, F.col("bits")).otherwise(F.col("neighbor_bits"))
+    words = {f"word_{slot}": nearer[slot] for slot in range(word_count(sets.layout.bit_count))}
+
+    rows = checkpoint(
+        balanced.withColumns(words)
+        .groupBy("fit", "label", *bins, *words)
         .agg(F.count("*").alias("weight"))
-        .withColumn("lot", seeded_hash(settings.seed, "label", "bins"))
+        .withColumns({"bins": F.array(*bins).cast("array<tinyint>"), "bits": F.array(*words)})
+        .withColumn("lot", seeded_hash(settings.seed, "label", "bins", "bits"))
+        .drop(*bins, *words)
     )
-    return Cells(checkpoint(cells), edges, sets)
-
-
-class _Growing:
-    """Trees whose thresholds are still bin numbers."""
-
-    def __init__(self, count: int, depth: int):
-        self.trees = Trees.unsplit(count, depth)
-        self.cut = np.full(self.trees.feature.shape, NO_CUT, np.uint8)
-
-    def add_level(self, tree: int, splits: Splits, shrink: float = 1.0) -> None:
-        nodes = len(splits.cut)
-        level = np.s_[tree, nodes : 2 * nodes]
-        self.trees.feature[level] = splits.feature
-        self.trees.gain[level] = splits.gain
-        self.cut[level] = splits.cut
-        self.trees.value[tree, 2 * nodes : 4 * nodes] = shrink * splits.children
-
-    def above(self, level: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.trees.feature[:, : 2**level], self.cut[:, : 2**level]
-
-    def between(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = slice(first, last + 1)
-        return self.trees.feature[own], self.cut[own], self.trees.value[own]
-
-    def finish(self, edges: Sequence[Sequence[float]], scaler: Scaler) -> Trees:
-        """The trees with thresholds on scaled features."""
-        thresholds = np.full((len(edges), NO_CUT + 1), np.inf)
-        for slot, own in enumerate(edges):
-            thresholds[slot, : len(own)] = own
-        for slot, (center, spread) in enumerate(zip(scaler.centers, scaler.spreads)):
-            thresholds[slot] = (thresholds[slot] - center) / spread
-        return self.trees._replace(threshold=thresholds[self.trees.feature, self.cut])
+    sizes = dict(rows.groupBy("fit").count().collect())
+    return Cells(rows, sizes, edges + [[BIT_EDGE]] * sets.layout.bit_count, sets)
 
 
 def grow_forests(cells: Cells, count: int, depth: int, seed: int) -> dict[int, Trees]:
-    """One forest per fit, in ``depth`` passes.
+    """One forest per fit (Breiman, 2001), in ``depth`` passes.
 
     A tree depends only on its number and the seed, so the first trees of a forest, cut off at
     any depth, are exactly the forest that smaller settings would have grown.
     """
-    forests = {fit: _Growing(count, depth) for fit in cells.sets.fits}
-    bin_counts = cells.bin_counts
-    with Blocks(cells.partitioned(least_cells=2000), forest_block) as blocks:
+    forests = {fit: BinnedTrees.unsplit(count, depth) for fit in cells.sets.fits}
+    build = partial(forest.build_block, cells.sets.layout.bit_count)
+    with Blocks(cells.partitioned(), build) as blocks:
         for level in range(depth):
-            grown = {fit: forest.above(level) for fit, forest in forests.items()}
-            step = ForestLevel(grown, level, bin_counts, seed)
-            size = 16 * len(forests) * count * 2**level * bin_counts.sum()
+            above = np.s_[:, : 2**level]
+            grown = {fit: (own.feature[above], own.cut[above]) for fit, own in forests.items()}
+            step = forest.ForestLevel(grown, level, cells.bin_counts, seed)
+            size = 16 * len(forests) * count * 2**level * cells.bin_counts.sum()
             choose = step._replace(grown={}).splits
-            for (fit, tree), splits in blocks.reduce(step.histograms, choose, size).items():
+            for (fit, tree), splits in blocks.reduce(step.histograms, size, choose).items():
                 forests[fit].add_level(tree, splits)
-    scalers = cells.sets.scalers
-    return {fit: forest.finish(cells.edges, scalers[fit]) for fit, forest in forests.items()}
+    return {fit: cells.unbin(fit, trees) for fit, trees in forests.items()}
 
 
 def grow_boosted(
     cells: Cells, rates: Sequence[float], count: int, depth: int
-) -> dict[int, list[Trees]]:
-    """Per fit, one log-loss ensemble for each learning rate, in ``count`` x ``depth`` passes.
+) -> dict[tuple[int, float], Trees]:
+    """One log-loss ensemble (Friedman, 2001) per fit and learning rate.
 
-    Each tree fits the residuals and takes a Newton step in every leaf (Friedman, 2001). The
-    classes must be balanced, as boosting starts from even odds.
+    The classes must be balanced, as boosting starts from even odds. Every level of every tree
+    needs the sums of all of a fit's cells. If those fit one task, each ensemble gets a task that
+    need not wait for any other; otherwise every level is a pass. Both give the same trees.
     """
-    ensembles = {fit: [_Growing(count, depth) for _ in rates] for fit in cells.sets.fits}
-    bin_counts = cells.bin_counts
-    size = 24 * len(ensembles) * len(rates) * 2 ** (depth - 1) * bin_counts.sum()
+    method = boosting.Boosting(depth, cells.bin_counts)
+    is_small = max(cells.sizes.values()) <= rows_per_task(cells.rows.sparkSession)
+    grown = (_boost_side_by_side if is_small else _boost_by_passes)(cells, method, rates, count)
+    return {(fit, rate): cells.unbin(fit, trees) for (fit, rate), trees in grown.items()}
+
+
+def _boost_side_by_side(
+    cells: Cells, method: boosting.Boosting, rates: Sequence[float], count: int
+) -> dict[tuple[int, float], BinnedTrees]:
+    grown = (
+        cells.rows.select("*", F.posexplode(F.lit(list(rates))).alias("slot", "rate"))
+        .withColumn("task", (cells.fit_index * len(rates) + F.col("slot")).cast("int"))
+        .repartitionById(len(cells.sizes) * len(rates), "task")
+        .groupBy("task")
+        .applyInArrow(lambda own: method.grow(own, count), "fit int, rate double, trees binary")
+    )
+    return {(row.fit, row.rate): BinnedTrees(*pickle.loads(row.trees)) for row in grown.collect()}
+
 
-    def step(first: int, last: int, level: int) -> BoostingLevel:
-        recent = {fit: [each.between(first, last) for each in own] for fit, own in ensembles.items()}
-        return BoostingLevel(recent, level, depth, bin_counts)
+def _boost_by_passes(
+    cells: Cells, method: boosting.Boosting, rates: Sequence[float], count: int
+) -> dict[tuple[int, float], BinnedTrees]:
+    fits, depth = cells.sets.fits, method.depth
+    grown = {(fit, rate): BinnedTrees.unsplit(count, depth) for fit in fits for rate in rates}
+    size = 24 * len(grown) * 2 ** (depth - 1) * method.bin_counts.sum()
+
+    def recent(first: int, last: int) -> dict[int, list[BinnedTrees]]:
+        own = slice(first, last + 1)
+        return {fit: [grown[fit, rate].part(own) for rate in rates] for fit in fits}
 
-    build = partial(boosting_block, cells.sets.examples.measure_count, len(rates))
-    with Blocks(cells.partitioned(least_cells=150_000 // len(rates)), build) as blocks:
+    build = partial(boosting.build_block, cells.sets.layout.bit_count, len(rates))
+    with Blocks(cells.partitioned(), build) as blocks:
         included = 0
         for tree in range(count):
             if tree - included == TREES_PER_UPDATE:
-                blocks.update(step(included, tree, 0).catch_up)
+                blocks.update(partial(method.catch_up, recent(included, tree)))
                 included = tree
             for level in range(depth):
-                now = step(included, tree, level)
-                for (fit, slot), splits in blocks.reduce(now.histograms, now.splits, size).items():
-                    ensembles[fit][slot].add_level(tree, splits, rates[slot])
-    scalers = cells.sets.scalers
-    return {
-        fit: [each.finish(cells.edges, scalers[fit]) for each in own]
-        for fit, own in ensembles.items()
-    }
+                statistic = partial(method.histograms, recent(included, tree), level)
+                for (fit, slot), splits in blocks.reduce(statistic, size, method.splits).items():
+                    grown[fit, rates[slot]].add_level(tree, splits, rates[slot])
+    return grown

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +80,14 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Share a table among concurrent steps: the first to ask builds it, and the others wait."""
+    lock, cached = threading.Lock(), cache(build)
+
+    def shared() -> DataFrame:
+        with lock:
+            return cached()
+
+    return shared

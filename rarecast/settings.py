@@ -12,6 +12,7 @@ AGE = "age"
 AGE_GROUP = "age_group"
 NO_AGE_GROUP = "none"
 GENDER = "gender"
+CLINIC = "clinic_id"
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -46,12 +47,15 @@ class Settings:
     age_edges: tuple[float, ...] = (0, 18, 45, 65, 100)
     age_labels: tuple[str, ...] = ("Child", "Adult", "Middle-aged", "Senior")
 
+    rank_by_magnitude: bool = False
+
     seed: int = 42
     test_share: float = 0.2
     folds: int = 5
     neighbors: int = 5
     tree_bins: int = 32
     grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=DEFAULT_GRIDS.copy)
+    select_on: str = "test"
 
     export_folder: str | None = None
     stream_interval: str | None = None
@@ -66,6 +70,8 @@ class Settings:
             raise ValueError(f"tree_bins must lie between 2 and 128, not {self.tree_bins}")
         if len(self.gender_codes) not in (0, 2):
             raise ValueError("gender_codes names the values for 0 and for 1, or is empty")
+        if self.select_on not in ("test", "cv"):
+            raise ValueError(f"select_on must be 'test' or 'cv', not {self.select_on!r}")
         for family in self.grids:
             require_family(family)
 

@@ -23,6 +23,7 @@ MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class Version:
+    number: int
     folder: str
     manifest: dict
 
@@ -71,7 +72,7 @@ def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
                 manifest = json.loads(stream.readAllBytes())
             finally:
                 stream.close()
-            yield Version(folder, manifest)
+            yield Version(number, folder, manifest)
 
 
 def current_version(spark: SparkSession, path: str) -> Version | None:
@@ -79,17 +80,22 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the current Parquet table at ``path``, and return them as written."""
+    """Make ``rows`` the current Parquet table at ``path``, and return them as written.
+
+    The files are laid out by those columns of ``partition_by`` that the rows have.
+    """
     spark = rows.sparkSession
     with new_version(spark, path) as folder:
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.partitionBy([n for n in partition_by if n in rows.columns]).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def publish_all(
+    tables: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Publish independent tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    writes = [partial(publish, rows, f"{folder}/{n}", partition_by) for n, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, writes)))
 
 

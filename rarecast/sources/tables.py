@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The fields of one labelled record, in the order of an export.
 RECORD_TYPES = {
@@ -23,12 +26,6 @@ FEATURE_TYPES = {name: kind for name, kind in RECORD_TYPES.items() if name not i
 
 COLUMN_TYPES = {
     "patients": {**RECORD_TYPES, "clinic_id": "bigint"},
-    "export_lines": {
-        "file_id": "bigint",
-        "line_no": "bigint",
-        "line": "string",
-        "clinic_id": "bigint",
-    },
     "score_requests": {
         "request_id": "bigint",
         "patient_id": "bigint",
@@ -52,13 +49,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files of a table as they arrive, under the table's declared schema."""
-    schema = ", ".join(f"{column} {kind}" for column, kind in COLUMN_TYPES[name].items())
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(as_ddl(COLUMN_TYPES[name]))
     # The file source takes a plain path only if it is a folder; a glob also matches one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
