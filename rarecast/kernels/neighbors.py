@@ -77,8 +77,8 @@ def home_cells(nodes: list[Cut | None], points: np.ndarray) -> np.ndarray:
 
 def cells_in_reach(
     nodes: list[Cut | None], points: np.ndarray, weights: np.ndarray, reach: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with the points whose squared distance to it is below their ``reach``."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each cell, the points that have it within their ``reach``, and their squared distances."""
     waiting = [(0, np.arange(len(points)), np.zeros(len(points)), {})]
     while waiting:
         node, rows, distance, box = waiting.pop()
@@ -87,7 +87,7 @@ def cells_in_reach(
         if not len(rows):
             continue
         if cut is None:
-            yield node, rows
+            yield node, rows, distance
             continue
         x, weight = points[rows, cut.axis], weights[cut.axis] if cut.axis < len(weights) else 1
         low, high = box.get(cut.axis, (-np.inf, np.inf))
@@ -134,7 +134,7 @@ def _nearest(
 
     for leaf, rows in rows_by_value(homes).items():
         compare(members[leaf], rows)
-    for leaf, rows in cells_in_reach(nodes, points, weights, best[:, -1]):
+    for leaf, rows, _ in cells_in_reach(nodes, points, weights, best[:, -1]):
         compare(members[leaf], rows[homes[rows] != leaf])
     return best, found
 
@@ -142,31 +142,43 @@ def _nearest(
 class Search(NamedTuple):
     """One neighbour search: the cells, each fit's weights, and how many neighbours to find.
 
-    Other cells are visited only where they could hold a point ``1 + slack`` times nearer than
-    the worst neighbour found at home, so a slack of 0 is exact.
+    At most the share ``misses`` of a cell's neighbours may be wrong, so 0 is exact.
     """
 
     nodes: list[Cut | None]
     weights: Mapping[int, np.ndarray]
     bit_count: int
     neighbors: int
-    slack: float
+    misses: float
 
     def homes(self, measures: pa.Array, bits: pa.Array) -> pa.Array:
         return pa.array(home_cells(self.nodes, as_points(measures, bits, self.bit_count)))
 
     def plan_visits(self, cell: pa.Table) -> pa.Table:
-        """Repeat each of a cell's points once per other cell that may hold a nearer neighbour."""
+        """Repeat each of a cell's points once per other cell that it has to visit."""
         cell, points, weights = self._unpack(cell)
-        everyone = np.arange(len(points))
-        distances, _ = _nearest(points, everyone, weights, self.neighbors)
-        reach = distances[:, -1] / (1 + self.slack) ** 2
-        home = cell["cell"][0].as_py()
-        visits = {**dict(cells_in_reach(self.nodes, points, weights, reach)), home: everyone}
+        home, everyone = cell["cell"][0].as_py(), np.arange(len(points))
+        at_home, _ = _nearest(points, everyone, weights, self.neighbors)
+        visits, border = {}, np.full(len(points), np.inf)
+        for other, rows, distance in cells_in_reach(self.nodes, points, weights, at_home[:, -1]):
+            if other != home:
+                visits[other], border[rows] = rows, np.minimum(border[rows], distance)
+        travels = ~self._may_stay_home(at_home, border)
+        visits = {home: everyone, **{other: rows[travels[rows]] for other, rows in visits.items()}}
         cells = np.repeat(list(visits), [len(rows) for rows in visits.values()]).astype(np.int32)
         visitors = cell.drop_columns("cell").take(np.concatenate(list(visits.values())))
         return visitors.append_column("cell", [cells]).append_column("resident", [cells == home])
 
+    def _may_stay_home(self, at_home: np.ndarray, border: np.ndarray) -> np.ndarray:
+        """As many points as could lose all their doubtful neighbours within the allowed misses.
+
+        A neighbour found at home is doubtful only if the ``border`` of another cell is nearer.
+        """
+        doubtful = np.where(np.isinf(at_home), np.inf, at_home > border[:, None]).sum(axis=1)
+        order, stays = np.argsort(doubtful, kind="stable"), np.zeros(len(border), bool)
+        stays[order] = doubtful[order].cumsum() < self.misses * at_home.size
+        return stays
+
     def answer_visits(self, cell: pa.Table, columns: Sequence[str]) -> pa.Table:
         """Each point in a cell, resident or visiting, beside its nearest other residents."""
         cell, points, weights = self._unpack(cell)

@@ -38,14 +38,14 @@ def nearest_neighbors(
     scalers: Mapping[int, Scaler],
     bit_count: int,
     neighbors: int,
-    slack: float = 0.0,
+    misses: float = 0.0,
 ) -> DataFrame:
     """Each point beside each of its nearest others in the same fit.
 
     ``points`` holds fit, id, measures, bits and any other columns, for one or more similar point
     sets of the given ``sizes``. The result adds the neighbour's columns as ``neighbor_<name>``,
-    the Euclidean ``distance`` after the fit's scaling, and ``neighbor_no``. With a positive
-    ``slack`` fewer cells are visited, and a distance may be up to that share too long.
+    the Euclidean ``distance`` after the fit's scaling, and ``neighbor_no``. Allowing a share
+    of ``misses`` spares visits to other cells; no more than that share of neighbours is wrong.
     """
     if min(sizes.values(), default=0) <= neighbors:
         raise ValueError(
@@ -61,7 +61,7 @@ def nearest_neighbors(
     largest = max(sizes, key=sizes.get)
     typical = searched.where(F.col("fit") == largest)
     nodes = _cut_into_cells(typical, sizes[largest], weights[largest], bit_count)
-    found = _search(searched, Search(nodes, weights, bit_count, neighbors, slack))
+    found = _search(searched, Search(nodes, weights, bit_count, neighbors, misses))
     return found.unionByName(_link_further_copies(points, searched, neighbors))
 
 

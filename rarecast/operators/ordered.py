@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rarecast.operators.skew import hot_groups
+from rarecast.operators.skew import HOT_ROWS, hot_groups
 from rarecast.session import checkpoint, rows_per_task
 
 SLICE = "slice_no"
@@ -82,7 +82,7 @@ def slice_by_value(
     sampled = np.sort(sample.select(position.cast("double")).toArrow().column(0).to_numpy())
     cuts = np.unique(sampled[np.arange(1, count) * len(sampled) // count]).tolist()
     bucketed = with_bucket(rows.join(hot.table, list(keys), "left"), position, cuts, SLICE)
-    slice_no = F.when(F.col("group_rows").isNotNull(), F.col(SLICE)).otherwise(0)
+    slice_no = F.when(F.col(HOT_ROWS).isNotNull(), F.col(SLICE)).otherwise(0)
     return Sliced(bucketed.select(*rows.columns, slice_no.alias(SLICE)), keys, position, True)
 
 

@@ -20,12 +20,12 @@ MAX_DRAW_TASKS = 50_000
 
 
 def minority_neighbors(
-    sets: TrainingSets, points: DataFrame, settings: Settings, slack: float = 0.0
+    sets: TrainingSets, points: DataFrame, settings: Settings, misses: float = 0.0
 ) -> DataFrame:
     """The nearest neighbours among ``points``, which are the minority rows of every fit."""
     sizes = {number: fit.minority_rows for number, fit in sets.fits.items()}
     return nearest_neighbors(
-        points.drop("label"), sizes, sets.scalers, sets.layout.bit_count, settings.neighbors, slack
+        points.drop("label"), sizes, sets.scalers, sets.layout.bit_count, settings.neighbors, misses
     )
 
 

@@ -13,11 +13,12 @@ from rarecast.session import broadcast_bytes, rows_per_task
 # Any group outside the largest 20,000 holds less than 1/20,000 of all rows.
 MAX_HOT_GROUPS = 20_000
 MAX_SALTS = 8192
+HOT_ROWS, SALT = "_hot_rows", "_salt"
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups too large for one task: their keys and ``group_rows``, ready to broadcast."""
+    """The groups too large for one task: their keys and ``HOT_ROWS``, ready to broadcast."""
 
     table: DataFrame
     total_rows: int
@@ -30,15 +31,15 @@ def hot_groups(
     spark = rows.sparkSession
     hot = (
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("group_rows"))
-        .where(F.col("group_rows") > rows_per_task(spark))
-        .orderBy(F.desc("group_rows"), *keys)
+        .agg(F.count("*").alias(HOT_ROWS))
+        .where(F.col(HOT_ROWS) > rows_per_task(spark))
+        .orderBy(F.desc(HOT_ROWS), *keys)
         .limit(most)
         .toArrow()
     )
     if not hot.num_rows:
         return None
-    return HotGroups(F.broadcast(spark.createDataFrame(hot)), sum(hot["group_rows"].to_pylist()))
+    return HotGroups(F.broadcast(spark.createDataFrame(hot)), sum(hot[HOT_ROWS].to_pylist()))
 
 
 def join_lookup(
@@ -61,12 +62,12 @@ def join_lookup(
     if hot is None:
         return rows.join(lookup.hint("merge"), keys, how)
 
-    tasks = F.least(F.ceil(F.col("group_rows") / rows_per_task(spark)), F.lit(MAX_SALTS))
-    salts = F.when(F.col("group_rows").isNotNull(), tasks).otherwise(1)
+    tasks = F.least(F.ceil(F.col(HOT_ROWS) / rows_per_task(spark)), F.lit(MAX_SALTS))
+    salts = F.when(F.col(HOT_ROWS).isNotNull(), tasks).otherwise(1)
     # Identical rows are told apart by their input split, which is the same when a task is retried.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
-    salted = rows.join(hot.table, keys, "left").select(*rows.columns, salt.alias("salt"))
+    salted = rows.join(hot.table, keys, "left").select(*rows.columns, salt.alias(SALT))
     copies = lookup.join(hot.table, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(SALT)
     )
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)

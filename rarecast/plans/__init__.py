@@ -3,3 +3,152 @@
 A job that writes takes an ``out_dir``; without one it uses a new folder below the session's
 shared folder. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests.
 """
+
+from rarecast.plans.evaluation import (
+    approx_roc_auc,
+    approx_roc_curve,
+    class_reports,
+    confusion_matrices,
+    evaluation_report,
+    metrics_by_age_group,
+    metrics_by_clinic,
+    rank_grid_candidates,
+    roc_curve_points,
+    select_best_family,
+)
+from rarecast.plans.exports import (
+    audit_export_files,
+    clean_with_inferred_schema,
+    csv_round_trip,
+    infer_export_types,
+    read_patient_exports,
+    reject_export_lines,
+)
+from rarecast.plans.features import feature_matrix, transform_requests, unseen_category_values
+from rarecast.plans.full_run import full_model_run
+from rarecast.plans.preparation import (
+    approx_median_fill,
+    build_final_stage,
+    cleaning_audit,
+    impute_bmi_mean,
+    impute_bmi_median,
+    ingest_and_clean_exports,
+    resume_from_stage,
+)
+from rarecast.plans.profiling import (
+    age_group_target_counts,
+    approx_box_statistics,
+    approx_measure_densities,
+    box_outliers,
+    box_statistics,
+    category_levels,
+    class_balance,
+    clinic_profiles,
+    indicator_target_counts,
+    measure_densities,
+    measure_histograms,
+    missing_value_profile,
+    profile_report,
+    target_correlations,
+    top_correlation_matrix,
+)
+from rarecast.plans.sampling import (
+    approx_minority_neighbors,
+    approx_stratified_split,
+    balanced_class_weights,
+    balanced_training_set,
+    fold_training_sets,
+    minority_neighbors,
+    smote_synthetic_rows,
+    split_class_counts,
+    stratified_folds,
+    stratified_split,
+)
+from rarecast.plans.scoring import (
+    revalidate_saved_models,
+    save_and_reload_models,
+    score_with_saved_logistic,
+    score_with_saved_trees,
+)
+from rarecast.plans.training import (
+    boosting_feature_importances,
+    boosting_holdout_scores,
+    clinic_logistic_models,
+    forest_feature_importances,
+    forest_holdout_scores,
+    logistic_holdout_scores,
+    weighted_logistic_cv,
+    weighted_logistic_path,
+)
+from rarecast.plans.tuning import train_and_select_model, tune_boosting, tune_forest, tune_logistic
+
+__all__ = [
+    "age_group_target_counts",
+    "approx_box_statistics",
+    "approx_measure_densities",
+    "approx_median_fill",
+    "approx_minority_neighbors",
+    "approx_roc_auc",
+    "approx_roc_curve",
+    "approx_stratified_split",
+    "audit_export_files",
+    "balanced_class_weights",
+    "balanced_training_set",
+    "boosting_feature_importances",
+    "boosting_holdout_scores",
+    "box_outliers",
+    "box_statistics",
+    "build_final_stage",
+    "category_levels",
+    "class_balance",
+    "class_reports",
+    "clean_with_inferred_schema",
+    "cleaning_audit",
+    "clinic_logistic_models",
+    "clinic_profiles",
+    "confusion_matrices",
+    "csv_round_trip",
+    "evaluation_report",
+    "feature_matrix",
+    "fold_training_sets",
+    "forest_feature_importances",
+    "forest_holdout_scores",
+    "full_model_run",
+    "impute_bmi_mean",
+    "impute_bmi_median",
+    "indicator_target_counts",
+    "infer_export_types",
+    "ingest_and_clean_exports",
+    "logistic_holdout_scores",
+    "measure_densities",
+    "measure_histograms",
+    "metrics_by_age_group",
+    "metrics_by_clinic",
+    "minority_neighbors",
+    "missing_value_profile",
+    "profile_report",
+    "rank_grid_candidates",
+    "read_patient_exports",
+    "reject_export_lines",
+    "resume_from_stage",
+    "revalidate_saved_models",
+    "roc_curve_points",
+    "save_and_reload_models",
+    "score_with_saved_logistic",
+    "score_with_saved_trees",
+    "select_best_family",
+    "smote_synthetic_rows",
+    "split_class_counts",
+    "stratified_folds",
+    "stratified_split",
+    "target_correlations",
+    "top_correlation_matrix",
+    "train_and_select_model",
+    "transform_requests",
+    "tune_boosting",
+    "tune_forest",
+    "tune_logistic",
+    "unseen_category_values",
+    "weighted_logistic_cv",
+    "weighted_logistic_path",
+]

@@ -3,3 +3,25 @@
 A job works through whatever has arrived and then stops, unless ``stream_interval`` is set. Run
 again with the same ``out_dir``, it carries on where it left off.
 """
+
+from rarecast.streaming.exports import stream_ingest_exports
+from rarecast.streaming.monitoring import (
+    stream_category_target_counts,
+    stream_model_metrics,
+    stream_scaler_statistics,
+)
+from rarecast.streaming.requests import (
+    stream_daily_predictions,
+    stream_latest_risk,
+    stream_score_requests,
+)
+
+__all__ = [
+    "stream_category_target_counts",
+    "stream_daily_predictions",
+    "stream_ingest_exports",
+    "stream_latest_risk",
+    "stream_model_metrics",
+    "stream_scaler_statistics",
+    "stream_score_requests",
+]
