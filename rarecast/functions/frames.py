@@ -88,7 +88,12 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work, by shuffling only a scan with too few splits."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether the input is so small that reading it leaves half the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Use every core for costly per-row work. Only a small input is shuffled for that."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if has_few_splits(scan) else scan

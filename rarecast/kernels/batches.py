@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 16 << 20
+HELD_BYTES = 256 << 20
 
+Batches = Iterator[pa.RecordBatch]
 
-def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, as one row per list."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def lists(rows: np.ndarray) -> pa.Array:
+    """The reverse of :func:`matrix`."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
 def unpack_bits(words: np.ndarray, count: int) -> np.ndarray:
@@ -23,6 +33,16 @@ def unpack_bits(words: np.ndarray, count: int) -> np.ndarray:
     return np.unpackbits(words.astype("<i8").view(np.uint8), axis=1, count=count, bitorder="little")
 
 
+def features(measures: pa.Array, bits: pa.Array, bit_count: int) -> np.ndarray:
+    """Each row's measures followed by its unpacked 0/1 features."""
+    return np.column_stack([matrix(measures), unpack_bits(matrix(bits), bit_count)])
+
+
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values.flat[positions]`` without the bounds check, which costs more than the reading."""
+    return values.take(positions, mode="wrap")
+
+
 def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     """For each distinct value, the positions that hold it, in ascending order."""
     order = np.argsort(values, kind="stable")
@@ -30,22 +50,48 @@ def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def pack_blocks(
-    build: Callable[[pa.Table], object], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Turn a partition into pickled (fit, block) pairs, reading ``BLOCK_BYTES`` at a time."""
+def first_occurrences(keys: pa.Array) -> pa.Array:
+    """True where a key occurs for the first time in this batch."""
+    first = np.zeros(len(keys), bool)
+    first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+    return pa.array(first)
 
-    def packed(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(waiting).combine_chunks()
-        for fit, rows in rows_by_value(table["fit"].to_numpy()).items():
-            yield pa.record_batch({"block": [pickle.dumps((fit, build(table.take(rows))))]})
 
+def _in_lots(items: Iterable, size_of: Callable, most_bytes: int) -> Iterator[list]:
     waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= BLOCK_BYTES:
-            yield from packed(waiting)
+    for item in items:
+        waiting.append(item)
+        size += size_of(item)
+        if size >= most_bytes:
+            yield waiting
             waiting, size = [], 0
     if waiting:
-        yield from packed(waiting)
+        yield waiting
+
+
+def held_back(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """Delay a task's output until it has read its input, as far as memory allows.
+
+    On some systems a worker's socket stalls for good if both of its directions fill up at once.
+    """
+    return chain.from_iterable(_in_lots(blocks, len, HELD_BYTES))
+
+
+def pack_blocks(build: Callable[[pa.Table], object], batches: Batches) -> Batches:
+    """Turn a partition into pickled (fit, block) pairs, reading ``BLOCK_BYTES`` at a time."""
+
+    def packed() -> Iterator[bytes]:
+        for lot in _in_lots(batches, lambda batch: batch.nbytes, BLOCK_BYTES):
+            table = pa.Table.from_batches(lot).combine_chunks()
+            for fit, rows in rows_by_value(table["fit"].to_numpy()).items():
+                yield pickle.dumps((fit, build(table.take(rows))))
+
+    return (pa.record_batch({"block": [block]}) for block in held_back(packed()))
+
+
+def map_groups(function: Callable[[pa.Table], pa.Table], key: str, batches: Batches) -> Batches:
+    """Read a partition of bounded size to its end, then apply ``function`` to each group."""
+    if everything := list(batches):
+        table = pa.Table.from_batches(everything).combine_chunks()
+        for rows in rows_by_value(table[key].to_numpy()).values():
+            yield from function(table.take(rows)).to_batches()

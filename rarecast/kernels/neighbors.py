@@ -11,16 +11,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rarecast.kernels.batches import matrix, rows_by_value, unpack_bits
+from rarecast.kernels.batches import features, lists, matrix, rows_by_value
 
 LEAF_POINTS = 192
 QUERY_BATCH = 512
 
 
-def as_points(measures: pa.Array, bits: pa.Array, bit_count: int) -> np.ndarray:
-    return np.column_stack([matrix(measures), unpack_bits(matrix(bits), bit_count)])
-
-
 class Cut(NamedTuple):
     """Points up to ``left_end`` go to node ``left``, those from ``right_start`` to the next."""
 
@@ -107,14 +103,15 @@ def _squared_distances(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> np.
 
 
 def _nearest(
-    points: np.ndarray, residents: np.ndarray, weights: np.ndarray, k: int
+    points: np.ndarray, weights: np.ndarray, residents: np.ndarray, known: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances and positions of each point's k nearest residents, padded with infinity.
+    """Better each point's ``known`` squared distances, which are sorted, with the residents.
 
-    A cell is searched the way the whole space is: the own leaf, then the leaves in reach.
+    Also returns the positions of those residents, and -1 where a known distance was kept. A cell
+    is searched the way the whole space is: the own leaf, then the leaves in reach.
     """
-    best, found = np.full((len(points), k), np.inf), np.zeros((len(points), k), np.intp)
-    if not len(residents):
+    k, best, found = known.shape[1], known.copy(), np.full(known.shape, -1, np.int32)
+    if not len(residents) or not known.any():
         return best, found
     nodes = cut_space(points[residents], weights, 4 * k, LEAF_POINTS)
     homes = home_cells(nodes, points)
@@ -133,7 +130,7 @@ def _nearest(
                 pool[nearest] = np.inf
 
     for leaf, rows in rows_by_value(homes).items():
-        compare(members[leaf], rows)
+        compare(members[leaf], rows[best[rows, -1] > 0])
     for leaf, rows, _ in cells_in_reach(nodes, points, weights, best[:, -1]):
         compare(members[leaf], rows[homes[rows] != leaf])
     return best, found
@@ -151,23 +148,38 @@ class Search(NamedTuple):
     neighbors: int
     misses: float
 
-    def homes(self, measures: pa.Array, bits: pa.Array) -> pa.Array:
-        return pa.array(home_cells(self.nodes, as_points(measures, bits, self.bit_count)))
+    def homes(self, fits: pa.Array, measures: pa.Array, bits: pa.Array) -> pa.Array:
+        """The cell of each point, numbered so that no two fits share one."""
+        own = home_cells(self.nodes, features(measures, bits, self.bit_count))
+        return pa.array(fits.to_numpy() * len(self.nodes) + own)
 
     def plan_visits(self, cell: pa.Table) -> pa.Table:
-        """Repeat each of a cell's points once per other cell that it has to visit."""
-        cell, points, weights = self._unpack(cell)
-        home, everyone = cell["cell"][0].as_py(), np.arange(len(points))
-        at_home, _ = _nearest(points, everyone, weights, self.neighbors)
+        """Each of a cell's points once for its home, and once per other cell it has to visit.
+
+        It carries what it found at home: the ``known`` squared distances and their ``positions``.
+        """
+        cell, points, weights = self._unpack(cell, [("id", "ascending")])
+        fit, home = divmod(cell["cell"][0].as_py(), len(self.nodes))
+        everyone, nothing = np.arange(len(points)), np.full((len(points), self.neighbors), np.inf)
+        known, positions = _nearest(points, weights, everyone, nothing)
+
         visits, border = {}, np.full(len(points), np.inf)
-        for other, rows, distance in cells_in_reach(self.nodes, points, weights, at_home[:, -1]):
+        for other, rows, distance in cells_in_reach(self.nodes, points, weights, known[:, -1]):
             if other != home:
                 visits[other], border[rows] = rows, np.minimum(border[rows], distance)
-        travels = ~self._may_stay_home(at_home, border)
+        travels = ~self._may_stay_home(known, border)
         visits = {home: everyone, **{other: rows[travels[rows]] for other, rows in visits.items()}}
-        cells = np.repeat(list(visits), [len(rows) for rows in visits.values()]).astype(np.int32)
-        visitors = cell.drop_columns("cell").take(np.concatenate(list(visits.values())))
-        return visitors.append_column("cell", [cells]).append_column("resident", [cells == home])
+
+        rows = np.concatenate(list(visits.values()))
+        visited = np.repeat(list(visits), [len(own) for own in visits.values()]).astype(np.int32)
+        return (
+            cell.drop_columns("cell")
+            .take(rows)
+            .append_column("cell", [fit * len(self.nodes) + visited])
+            .append_column("resident", [visited == home])
+            .append_column("known", lists(known[rows]))
+            .append_column("positions", lists(positions[rows]))
+        )
 
     def _may_stay_home(self, at_home: np.ndarray, border: np.ndarray) -> np.ndarray:
         """As many points as could lose all their doubtful neighbours within the allowed misses.
@@ -179,19 +191,24 @@ class Search(NamedTuple):
         stays[order] = doubtful[order].cumsum() < self.misses * at_home.size
         return stays
 
-    def answer_visits(self, cell: pa.Table, columns: Sequence[str]) -> pa.Table:
-        """Each point in a cell, resident or visiting, beside its nearest other residents."""
-        cell, points, weights = self._unpack(cell)
-        residents = np.flatnonzero(cell["resident"].to_numpy())
-        distances, found = _nearest(points, residents, weights, self.neighbors)
-        rows, slots = np.nonzero(np.isfinite(distances))
+    def answer_visits(self, columns: Sequence[str], cell: pa.Table) -> pa.Table:
+        """Each point in a cell beside those residents that may be among its nearest others."""
+        residents_first = [("resident", "descending"), ("id", "ascending")]
+        cell, points, weights = self._unpack(cell, residents_first)
+        resident, known = cell["resident"].to_numpy(), matrix(cell["known"])
+        # Residents have searched here already, and distances of 0 keep them from doing so again.
+        unsettled = np.where(resident[:, None], 0, known)
+        best, found = _nearest(points, weights, np.flatnonzero(resident), unsettled)
+        best[resident], found[resident] = known[resident], matrix(cell["positions"])[resident]
+
+        rows, slots = np.nonzero(np.isfinite(best) & (found >= 0))
         answers = cell.select(["fit", *columns]).take(rows)
         for name in columns:
             answers = answers.append_column(f"neighbor_{name}", cell[name].take(found[rows, slots]))
-        return answers.append_column("distance", [np.sqrt(distances[rows, slots])])
+        return answers.append_column("distance", [np.sqrt(best[rows, slots])])
 
-    def _unpack(self, cell: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        """Sorting makes the choice among equally near points independent of the shuffle."""
-        cell = cell.sort_by("id")
-        points = as_points(cell["measures"], cell["bits"], self.bit_count)
+    def _unpack(self, cell: pa.Table, order: list) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """Sorting makes positions, and the choice among equally near points, repeatable."""
+        cell = cell.sort_by(order)
+        points = features(cell["measures"], cell["bits"], self.bit_count)
         return cell, points, self.weights[cell["fit"][0].as_py()]

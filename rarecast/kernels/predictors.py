@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rarecast.kernels.batches import matrix, rows_by_value
+from rarecast.kernels.batches import lists, pick, rows_by_value
 
 # Down to here it is cheaper to test every node of a level than to look up each row's node.
 MASKED_LEVELS = 4
@@ -56,15 +56,13 @@ def descend_by_mask(feature, threshold, columns, rows: int, levels: int) -> np.n
     return node
 
 
-def descend(feature, threshold, columns: np.ndarray, levels: int) -> np.ndarray:
-    """Each row's node, ``levels`` down one tree; ``columns`` has one row per feature."""
-    rows = columns.shape[1]
-    top = min(levels, MASKED_LEVELS)
-    node = descend_by_mask(feature, threshold, columns, rows, top).astype(np.intp)
-    if levels > top:
-        column_start, row = feature.astype(np.intp) * rows, np.arange(rows)
-        for _ in range(top, levels):
-            node += node + (columns.take(column_start.take(node) + row) > threshold.take(node))
+def descend(feature, threshold, columns: np.ndarray, rows: np.ndarray, levels: int) -> np.ndarray:
+    """The nodes of some ``rows``, ``levels`` down one tree; ``columns`` has a row per feature."""
+    size, top = columns.shape[1], min(levels, MASKED_LEVELS)
+    node = pick(descend_by_mask(feature, threshold, columns, size, top), rows).astype(np.intp)
+    column_start = feature.astype(np.intp) * size
+    for _ in range(top, levels):
+        node += node + (pick(columns, pick(column_start, node) + rows) > pick(threshold, node))
     return node
 
 
@@ -87,8 +85,9 @@ class Ensemble(NamedTuple):
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         columns, total = np.ascontiguousarray(features.T), np.zeros(len(features))
+        everyone = np.arange(len(features))
         for feature, threshold, _, value in zip(*self.trees.part(slice(self.count))):
-            total += value.take(descend(feature, threshold, columns, self.depth))
+            total += pick(value, descend(feature, threshold, columns, everyone, self.depth))
         return sigmoid(total) if self.boosted else total / self.count
 
     def importances(self, features: int) -> np.ndarray:
@@ -106,13 +105,10 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
 
 
 def predict_by_fit(
-    predictors: Mapping[int, Sequence[Linear | Ensemble]], fits: pa.Array, features: pa.Array
+    predictors: Mapping[int, Sequence[Linear | Ensemble]], fits: np.ndarray, features: np.ndarray
 ) -> pa.Array:
     """For each row, the list of scores that the predictors of its fit give it."""
-    values = matrix(features)
-    width = len(next(iter(predictors.values())))
-    scores = np.empty((len(values), width))
-    for fit, rows in rows_by_value(fits.to_numpy()).items():
-        scores[rows] = np.column_stack([each.predict(values[rows]) for each in predictors[fit]])
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, scores.ravel())
+    scores = np.empty((len(features), len(next(iter(predictors.values())))))
+    for fit, rows in rows_by_value(fits).items():
+        scores[rows] = np.column_stack([each.predict(features[rows]) for each in predictors[fit]])
+    return lists(scores)

@@ -6,6 +6,7 @@ the summed curvature. Its columns run through the bins of each candidate feature
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,14 +14,17 @@ import numpy as np
 NO_CUT = 255
 
 # Per node: the feature, its last bin that goes left, the gain and both children's values.
-Splits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Splits = Sequence[np.ndarray]
 
 
-def best_splits(histogram: np.ndarray, candidates: np.ndarray, bin_counts: np.ndarray) -> Splits:
-    """The split of each node that most reduces the target's squared error.
+def split_gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How much parting two sides reduces the squared error, which for 0/1 is the Gini criterion."""
+    sizes = left[1] * right[1] * (left[1] + right[1])
+    return (left[0] * right[1] - right[0] * left[1]) ** 2 / np.where(sizes > 0, sizes, np.inf)
+
 
-    On a 0/1 target that is the Gini criterion. ``candidates`` has a row of features per node.
-    """
+def best_splits(histogram: np.ndarray, candidates: np.ndarray, bin_counts: np.ndarray) -> Splits:
+    """The split of each node with the most gain; ``candidates`` has a row of features per node."""
     lengths = bin_counts[candidates].ravel()
     ends = lengths.cumsum()
     starts = ends - lengths
@@ -28,8 +32,7 @@ def best_splits(histogram: np.ndarray, candidates: np.ndarray, bin_counts: np.nd
     left = running - np.repeat(running[:, starts] - histogram[:, starts], lengths, axis=1)
     right = np.repeat(running[:, ends - 1], lengths, axis=1) - running
 
-    sizes = left[1] * right[1] * (left[1] + right[1])
-    gain = (left[0] * right[1] - right[0] * left[1]) ** 2 / np.where(sizes > 0, sizes, np.inf)
+    gain = split_gain(left, right)
     firsts = starts[:: candidates.shape[1]]
     most = np.maximum.reduceat(gain, firsts)
     node_lengths = lengths.reshape(candidates.shape).sum(axis=1)
@@ -39,7 +42,7 @@ def best_splits(histogram: np.ndarray, candidates: np.ndarray, bin_counts: np.nd
     best = np.where(most > 0, best, ends[:: candidates.shape[1]] - 1)
 
     chosen = ends.searchsorted(best, side="right")
-    children = np.stack([left[:, best], right[:, best]], axis=2).reshape(len(histogram), -1)
+    children = np.stack([left[:, best], right[:, best]], axis=2)
     values = children[0] / np.where(children[-1] > 0, children[-1], np.inf)
     cut = np.where(most > 0, best - starts[chosen], NO_CUT).astype(np.uint8)
     return candidates.ravel()[chosen].astype(np.int16), cut, most.astype(np.float32), values
@@ -68,7 +71,8 @@ class BinnedTrees(NamedTuple):
         nodes = len(cut)
         level = np.s_[tree, nodes : 2 * nodes]
         self.feature[level], self.cut[level], self.gain[level] = feature, cut, gain
-        self.value[tree, 2 * nodes : 4 * nodes] = shrink * values
+        self.value[tree, 2 * nodes : 4 * nodes] = shrink * values.ravel()
 
     def part(self, trees: slice) -> BinnedTrees:
+        """A view of some of the trees: growing it grows them here too."""
         return BinnedTrees(*[array[trees] for array in self])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from rarecast.kernels.batches import pack_blocks
+from rarecast.kernels.batches import held_back, pack_blocks
 from rarecast.session import broadcast_bytes, shared_folder
 
 UPDATES_PER_CHECKPOINT = 10
@@ -30,38 +30,36 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, build: Callable[[pa.Table], object]):
         shared_folder(rows.sparkSession)
-        packed = rows.mapInArrow(partial(pack_blocks, build), "block binary")
-        pairs = packed.rdd.map(operator.itemgetter(0)).map(pickle.loads)
-        self._pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        self._superseded = None
+        packed = rows.mapInArrow(partial(pack_blocks, build), "block binary").rdd
+        self._pairs = packed.map(operator.itemgetter(0)).mapPartitions(held_back).map(pickle.loads)
+        self._stored = [self._pairs.persist(StorageLevel.MEMORY_AND_DISK)]
         self._updates = 0
-        self._partitions = pairs.getNumPartitions()
-        self._cores = pairs.context.defaultParallelism
+        self._partitions = packed.getNumPartitions()
+        self._cores = packed.context.defaultParallelism
         self._small_bytes = broadcast_bytes(rows.sparkSession)
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_) -> None:
-        self._release_superseded()
-        self._pairs.unpersist()
+        self._release(keep=0)
 
     def reduce(
-        self, statistic: Statistic, result_bytes: int, finish: Callable = lambda _, total: total
+        self, statistic: Statistic, keys: int, values: int, finish: Callable = lambda _, sums: sums
     ) -> dict:
-        """Sum the arrays of ``statistic`` by key, and return ``finish(key, total)`` per key.
+        """Sum the arrays of ``statistic`` by key, and return ``finish(key, sums)`` per key.
 
-        ``result_bytes`` bounds what one partition yields. While all partitions together stay
-        small, their sums are simply fetched; otherwise they are shuffled and finished in tasks.
+        There are at most ``keys`` keys of ``values`` numbers each. While the sums of all partitions
+        stay small they are simply fetched; otherwise they are shuffled and finished in tasks.
         """
         partial_sums = self._pairs.flatMap(statistic)
-        if self._partitions * result_bytes <= self._small_bytes:
+        if 8 * values * keys * self._partitions <= self._small_bytes:
             totals = partial_sums.reduceByKeyLocally(operator.add)
             finished = {key: finish(key, total) for key, total in totals.items()}
         else:
-            totals = partial_sums.reduceByKey(operator.add, self._cores)
+            totals = partial_sums.reduceByKey(operator.add, min(self._cores, keys))
             finished = totals.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
-        self._release_superseded()
+        self._release(keep=1)
         return finished
 
     def update(self, change: Callable[[tuple[int, object]], tuple[int, object]]) -> None:
@@ -70,13 +68,12 @@ class Blocks:
         Every few updates the blocks are checkpointed, so that a lost executor costs a few
         updates of its own partitions and not the whole history.
         """
-        self._superseded = self._pairs
-        self._pairs = self._pairs.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._pairs = self._pairs.mapPartitions(lambda pairs: [change(pair) for pair in pairs])
+        self._stored.append(self._pairs.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._pairs.checkpoint()
 
-    def _release_superseded(self) -> None:
-        if self._superseded is not None:
-            self._superseded.unpersist()
-            self._superseded = None
+    def _release(self, keep: int) -> None:
+        while len(self._stored) > keep:
+            self._stored.pop(0).unpersist()

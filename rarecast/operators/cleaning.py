@@ -25,7 +25,7 @@ def null_non_finite(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def fill_aggregate(value: Column, settings: Settings) -> Column:
-    """Aggregate: the fill by a strategy that takes one pass. An unknown one warns and gives null."""
+    """Aggregate: the fill by a one-pass strategy. An unknown one warns and gives null."""
     strategy = settings.fill_strategy
     if strategy == "mean":
         return mean(value)
@@ -38,7 +38,7 @@ def fill_aggregate(value: Column, settings: Settings) -> Column:
 
 
 def fill_values(rows: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``by`` group, the ``fill``: the 'mean', 'median' or 'approx_median' of the fill column."""
+    """Per ``by`` group, the ``fill``: the 'mean', 'median' or 'approx_median' of the column."""
     name = settings.fill_column
     values = rows.select(*by, finite(F.col(name).try_cast("double")).alias(name))
     if settings.fill_strategy == "median":

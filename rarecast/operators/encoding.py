@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,8 +116,11 @@ class Encoding:
 
     def ones(self) -> Column:
         """The names of an encoded row's indicators that are 1, in code-point order."""
-        names = [F.concat(F.lit(f"{column}_"), self._value_of(column)) for column in self.baselines]
-        return F.sort_array(F.array_compact(F.array(*names).cast("array<string>")))
+        none, parts = F.array().cast("array<string>"), []
+        for _, own in groupby(sorted(self.indicators, key=lambda i: i.name), lambda i: i.column):
+            at_most_one = [F.when(quoted(i.stored_as) == 1, F.lit([i.name])) for i in own]
+            parts.append(F.coalesce(*at_most_one, none))
+        return F.concat(none, *parts)
 
     def _value_of(self, column: str) -> Column:
         own = [i for i in self.indicators if i.column == column]

@@ -24,15 +24,17 @@ def _table_lines(lines: DataFrame, *named: str) -> DataFrame:
     return fitting.withColumns({n: null_if_missing(F.get("fields", F.col(n))) for n in named})
 
 
-def _describe_columns(lines: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per file and header position: column_name, inferred_type and aggregates of ``text``."""
+def _cells(table: DataFrame, *keep: Column) -> DataFrame:
+    """One row per line and header position: file_id, position and the ``text`` there."""
     padding = F.array_repeat(F.lit(""), F.col("header_columns") - F.size("fields"))
-    cells = table.select("*", F.posexplode(F.concat("fields", padding)).alias("position", "text"))
-    described = (
-        cells.withColumn("text", null_if_missing(F.col("text")))
-        .groupBy("file_id", "position")
-        .agg(inferred_type(F.col("text")).alias("inferred_type"), *aggregates)
-    )
+    every = F.posexplode(F.concat("fields", padding)).alias("position", "text")
+    return table.select("file_id", *keep, every).withColumn("text", null_if_missing(F.col("text")))
+
+
+def _describe_columns(lines: DataFrame, cells: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per file and header position: column_name, inferred_type and aggregates of the cells."""
+    kind = inferred_type(F.col("text")).alias("inferred_type")
+    described = cells.groupBy("file_id", "position").agg(kind, *aggregates)
     names = headers(lines).select("file_id", F.posexplode("names").alias("position", "column_name"))
     return described.join(names, ["file_id", "position"])
 
@@ -40,7 +42,7 @@ def _describe_columns(lines: DataFrame, table: DataFrame, *aggregates: Column) -
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The type that each column of each file would load as, judged by all its values."""
     missing = F.count_if(F.col("text").isNull()).alias("missing_values")
-    return _describe_columns(lines, _table_lines(lines), missing).select(
+    return _describe_columns(lines, _cells(_table_lines(lines)), missing).select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
@@ -50,32 +52,34 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _cleaning_rules(lines: DataFrame, table: DataFrame, settings: Settings) -> DataFrame:
-    """Per file, ``rules``: how to treat each header position, so no longer than the header."""
-    kept, text = is_included(F.col(GENDER), settings), F.col("text")
+    """Per file, how to read its ``numeric`` and ``category`` columns, one entry for each."""
+    kept, text = F.col("kept"), F.col("text")
+    # The minimum of text takes a sort, which dropping repeated values first keeps short.
+    cells = _cells(table, is_included(F.col(GENDER), settings).alias("kept")).distinct()
     columns = _describe_columns(
         lines,
-        table,
+        cells,
         F.min(F.when(kept, text)).alias("baseline"),
         F.bool_and(~kept | gender_code(text, settings.gender_codes).isNotNull()).alias("codable"),
-    )
-    name = ascii_lower(F.col("column_name"))
-    role = (
-        F.when(name.isin(settings.key, *settings.drop_columns), "dropped")
-        .when(F.col("inferred_type") != "text", "number")
-        .when((name == GENDER) & F.col("codable"), "code")
-        .otherwise("category")
-    )
-    rule = F.struct(
-        "position",
-        name.alias("name"),
-        role.alias("role"),
-        "baseline",
-        F.when(name == settings.fill_column, F.col("fill")).alias("fill"),
-    )
+    ).withColumn("name", ascii_lower(F.col("column_name")))
+
+    name, is_text = F.col("name"), F.col("inferred_type") == "text"
+    coded = is_text & (name == GENDER) & F.col("codable")
+    fill = F.when(name == settings.fill_column, F.col("fill"))
+
+    def listed(condition: Column, *details: Column | str) -> Column:
+        rule = F.struct("position", "name", *details)
+        return F.sort_array(F.collect_list(F.when(condition, rule)))
+
     return (
         columns.join(fill_values(table, settings, ["file_id"]), "file_id", "left")
+        .withColumn("used", ~name.isin(settings.key, *settings.drop_columns))
+        .withColumns({"coded": coded, "fill": fill})
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+        .agg(
+            listed(F.col("used") & (~is_text | coded), "coded", "fill").alias("numeric"),
+            listed(F.col("used") & is_text & ~coded, "baseline").alias("category"),
+        )
     )
 
 
@@ -89,24 +93,23 @@ def clean_by_inferred_types(lines: DataFrame, settings: Settings) -> DataFrame:
     table = _table_lines(lines, GENDER, settings.fill_column)
     rules = checkpoint(_cleaning_rules(lines, table, settings))
     kept = table.where(is_included(F.col(GENDER), settings)).select("file_id", "line_no", "fields")
-    ruled = join_lookup(kept, rules, ["file_id"], row_bytes=F.octet_length(F.to_json("rules")))
+    rule_bytes = 2 * F.octet_length(F.to_json(F.struct("numeric", "category")))
 
     def text(rule: Column) -> Column:
-        return null_if_missing(F.get("fields", rule["position"]))
+        return F.get("fields", rule["position"])
 
     def number(rule: Column) -> Column:
-        parsed = F.coalesce(text(rule).try_cast("double"), rule["fill"])
-        coded = F.when(rule["role"] == "code", gender_code(text(rule), settings.gender_codes))
-        return F.struct(rule["name"].alias("name"), coded.otherwise(parsed).alias("value"))
+        parsed = F.coalesce(null_if_missing(text(rule)).try_cast("double"), rule["fill"])
+        value = F.when(rule["coded"], gender_code(text(rule), settings.gender_codes))
+        return F.struct(rule["name"].alias("name"), value.otherwise(parsed).alias("value"))
 
-    numeric = F.filter("rules", lambda rule: rule["role"].isin("number", "code"))
-    indicated = F.filter(
-        "rules", lambda rule: (rule["role"] == "category") & (text(rule) != rule["baseline"])
-    )
-    ones = F.transform(indicated, lambda rule: F.concat_ws("_", rule["name"], text(rule)))
-    return ruled.select(
+    def indicator(rule: Column) -> Column:
+        is_one = null_if_missing(text(rule)) != rule["baseline"]
+        return F.when(is_one, F.concat_ws("_", rule["name"], text(rule)))
+
+    return join_lookup(kept, rules, ["file_id"], row_bytes=rule_bytes).select(
         "file_id",
         "line_no",
-        F.transform(numeric, number).alias("numbers"),
-        F.sort_array(ones).alias("ones"),
+        F.transform("numeric", number).alias("numbers"),
+        F.sort_array(F.array_compact(F.transform("category", indicator))).alias("ones"),
     )

@@ -126,12 +126,12 @@ class Learner:
 
     def _boosted(self, candidates: Sequence[Candidate]) -> Fitted:
         """Only the longest ensemble of each depth and rate is grown; the others are its start."""
-        grown = {}
+        grown, overlap = {}, self.settings.overlap_trees
         for depth in {each["max_depth"] for each in candidates}:
             own = [each for each in candidates if each["max_depth"] == depth]
             rates = sorted({float(each["learning_rate"]) for each in own})
             count = max(each["trees"] for each in own)
-            grown[depth] = grow_boosted(self._cells, rates, count, depth)
+            grown[depth] = grow_boosted(self._cells, rates, count, depth, overlap)
 
         def start_of(fit: int, each: Candidate) -> Ensemble:
             trees = grown[each["max_depth"]][fit, each["learning_rate"]]

@@ -94,8 +94,9 @@ def binary_feature_counts(rows: DataFrame, settings: Settings) -> DataFrame:
     )
     cells = []
     for label, count in enumerate(("negatives", "positives")):
-        others = F.when(is_indicator, F.col(f"all_{count}") - F.col(count))
-        cells.append({"feature_value": own_value, settings.target: label, "row_count": F.col(count)})
+        own = F.col(count)
+        others = F.when(is_indicator, F.col(f"all_{count}") - own)
+        cells.append({"feature_value": own_value, settings.target: label, "row_count": own})
         cells.append({"feature_value": 0, settings.target: label, "row_count": others})
     feature = F.when(is_indicator, F.col("indicator")).otherwise(column)
     return charted.select(feature.alias("feature"), as_rows(cells)).where(F.col("row_count") > 0)

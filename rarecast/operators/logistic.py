@@ -47,8 +47,8 @@ def fit_logistic(
 
         def evaluate(problems: np.ndarray, trial: np.ndarray) -> np.ndarray:
             by_fit = {f: trial[at] for f, at in rows_by_value(fit_of_problem[problems]).items()}
-            result_bytes = 8 * len(problems) * (width + 1) ** 2
-            totals = blocks.reduce(partial(keyed_loss_terms, by_fit), result_bytes)
+            statistic = partial(keyed_loss_terms, by_fit)
+            totals = blocks.reduce(statistic, len(by_fit), len(cs) * (width + 1) ** 2)
             return np.concatenate([totals[fit] for fit in by_fit])
 
         optima = minimise(evaluate, np.tile(np.array(cs, float), len(fits)), width)

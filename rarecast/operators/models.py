@@ -5,23 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.bins import Bins
 from rarecast.functions.numbers import add_up, sigmoid
+from rarecast.kernels.batches import features, matrix
 from rarecast.kernels.predictors import Ensemble, Linear, predict_by_fit
 from rarecast.operators.features import Term
 
 Predictor = Linear | Ensemble
 
 
-def scores_by_fit(
-    predictors: Mapping[int, Sequence[Predictor]], fit: Column, features: Column
-) -> Column:
-    """The array of scores that the predictors of a row's fit give to its scaled features."""
-    predict = F.arrow_udf(lambda f, rows: predict_by_fit(predictors, f, rows), "array<double>")
-    return predict(fit, features)
+def scores_by_fit(predictors: Mapping[int, Sequence[Predictor]], bit_count: int) -> Column:
+    """The array of scores that the predictors of a row's fit give its scaled measures and bits."""
+
+    def predict(fit: pa.Array, measures: pa.Array, bits: pa.Array) -> pa.Array:
+        return predict_by_fit(predictors, fit.to_numpy(), features(measures, bits, bit_count))
+
+    return F.arrow_udf(predict, "array<double>")("fit", "measures", "bits")
 
 
 @dataclass(frozen=True)
@@ -37,11 +40,12 @@ class Model:
     def score(self) -> Column:
         """The probability of the outcome. A linear model is a plain JVM expression."""
         values = [term.value(self.age_bins) for term in self.terms]
-        if isinstance(self.predictor, Ensemble):
-            return scores_by_fit({0: [self.predictor]}, F.lit(0), F.array(*values))[0]
-        weights = self.predictor.weights.tolist()
-        products = [value * weight for value, weight in zip(values, weights)]
-        return sigmoid(add_up([F.lit(self.predictor.intercept), *products]))
+        predictor = self.predictor
+        if isinstance(predictor, Ensemble):
+            predict = F.arrow_udf(lambda rows: pa.array(predictor.predict(matrix(rows))), "double")
+            return predict(F.array(*values))
+        products = [value * weight for value, weight in zip(values, predictor.weights.tolist())]
+        return sigmoid(add_up([F.lit(predictor.intercept), *products]))
 
 
 def score_with_each(records: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

@@ -11,14 +11,18 @@ Every further copy has k of those as its neighbours, at distance 0.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rarecast.functions.numbers import seeded_uniform
-from rarecast.kernels.neighbors import Cut, Search, as_points, cut_space
+from rarecast.kernels.batches import features, map_groups
+from rarecast.kernels.neighbors import Cut, Search, cut_space
 from rarecast.operators.features import Scaler
 from rarecast.operators.skew import join_lookup
 from rarecast.session import checkpoint, rows_per_task
@@ -61,7 +65,8 @@ def nearest_neighbors(
     largest = max(sizes, key=sizes.get)
     typical = searched.where(F.col("fit") == largest)
     nodes = _cut_into_cells(typical, sizes[largest], weights[largest], bit_count)
-    found = _search(searched, Search(nodes, weights, bit_count, neighbors, misses))
+    search = Search(nodes, weights, bit_count, neighbors, misses)
+    found = _search(searched, sum(sizes.values()), search)
     return found.unionByName(_link_further_copies(points, searched, neighbors))
 
 
@@ -76,7 +81,7 @@ def _cut_into_cells(
     sample = points.where(seeded_uniform(0, F.lit("cells"), "id") < share).toArrow().sort_by("id")
     if not sample.num_rows:
         return [None]
-    sampled = as_points(sample["measures"], sample["bits"], bit_count)
+    sampled = features(sample["measures"], sample["bits"], bit_count)
     return cut_space(sampled, weights, LEAST_SAMPLE_POINTS, SAMPLE_POINTS_PER_CELL)
 
 
@@ -85,20 +90,25 @@ def _described(points: DataFrame) -> list[str]:
     return ["id", *[name for name in points.columns if name not in ("fit", "id")]]
 
 
-def _search(points: DataFrame, search: Search) -> DataFrame:
-    columns = _described(points)
-    home = F.arrow_udf(lambda measures, bits: search.homes(measures, bits), "int")
-    housed = points.withColumn("cell", home("measures", "bits"))
-    visit = housed.withColumn("resident", F.lit(True))
-    answer = points.withColumns(
-        {**{f"neighbor_{name}": F.col(name) for name in columns}, "distance": F.lit(0.0)}
-    )
+def _search(points: DataFrame, size: int, search: Search) -> DataFrame:
+    spark, columns = points.sparkSession, _described(points)
+    # Left to itself Spark would size these tasks by their bytes, which say little of their work.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(8 * size / rows_per_task(spark)))
+
+    def in_each_cell(rows: DataFrame, function: Callable, added: str) -> DataFrame:
+        schema = StructType([*points.select("fit", *columns).schema, *StructType.fromDDL(added)])
+        by_cell = rows.repartition(min(tasks, len(search.nodes) * len(search.weights)), "cell")
+        return by_cell.mapInArrow(partial(map_groups, function, "cell"), schema)
+
+    home = F.arrow_udf(lambda fit, measures, bits: search.homes(fit, measures, bits), "int")
+    housed = points.select("fit", *columns, home(*PLACE).alias("cell"))
+    visit = "cell int, resident boolean, known array<double>, positions array<int>"
+    visits = in_each_cell(housed, search.plan_visits, visit)
+    neighbor = "".join(f"neighbor_{name} {kind}, " for name, kind in points.select(columns).dtypes)
+    answer = partial(search.answer_visits, columns)
     nearest_first = Window.partitionBy("fit", "id").orderBy("distance", "neighbor_id")
     return (
-        housed.groupBy("fit", "cell")
-        .applyInArrow(lambda cell: search.plan_visits(cell), visit.schema)
-        .groupBy("fit", "cell")
-        .applyInArrow(lambda cell: search.answer_visits(cell, columns), answer.schema)
+        in_each_cell(visits, answer, f"{neighbor} distance double")
         .withColumn("neighbor_no", F.row_number().over(nearest_first))
         .where(F.col("neighbor_no") <= search.neighbors)
     )

@@ -92,7 +92,8 @@ def slice_by_sorting(rows: DataFrame, keys: Sequence[str], position: Column) ->
         return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, position, False)
     ranges = rows.repartitionByRange(_slice_count(rows, rows.count()), *keys, position)
     # Range bounds are sampled anew by every plan, so the slices are fixed before they are reused.
-    return Sliced(checkpoint(ranges.withColumn(SLICE, F.spark_partition_id())), keys, position, True)
+    fixed = checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return Sliced(fixed, keys, position, True)
 
 
 def running_sums(

@@ -97,7 +97,7 @@ def roc_curve(sliced: Sliced) -> DataFrame:
     walked = running_sums(sliced, {name: F.col(name) for name in CLASSES}, look_ahead=True)
 
     def step_equals(other: str) -> Column:
-        negatives, positives = (F.col(f"{name}_{other}").eqNullSafe(F.col(name)) for name in CLASSES)
+        negatives, positives = (F.equal_null(name, f"{name}_{other}") for name in CLASSES)
         return negatives & positives
 
     is_highest = step_equals("through")

@@ -65,7 +65,7 @@ def join_lookup(
     tasks = F.least(F.ceil(F.col(HOT_ROWS) / rows_per_task(spark)), F.lit(MAX_SALTS))
     salts = F.when(F.col(HOT_ROWS).isNotNull(), tasks).otherwise(1)
     # Identical rows are told apart by their input split, which is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    salt = (F.pmod(F.xxhash64(*rows.columns), salts) + F.spark_partition_id()) % salts
     salted = rows.join(hot.table, keys, "left").select(*rows.columns, salt.alias(SALT))
     copies = lookup.join(hot.table, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(SALT)

@@ -124,7 +124,7 @@ def held_out_counts(class_rows: Mapping[int, int], share: float) -> dict[int, in
 
 
 def fold_sizes(class_rows: Mapping[int, int], folds: int) -> dict[int, list[int]]:
-    """Deal the classes, one after the other, round the folds like cards."""
+    """Deal the classes, one after the other, out to the folds like cards."""
     sizes, dealt = {}, 0
     for label, size in sorted(class_rows.items()):
         sizes[label] = [len(range((fold - dealt) % folds, size, folds)) for fold in range(folds)]
@@ -150,7 +150,8 @@ def stratified_split(rows: DataFrame, key: str, target: str, share: float, seed:
 
 def stable_split(rows: DataFrame, key: str, share: float, seed: int) -> DataFrame:
     """Add ``split`` from the key alone: shares are approximate, but no row ever changes sides."""
-    return rows.withColumn("split", F.when(seeded_uniform(seed, key) < share, TEST).otherwise(TRAIN))
+    is_test = seeded_uniform(seed, key) < share
+    return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
 def stratified_fold(rows: DataFrame, key: str, target: str, folds: int) -> Column:

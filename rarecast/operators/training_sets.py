@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.frames import spread
+from rarecast.functions.frames import has_few_splits, spread
 from rarecast.operators.features import Examples, Layout, Scaler
 from rarecast.operators.levels import outcome_counts
 from rarecast.operators.splits import TRAIN, class_weight, stratified_fold, stratified_split
@@ -52,7 +52,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class TrainingSets:
-    """Stored examples with their ``fold``, and the ``fits`` that learn from them by number."""
+    """Examples with their ``fold``, and the ``fits`` that learn from them by number."""
 
     rows: DataFrame
     layout: Layout
@@ -72,7 +72,10 @@ class TrainingSets:
         return judged.select(F.col("fold").alias("fit"), *EXAMPLE_COLUMNS)
 
     def minority_rows(self) -> DataFrame:
-        return self.fitting_rows().where(F.col("label") == self.per_fit(lambda fit: fit.minority))
+        """The fitting rows of each fit's smaller class. The first filter reaches the scan."""
+        label = F.col("label")
+        rare = self.fitting_rows().where(label.isin({fit.minority for fit in self.fits.values()}))
+        return rare.where(label == self.per_fit(lambda fit: fit.minority))
 
     def class_weighted_rows(self) -> DataFrame:
         """The fitting rows with a ``weight`` that balances the classes without resampling."""
@@ -118,9 +121,11 @@ def training_sets(
         numbers = [*range(settings.folds), *([FINAL] if hold_out else [])]
 
     folded = rows.withColumn("fold", F.when(is_training, fold).otherwise(FINAL)).drop("split")
-    stored = checkpoint(spread(folded, "id"))
+    # A large input is cheaper to scan again than to copy; a small one is spread out once.
+    if has_few_splits(folded):
+        folded = checkpoint(spread(folded, "id"))
     summaries = (
-        _by_fit(stored, numbers)
+        _by_fit(folded, numbers)
         .groupBy("fit")
         .agg(*outcome_counts("label"), *Scaler.aggregates(examples.layout.measures))
         .collect()
@@ -129,4 +134,4 @@ def training_sets(
         row.fit: Fit(row.negatives, row.positives, Scaler(row.centers, row.spreads))
         for row in sorted(summaries)
     }
-    return TrainingSets(stored, examples.layout, fits)
+    return TrainingSets(folded, examples.layout, fits)

@@ -9,13 +9,13 @@ estimator per fold and setting would scan them once each.
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.bits import word_count
@@ -52,20 +52,18 @@ class Cells:
     def bin_counts(self) -> np.ndarray:
         return np.array([len(own) + 1 for own in self.edges])
 
-    @property
-    def fit_index(self) -> Column:
-        return F.array_position(F.lit(list(self.sets.fits)), F.col("fit")) - 1
-
     def partitioned(self) -> DataFrame:
         """Equal partitions for as many cores as get a worthwhile share, each with few fits.
 
         A partition reports histograms for every fit it holds, so fits are laid end to end.
         """
-        spark = self.rows.sparkSession
-        full_tasks = sum(self.sizes.values()) / rows_per_task(spark)
+        spark, total = self.rows.sparkSession, sum(self.sizes.values())
+        full_tasks = total / rows_per_task(spark)
         count = min(spark.sparkContext.defaultParallelism, math.ceil(full_tasks * 32))
         count = max(count, math.ceil(full_tasks / 8))
-        place = (self.fit_index + seeded_uniform(0, "lot")) / len(self.sizes)
+        index = F.array_position(F.lit(list(self.sizes)), F.col("fit")).cast("int")
+        ends = F.lit([end / total for end in accumulate(self.sizes.values(), initial=0)])
+        place = ends[index - 1] + seeded_uniform(0, "lot") * (ends[index] - ends[index - 1])
         return self.rows.repartitionById(count, F.floor(place * count).cast("int"))
 
     def unbin(self, fit: int, trees: BinnedTrees) -> Trees:
@@ -122,61 +120,44 @@ def grow_forests(cells: Cells, count: int, depth: int, seed: int) -> dict[int, T
             above = np.s_[:, : 2**level]
             grown = {fit: (own.feature[above], own.cut[above]) for fit, own in forests.items()}
             step = forest.ForestLevel(grown, level, cells.bin_counts, seed)
-            size = 16 * len(forests) * count * 2**level * cells.bin_counts.sum()
+            size = len(forests) * count, 2 * 2**level * cells.bin_counts.sum()
             choose = step._replace(grown={}).splits
-            for (fit, tree), splits in blocks.reduce(step.histograms, size, choose).items():
+            for (fit, tree), splits in blocks.reduce(step.histograms, *size, choose).items():
                 forests[fit].add_level(tree, splits)
     return {fit: cells.unbin(fit, trees) for fit, trees in forests.items()}
 
 
 def grow_boosted(
-    cells: Cells, rates: Sequence[float], count: int, depth: int
+    cells: Cells, rates: Sequence[float], count: int, depth: int, overlap: bool
 ) -> dict[tuple[int, float], Trees]:
     """One log-loss ensemble (Friedman, 2001) per fit and learning rate.
 
-    The classes must be balanced, as boosting starts from even odds. Every level of every tree
-    needs the sums of all of a fit's cells. If those fit one task, each ensemble gets a task that
-    need not wait for any other; otherwise every level is a pass. Both give the same trees.
-    """
-    method = boosting.Boosting(depth, cells.bin_counts)
-    is_small = max(cells.sizes.values()) <= rows_per_task(cells.rows.sparkSession)
-    grown = (_boost_side_by_side if is_small else _boost_by_passes)(cells, method, rates, count)
-    return {(fit, rate): cells.unbin(fit, trees) for (fit, rate), trees in grown.items()}
-
+    Each tree fits the residuals and takes a Newton step in every leaf. The classes must be
+    balanced, as boosting starts from even odds.
 
-def _boost_side_by_side(
-    cells: Cells, method: boosting.Boosting, rates: Sequence[float], count: int
-) -> dict[tuple[int, float], BinnedTrees]:
-    grown = (
-        cells.rows.select("*", F.posexplode(F.lit(list(rates))).alias("slot", "rate"))
-        .withColumn("task", (cells.fit_index * len(rates) + F.col("slot")).cast("int"))
-        .repartitionById(len(cells.sizes) * len(rates), "task")
-        .groupBy("task")
-        .applyInArrow(lambda own: method.grow(own, count), "fit int, rate double, trees binary")
-    )
-    return {(row.fit, row.rate): BinnedTrees(*pickle.loads(row.trees)) for row in grown.collect()}
-
-
-def _boost_by_passes(
-    cells: Cells, method: boosting.Boosting, rates: Sequence[float], count: int
-) -> dict[tuple[int, float], BinnedTrees]:
-    fits, depth = cells.sets.fits, method.depth
+    A level takes a pass. With ``overlap`` every pass also starts a new tree, so that ``count``
+    trees take about ``count`` passes. A tree's last splits and its leaves still come from the
+    residuals of all earlier trees; each level above them from residuals one more tree old.
+    """
+    fits, stride = cells.sets.fits, 1 if overlap else depth
     grown = {(fit, rate): BinnedTrees.unsplit(count, depth) for fit in fits for rate in rates}
-    size = 24 * len(grown) * 2 ** (depth - 1) * method.bin_counts.sum()
+    size = len(grown), 3 * 2**depth * cells.bin_counts.sum()
 
-    def recent(first: int, last: int) -> dict[int, list[BinnedTrees]]:
-        own = slice(first, last + 1)
-        return {fit: [grown[fit, rate].part(own) for rate in rates] for fit in fits}
+    def boosting_pass(first: int, levels: dict[int, int]) -> boosting.BoostingPass:
+        own = slice(first, max(levels) + 1)
+        recent = {fit: [grown[fit, rate].part(own) for rate in rates] for fit in fits}
+        return boosting.BoostingPass(recent, list(levels.values()), depth, cells.bin_counts)
 
     build = partial(boosting.build_block, cells.sets.layout.bit_count, len(rates))
     with Blocks(cells.partitioned(), build) as blocks:
         included = 0
-        for tree in range(count):
-            if tree - included == TREES_PER_UPDATE:
-                blocks.update(partial(method.catch_up, recent(included, tree)))
-                included = tree
-            for level in range(depth):
-                statistic = partial(method.histograms, recent(included, tree), level)
-                for (fit, slot), splits in blocks.reduce(statistic, size, method.splits).items():
-                    grown[fit, rates[slot]].add_level(tree, splits, rates[slot])
-    return grown
+        for now in range((count - 1) * stride + depth):
+            ages = {tree: now - tree * stride for tree in range(included, count)}
+            levels = {tree: level for tree, level in ages.items() if 0 <= level < depth}
+            if min(levels) - included == TREES_PER_UPDATE:
+                blocks.update(boosting_pass(included, levels).catch_up)
+                included = min(levels)
+            step = boosting_pass(included, levels)
+            for (fit, slot), sums in blocks.reduce(step.histograms, *size).items():
+                step.grow(fit, slot, sums, rates[slot])
+    return {(fit, rate): cells.unbin(fit, trees) for (fit, rate), trees in grown.items()}

@@ -135,7 +135,7 @@ def measure_densities(
 def approx_measure_densities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Trace the densities to within 1% of their peak, at a cost that distinct values don't add to."""
+    """Trace the densities to within 1% of their peak, however many distinct values there are."""
     rows = cohort.cleaned(spark, data_dir, settings)
     return distributions.approx_densities(measure_values(rows, settings.measures))
 
@@ -175,12 +175,12 @@ def approx_box_statistics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Sketch the quartiles of each measure by clinic and class, to within 0.1% in rank."""
-    rows, by = cohort.cleaned(spark, data_dir, settings), [CLINIC, settings.target]
-    values = measure_values(rows, settings.measures, by)
-    return distributions.approx_quartiles(values, [*by, "measure"])
+    rows = cohort.cleaned(spark, data_dir, settings)
+    return distributions.approx_quartiles(rows, settings.measures, [CLINIC, settings.target])
 
 
 def clinic_profiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile each clinic's unfilled measures, to spot the clinics whose data differ."""
-    profiles = summaries.group_profiles(cohort.included(spark, data_dir, settings), CLINIC, settings)
+    rows = cohort.included(spark, data_dir, settings)
+    profiles = summaries.group_profiles(rows, CLINIC, settings)
     return profiles.withColumnRenamed("group_rows", "clinic_rows")

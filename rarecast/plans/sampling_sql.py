@@ -17,7 +17,7 @@ FROM dealt UNPIVOT (row_count FOR subset IN ("all", train, test)) WHERE row_coun
 
 
 def _folded(table: str) -> str:
-    """Deal the rows round the folds, then hand each class its dealt folds in sorted order."""
+    """Deal the rows out to the folds, then hand each class its dealt folds in sorted order."""
     return f"""
 dealt AS (SELECT stroke, (row_number() OVER (ORDER BY stroke) - 1) % 5 AS fold FROM {table}),
 folded AS (

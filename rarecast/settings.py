@@ -54,6 +54,7 @@ class Settings:
     folds: int = 5
     neighbors: int = 5
     tree_bins: int = 32
+    overlap_trees: bool = True
     grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=DEFAULT_GRIDS.copy)
     select_on: str = "test"
 

@@ -8,7 +8,7 @@ from rarecast.sources.outputs import complete_versions, current_version, new_ver
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Add ``rows`` to the table at ``path``, unless an earlier attempt at this batch already did."""
+    """Add ``rows`` to the table at ``path``, unless an earlier attempt at this batch did."""
     spark = rows.sparkSession
     last = current_version(spark, path)
     if last is None or last.manifest["batch_id"] != batch_id:

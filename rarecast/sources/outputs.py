@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -79,23 +79,18 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return next(complete_versions(spark, path), None)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the current Parquet table at ``path``, and return them as written.
-
-    The files are laid out by those columns of ``partition_by`` that the rows have.
-    """
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the current Parquet table at ``path``, and return them as written."""
     spark = rows.sparkSession
     with new_version(spark, path) as folder:
-        rows.write.partitionBy([n for n in partition_by if n in rows.columns]).parquet(folder)
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def publish_all(
-    tables: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
-) -> dict[str, DataFrame]:
+def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Publish independent tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(publish, rows, f"{folder}/{n}", partition_by) for n, rows in tables.items()]
+    writes = [partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()]
     return dict(zip(tables, concurrently(spark, writes)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.operators import exports
-from rarecast.session import checkpoint, output_folder
+from rarecast.session import output_folder
 from rarecast.settings import DEFAULTS, Settings
 from rarecast.sources.appends import append_batch, read_appended
 from rarecast.sources.csv_files import number_lines, with_origin
@@ -29,9 +29,12 @@ def stream_ingest_exports(
     records, quarantine = f"{folder}/loaded_records", f"{folder}/quarantined_lines"
 
     def load(text: DataFrame, batch_id: int) -> None:
-        checked = checkpoint(exports.check_lines(number_lines(text)))
-        append_batch(exports.valid_records(checked), batch_id, records)
-        append_batch(exports.rejected_lines(checked), batch_id, quarantine)
+        checked = exports.check_lines(number_lines(text)).persist()
+        try:
+            append_batch(exports.valid_records(checked), batch_id, records)
+            append_batch(exports.rejected_lines(checked), batch_id, quarantine)
+        finally:
+            checked.unpersist()
 
     reader = file_stream(spark, settings.stream_files_per_batch)
     arriving = with_origin(reader.text(f"{data_dir}/{settings.export_folder}"))

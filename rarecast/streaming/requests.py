@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarecast.kernels.batches import first_occurrences
 from rarecast.operators.metrics import with_prediction
 from rarecast.session import output_folder
 from rarecast.settings import CLINIC, DEFAULTS, Settings
@@ -26,6 +27,16 @@ def _scored_deliveries(spark: SparkSession, data_dir: str, settings: Settings) -
     return with_prediction(scored)
 
 
+def _once_each(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of every request.
+
+    Unlike an aggregate, a stream's deduplication combines nothing before its shuffle. Each task
+    therefore thins its own rows first, and a request delivered over and over is no hot key.
+    """
+    is_first = F.arrow_udf(first_occurrences, "boolean").asNondeterministic()
+    return deliveries.where(is_first("request_id")).dropDuplicates(["request_id"])
+
+
 def _utc_date(timestamp: str) -> Column:
     """The date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
@@ -37,7 +48,7 @@ def stream_score_requests(
     """Append each arriving request's logistic score to a table, once."""
     scored = _scored_deliveries(spark, data_dir, settings).drop(CLINIC)
     path = f"{output_folder(spark, out_dir, 'stream')}/scored_requests"
-    return append_to(scored.dropDuplicates(["request_id"]), path, settings)
+    return append_to(_once_each(scored), path, settings)
 
 
 def stream_latest_risk(
@@ -62,8 +73,7 @@ def stream_daily_predictions(
 ) -> DataFrame:
     """Keep each clinic's daily count of requests and alarms, correcting past days as needed."""
     daily = (
-        _scored_deliveries(spark, data_dir, settings)
-        .dropDuplicates(["request_id"])
+        _once_each(_scored_deliveries(spark, data_dir, settings))
         .groupBy(CLINIC, _utc_date("requested_at").alias("request_day"))
         .agg(
             F.count("*").alias("requests"),

@@ -66,29 +66,31 @@ def weighted_logistic(features, labels, c):
     raise AssertionError("no convergence")
 
 
-def _leaves(features, residuals, rows, depth):
-    """The rows of each leaf of a tree that tries every value of every feature at every node."""
+def _best_sides(features, residuals, rows):
+    """The two parts of ``rows`` with the least squared error, among all possible splits."""
 
-    def error(part):
-        return residuals[part].var() * len(part)
+    def error(sides):
+        return sum(residuals[side].var() * len(side) for side in sides)
 
     options = [
         (rows[column <= value], rows[column > value])
         for column in features[rows].T
         for value in np.unique(column)[:-1]
     ]
-    if not depth or not options:
-        return [rows]
-    sides = min(options, key=lambda pair: error(pair[0]) + error(pair[1]))
-    return [leaf for side in sides for leaf in _leaves(features, residuals, side, depth - 1)]
+    return min(options, key=error, default=[rows])
 
 
-def boosted_scores(features, labels, rate, count, depth):
+def boosted_scores(features, labels, rate, count, depth, overlap):
     """The training scores of gradient boosting on the log loss, for balanced classes."""
-    log_odds = np.zeros(len(labels))
-    for _ in range(count):
+    log_odds, history = np.zeros(len(labels)), []
+    for tree in range(count):
         probability = 1 / (1 + np.exp(-log_odds))
-        residuals, curvature = labels - probability, probability * (1 - probability)
-        for leaf in _leaves(features, residuals, np.arange(len(labels)), depth):
+        history.append(labels - probability)
+        leaves = [np.arange(len(labels))]
+        for levels_below in reversed(range(depth)):
+            residuals = history[max(0, tree - levels_below * overlap)]
+            leaves = [side for leaf in leaves for side in _best_sides(features, residuals, leaf)]
+        curvature = probability * (1 - probability)
+        for leaf in leaves:
             log_odds[leaf] += rate * residuals[leaf].sum() / curvature[leaf].sum()
     return 1 / (1 + np.exp(-log_odds))

@@ -1,5 +1,6 @@
 """The session and the data folders that all tests share."""
 
+import contextlib
 import os
 
 import pytest
@@ -19,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Auckland",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", options)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster without it.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

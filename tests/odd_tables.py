@@ -211,7 +211,8 @@ def _saved_models():
         (FOREST, 3, 7, "", 0.0, 1.0),
         (FOREST, 8, 1, "", 0.0, 0.5),
     ]
-    for depth, term in enumerate(["intercept", "bmi", "female", "hypertension", "age", "no answer"]):
+    left_spine = ["intercept", "bmi", "female", "hypertension", "age", "no answer"]
+    for depth, term in enumerate(left_spine):
         nodes.append((BOOSTING, 0, 2**depth, term, 1.0 - depth / 5, 0.0))
         nodes.append((BOOSTING, 0, 2 ** (depth + 1) + 1, "", 0.0, depth / 3 - 1))
     nodes.append((BOOSTING, 0, 64, "", 0.0, -2.0))

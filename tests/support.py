@@ -55,7 +55,8 @@ def _sorted(table):
         return exact, [f"{value + 0:.6g}" if isinstance(value, float) else "" for value in row]
 
     rows = list(zip(*[column.to_pylist() for column in table.columns]))
-    return table.take(pa.array(sorted(range(len(rows)), key=lambda at: position(rows[at])), "int64"))
+    order = sorted(range(len(rows)), key=lambda at: position(rows[at]))
+    return table.take(pa.array(order, "int64"))
 
 
 def _type_names(table):

@@ -43,4 +43,5 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     shown = capsys.readouterr().out
-    assert all(f"{name}\n      {job.__doc__.splitlines()[0]}" in shown for name, job in JOBS.items())
+    for name, job in JOBS.items():
+        assert f"{name}\n      {job.__doc__.splitlines()[0]}" in shown

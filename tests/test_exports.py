@@ -2,13 +2,14 @@
 
 import csv
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
 from rarecast import DEFAULTS, plans
 from rarecast.plans import cohort, exports_sql, preparation_sql
 from rarecast.sources.csv_files import read_csv, read_lines, write_csv
-from tests.odd_tables import lines_table
+from tests.odd_tables import lines_table, patient, patients_table
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -55,6 +56,21 @@ def test_a_second_round_trip_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(twice.toArrow(), once.toArrow())
 
 
+def test_a_foreign_csv_file_is_typed_by_its_values(spark, tmp_path):
+    (tmp_path / "ward.csv").write_bytes(b"id,b.m.i,smokes\r\n1,N/A,Unknown\r\n2,21,None\r\n")
+    rows = read_csv(spark, f"{tmp_path}/ward.csv")
+    assert rows.dtypes == [("id", "bigint"), ("b.m.i", "double"), ("smokes", "string")]
+    assert sorted(rows.collect()) == [(1, None, "Unknown"), (2, 21.0, None)]
+
+
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
+    special = ' \t\r\n\0,"\\#a\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
+    texts = ["".join(mix) for length in (1, 2, 3) for mix in product(special, repeat=length)]
+    rows = [patient(key, gender=text, smoking_status=text) for key, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, patients=patients_table(rows))
+    assert_same_rows(plans.csv_round_trip(spark, data_dir).toArrow(), patients_table(rows))
+
+
 def test_an_empty_csv_file_is_an_error(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     with pytest.raises(ValueError, match="is empty"):

@@ -168,7 +168,8 @@ def test_class_zero_is_grown_when_it_is_the_smaller(spark, tmp_path):
 
 
 def test_test_rows_shape_neither_scaling_nor_oversampling(spark, data_dir, tmp_path):
-    counts = frame(plans.balanced_training_set(spark, data_dir, out_dir=tmp_path), "split", "stroke")
+    result = plans.balanced_training_set(spark, data_dir, out_dir=tmp_path)
+    counts = frame(result, "split", "stroke")
     train, test = (frame(read_published(spark, f"{tmp_path}/{n}")) for n in ("train", "test"))
     features, labels = brute_force.model_inputs(data_dir)
     sizes = labels.value_counts().sort_index()
@@ -186,13 +187,14 @@ def test_test_rows_shape_neither_scaling_nor_oversampling(spark, data_dir, tmp_p
 
 def test_no_validation_row_is_a_parent_within_its_fold(spark, small_dir, tmp_path):
     plans.fold_training_sets(spark, small_dir, out_dir=tmp_path)
-    fitting = frame(read_published(spark, f"{tmp_path}/fitting"))
-    validation = frame(read_published(spark, f"{tmp_path}/validation"), "id")
     features, _ = brute_force.model_inputs(small_dir)
-    assert list(validation.id) == list(features.index)
-    for fold, judged in validation.groupby("fold"):
-        own = fitting[fitting.fold == fold]
+    validated = []
+    for fold in range(5):
+        own = frame(read_published(spark, f"{tmp_path}/fold_{fold}/fitting"))
+        judged = frame(read_published(spark, f"{tmp_path}/fold_{fold}/validation"))
+        validated += list(judged.id)
         assert own.stroke.mean() == 0.5
         assert not own[["id", "base_id", "neighbor_id"]].isin(set(judged.id)).any(axis=None)
         scaled = brute_force.standardised(features, features.drop(judged.id))
         np.testing.assert_allclose(judged.num__bmi, scaled.bmi[judged.id], atol=1e-9)
+    assert sorted(validated) == list(features.index)

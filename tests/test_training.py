@@ -73,7 +73,8 @@ def test_logistic_regression_fits_the_written_balanced_set(spark, tmp_path):
     plans.smote_synthetic_rows(spark, data_dir, out_dir=tmp_path)
     balanced = frame(read_published(spark, f"{tmp_path}/balanced"))
     expected = brute_force.weighted_logistic(balanced.filter(like="__"), balanced.stroke, 1.0)
-    model = Learner(cohort.model_inputs(spark, data_dir, DEFAULTS), DEFAULTS).train(LOGISTIC)
+    as_written = replace(DEFAULTS, gender_codes=())
+    model = Learner(cohort.model_inputs(spark, data_dir, as_written), as_written).train(LOGISTIC)
     np.testing.assert_allclose(np.append(*model.predictor), expected, atol=1e-6)
 
 
@@ -105,9 +106,13 @@ def scores_of(model, spark, data_dir):
     return frame(scored, "id").score.to_numpy()
 
 
-def test_boosting_equals_an_exhaustive_search_for_splits(spark, coarse_dir, learner):
-    features, labels = brute_force.model_inputs(coarse_dir)
-    expected = brute_force.boosted_scores(features.to_numpy(), labels.to_numpy(), 0.2, 8, 3)
+@pytest.mark.parametrize("overlap", [False, True])
+def test_boosting_equals_an_exhaustive_search_for_splits(
+    spark, coarse_dir, learner, monkeypatch, overlap
+):
+    features, labels = (each.to_numpy() for each in brute_force.model_inputs(coarse_dir))
+    expected = brute_force.boosted_scores(features, labels, 0.2, 8, 3, overlap)
+    monkeypatch.setattr(learner, "settings", replace(DEFAULTS, overlap_trees=overlap))
     model = learner.train(BOOSTING, learning_rate=0.2, trees=8)
     np.testing.assert_allclose(scores_of(model, spark, coarse_dir), expected, atol=1e-5)
 
