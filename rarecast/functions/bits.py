@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rarecast.functions.numbers import add_up
-
 WORD_BITS = 64
 
 
@@ -17,14 +16,26 @@ def word_count(bit_count: int) -> int:
     return max(1, math.ceil(bit_count / WORD_BITS))
 
 
-def pack_bits(conditions: Sequence[Column]) -> Column:
-    """An array of words whose bits, lowest first, are the never-null ``conditions``."""
-    words = [[F.lit(0).cast("bigint")] for _ in range(word_count(len(conditions)))]
-    for slot, condition in enumerate(conditions):
-        words[slot // WORD_BITS].append(F.shiftleft(condition.cast("bigint"), slot % WORD_BITS))
-    return F.array(*[add_up(parts) for parts in words])
+def pack_bits(matches: Sequence[tuple[str, object]]) -> Column:
+    """An array of words whose bits, lowest first, say whether each (column, value) matches.
+
+    A column is looked up once per word, however many of its values have a bit.
+    """
+    masks = defaultdict(list)
+    for slot, (column, value) in enumerate(matches):
+        word, place = divmod(slot, WORD_BITS)
+        masks[word, column] += [F.lit(value), F.expr(f"shiftleft(1L, {place})")]
+    words = [F.lit(0).cast("bigint")] * word_count(len(matches))
+    for (word, column), entries in masks.items():
+        mask = F.try_element_at(F.create_map(*entries), F.col(column))
+        words[word] = words[word].bitwiseOR(F.coalesce(mask, F.lit(0)))
+    return F.array(*words)
+
 
+def bit(words: str, slot: int, kind: str) -> Column:
+    """One bit of the packed column named ``words``, as a number of this ``kind``.
 
-def bit(words: str, slot: int) -> Column:
-    """One bit of the packed column named ``words``, as an int."""
-    return F.expr(f"int(getbit({words}[{slot // WORD_BITS}], {slot % WORD_BITS}))")
+    Ruling out null keeps the code generated for a row of bits short enough for the JVM to compile.
+    """
+    word, place = divmod(slot, WORD_BITS)
+    return F.expr(f"{kind}((coalesce(get({words}, {word}), 0L) & shiftleft(1L, {place})) != 0)")

@@ -89,9 +89,9 @@ def pack_blocks(build: Callable[[pa.Table], object], batches: Batches) -> Batche
     return (pa.record_batch({"block": [block]}) for block in held_back(packed()))
 
 
-def map_groups(function: Callable[[pa.Table], pa.Table], key: str, batches: Batches) -> Batches:
+def map_groups(function: Callable[[pa.Table], Batches], key: str, batches: Batches) -> Batches:
     """Read a partition of bounded size to its end, then apply ``function`` to each group."""
     if everything := list(batches):
         table = pa.Table.from_batches(everything).combine_chunks()
         for rows in rows_by_value(table[key].to_numpy()).values():
-            yield from function(table.take(rows)).to_batches()
+            yield from function(table.take(rows))

@@ -11,10 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rarecast.kernels.batches import features, lists, matrix, rows_by_value
+from rarecast.kernels.batches import Batches, features, lists, matrix, rows_by_value
 
 LEAF_POINTS = 192
 QUERY_BATCH = 512
+OUTPUT_BATCH = 20_000
 
 
 class Cut(NamedTuple):
@@ -153,7 +154,7 @@ class Search(NamedTuple):
         own = home_cells(self.nodes, features(measures, bits, self.bit_count))
         return pa.array(fits.to_numpy() * len(self.nodes) + own)
 
-    def plan_visits(self, cell: pa.Table) -> pa.Table:
+    def plan_visits(self, cell: pa.Table) -> Batches:
         """Each of a cell's points once for its home, and once per other cell it has to visit.
 
         It carries what it found at home: the ``known`` squared distances and their ``positions``.
@@ -170,16 +171,19 @@ class Search(NamedTuple):
         travels = ~self._may_stay_home(known, border)
         visits = {home: everyone, **{other: rows[travels[rows]] for other, rows in visits.items()}}
 
-        rows = np.concatenate(list(visits.values()))
-        visited = np.repeat(list(visits), [len(own) for own in visits.values()]).astype(np.int32)
-        return (
-            cell.drop_columns("cell")
-            .take(rows)
-            .append_column("cell", [fit * len(self.nodes) + visited])
-            .append_column("resident", [visited == home])
-            .append_column("known", lists(known[rows]))
-            .append_column("positions", lists(positions[rows]))
-        )
+        visitors = np.concatenate(list(visits.values()))
+        places = np.repeat(list(visits), [len(own) for own in visits.values()]).astype(np.int32)
+        for start in range(0, len(visitors), OUTPUT_BATCH):
+            rows, visited = (each[start : start + OUTPUT_BATCH] for each in (visitors, places))
+            yield from (
+                cell.drop_columns("cell")
+                .take(rows)
+                .append_column("cell", [fit * len(self.nodes) + visited])
+                .append_column("resident", [visited == home])
+                .append_column("known", lists(known[rows]))
+                .append_column("positions", lists(positions[rows]))
+                .to_batches()
+            )
 
     def _may_stay_home(self, at_home: np.ndarray, border: np.ndarray) -> np.ndarray:
         """As many points as could lose all their doubtful neighbours within the allowed misses.
@@ -191,7 +195,7 @@ class Search(NamedTuple):
         stays[order] = doubtful[order].cumsum() < self.misses * at_home.size
         return stays
 
-    def answer_visits(self, columns: Sequence[str], cell: pa.Table) -> pa.Table:
+    def answer_visits(self, columns: Sequence[str], cell: pa.Table) -> Batches:
         """Each point in a cell beside those residents that may be among its nearest others."""
         residents_first = [("resident", "descending"), ("id", "ascending")]
         cell, points, weights = self._unpack(cell, residents_first)
@@ -205,7 +209,8 @@ class Search(NamedTuple):
         answers = cell.select(["fit", *columns]).take(rows)
         for name in columns:
             answers = answers.append_column(f"neighbor_{name}", cell[name].take(found[rows, slots]))
-        return answers.append_column("distance", [np.sqrt(best[rows, slots])])
+        answers = answers.append_column("distance", [np.sqrt(best[rows, slots])])
+        yield from answers.to_batches(OUTPUT_BATCH)
 
     def _unpack(self, cell: pa.Table, order: list) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """Sorting makes positions, and the choice among equally near points, repeatable."""

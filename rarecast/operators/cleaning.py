@@ -83,10 +83,10 @@ def drop_unused(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.drop(*present(rows, unused, "Dropping columns"))
 
 
-def is_complete(settings: Settings) -> Column:
+def is_complete(measures: Sequence[str]) -> Column:
     """Whether a row has every measure, without which it cannot be trained on."""
     complete = F.lit(True)
-    for name in settings.measures:
+    for name in measures:
         complete &= F.col(name).isNotNull()
     return complete
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.bins import Bins
 from rarecast.functions.bits import bit, pack_bits
-from rarecast.functions.frames import column_names, quoted, require_columns
+from rarecast.functions.frames import column_names, require_columns
 from rarecast.functions.numbers import finite, mean, scale
-from rarecast.operators.cleaning import is_complete
-from rarecast.operators.encoding import Encoded, fit_levels
+from rarecast.operators.cleaning import is_complete, with_age_group
+from rarecast.operators.encoding import Encoding
 from rarecast.settings import AGE, AGE_GROUP, GENDER, NO_AGE_GROUP, Settings
 
 NUMBER, INDICATOR, INTERCEPT = "number", "indicator", "intercept"
@@ -45,8 +45,8 @@ class Term:
 class Scaler:
     """The means and population deviations of the measures."""
 
-    centers: Sequence[float]
-    spreads: Sequence[float]
+    centers: Sequence[float | Column]
+    spreads: Sequence[float | Column]
 
     @staticmethod
     def aggregates(measures: Sequence[Column]) -> list[Column]:
@@ -102,11 +102,12 @@ class Layout:
 
     def values(self, rows: DataFrame) -> list[Column]:
         """Every input, unpacked. A synthetic row lies ``gap`` of the way to ``neighbor_bits``."""
-        bits = [bit("bits", slot) for slot in range(self.bit_count)]
-        if "gap" in rows.columns:
-            gap = F.col("gap")
-            bits = [own + gap * (bit("neighbor_bits", slot) - own) for slot, own in enumerate(bits)]
-        return [*self.measures, *bits]
+        slots = range(self.bit_count)
+        if "gap" not in rows.columns:
+            return [*self.measures, *[bit("bits", slot, "int") for slot in slots]]
+        gap = F.coalesce("gap", F.lit(0.0))
+        ends = [(bit("bits", at, "double"), bit("neighbor_bits", at, "double")) for at in slots]
+        return [*self.measures, *[own + gap * (other - own) for own, other in ends]]
 
     def matrix(self, rows: DataFrame, *keep: str | Column) -> DataFrame:
         """The ``keep`` columns, followed by one column per input."""
@@ -121,27 +122,27 @@ class Examples:
     layout: Layout
 
 
-def to_examples(final: Encoded, settings: Settings) -> Examples:
-    """The complete rows of a final stage as model inputs.
+def to_examples(cleaned: DataFrame, settings: Settings) -> Examples:
+    """The complete rows of a cleaned cohort as model inputs.
 
     The order is measures, age-group indicators, coded gender, flags and category indicators.
     """
-    require_columns(final.rows, settings.key, settings.target, *settings.measures, *settings.flags)
-    rows, encoding = final.rows.where(is_complete(settings)), final.encoding
-
-    bits = {}
-    if AGE_GROUP in rows.columns:
-        groups = fit_levels(rows, [AGE_GROUP], settings.max_levels)[AGE_GROUP]
-        for name, group in sorted((group or NO_AGE_GROUP, group) for group in groups)[1:]:
-            term = Term(f"{AGE_GROUP}_{name}", INDICATOR, AGE_GROUP, group)
-            bits[term] = F.col(AGE_GROUP).eqNullSafe(group)
-    stored = {}
+    require_columns(cleaned, settings.key, settings.target, *settings.measures, *settings.flags)
+    rows = with_age_group(cleaned.where(is_complete(settings.measures)), settings, NO_AGE_GROUP)
+    encoding = Encoding.fit(rows, replace(settings, categories=(*settings.categories, AGE_GROUP)))
+
+    age_groups, others = {}, {}
     if encoding.gender_codes:
-        stored[Term(GENDER, INDICATOR, GENDER, encoding.gender_codes[1])] = GENDER
-    stored.update({Term(name, NUMBER, name): name for name in settings.flags})
+        match = GENDER, encoding.gender_codes[1]
+        others[Term(GENDER, INDICATOR, *match)] = match
+    others.update({Term(name, NUMBER, name): (name, 1) for name in settings.flags})
     for each in encoding.indicators:
-        stored[Term(each.name, INDICATOR, each.column, each.value)] = each.stored_as
-    bits.update({term: quoted(name).eqNullSafe(1) for term, name in stored.items()})
+        match = each.column, each.value
+        # A record that is scored later has null, not a name, for an age outside every group.
+        value = None if match == (AGE_GROUP, NO_AGE_GROUP) else each.value
+        own = age_groups if each.column == AGE_GROUP else others
+        own[Term(each.name, INDICATOR, each.column, value)] = match
+    bits = age_groups | others
 
     table = rows.select(
         F.col(settings.key).cast("bigint").alias("id"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
@@ -16,7 +15,8 @@ from rarecast.operators.logistic import fit_logistic
 from rarecast.operators.models import Model, Predictor
 from rarecast.operators.oversampling import balanced_rows
 from rarecast.operators.training_sets import FINAL, TrainingSets
-from rarecast.operators.trees import Cells, grow_boosted, grow_forests, merge_into_cells
+from rarecast.operators.trees import grow_boosted, grow_forests, merge_into_cells
+from rarecast.session import once
 from rarecast.settings import BOOSTING, FOREST, LOGISTIC, Settings, require_family
 
 
@@ -90,10 +90,7 @@ class Learner:
     def __init__(self, sets: TrainingSets, settings: Settings):
         self.sets, self.settings = sets, settings
         self._balanced = balanced_rows(sets, settings)
-
-    @cached_property
-    def _cells(self) -> Cells:
-        return merge_into_cells(self.sets, self._balanced, self.settings)
+        self._cells = once(lambda: merge_into_cells(sets, self._balanced, settings))
 
     def fit(self, candidates: Sequence[Candidate]) -> Fitted:
         """Fit candidates of one family together, for every fit."""
@@ -121,7 +118,7 @@ class Learner:
         depth = max(each["max_depth"] for each in candidates)
         return {
             fit: [Ensemble(trees, c["trees"], c["max_depth"], boosted=False) for c in candidates]
-            for fit, trees in grow_forests(self._cells, count, depth, self.settings.seed).items()
+            for fit, trees in grow_forests(self._cells(), count, depth, self.settings.seed).items()
         }
 
     def _boosted(self, candidates: Sequence[Candidate]) -> Fitted:
@@ -131,7 +128,7 @@ class Learner:
             own = [each for each in candidates if each["max_depth"] == depth]
             rates = sorted({float(each["learning_rate"]) for each in own})
             count = max(each["trees"] for each in own)
-            grown[depth] = grow_boosted(self._cells, rates, count, depth, overlap)
+            grown[depth] = grow_boosted(self._cells(), rates, count, depth, overlap)
 
         def start_of(fit: int, each: Candidate) -> Ensemble:
             trees = grown[each["max_depth"]][fit, each["learning_rate"]]

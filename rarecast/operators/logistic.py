@@ -19,6 +19,7 @@ from rarecast.functions.frames import local_table, union_all
 from rarecast.kernels.batches import rows_by_value
 from rarecast.kernels.logistic import build_block, fit_group, keyed_loss_terms, minimise
 from rarecast.operators.blocks import Blocks
+from rarecast.operators.cleaning import is_complete
 from rarecast.operators.features import Scaler
 from rarecast.operators.levels import outcome_counts
 from rarecast.operators.skew import join_lookup
@@ -68,19 +69,19 @@ def _standardised(rows: DataFrame, groups: DataFrame, settings: Settings) -> Dat
         label,
         (size / (2 * class_rows)).alias("weight"),
         F.array(*scaled).alias("measures"),
-        pack_bits([F.col(name).eqNullSafe(1) for name in settings.flags]).alias("bits"),
+        pack_bits([(name, 1) for name in settings.flags]).alias("bits"),
     )
 
 
 def fit_per_group(rows: DataFrame, group: str, settings: Settings, c: float) -> DataFrame:
-    """One class-weighted model of the measures and flags for every group with both classes.
+    """One class-weighted model of the complete rows of every group that has both classes.
 
     Returns the group, group_rows and coefficients. A group that fits one task is solved there,
     thousands of them side by side; larger ones are solved by passes over all their partitions.
     """
     spark, schema = rows.sparkSession, "fit bigint, coefficients array<double>"
     inputs = (*settings.measures, *settings.flags)
-    rows = rows.select(
+    rows = rows.where(is_complete(settings.measures)).select(
         F.col(group).cast("bigint").alias("fit"), F.col(settings.target).alias("label"), *inputs
     )
     groups = checkpoint(

@@ -35,7 +35,7 @@ class Sliced:
 
     @property
     def within_slice(self) -> WindowSpec:
-        parts = [*self.keys, SLICE] if self.has_hot_groups or not self.keys else self.keys
+        parts = [*self.keys, SLICE] if self.has_hot_groups else self.keys
         return Window.partitionBy(*parts).orderBy(self.position)
 
     @property

@@ -46,8 +46,9 @@ def ranking_quality(sliced: Sliced) -> DataFrame:
     """
     keys, negatives, positives = sliced.keys, F.col("negatives"), F.col("positives")
     predicted = prediction(F.col("score"))
+    so_far = sliced.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_slice = (
-        sliced.rows.withColumn("above", F.sum(positives).over(sliced.within_slice) - positives / 2)
+        sliced.rows.withColumn("above", F.sum(positives).over(so_far) - positives / 2)
         .groupBy(*keys, SLICE)
         .agg(
             F.sum(negatives * F.col("above")).alias("wins"),

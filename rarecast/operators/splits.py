@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import bounded_collect, require_columns
-from rarecast.functions.numbers import seeded_hash, seeded_uniform
+from rarecast.functions.numbers import add_up, seeded_hash, seeded_uniform
+from rarecast.operators.levels import class_counts
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +109,7 @@ def _parts_passed(target: str, position: Column, ends: Mapping[int, Sequence]) -
     per_class = [F.lit(None).cast("int")]
     for label, own in ends.items():
         beyond = [F.lit(1) if end is None else (position > end).cast("int") for end in own]
-        per_class.append(F.when(F.col(target) == label, sum(beyond)))
+        per_class.append(F.when(F.col(target) == label, add_up(beyond)))
     return F.coalesce(*per_class)
 
 
@@ -154,6 +155,12 @@ def stable_split(rows: DataFrame, key: str, share: float, seed: int) -> DataFram
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
+def subset_counts(divided: DataFrame, target: str) -> DataFrame:
+    """The rows and percent of each class in each ``subset``: all, train and test."""
+    subsets = divided.withColumn("subset", F.explode(F.array(F.lit("all"), "split")))
+    return class_counts(subsets, target, ["subset"])
+
+
 def stratified_fold(rows: DataFrame, key: str, target: str, folds: int) -> Column:
     """The fold of each of ``rows``: a class fills the folds one by one in ascending key order."""
     require_columns(rows, key, target)
@@ -166,14 +173,10 @@ def stratified_fold(rows: DataFrame, key: str, target: str, folds: int) -> Colum
     return _parts_passed(target, position, positions_at_ranks(rows, target, position, last_ranks))
 
 
-def class_weight(label: Column, class_rows: Mapping[int, int]) -> Column:
-    """A row weight under which all classes weigh the same, and all rows as much as before."""
-    total = sum(class_rows.values())
-    weights = [F.when(label == c, total / (len(class_rows) * n)) for c, n in class_rows.items()]
-    return F.coalesce(*weights, F.lit(None).cast("double"))
-
-
 def with_class_weights(rows: DataFrame, target: str) -> DataFrame:
+    """Add a ``weight`` under which all classes weigh the same, and all rows as much as before."""
     require_columns(rows, target)
-    class_rows = bounded_collect(rows.groupBy(target).count(), MAX_CLASSES, "target classes")
-    return rows.withColumn("weight", class_weight(F.col(target), dict(class_rows)))
+    sizes = dict(bounded_collect(rows.groupBy(target).count(), MAX_CLASSES, "target classes"))
+    total, label = sum(sizes.values()), F.col(target)
+    weights = [F.when(label == own, total / (len(sizes) * size)) for own, size in sizes.items()]
+    return rows.withColumn("weight", F.coalesce(*weights, F.lit(None).cast("double")))

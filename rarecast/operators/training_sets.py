@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rarecast.functions.frames import has_few_splits, spread
 from rarecast.operators.features import Examples, Layout, Scaler
 from rarecast.operators.levels import outcome_counts
-from rarecast.operators.splits import TRAIN, class_weight, stratified_fold, stratified_split
+from rarecast.operators.splits import TEST, TRAIN, stratified_fold, stratified_split
 from rarecast.session import checkpoint
 from rarecast.settings import Settings
 
@@ -62,6 +62,10 @@ class TrainingSets:
     def scalers(self) -> dict[int, Scaler]:
         return {number: fit.scaler for number, fit in self.fits.items()}
 
+    def with_split(self) -> DataFrame:
+        """Every example once, with its ``split``: train or test."""
+        return self.rows.withColumn("split", F.when(F.col("fold") == FINAL, TEST).otherwise(TRAIN))
+
     def fitting_rows(self) -> DataFrame:
         """Each training row once for every ``fit`` that learns from it."""
         return _by_fit(self.rows, list(self.fits))
@@ -79,23 +83,29 @@ class TrainingSets:
 
     def class_weighted_rows(self) -> DataFrame:
         """The fitting rows with a ``weight`` that balances the classes without resampling."""
+        positives = F.when(F.col("label") == 1, self.per_fit(lambda fit: fit.positives))
+        class_rows = positives.otherwise(self.per_fit(lambda fit: fit.negatives))
+        half = self.per_fit(lambda fit: fit.rows / 2)
+        return self.fitting_rows().withColumn("weight", half / class_rows)
 
-        def weight(fit: Fit) -> Column:
-            sizes = {label: n for label, n in enumerate((fit.negatives, fit.positives)) if n}
-            return class_weight(F.col("label"), sizes)
-
-        return self.fitting_rows().withColumn("weight", self.per_fit(weight))
+    @property
+    def scaler(self) -> Scaler:
+        """The scaler of each row's fit, with columns in place of numbers."""
+        slots = range(self.layout.measure_count)
+        return Scaler(
+            [self.per_fit(lambda fit, slot=slot: fit.scaler.centers[slot]) for slot in slots],
+            [self.per_fit(lambda fit, slot=slot: fit.scaler.spreads[slot]) for slot in slots],
+        )
 
     def scaled(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their measures standardised by the scaler of their fit."""
-        measures = self.layout.measures
-        scaled = self.per_fit(lambda fit: F.array(*fit.scaler.standardise(measures)))
-        return rows.withColumn("measures", scaled.cast("array<double>"))
-
-    def per_fit(self, value: Callable[[Fit], object]) -> Column:
-        """A column that takes each row's value from the fit it belongs to."""
-        cases = [F.when(F.col("fit") == number, value(fit)) for number, fit in self.fits.items()]
-        return F.coalesce(*cases, F.lit(None))
+        return rows.withColumn("measures", F.array(*self.scaler.standardise(self.layout.measures)))
+
+    def per_fit(self, value: Callable[[Fit], float]) -> Column:
+        """A column that takes each row's number from the fit it belongs to."""
+        values = {number: value(fit) for number, fit in self.fits.items()}
+        listed = [values.get(number) for number in range(FINAL, max(values, default=FINAL) + 1)]
+        return F.get(F.lit(listed), F.col("fit") - FINAL)
 
 
 def _by_fit(rows: DataFrame, fits: Sequence[int]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.functions.frames import require_columns
 from rarecast.operators import cleaning
-from rarecast.operators.encoding import encode
 from rarecast.operators.features import to_examples
 from rarecast.operators.training_sets import TrainingSets, training_sets
 from rarecast.settings import Settings
@@ -30,13 +29,6 @@ def cleaned(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
     return cleaning.clean(patients(spark, data_dir), settings)
 
 
-def complete(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The cleaned records that have every measure, and so can be trained on."""
-    rows = patients(spark, data_dir)
-    require_columns(rows, settings.key, settings.target, *settings.measures, *settings.flags)
-    return cleaning.clean(rows, settings).where(cleaning.is_complete(settings))
-
-
 def model_inputs(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +37,5 @@ def model_inputs(
     cross_validate: bool = False,
 ) -> TrainingSets:
     """The complete records, encoded, with test rows held out and folds assigned as asked."""
-    rows = cleaning.with_age_group(complete(spark, data_dir, settings), settings)
-    examples = to_examples(encode(rows, settings), settings)
+    examples = to_examples(cleaned(spark, data_dir, settings), settings)
     return training_sets(examples, settings, hold_out, cross_validate)

@@ -14,10 +14,13 @@ FINITE_MEASURES = """* REPLACE (
     CASE WHEN isfinite(avg_glucose_level) THEN avg_glucose_level END AS avg_glucose_level,
     CASE WHEN isfinite(bmi) THEN bmi END AS bmi)"""
 
+# The computed average of a constant column may be off in its last digits, and would make it vary.
+BMI_FILL = "(SELECT if(min(bmi) = max(bmi), min(bmi), avg(bmi)) FROM records)"
+
 # The steps of cleaning, on top of a table named records.
 CLEANING = f"""
 included AS (SELECT * FROM records WHERE gender IS DISTINCT FROM 'Other'),
-cleaned AS (SELECT * REPLACE (coalesce(bmi, (SELECT avg(bmi) FROM records)) AS bmi) FROM included),
+cleaned AS (SELECT * REPLACE (coalesce(bmi, {BMI_FILL}) AS bmi) FROM included),
 complete AS (SELECT * FROM cleaned WHERE age + avg_glucose_level + bmi IS NOT NULL),
 measured AS (SELECT * FROM cleaned UNPIVOT (v FOR measure IN ({MEASURES})))"""
 

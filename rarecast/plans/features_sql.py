@@ -2,6 +2,7 @@
 
 from rarecast.plans.cohort_sql import (
     AGE_GROUP,
+    BMI_FILL,
     CATEGORIES,
     FINITE_MEASURES,
     GENDER_CODE,
@@ -39,7 +40,7 @@ FROM (SELECT *, (SELECT map(list(column_name), list(own)) FROM listed) AS encode
 TRANSFORMED_REQUESTS = f"""WITH {PATIENTS}, known AS {_grouped("cleaned")},
 {encoding_of("known", (*CATEGORIES, "age_group"))},
 requests AS (
-    SELECT * REPLACE (coalesce(bmi, (SELECT avg(bmi) FROM records)) AS bmi)
+    SELECT * REPLACE (coalesce(bmi, {BMI_FILL}) AS bmi)
     FROM (SELECT DISTINCT {FINITE_MEASURES} FROM score_requests))
 SELECT request_id, {_z_scores("known")}, {GENDER_CODE} AS gender,
     {ones_among((*CATEGORIES, "age_group"))} AS ones

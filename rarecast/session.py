@@ -25,6 +25,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            # The JVM only interprets longer methods, so Spark should generate shorter ones.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.checkpoint.compress": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -75,18 +77,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
-def once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """Share a table among concurrent steps: the first to ask builds it, and the others wait."""
+def once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Share a result among concurrent steps: the first to ask builds it, and the others wait."""
     lock, cached = threading.Lock(), cache(build)
 
-    def shared() -> DataFrame:
+    def shared() -> T:
         with lock:
             return cached()
 

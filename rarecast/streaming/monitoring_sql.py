@@ -1,11 +1,18 @@
 """The tables that the monitoring streams end with, stated in DuckDB SQL."""
 
-from rarecast.plans.cohort_sql import AGE_GROUP, MEASURES, PATIENTS, TEXT_COLUMNS, text_values
+from rarecast.plans.cohort_sql import (
+    AGE_GROUP,
+    BMI_FILL,
+    MEASURES,
+    PATIENTS,
+    TEXT_COLUMNS,
+    text_values,
+)
 from rarecast.plans.evaluation_sql import MODEL_QUALITY
 
 SCALER_STATISTICS = f"""WITH {PATIENTS},
 gapped AS (
-    SELECT measure, given, if(measure = 'bmi', (SELECT avg(bmi) FROM records), NULL) AS fill_value
+    SELECT measure, given, if(measure = 'bmi', {BMI_FILL}, NULL) AS fill_value
     FROM included UNPIVOT INCLUDE NULLS (given FOR measure IN ({MEASURES}))),
 filled AS (SELECT *, coalesce(given, fill_value) AS v FROM gapped)
 SELECT measure, fill_value, count(*) - count(given) AS missing_values, count(v) AS value_count,
