@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rarecast.functions.frames import present
 from rarecast.functions.numbers import finite, mean
 from rarecast.operators.quantiles import quantiles, value_counts
-from rarecast.settings import AGE, AGE_GROUP, GENDER, Settings
+from rarecast.settings import AGE, AGE_GROUP, GENDER, TRAINING_MEAN, Settings
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def fill_aggregate(value: Column, settings: Settings) -> Column:
         return F.percentile_approx(value, 0.5, MEDIAN_SKETCH_ACCURACY)
     if strategy == "median":
         raise ValueError("The exact median takes more than one pass; use approx_median here")
-    log.warning("Unknown fill strategy %r: %s is not filled", strategy, settings.fill_column)
+    if strategy != TRAINING_MEAN:
+        log.warning("Unknown fill strategy %r: %s is not filled", strategy, settings.fill_column)
     return F.lit(None).cast("double")
 
 

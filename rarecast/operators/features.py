@@ -128,7 +128,8 @@ def to_examples(cleaned: DataFrame, settings: Settings) -> Examples:
     The order is measures, age-group indicators, coded gender, flags and category indicators.
     """
     require_columns(cleaned, settings.key, settings.target, *settings.measures, *settings.flags)
-    rows = with_age_group(cleaned.where(is_complete(settings.measures)), settings, NO_AGE_GROUP)
+    complete = cleaned.where(is_complete(settings.required_measures))
+    rows = with_age_group(complete, settings, NO_AGE_GROUP)
     encoding = Encoding.fit(rows, replace(settings, categories=(*settings.categories, AGE_GROUP)))
 
     age_groups, others = {}, {}

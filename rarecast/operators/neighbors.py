@@ -16,7 +16,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ PLACE = ("fit", "measures", "bits")
 # A point costs far more to search than a row costs to sort, so cells are this much smaller
 # than other tasks. They grow once the sample has reached its limit.
 POINT_COST = 50
+CELLS_PER_TASK = 6
 SAMPLE_POINTS_PER_CELL = 32
 LEAST_SAMPLE_POINTS = 4
 MAX_SAMPLE_VALUES = 1 << 25
@@ -70,10 +71,14 @@ def nearest_neighbors(
     return found.unionByName(_link_further_copies(points, searched, neighbors))
 
 
+def _cell_points(spark: SparkSession) -> int:
+    return max(rows_per_task(spark) // POINT_COST, SAMPLE_POINTS_PER_CELL)
+
+
 def _cut_into_cells(
     points: DataFrame, size: int, weights: np.ndarray, bit_count: int
 ) -> list[Cut | None]:
-    cell_points = max(rows_per_task(points.sparkSession) // POINT_COST, SAMPLE_POINTS_PER_CELL)
+    cell_points = _cell_points(points.sparkSession)
     if size <= cell_points:
         return [None]
     affordable = MAX_SAMPLE_VALUES / (size * (len(weights) + bit_count))
@@ -93,7 +98,8 @@ def _described(points: DataFrame) -> list[str]:
 def _search(points: DataFrame, size: int, search: Search) -> DataFrame:
     spark, columns = points.sparkSession, _described(points)
     # Left to itself Spark would size these tasks by their bytes, which say little of their work.
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(8 * size / rows_per_task(spark)))
+    full_tasks = math.ceil(size / (CELLS_PER_TASK * _cell_points(spark)))
+    tasks = max(spark.sparkContext.defaultParallelism, full_tasks)
 
     def in_each_cell(rows: DataFrame, function: Callable, added: str) -> DataFrame:
         schema = StructType([*points.select("fit", *columns).schema, *StructType.fromDDL(added)])

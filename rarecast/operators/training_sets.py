@@ -52,11 +52,15 @@ class Fit:
 
 @dataclass(frozen=True)
 class TrainingSets:
-    """Examples with their ``fold``, and the ``fits`` that learn from them by number."""
+    """Examples with their ``fold``, and the ``fits`` that learn from them by number.
+
+    If the measures still have gaps, each fit fills them with the mean of its own fitting rows.
+    """
 
     rows: DataFrame
     layout: Layout
     fits: Mapping[int, Fit]
+    has_gaps: bool
 
     @property
     def scalers(self) -> dict[int, Scaler]:
@@ -68,7 +72,7 @@ class TrainingSets:
 
     def fitting_rows(self) -> DataFrame:
         """Each training row once for every ``fit`` that learns from it."""
-        return _by_fit(self.rows, list(self.fits))
+        return self._filled(_by_fit(self.rows, list(self.fits)))
 
     def validation_rows(self) -> DataFrame:
         """The rows that each ``fit`` is judged on."""
@@ -99,7 +103,8 @@ class TrainingSets:
 
     def scaled(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their measures standardised by the scaler of their fit."""
-        return rows.withColumn("measures", F.array(*self.scaler.standardise(self.layout.measures)))
+        standardised = F.array(*self.scaler.standardise(self.layout.measures))
+        return self._filled(rows).withColumn("measures", standardised)
 
     def per_fit(self, value: Callable[[Fit], float]) -> Column:
         """A column that takes each row's number from the fit it belongs to."""
@@ -107,6 +112,12 @@ class TrainingSets:
         listed = [values.get(number) for number in range(FINAL, max(values, default=FINAL) + 1)]
         return F.get(F.lit(listed), F.col("fit") - FINAL)
 
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        if not self.has_gaps:
+            return rows
+        filled = map(F.coalesce, self.layout.measures, self.scaler.centers)
+        return rows.withColumn("measures", F.array(*filled))
+
 
 def _by_fit(rows: DataFrame, fits: Sequence[int]) -> DataFrame:
     learners = F.array_remove(F.lit(list(fits)).cast("array<int>"), F.col("fold"))
@@ -144,4 +155,5 @@ def training_sets(
         row.fit: Fit(row.negatives, row.positives, Scaler(row.centers, row.spreads))
         for row in sorted(summaries)
     }
-    return TrainingSets(folded, examples.layout, fits)
+    has_gaps = len(settings.required_measures) < len(settings.measures)
+    return TrainingSets(folded, examples.layout, fits, has_gaps)

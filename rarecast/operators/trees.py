@@ -32,7 +32,10 @@ from rarecast.settings import Settings
 
 # Splitting 0/1 features only here keeps trees from telling synthetic rows by their fractions.
 BIT_EDGE = 0.5
+# Rewriting the blocks costs more than replaying a few trees in every pass.
 TREES_PER_UPDATE = 5
+# The least and the most cells of a partition, as multiples of the rows of an ordinary task.
+SMALLEST_PARTITION, LARGEST_PARTITION = 1 / 32, 8
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,8 @@ class Cells:
         """
         spark, total = self.rows.sparkSession, sum(self.sizes.values())
         full_tasks = total / rows_per_task(spark)
-        count = min(spark.sparkContext.defaultParallelism, math.ceil(full_tasks * 32))
-        count = max(count, math.ceil(full_tasks / 8))
+        busy_cores = min(spark.sparkContext.defaultParallelism, full_tasks / SMALLEST_PARTITION)
+        count = math.ceil(max(busy_cores, full_tasks / LARGEST_PARTITION))
         index = F.array_position(F.lit(list(self.sizes)), F.col("fit")).cast("int")
         ends = F.lit([end / total for end in accumulate(self.sizes.values(), initial=0)])
         place = ends[index - 1] + seeded_uniform(0, "lot") * (ends[index] - ends[index - 1])

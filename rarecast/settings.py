@@ -13,6 +13,8 @@ AGE_GROUP = "age_group"
 NO_AGE_GROUP = "none"
 GENDER = "gender"
 CLINIC = "clinic_id"
+# The fill strategy that leaves the gaps until training, where each fit uses its own rows' mean.
+TRAINING_MEAN = "training_mean"
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -73,6 +75,8 @@ class Settings:
             raise ValueError("gender_codes names the values for 0 and for 1, or is empty")
         if self.select_on not in ("test", "cv"):
             raise ValueError(f"select_on must be 'test' or 'cv', not {self.select_on!r}")
+        if not self.grids:
+            raise ValueError("grids must name at least one model family")
         for family in self.grids:
             require_family(family)
 
@@ -84,6 +88,17 @@ class Settings:
     def text_columns(self) -> tuple[str, ...]:
         return (GENDER, *self.categories)
 
+    @property
+    def required_measures(self) -> tuple[str, ...]:
+        """The measures without which a cleaned row cannot be trained on."""
+        filled_later = self.fill_column if self.fill_strategy == TRAINING_MEAN else None
+        return tuple(name for name in self.measures if name != filled_later)
+
+    def grid(self, family: str) -> Mapping[str, Sequence]:
+        if family not in self.grids:
+            raise ValueError(f"The settings have no grid for {family}")
+        return self.grids[family]
+
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Read a TOML file; whatever it leaves out keeps its default."""

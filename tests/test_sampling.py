@@ -16,7 +16,7 @@ from rarecast.session import ROWS_PER_TASK
 from rarecast.sources.outputs import read_published
 from tests import brute_force
 from tests.odd_tables import patient, patients_table
-from tests.support import configured, frame, write_tables
+from tests.support import configured, frame, read_pandas, write_tables
 
 CLASS_SIZES = st.dictionaries(st.sampled_from([0, 1]), st.integers(1, 10**13), min_size=1)
 
@@ -185,6 +185,18 @@ def test_test_rows_shape_neither_scaling_nor_oversampling(spark, data_dir, tmp_p
     assert not set(test.id) & {key for pair in parents for key in pair}
 
 
+def test_gaps_can_be_filled_from_the_training_rows_alone(spark, odd_dir, tmp_path):
+    settings = replace(DEFAULTS, fill_strategy="training_mean")
+    plans.balanced_training_set(spark, odd_dir, settings, tmp_path)
+    train, test = (frame(read_published(spark, f"{tmp_path}/{n}")) for n in ("train", "test"))
+    given = read_pandas(odd_dir, "patients").set_index("id").bmi
+    given = given.where(np.isfinite(given))[brute_force.model_inputs(odd_dir)[1].index]
+    known = given.drop(test.id)
+    expected = ((given[test.id] - known.mean()) / known.std(ddof=0)).fillna(0)
+    np.testing.assert_allclose(test.num__bmi, expected, atol=1e-9)
+    assert given[test.id].isna().any() and train.num__bmi.notna().all()
+
+
 def test_no_validation_row_is_a_parent_within_its_fold(spark, small_dir, tmp_path):
     plans.fold_training_sets(spark, small_dir, out_dir=tmp_path)
     features, _ = brute_force.model_inputs(small_dir)

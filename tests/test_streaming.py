@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is cut up, and whenever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -50,6 +52,28 @@ def test_a_restarted_stream_loses_and_repeats_nothing(spark, odd_dir, tmp_path,
     assert_matches_sql(job(spark, data_dir, FILE_BY_FILE, out_dir), sql, data_dir)
 
 
+def test_a_stream_with_an_interval_publishes_until_it_is_stopped(spark, odd_dir, tmp_path):
+    data_dir, out_dir = tmp_path / "data", tmp_path / "out"
+    (data_dir / "holdout_scores.parquet").mkdir(parents=True)
+    settings = replace(DEFAULTS, stream_interval="100 milliseconds")
+    with ThreadPoolExecutor() as background:
+        job = background.submit(streaming.stream_model_metrics, spark, data_dir, settings, out_dir)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for name in ("first", "second"):
+                arriving = shutil.copy(f"{odd_dir}/holdout_scores.parquet", tmp_path / name)
+                arriving.rename(data_dir / "holdout_scores.parquet" / f"{name}.parquet")
+                query.processAllAvailable()
+                current = upserts.read_upserted(spark, f"{out_dir}/model_metrics")
+                assert_matches_sql(current, monitoring_sql.THRESHOLD_METRICS, data_dir)
+            assert "rocksdb" in query.lastProgress.json
+        finally:
+            query.stop()
+        assert job.result().count() == current.count()
+
+
 def test_each_arriving_export_is_loaded_once(spark, tmp_path):
     inbox, out_dir = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
