@@ -64,11 +64,13 @@ class Candidate:
         default, largest = PARAMETERS[self.family][name]
         return isinstance(self[name], (int, type(default))) and 0 < self[name] <= largest
 
+    @property
+    def is_usable(self) -> bool:
+        return all(self.allows(name) for name in self.chosen)
+
     def validate(self) -> None:
-        for name, value in self.chosen.items():
-            if not self.allows(name):
-                known = PARAMETERS[self.family]
-                raise ValueError(f"{self.family} cannot take {name}={value!r}; it has {known}")
+        if not self.is_usable:
+            raise ValueError(f"{self.family} cannot take {self}; it has {PARAMETERS[self.family]}")
 
 
 def expand_grid(family: str, grid: Mapping[str, Sequence]) -> list[Candidate]:

@@ -57,10 +57,8 @@ def nearest_neighbors(
             f"Finding {neighbors} neighbours takes at least {neighbors + 1} minority rows, "
             f"but there are only {min(sizes.values(), default=0)}"
         )
-    copy_no = F.row_number().over(Window.partitionBy(*PLACE).orderBy("id"))
-    # Spark applies this limit before the shuffle too, so a much-copied point is no hot key.
-    first_copies = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= neighbors + 1)
-    searched = checkpoint(first_copies.drop("copy_no"))
+    first_copies = checkpoint(_first_copies(points, neighbors))
+    searched = first_copies.drop("copies")
 
     weights = {fit: 1 / np.array(scaler.spreads) for fit, scaler in scalers.items()}
     largest = max(sizes, key=sizes.get)
@@ -68,7 +66,17 @@ def nearest_neighbors(
     nodes = _cut_into_cells(typical, sizes[largest], weights[largest], bit_count)
     search = Search(nodes, weights, bit_count, neighbors, misses)
     found = _search(searched, sum(sizes.values()), search)
-    return found.unionByName(_link_further_copies(points, searched, neighbors))
+    return found.unionByName(_link_further_copies(points, first_copies, neighbors))
+
+
+def _first_copies(points: DataFrame, neighbors: int) -> DataFrame:
+    """Up to k + 1 copies of every point. The last of that many lists them all as ``copies``."""
+    by_id, copy_no = Window.partitionBy(*PLACE).orderBy("id"), F.col("copy_no")
+    so_far = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    listed = F.collect_list(F.struct(*_described(points))).over(so_far)
+    # Spark applies this limit before the shuffle too, so a much-copied point is no hot key.
+    first = points.withColumn("copy_no", F.row_number().over(by_id)).where(copy_no <= neighbors + 1)
+    return first.withColumn("copies", F.when(copy_no > neighbors, listed)).drop("copy_no")
 
 
 def _cell_points(spark: SparkSession) -> int:
@@ -120,16 +128,12 @@ def _search(points: DataFrame, size: int, search: Search) -> DataFrame:
     )
 
 
-def _link_further_copies(points: DataFrame, searched: DataFrame, neighbors: int) -> DataFrame:
+def _link_further_copies(points: DataFrame, first_copies: DataFrame, neighbors: int) -> DataFrame:
     columns = _described(points)
-    crowded = (
-        searched.groupBy(*PLACE)
-        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("copies"))
-        .where(F.size("copies") > neighbors)
-    )
+    crowded = first_copies.where(F.col("copies").isNotNull()).select(*PLACE, "copies")
     row_bytes = 8 * (neighbors + 2) * (F.size("measures") + F.size("bits") + 8 + len(columns))
     return (
-        join_lookup(points, checkpoint(crowded), PLACE, row_bytes=row_bytes)
+        join_lookup(points, crowded, PLACE, row_bytes=row_bytes)
         .where(F.col("id") > F.col("copies")[neighbors]["id"])
         .select(*points.columns, F.posexplode(F.slice("copies", 1, neighbors)).alias("at", "copy"))
         .select(

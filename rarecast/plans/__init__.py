@@ -30,7 +30,7 @@ from rarecast.plans.preparation import (
     approx_median_fill,
     build_final_stage,
     cleaning_audit,
-    impute_bmi_mean,
+    impute_bmi,
     impute_bmi_median,
     ingest_and_clean_exports,
     resume_from_stage,
@@ -114,7 +114,7 @@ __all__ = [
     "forest_feature_importances",
     "forest_holdout_scores",
     "full_model_run",
-    "impute_bmi_mean",
+    "impute_bmi",
     "impute_bmi_median",
     "indicator_target_counts",
     "infer_export_types",

@@ -14,7 +14,7 @@ from rarecast.functions.numbers import percent
 from rarecast.operators import cleaning, correlations, distributions, levels, summaries
 from rarecast.operators.quantiles import measure_values, value_counts
 from rarecast.plans import cohort
-from rarecast.session import concurrently, once, output_folder
+from rarecast.session import concurrently, once, output_folder, was_cancelled
 from rarecast.settings import AGE_GROUP, CLINIC, DEFAULTS, NO_AGE_GROUP, Settings
 from rarecast.sources.outputs import publish
 
@@ -56,6 +56,8 @@ def write_profile(rows: DataFrame, folder: str, settings: Settings) -> dict[str,
         try:
             written[name] = publish(build(), f"{folder}/profile/{name}")
         except Exception as error:
+            if was_cancelled(error):
+                raise
             log.exception("The profile table %s failed", name)
             failures.append((name, str(error)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -93,3 +94,8 @@ def once[T](build: Callable[[], T]) -> Callable[[], T]:
             return cached()
 
     return shared
+
+
+def was_cancelled(error: Exception) -> bool:
+    """Whether someone stopped the Spark job on purpose, which no step may carry on from."""
+    return re.search(r"\bJob \d+ cancelled\b", str(error)) is not None

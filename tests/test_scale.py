@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rarecast import plans
-from rarecast.operators import blocks
+from rarecast.operators import blocks, neighbors
 from rarecast.operators.ordered import SLICE, running_sums, slice_by_sorting, slice_by_value
 from rarecast.operators.skew import join_lookup
 from rarecast.session import (
@@ -82,6 +82,12 @@ def test_row_by_row_results_are_not_shuffled(spark, small_dir, capsys, job):
     assert not re.search(r"\bExchange|Python|NestedLoop", plan_of(job(spark, small_dir), capsys))
 
 
+def test_copies_of_a_point_are_thinned_before_they_are_shuffled(skewed, capsys):
+    place = {"fit": F.col("id") % 2, "measures": F.array(F.col("key") / 2), "bits": F.array("key")}
+    plan = plan_of(neighbors._first_copies(skewed.withColumns(place), 5), capsys)
+    assert "row_number(), 6, Partial" in plan
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir, capsys):
     balance = plan_of(plans.class_balance(spark, small_dir), capsys)
     assert "ReadSchema: struct<gender:string,stroke:int>" in balance

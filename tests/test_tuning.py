@@ -1,12 +1,13 @@
 """Grid search, the choice among families, and the whole run."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from rarecast import DEFAULTS, plans
-from rarecast.operators import distributions
+from rarecast.operators import distributions, tuning
 from rarecast.operators.learners import Candidate, expand_grid
 from rarecast.plans import cohort, exports_sql, preparation_sql
 from rarecast.settings import BOOSTING, FAMILIES, FOREST, LOGISTIC
@@ -58,6 +59,23 @@ def test_a_failing_setting_does_not_stop_the_search(spark, odd_dir):
     assert list(trials.mean_auc.notna()) == [True, False, True] and trials.is_best.sum() == 1
 
 
+def test_a_fit_that_breaks_down_fails_alone_but_a_cancellation_ends_the_search(monkeypatch):
+    def run_together(_, candidates):
+        if any(candidate["c"] == 10 for candidate in candidates):
+            raise failure
+        return [tuning.Trial(candidate, [min(candidate["c"], 1)]) for candidate in candidates]
+
+    monkeypatch.setattr(tuning, "_run_together", run_together)
+    learner = SimpleNamespace(settings=DEFAULTS)
+    failure = ArithmeticError("no convergence")
+    trials, best = tuning.search(learner, LOGISTIC)
+    assert [trial.mean_auc for trial in trials] == [0.01, 0.1, 1, None, 1] and best is trials[2]
+
+    failure = RuntimeError("Job 7 cancelled as part of cancellation of all jobs")
+    with pytest.raises(RuntimeError, match="cancelled"):
+        tuning.search(learner, LOGISTIC)
+
+
 def test_the_saved_model_is_the_one_with_the_best_test_scores(spark, small_dir, tmp_path):
     scores = frame(plans.train_and_select_model(spark, small_dir, SMALL_GRIDS, tmp_path), "id")
     families = dict(list(scores.groupby("model_family")))
