@@ -70,7 +70,7 @@ class Linear(NamedTuple):
     intercept: float
     weights: np.ndarray
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
+    def predict(self, features: np.ndarray, _: dict | None = None) -> np.ndarray:
         # Unlike a matrix product, a row-wise sum gives equal rows exactly equal scores.
         return sigmoid(self.intercept + (features * self.weights).sum(axis=1))
 
@@ -83,11 +83,15 @@ class Ensemble(NamedTuple):
     depth: int
     boosted: bool
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        columns, total = np.ascontiguousarray(features.T), np.zeros(len(features))
-        everyone = np.arange(len(features))
-        for feature, threshold, _, value in zip(*self.trees.part(slice(self.count))):
+    def predict(self, features: np.ndarray, sums: dict | None = None) -> np.ndarray:
+        """With a shared ``sums``, an ensemble carries on from a shorter one of the same trees."""
+        known = ({} if sums is None else sums).setdefault((id(self.trees), self.depth), {0: 0.0})
+        start = max(count for count in known if count <= self.count)
+        columns, everyone = np.ascontiguousarray(features.T), np.arange(len(features))
+        total = np.zeros(len(features)) + known[start]
+        for feature, threshold, _, value in zip(*self.trees.part(slice(start, self.count))):
             total += pick(value, descend(feature, threshold, columns, everyone, self.depth))
+        known[self.count] = total
         return sigmoid(total) if self.boosted else total / self.count
 
     def importances(self, features: int) -> np.ndarray:
@@ -110,5 +114,6 @@ def predict_by_fit(
     """For each row, the list of scores that the predictors of its fit give it."""
     scores = np.empty((len(features), len(next(iter(predictors.values())))))
     for fit, rows in rows_by_value(fits).items():
-        scores[rows] = np.column_stack([each.predict(features[rows]) for each in predictors[fit]])
+        own, sums = features[rows], {}
+        scores[rows] = np.column_stack([each.predict(own, sums) for each in predictors[fit]])
     return lists(scores)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from rarecast.functions.csv_text import ascii_lower, inferred_type, null_if_missing
 from rarecast.operators.cleaning import fill_values, is_included
 from rarecast.operators.encoding import gender_code
-from rarecast.operators.exports import data_lines, header_index, headers
+from rarecast.operators.exports import data_lines, find_headers, header_index
 from rarecast.operators.skew import join_lookup
 from rarecast.session import checkpoint
 from rarecast.settings import GENDER, Settings
 
 
-def _table_lines(lines: DataFrame, *named: str) -> DataFrame:
+def _table_lines(lines: DataFrame, headers: DataFrame, *named: str) -> DataFrame:
     """The lines that fit under their header, with the text of the ``named`` columns."""
-    layouts = headers(lines).select(
+    layouts = headers.select(
         "file_id", "header_columns", *[header_index(name).alias(name) for name in named]
     )
     placed = join_lookup(data_lines(lines), layouts, ["file_id"], "left")
@@ -31,18 +31,19 @@ def _cells(table: DataFrame, *keep: Column) -> DataFrame:
     return table.select("file_id", *keep, every).withColumn("text", null_if_missing(F.col("text")))
 
 
-def _describe_columns(lines: DataFrame, cells: DataFrame, *aggregates: Column) -> DataFrame:
+def _describe_columns(headers: DataFrame, cells: DataFrame, *aggregates: Column) -> DataFrame:
     """Per file and header position: column_name, inferred_type and aggregates of the cells."""
     kind = inferred_type(F.col("text")).alias("inferred_type")
     described = cells.groupBy("file_id", "position").agg(kind, *aggregates)
-    names = headers(lines).select("file_id", F.posexplode("names").alias("position", "column_name"))
+    names = headers.select("file_id", F.posexplode("names").alias("position", "column_name"))
     return described.join(names, ["file_id", "position"])
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The type that each column of each file would load as, judged by all its values."""
     missing = F.count_if(F.col("text").isNull()).alias("missing_values")
-    return _describe_columns(lines, _cells(_table_lines(lines)), missing).select(
+    headers = find_headers(lines)
+    return _describe_columns(headers, _cells(_table_lines(lines, headers)), missing).select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
@@ -51,13 +52,13 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cleaning_rules(lines: DataFrame, table: DataFrame, settings: Settings) -> DataFrame:
+def _cleaning_rules(headers: DataFrame, table: DataFrame, settings: Settings) -> DataFrame:
     """Per file, how to read its ``numeric`` and ``category`` columns, one entry for each."""
     kept, text = F.col("kept"), F.col("text")
     # The minimum of text takes a sort, which dropping repeated values first keeps short.
     cells = _cells(table, is_included(F.col(GENDER), settings).alias("kept")).distinct()
     columns = _describe_columns(
-        lines,
+        headers,
         cells,
         F.min(F.when(kept, text)).alias("baseline"),
         F.bool_and(~kept | gender_code(text, settings.gender_codes).isNotNull()).alias("codable"),
@@ -90,8 +91,9 @@ def clean_by_inferred_types(lines: DataFrame, settings: Settings) -> DataFrame:
     line's indicators that are 1. Only a column's first value has to be known for that, so even
     a free-text column with a new value on every line is encoded in full.
     """
-    table = _table_lines(lines, GENDER, settings.fill_column)
-    rules = checkpoint(_cleaning_rules(lines, table, settings))
+    headers = find_headers(lines)
+    table = _table_lines(lines, headers, GENDER, settings.fill_column)
+    rules = checkpoint(_cleaning_rules(headers, table, settings))
     kept = table.where(is_included(F.col(GENDER), settings)).select("file_id", "line_no", "fields")
     rule_bytes = 2 * F.octet_length(F.to_json(F.struct("numeric", "category")))
 

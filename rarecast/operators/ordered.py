@@ -63,6 +63,11 @@ def _slice_count(rows: DataFrame, total_rows: int) -> int:
     return min(math.ceil(total_rows / rows_per_task(rows.sparkSession)), MAX_SLICES)
 
 
+def one_slice_each(rows: DataFrame, keys: Sequence[str], position: Column) -> Sliced:
+    """For rows that are known to have no hot group."""
+    return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, position, False)
+
+
 def slice_by_value(
     rows: DataFrame, keys: Sequence[str], position: Column, sized_by: DataFrame | None = None
 ) -> Sliced:
@@ -74,7 +79,7 @@ def slice_by_value(
     measured = rows if sized_by is None else sized_by
     hot = hot_groups(measured, keys)
     if hot is None:
-        return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, position, False)
+        return one_slice_each(rows, keys, position)
 
     count = _slice_count(rows, hot.total_rows)
     share = min(1.0, SAMPLE_ROWS_PER_SLICE * count / hot.total_rows)
@@ -89,7 +94,7 @@ def slice_by_value(
 def slice_by_sorting(rows: DataFrame, keys: Sequence[str], position: Column) -> Sliced:
     """Slice along anything that sorts, text included, at the price of one range shuffle."""
     if hot_groups(rows, keys) is None:
-        return Sliced(rows.withColumn(SLICE, F.lit(0)), keys, position, False)
+        return one_slice_each(rows, keys, position)
     ranges = rows.repartitionByRange(_slice_count(rows, rows.count()), *keys, position)
     # Range bounds are sampled anew by every plan, so the slices are fixed before they are reused.
     fixed = checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))

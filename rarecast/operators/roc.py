@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from rarecast.functions.frames import as_rows
 from rarecast.operators.levels import outcome_counts
 from rarecast.operators.metrics import prediction
-from rarecast.operators.ordered import SLICE, Sliced, number_rows, running_sums, slice_by_value
+from rarecast.operators.ordered import (
+    SLICE,
+    Sliced,
+    number_rows,
+    one_slice_each,
+    running_sums,
+    slice_by_value,
+)
 from rarecast.operators.skew import hot_groups
 from rarecast.session import checkpoint
 
@@ -26,13 +33,17 @@ MAX_COARSENED_MODELS = 64
 MERGEABLE_SHARE = 0.001
 
 
+def _per_score(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return scores.groupBy(*keys, "score").agg(*outcome_counts("label"))
+
+
 def count_scores(scores: DataFrame, keys: Sequence[str], store: bool = False) -> Sliced:
     """The negatives and positives of each finite score of each model, highest score first.
 
     ``scores`` is read again to find the large models. If it is costly to compute, or the counts
     serve several results, ``store`` them instead.
     """
-    counts = scores.groupBy(*keys, "score").agg(*outcome_counts("label"))
+    counts = _per_score(scores, keys)
     if store:
         return slice_by_value(checkpoint(counts), keys, -F.col("score"))
     return slice_by_value(counts, keys, -F.col("score"), sized_by=scores)
@@ -115,8 +126,8 @@ def thinned_roc_curve(sliced: Sliced) -> DataFrame:
     return _as_points(sliced.with_rows(walked.where(steps(before=False) > steps(before=True))))
 
 
-def coarsen_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lower the scores of the largest models to a few thousand values, so they count map-side.
+def count_scores_coarsely(scores: DataFrame, keys: Sequence[str]) -> Sliced:
+    """:func:`count_scores` after lowering the largest models' scores to a few thousand values.
 
     Scores in one narrow bin are merged only if the bin holds at most 0.1% of either class, so
     crowded ranges keep their detail. The area then moves by at most 0.0005, and every remaining
@@ -124,7 +135,7 @@ def coarsen_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     hot = hot_groups(scores, keys, MAX_COARSENED_MODELS)
     if hot is None:
-        return scores
+        return one_slice_each(_per_score(scores, keys), keys, -F.col("score"))
     keys, model = list(keys), Window.partitionBy(*keys)
     in_unit_range = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
     binned = scores.withColumn("bin", F.floor(in_unit_range * SCORE_BINS))
@@ -139,4 +150,4 @@ def coarsen_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     # At most MAX_COARSENED_MODELS x (SCORE_BINS + 1) narrow rows.
     merged = binned.join(F.broadcast(mergeable), [*keys, "bin"], "left")
-    return merged.withColumn("score", F.coalesce("lowest", "score")).select(*scores.columns)
+    return count_scores(merged.withColumn("score", F.coalesce("lowest", "score")), keys, store=True)

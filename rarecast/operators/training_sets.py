@@ -93,7 +93,7 @@ class TrainingSets:
         return self.fitting_rows().withColumn("weight", half / class_rows)
 
     @property
-    def scaler(self) -> Scaler:
+    def scaler_by_row(self) -> Scaler:
         """The scaler of each row's fit, with columns in place of numbers."""
         slots = range(self.layout.measure_count)
         return Scaler(
@@ -103,7 +103,7 @@ class TrainingSets:
 
     def scaled(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their measures standardised by the scaler of their fit."""
-        standardised = F.array(*self.scaler.standardise(self.layout.measures))
+        standardised = F.array(*self.scaler_by_row.standardise(self.layout.measures))
         return self._filled(rows).withColumn("measures", standardised)
 
     def per_fit(self, value: Callable[[Fit], float]) -> Column:
@@ -115,7 +115,7 @@ class TrainingSets:
     def _filled(self, rows: DataFrame) -> DataFrame:
         if not self.has_gaps:
             return rows
-        filled = map(F.coalesce, self.layout.measures, self.scaler.centers)
+        filled = map(F.coalesce, self.layout.measures, self.scaler_by_row.centers)
         return rows.withColumn("measures", F.array(*filled))
 
 

@@ -28,6 +28,7 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
             "spark.sql.adaptive.enabled": "true",
             # The JVM only interprets longer methods, so Spark should generate shorter ones.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.checkpoint.compress": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

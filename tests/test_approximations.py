@@ -107,6 +107,6 @@ def test_thinned_curve_has_true_points_near_every_threshold(spark, scores_dir):
 
 @pytest.mark.parametrize("scores_dir", ["large"], indirect=True)
 def test_coarsening_merges_spread_scores_but_not_crowded_ones(spark, scores_dir):
-    coarse = roc.coarsen_scores(read_table(spark, scores_dir, "holdout_scores"), MODEL)
-    distinct = frame(coarse).groupby("model_family").score.nunique()
+    coarse = roc.count_scores_coarsely(read_table(spark, scores_dir, "holdout_scores"), MODEL)
+    distinct = frame(coarse.rows).groupby("model_family").score.nunique()
     assert distinct[LOGISTIC] <= roc.SCORE_BINS < distinct[FOREST]
