@@ -135,7 +135,8 @@ def _rake(
         return F.struct(F.col("cell")[f"value_{number}"].alias("value"))
 
     def with_totals(table: DataFrame, number: int, totals: DataFrame) -> DataFrame:
-        return attach(table.withColumn("level", level(number)), totals, "level", F.col("cell"), small)
+        levelled = table.withColumn("level", level(number))
+        return attach(levelled, totals, "level", F.col("cell"), small)
 
     for number, marginal in enumerate(marginals):
         cells = cells.where(marginal.wanted(level(number)["value"], F.col("tokens")) > 0)

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from rarecast.llm.boilerplate import drop_boilerplate
 from rarecast.llm.frames import stored
+from rarecast.llm.language_id import fit_languages, identify_language
+from rarecast.llm.language_model import score_documents
 from rarecast.llm.mixing import Marginal, keyword_topic, mix
+from rarecast.llm.near_duplicates import duplicate_classes
+from rarecast.llm.piece_models import load_vocabulary
+from rarecast.llm.pieces import encode_and_verify
 from rarecast.llm.quality import BASE_RULES, assess_quality
-from rarecast.llm.text import words
+from rarecast.llm.text import in_fold, words
+from rarecast.llm.token_counts import count_tokens
+from rarecast.llm.vector_search import nearest_by_inner_product
 from rarecast.session import broadcast_bytes
 from rarecast.sources.tables import read_table
 
@@ -61,3 +68,45 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     cleaned = drop_boilerplate(docs, F.col("source"))
     return cleaned.select("doc_id", "source", "line_counts.*", "text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's class of exact and near copies, and the one document that stays."""
+    return duplicate_classes(read_documents(spark, data_dir)).drop("n_rows")
+
+
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Count the SentencePiece tokens of every document."""
+    counted = count_tokens(read_documents(spark, data_dir), load_vocabulary(model_path))
+    return counted.select("doc_id", "n_tokens")
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Encode every document into SentencePiece ids, and say whether they decode to its text."""
+    encoded = encode_and_verify(read_documents(spark, data_dir), load_vocabulary(model_path))
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the recurrent language model on six documents in seven, and score them all."""
+    return score_documents(read_documents(spark, data_dir), in_fold(F.col("doc_id"), 2, 7))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two documents in three, and predict that of every document."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(F.col("doc_id"), 1, 3)
+    predicted = identify_language(docs, fit_languages(docs.where(~held_out)))
+    return predicted.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner products."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_by_inner_product(embeddings, F.col("vec_id") % 20 == 0, count=20)
