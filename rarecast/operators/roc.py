@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from rarecast.functions.frames import as_rows
 from rarecast.operators.levels import outcome_counts
 from rarecast.operators.metrics import prediction
-from rarecast.operators.ordered import (
-    SLICE,
-    Sliced,
-    number_rows,
-    one_slice_each,
-    running_sums,
-    slice_by_value,
-)
-from rarecast.operators.skew import hot_groups
+from rarecast.operators.ordered import SLICE, Sliced, number_rows, running_sums, slice_by_value
+from rarecast.operators.skew import join_lookup
 from rarecast.session import checkpoint
 
 CLASSES = ("negatives", "positives")
@@ -29,7 +22,6 @@ CLASSES = ("negatives", "positives")
 PLOT_STEPS = 200
 
 SCORE_BINS = 8192
-MAX_COARSENED_MODELS = 64
 MERGEABLE_SHARE = 0.001
 
 
@@ -127,27 +119,21 @@ def thinned_roc_curve(sliced: Sliced) -> DataFrame:
 
 
 def count_scores_coarsely(scores: DataFrame, keys: Sequence[str]) -> Sliced:
-    """:func:`count_scores` after lowering the largest models' scores to a few thousand values.
+    """:func:`count_scores` after lowering every model's scores to a few thousand values.
 
     Scores in one narrow bin are merged only if the bin holds at most 0.1% of either class, so
     crowded ranges keep their detail. The area then moves by at most 0.0005, and every remaining
-    score is a real one whose rates are unchanged. Smaller models are cheap to rank as they are.
+    score is a real one whose rates are unchanged.
     """
-    hot = hot_groups(scores, keys, MAX_COARSENED_MODELS)
-    if hot is None:
-        return one_slice_each(_per_score(scores, keys), keys, -F.col("score"))
     keys, model = list(keys), Window.partitionBy(*keys)
-    in_unit_range = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
-    binned = scores.withColumn("bin", F.floor(in_unit_range * SCORE_BINS))
+    clipped = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
+    binned = scores.select(*keys, "label", "score", F.floor(clipped * SCORE_BINS).alias("bin"))
     slight = [F.col(name) <= MERGEABLE_SHARE * F.sum(name).over(model) for name in CLASSES]
-    mergeable = (
-        binned.join(hot.table, keys, "left_semi")
-        .groupBy(*keys, "bin")
-        .agg(F.min("score").alias("lowest"), *outcome_counts("label"))
-        .withColumn("slight", slight[0] & slight[1])
-        .where("slight")
-        .select(*keys, "bin", "lowest")
+    bins = checkpoint(
+        binned.groupBy(*keys, "bin")
+        .agg(F.min("score").alias("score"), F.max("score").alias("top"), *outcome_counts("label"))
+        .withColumn("merged", slight[0] & slight[1] | (F.col("score") == F.col("top")))
     )
-    # At most MAX_COARSENED_MODELS x (SCORE_BINS + 1) narrow rows.
-    merged = binned.join(F.broadcast(mergeable), [*keys, "bin"], "left")
-    return count_scores(merged.withColumn("score", F.coalesce("lowest", "score")), keys, store=True)
+    crowded = join_lookup(binned, bins.where("NOT merged").select(*keys, "bin"), [*keys, "bin"])
+    counts = bins.where("merged").select(*keys, "score", *CLASSES).union(_per_score(crowded, keys))
+    return slice_by_value(checkpoint(counts), keys, -F.col("score"))

@@ -1,6 +1,7 @@
 """The approximate jobs keep the error bounds that they promise."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rarecast import plans
@@ -110,3 +111,18 @@ def test_coarsening_merges_spread_scores_but_not_crowded_ones(spark, scores_dir)
     coarse = roc.count_scores_coarsely(read_table(spark, scores_dir, "holdout_scores"), MODEL)
     distinct = frame(coarse.rows).groupby("model_family").score.nunique()
     assert distinct[LOGISTIC] <= roc.SCORE_BINS < distinct[FOREST]
+
+
+def test_many_large_models_give_the_same_estimates_under_any_task_size(spark, tmp_path):
+    random = np.random.default_rng(4)
+    labels = np.tile([0, 1], 70 * 2200).astype(np.int32)
+    columns = {"run_id": np.arange(70).repeat(4400), "model_family": [FOREST] * len(labels)}
+    columns |= {"label": labels, "score": random.beta(1 + labels, 2 - labels)}
+    data_dir = write_tables(tmp_path, holdout_scores=pa.table(columns))
+    orders = {plans.approx_roc_auc: MODEL, plans.approx_roc_curve: [*MODEL, "point_no"]}
+    for job, order in orders.items():
+        usual = frame(job(spark, data_dir), *order)
+        with configured(spark, {ROWS_PER_TASK: "2000"}):
+            assert frame(job(spark, data_dir), *order).equals(usual)
+    coarse = roc.count_scores_coarsely(read_table(spark, data_dir, "holdout_scores"), MODEL)
+    assert frame(coarse.rows).groupby("run_id").size().lt(4000).sum() == 70
