@@ -1,22 +1,26 @@
-"""Tables that grow by numbered batches, each of which is added exactly once."""
+"""Plain Parquet tables that grow by numbered batches, each of which is added exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarecast.sources.outputs import complete_versions, current_version, new_version
+from rarecast.session import fresh_folder
+from rarecast.sources.outputs import exists, move
+
+BATCH = "batch_id"
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Add ``rows`` to the table at ``path``, unless an earlier attempt at this batch did."""
-    spark = rows.sparkSession
-    last = current_version(spark, path)
-    if last is None or last.manifest["batch_id"] != batch_id:
-        with new_version(spark, path, batch_id=batch_id) as folder:
-            rows.write.parquet(folder)
+    """Add ``rows`` as a partition that appears whole, unless an earlier attempt did."""
+    spark, partition = rows.sparkSession, f"{path}/{BATCH}={batch_id}"
+    if not exists(spark, partition):
+        # Readers pass over names that start with an underscore.
+        pending = fresh_folder(path, "_pending")
+        rows.write.parquet(pending)
+        move(spark, pending, partition)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All complete batches. With a ``schema``, a table without any is empty and not an error."""
-    folders = [version.folder for version in complete_versions(spark, path)]
-    return spark.read.load(folders, "parquet", schema)
+    """All batches. With a ``schema``, a table without any is empty and not an error."""
+    folders = [] if schema and not exists(spark, path) else [path]
+    return spark.read.load(folders, "parquet", schema).drop(BATCH)

@@ -1,8 +1,8 @@
 """Replacing an output safely: write a new version beside the old one, then mark it complete.
 
 An output is a folder of versions ``v000001``, ``v000002``, ... The newest one that has a
-manifest is current. A run that dies half way therefore leaves the previous output in force, a
-job may read the output it is replacing, and nothing is ever deleted.
+manifest is current. A run that dies half way therefore leaves the previous output in force, and
+a job may read the output it is replacing. What an earlier run wrote is never deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarecast.session import concurrently
+from rarecast.session import concurrently, fresh_folder
 
 MANIFEST = "_manifest.json"
 
@@ -34,6 +34,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{MANIFEST}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    files, location = _locate(spark, source)
+    if not files.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
     files, location = _locate(spark, path)
     if not files.exists(location):
@@ -46,19 +61,43 @@ def _version_folder(path: str, number: int) -> str:
     return f"{path}/v{number:06d}"
 
 
+def _next_folder(spark: SparkSession, path: str) -> str:
+    return _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str, **manifest: object) -> Iterator[str]:
     """Yield an unused folder, which becomes current if the block ends without an error."""
-    folder = _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
+    folder = _next_folder(spark, path)
+    yield folder
+    _mark_complete(spark, folder, manifest)
+
+
+@contextmanager
+def in_place_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield an unused folder, which becomes ``path`` itself: for outputs that other tools read.
+
+    The output it replaces is kept as a version below ``path``_earlier.
+    """
+    path = path.rstrip("/")
+    if exists(spark, path) and not is_complete(spark, path):
+        raise FileExistsError(f"{path} exists, and is no earlier output")
+    folder, earlier = fresh_folder(f"{path}_earlier", "_pending"), f"{path}_earlier"
     yield folder
+    _mark_complete(spark, folder, {})
+    if exists(spark, path):
+        move(spark, path, _next_folder(spark, earlier))
+    move(spark, folder, path)
+
+
+def _mark_complete(spark: SparkSession, folder: str, manifest: dict) -> None:
     files, pending = _locate(spark, f"{folder}/{MANIFEST}.pending")
     stream = files.create(pending, False)
     try:
         stream.write(json.dumps(manifest).encode())
     finally:
         stream.close()
-    if not files.rename(pending, _locate(spark, f"{folder}/{MANIFEST}")[1]):
-        raise OSError(f"Could not mark {folder} as complete")
+    move(spark, f"{folder}/{MANIFEST}.pending", f"{folder}/{MANIFEST}")
 
 
 def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
@@ -79,18 +118,40 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return next(complete_versions(spark, path), None)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+class OwnVersions:
+    """The versions that one running job has written, which are the only ones it may retire."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._folders = spark, path, []
+
+    def write(self, rows: DataFrame, **manifest: object) -> None:
+        with new_version(self._spark, self._path, **manifest) as folder:
+            rows.write.parquet(folder)
+        self._folders.append(folder)
+
+    def retire(self, keep: int) -> None:
+        """Delete all but the newest. The manifest goes first, so none is ever seen half gone."""
+        while len(self._folders) > keep:
+            folder = self._folders.pop(0)
+            for path in (f"{folder}/{MANIFEST}", folder):
+                files, location = _locate(self._spark, path)
+                files.delete(location, True)
+
+
+def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the current Parquet table at ``path``, and return them as written."""
     spark = rows.sparkSession
     with new_version(spark, path) as folder:
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def publish_all(
+    tables: Mapping[str, DataFrame], folder: str, *partition_by: str
+) -> dict[str, DataFrame]:
     """Publish independent tables side by side, each under its name."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    writes = [partial(publish, tables[name], f"{folder}/{name}", *partition_by) for name in tables]
     return dict(zip(tables, concurrently(spark, writes)))
 
 

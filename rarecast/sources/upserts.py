@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import union_all
-from rarecast.sources.outputs import Version, complete_versions, new_version
+from rarecast.sources.outputs import OwnVersions, Version, complete_versions
 
 # Readers merge at most this many versions; then the next one holds the whole table again.
 MAX_VERSIONS_TO_MERGE = 10
@@ -32,18 +32,26 @@ def _newest_per_key(newest_first: Sequence[DataFrame], keys: Sequence[str]) -> D
     return aged.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_age", "_rank")
 
 
-def upsert(changed: DataFrame, keys: Sequence[str], path: str) -> None:
-    """Add the ``changed`` rows, one per key, to the table at ``path`` in place of older ones."""
-    spark = changed.sparkSession
-    live = _live_versions(spark, path)
-    whole = not live or len(live) >= MAX_VERSIONS_TO_MERGE
-    earlier = [spark.read.parquet(version.folder) for version in live] if whole else []
-    with new_version(spark, path, keys=list(keys), whole=whole) as folder:
-        _newest_per_key([changed, *earlier], keys).write.parquet(folder)
+class KeyedTable:
+    """The writer of the table at ``path``, for as long as one job runs."""
+
+    def __init__(self, spark: SparkSession, keys: Sequence[str], path: str):
+        self._keys, self._path, self._own = list(keys), path, OwnVersions(spark, path)
+
+    def upsert(self, changed: DataFrame) -> None:
+        """Add the ``changed`` rows, one per key, in place of older ones."""
+        spark = changed.sparkSession
+        live = _live_versions(spark, self._path)
+        whole = not live or len(live) >= MAX_VERSIONS_TO_MERGE
+        earlier = [spark.read.parquet(version.folder) for version in live] if whole else []
+        rows = _newest_per_key([changed, *earlier], self._keys)
+        self._own.write(rows, keys=self._keys, whole=whole)
+        # Superseded versions stay for a while, since readers may still be at work on them.
+        self._own.retire(keep=2 * MAX_VERSIONS_TO_MERGE)
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The current row of every key of a table that :func:`upsert` wrote."""
+    """The current row of every key of a :class:`KeyedTable`."""
     live = _live_versions(spark, path)
     if not live:
         raise FileNotFoundError(f"No complete table at {path}")

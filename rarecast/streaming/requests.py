@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.kernels.batches import first_occurrences
 from rarecast.operators.metrics import with_prediction
 from rarecast.session import output_folder
 from rarecast.settings import CLINIC, DEFAULTS, Settings
@@ -28,13 +27,7 @@ def _scored_deliveries(spark: SparkSession, data_dir: str, settings: Settings) -
 
 
 def _once_each(deliveries: DataFrame) -> DataFrame:
-    """The first delivery of every request.
-
-    Unlike an aggregate, a stream's deduplication combines nothing before its shuffle. Each task
-    therefore thins its own rows first, and a request delivered over and over is no hot key.
-    """
-    is_first = F.arrow_udf(first_occurrences, "boolean").asNondeterministic()
-    return deliveries.where(is_first("request_id")).dropDuplicates(["request_id"])
+    return deliveries.dropDuplicates(["request_id"])
 
 
 def _utc_date(timestamp: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rarecast.settings import Settings
-from rarecast.sources.upserts import read_upserted, upsert
+from rarecast.sources.upserts import KeyedTable, read_upserted
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,8 +54,8 @@ def upsert_into(rows: DataFrame, keys: Sequence[str], path: str, settings: Setti
     batch that is repeated after a crash changes nothing.
     """
     spark = rows.sparkSession
-    writer = rows.writeStream.outputMode("update")
-    run(spark, writer.foreachBatch(lambda changed, _: upsert(changed, keys, path)), path, settings)
+    table, writer = KeyedTable(spark, keys, path), rows.writeStream.outputMode("update")
+    run(spark, writer.foreachBatch(lambda changed, _: table.upsert(changed)), path, settings)
     try:
         return read_upserted(spark, path)
     except FileNotFoundError:

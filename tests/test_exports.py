@@ -56,6 +56,15 @@ def test_a_second_round_trip_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(twice.toArrow(), once.toArrow())
 
 
+def test_any_csv_reader_sees_each_patient_once_after_two_runs(spark, small_dir, tmp_path):
+    for _ in range(2):
+        plans.csv_round_trip(spark, small_dir, tmp_path)
+    ids = [int(row.id) for row in spark.read.csv(f"{tmp_path}/patients", header=True).collect()]
+    assert sorted(ids) == sorted(read_pandas(small_dir, "patients").id)
+    with pytest.raises(FileExistsError, match="no earlier output"):
+        write_csv(spark.range(1), str(tmp_path))
+
+
 def test_a_foreign_csv_file_is_typed_by_its_values(spark, tmp_path):
     (tmp_path / "ward.csv").write_bytes(b"id,b.m.i,smokes\r\n1,N/A,Unknown\r\n2,21,None\r\n")
     rows = read_csv(spark, f"{tmp_path}/ward.csv")

@@ -100,9 +100,21 @@ def test_each_arriving_export_is_loaded_once(spark, tmp_path):
 def test_upserts_survive_being_merged_into_a_whole_version(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MAX_VERSIONS_TO_MERGE", 2)
     path, expected = f"{tmp_path}/table", {}
+    table = upserts.KeyedTable(spark, ["key"], path)
     for changed in ({1: "a", 2: "b"}, {2: "c", None: "d"}, {3: "e"}, {None: "f", 1: "g"}):
         rows = spark.createDataFrame(changed.items(), "key int, value string")
-        upserts.upsert(rows, ["key"], path)
+        table.upsert(rows)
         expected |= changed
         current = upserts.read_upserted(spark, path).collect()
         assert len(current) == len(expected) and dict(current) == expected
+
+
+def test_a_long_running_job_retires_its_own_versions_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_VERSIONS_TO_MERGE", 5)
+    upserts.KeyedTable(spark, ["id"], str(tmp_path)).upsert(spark.range(-1, 0))
+    table = upserts.KeyedTable(spark, ["id"], str(tmp_path))
+    for batch in range(50):
+        table.upsert(spark.range(batch, batch + 1, numPartitions=1))
+    kept = sorted(int(path.name[1:]) for path in tmp_path.iterdir())
+    assert kept == [1, *range(42, 52)]
+    assert upserts.read_upserted(spark, str(tmp_path)).count() == 51
