@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarecast import plans, streaming
 from rarecast.session import build_session
-from rarecast.settings import DEFAULTS, Settings
+from rarecast.settings import Settings
 from rarecast.sources.outputs import publish
 
 log = logging.getLogger("rarecast")
@@ -34,16 +34,24 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables")
     parser.add_argument("out_dir", metavar="OUT_DIR", help="the folder to write to")
     parser.add_argument("--settings", metavar="FILE", help="a TOML file that overrides defaults")
+    parser.add_argument("--saved", metavar="PATH", help="an earlier run's model or stage to use")
     return parser
 
 
 def run_job(
-    spark: SparkSession, name: str, data_dir: str, out_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    out_dir: str,
+    settings: Settings | None = None,
+    saved: str | None = None,
 ) -> DataFrame:
     """Run a job by name, and publish what it returns under ``out_dir``/results."""
-    offered = {"settings": settings, "out_dir": out_dir}
+    offered = {"settings": settings, "out_dir": out_dir, "saved": saved}
     taken = inspect.signature(JOBS[name]).parameters
-    result = JOBS[name](spark, data_dir, **{k: v for k, v in offered.items() if k in taken})
+    if saved and "saved" not in taken:
+        raise ValueError(f"{name} does not start from a saved model or stage")
+    result = JOBS[name](spark, data_dir, **{k: v for k, v in offered.items() if v and k in taken})
     return publish(result, f"{out_dir}/results/{name}")
 
 
@@ -53,8 +61,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        settings = Settings.from_file(given.settings) if given.settings else DEFAULTS
-        result = run_job(build_session(), given.job, given.data_dir, given.out_dir, settings)
+        settings = Settings.from_file(given.settings) if given.settings else None
+        folders = given.data_dir, given.out_dir
+        result = run_job(build_session(), given.job, *folders, settings, given.saved)
     except Exception:
         log.exception("%s failed", given.job)
         return 1

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rarecast.functions.frames import quoted
+
 WORD_BITS = 64
 
 
@@ -27,7 +29,7 @@ def pack_bits(matches: Sequence[tuple[str, object]]) -> Column:
         masks[word, column] += [F.lit(value), F.expr(f"shiftleft(1L, {place})")]
     words = [F.lit(0).cast("bigint")] * word_count(len(matches))
     for (word, column), entries in masks.items():
-        mask = F.try_element_at(F.create_map(*entries), F.col(column))
+        mask = F.try_element_at(F.create_map(*entries), quoted(column))
         words[word] = words[word].bitwiseOR(F.coalesce(mask, F.lit(0)))
     return F.array(*words)
 

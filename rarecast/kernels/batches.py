@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -50,48 +50,54 @@ def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def first_occurrences(keys: pa.Array) -> pa.Array:
-    """True where a key occurs for the first time in this batch."""
-    first = np.zeros(len(keys), bool)
-    first[np.unique(keys.to_numpy(), return_index=True)[1]] = True
-    return pa.array(first)
+def places_among(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some small whole numbers are among the ``wanted``, and at what place there."""
+    places = np.full(wanted.max() + 2, -1)
+    places[wanted] = np.arange(len(wanted))
+    places = places.take(values, mode="clip")
+    found = np.flatnonzero(places >= 0)
+    return found, pick(places, found)
 
 
-def _in_lots(items: Iterable, size_of: Callable, most_bytes: int) -> Iterator[list]:
+def in_lots(items: Iterable, size_of: Callable, full_size: int) -> Iterator[list]:
     waiting, size = [], 0
     for item in items:
         waiting.append(item)
         size += size_of(item)
-        if size >= most_bytes:
+        if size >= full_size:
             yield waiting
             waiting, size = [], 0
     if waiting:
         yield waiting
 
 
-def held_back(blocks: Iterable[bytes]) -> Iterator[bytes]:
+def held_back[T](blocks: Iterable[T], size_of: Callable[[T], int] = len) -> Iterator[T]:
     """Delay a task's output until it has read its input, as far as memory allows.
 
     On some systems a worker's socket stalls for good if both of its directions fill up at once.
     """
-    return chain.from_iterable(_in_lots(blocks, len, HELD_BYTES))
+    return chain.from_iterable(in_lots(blocks, size_of, HELD_BYTES))
 
 
-def pack_blocks(build: Callable[[pa.Table], object], batches: Batches) -> Batches:
-    """Turn a partition into pickled (fit, block) pairs, reading ``BLOCK_BYTES`` at a time."""
+def pack_blocks(build: Callable[[pa.Table], object], key: str, batches: Batches) -> Batches:
+    """Turn a partition into pickled (key, block) pairs, reading ``BLOCK_BYTES`` at a time."""
 
     def packed() -> Iterator[bytes]:
-        for lot in _in_lots(batches, lambda batch: batch.nbytes, BLOCK_BYTES):
+        for lot in in_lots(batches, lambda batch: batch.nbytes, BLOCK_BYTES):
             table = pa.Table.from_batches(lot).combine_chunks()
-            for fit, rows in rows_by_value(table["fit"].to_numpy()).items():
-                yield pickle.dumps((fit, build(table.take(rows))))
+            for value, rows in rows_by_value(table[key].to_numpy()).items():
+                yield pickle.dumps((value, build(table.take(rows))))
 
     return (pa.record_batch({"block": [block]}) for block in held_back(packed()))
 
 
-def map_groups(function: Callable[[pa.Table], Batches], key: str, batches: Batches) -> Batches:
-    """Read a partition of bounded size to its end, then apply ``function`` to each group."""
-    if everything := list(batches):
-        table = pa.Table.from_batches(everything).combine_chunks()
-        for rows in rows_by_value(table[key].to_numpy()).values():
-            yield from function(table.take(rows))
+def map_groups(function: Callable[[Batches], Batches], key: str, batches: Batches) -> Batches:
+    """Stream each group of a partition that is sorted by ``key`` through ``function``."""
+    pieces = (
+        batch.slice(rows[0], len(rows))
+        for batch in batches
+        for rows in rows_by_value(batch[key].to_numpy()).values()
+    )
+    groups = groupby(pieces, lambda piece: piece[key][0].as_py())
+    results = chain.from_iterable(function(group) for _, group in groups)
+    return held_back(results, lambda batch: batch.nbytes)

@@ -1,12 +1,13 @@
-"""Newton's method for L2-penalised logistic regression, for several problems at a time.
+"""Newton's method for penalised logistic regression, for several problems at a time.
 
-Each problem minimises C x (sum of weight x log loss) + half the squared coefficients, with the
-intercept, which comes first, left unpenalised.
+Each problem minimises C x (sum of weight x log loss) + a penalty: half the squared coefficients
+(L2) or their absolute values (L1). The intercept, which comes first, is left unpenalised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow as pa
 from rarecast.kernels.batches import matrix, unpack_bits
 
 MAX_PASSES = 100
+MAX_SWEEPS = 1000
 # Convergence is quadratic, so after a step this small the error is about its square.
 LAST_STEP = 1e-4
 # Rows are unpacked in runs short enough to stay in the processor's cache.
@@ -22,16 +24,30 @@ RUN_ROWS = 2048
 Block = Mapping[str, np.ndarray]
 
 
+class Penalty(NamedTuple):
+    c: float
+    is_l1: bool = False
+
+
+class View(NamedTuple):
+    """Which ``parts`` of the stored rows a fit learns from, and how it scales and weighs them."""
+
+    parts: Sequence[int] = ()
+    centers: Sequence[float] | float = 0.0
+    spreads: Sequence[float] | float = 1.0
+    class_weights: Sequence[float] = (1.0, 1.0)
+
+
 def build_block(table: pa.Table) -> Block:
     columns = zip(table.column_names, table.columns)
     return {n: matrix(c) if pa.types.is_list(c.type) else c.to_numpy() for n, c in columns}
 
 
-def _design(run: Block, width: int) -> np.ndarray:
-    """One row per coefficient and one column per training row."""
+def _design(run: Block, view: View, width: int) -> np.ndarray:
+    """One row per coefficient and one column per training row. A gap counts as the centre."""
     measures = run["measures"].shape[1]
     design = np.ones((width, len(run["label"])))
-    design[1 : 1 + measures] = run["measures"].T
+    design[1 : 1 + measures] = np.nan_to_num((run["measures"] - view.centers) / view.spreads).T
     bits = design[1 + measures :]
     bits[:] = unpack_bits(run["bits"], len(bits)).T
     if "gap" in run:
@@ -41,13 +57,14 @@ def _design(run: Block, width: int) -> np.ndarray:
     return design
 
 
-def loss_terms(block: Block, coefficients: np.ndarray) -> np.ndarray:
+def loss_terms(block: Block, view: View, coefficients: np.ndarray) -> np.ndarray:
     """Per row of ``coefficients``: the block's weighted loss, gradient and flattened Hessian."""
     problems, width = coefficients.shape
     terms = np.zeros((problems, 1 + width + width**2))
     for start in range(0, len(block["label"]), RUN_ROWS):
         run = {name: values[start : start + RUN_ROWS] for name, values in block.items()}
-        design, label, weight = _design(run, width), run["label"], run["weight"]
+        design, label = _design(run, view, width), run["label"]
+        weight = run.get("weight", 1.0) * np.take(view.class_weights, label)
         log_odds = coefficients @ design
         tail = np.exp(-np.abs(log_odds))
         probability = np.where(log_odds > 0, 1, tail) / (1 + tail)
@@ -59,35 +76,58 @@ def loss_terms(block: Block, coefficients: np.ndarray) -> np.ndarray:
     return terms
 
 
-def keyed_loss_terms(coefficients: Mapping[int, np.ndarray], pair: tuple) -> Iterator[tuple]:
-    fit, block = pair
-    if fit in coefficients:
-        yield fit, loss_terms(block, coefficients[fit])
+def keyed_loss_terms(readers: Mapping[int, Sequence[tuple]], pair: tuple) -> Iterator[tuple]:
+    """A block's terms for each (fit, view, coefficients) that reads its part."""
+    part, block = pair
+    for fit, view, coefficients in readers.get(part, ()):
+        yield fit, loss_terms(block, view, coefficients)
+
+
+def _step(at: np.ndarray, terms: np.ndarray, is_l1: bool) -> np.ndarray:
+    """The way to the optimum of the penalty plus the loss's quadratic approximation."""
+    width = len(at)
+    gradient, hessian = terms[1 : 1 + width].copy(), terms[1 + width :].reshape(width, width)
+    penalised = np.arange(width) > 0
+    if not is_l1:
+        return -np.linalg.solve(hessian + np.diag(penalised), gradient + at * penalised)
+    # Coordinate descent with soft thresholds, as in Friedman, Hastie and Tibshirani (2010).
+    goal, curvature = at.copy(), hessian.diagonal()
+    for _ in range(MAX_SWEEPS):
+        before = goal.copy()
+        for slot in np.flatnonzero(curvature):
+            pull = curvature[slot] * goal[slot] - gradient[slot]
+            moved = np.sign(pull) * max(abs(pull) - penalised[slot], 0) / curvature[slot]
+            gradient += hessian[slot] * (moved - goal[slot])
+            goal[slot] = moved
+        if np.abs(goal - before).max() < LAST_STEP**2:
+            break
+    return goal - at
 
 
 def minimise(
-    evaluate: Callable[[np.ndarray, np.ndarray], np.ndarray], cs: np.ndarray, width: int
+    evaluate: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    penalties: Sequence[Penalty],
+    width: int,
 ) -> np.ndarray:
-    """The optimum of one problem per entry of ``cs``.
+    """The optimum of one problem per penalty.
 
     ``evaluate`` takes the numbers of the unsolved problems and their trial coefficients, and
     returns their summed :func:`loss_terms`. A step that makes things worse is halved.
     """
-    penalised = np.arange(width) > 0
+    cs, is_l1 = map(np.array, zip(*penalties))
     accepted, step = np.zeros((2, len(cs), width))
     lowest, unsolved = np.full(len(cs), np.inf), np.arange(len(cs))
     for _ in range(MAX_PASSES):
-        trial = accepted[unsolved] + step[unsolved]
-        terms = cs[unsolved, None] * evaluate(unsolved, trial)
-        objective = terms[:, 0] + (trial**2 @ penalised) / 2
-        gradient = terms[:, 1 : 1 + width] + trial * penalised
-        hessian = terms[:, 1 + width :].reshape(-1, width, width) + np.diag(penalised)
-
-        better = objective <= lowest[unsolved] * (1 + 1e-10)
-        moved = unsolved[better]
-        accepted[moved], lowest[moved] = trial[better], objective[better]
-        step[moved] = -np.linalg.solve(hessian[better], gradient[better, :, None])[..., 0]
-        step[unsolved[~better]] /= 2
+        trials = accepted[unsolved] + step[unsolved]
+        all_terms = cs[unsolved, None] * evaluate(unsolved, trials)
+        for problem, trial, terms in zip(unsolved, trials, all_terms):
+            penalty = np.abs(trial[1:]) if is_l1[problem] else trial[1:] ** 2 / 2
+            objective = terms[0] + penalty.sum()
+            if objective <= lowest[problem] * (1 + 1e-10):
+                accepted[problem], lowest[problem] = trial, objective
+                step[problem] = _step(trial, terms, is_l1[problem])
+            else:
+                step[problem] /= 2
         unsolved = np.flatnonzero(~(np.abs(step).max(axis=1) < LAST_STEP))
         if not len(unsolved):
             return accepted + step
@@ -97,5 +137,5 @@ def minimise(
 def fit_group(group: pa.Table, c: float, width: int) -> pa.Table:
     """Fit one group that is small enough for a single task."""
     block = build_block(group)
-    optimum = minimise(lambda _, trial: loss_terms(block, trial), np.array([c]), width)
+    optimum = minimise(lambda _, trial: loss_terms(block, View(), trial), [Penalty(c)], width)
     return pa.table({"fit": group["fit"].slice(0, 1), "coefficients": optimum.tolist()})

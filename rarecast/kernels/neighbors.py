@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rarecast.kernels.batches import Batches, features, lists, matrix, rows_by_value
+from rarecast.kernels.batches import Batches, features, in_lots, lists, matrix, rows_by_value
 
 LEAF_POINTS = 192
 QUERY_BATCH = 512
@@ -137,10 +137,19 @@ def _nearest(
     return best, found
 
 
+def _answers(cell: pa.Table, columns: Sequence[str], best: np.ndarray, found: np.ndarray):
+    rows, slots = np.nonzero(np.isfinite(best) & (found >= 0))
+    answers = cell.select(["fit", *columns]).take(rows)
+    for name in columns:
+        answers = answers.append_column(f"neighbor_{name}", cell[name].take(found[rows, slots]))
+    return answers.append_column("distance", [np.sqrt(best[rows, slots])])
+
+
 class Search(NamedTuple):
     """One neighbour search: the cells, each fit's weights, and how many neighbours to find.
 
-    At most the share ``misses`` of a cell's neighbours may be wrong, so 0 is exact.
+    At most the share ``misses`` of a cell's neighbours may be wrong, so 0 is exact. No cell has
+    more points than ``cell_limit``, and visitors are taken about that many at a time.
     """
 
     nodes: list[Cut | None]
@@ -148,23 +157,29 @@ class Search(NamedTuple):
     bit_count: int
     neighbors: int
     misses: float
+    cell_limit: int
 
     def homes(self, fits: pa.Array, measures: pa.Array, bits: pa.Array) -> pa.Array:
         """The cell of each point, numbered so that no two fits share one."""
         own = home_cells(self.nodes, features(measures, bits, self.bit_count))
         return pa.array(fits.to_numpy() * len(self.nodes) + own)
 
-    def plan_visits(self, cell: pa.Table) -> Batches:
+    def answer_at_home(self, columns: Sequence[str], pieces: Batches) -> Batches:
+        """Each of a cell's points beside its nearest others in that cell, numbered from 1."""
+        cell, _, _, known, positions = self._search_home(pieces)
+        numbers = np.tile(np.arange(self.neighbors, dtype=np.int32) + 1, len(cell))
+        answers = _answers(cell, columns, known, positions).append_column("neighbor_no", [numbers])
+        yield from answers.to_batches(OUTPUT_BATCH)
+
+    def plan_visits(self, pieces: Batches) -> Batches:
         """Each of a cell's points once for its home, and once per other cell it has to visit.
 
         It carries what it found at home: the ``known`` squared distances and their ``positions``.
         """
-        cell, points, weights = self._unpack(cell, [("id", "ascending")])
+        cell, points, weights, known, positions = self._search_home(pieces)
         fit, home = divmod(cell["cell"][0].as_py(), len(self.nodes))
-        everyone, nothing = np.arange(len(points)), np.full((len(points), self.neighbors), np.inf)
-        known, positions = _nearest(points, weights, everyone, nothing)
 
-        visits, border = {}, np.full(len(points), np.inf)
+        everyone, visits, border = np.arange(len(points)), {}, np.full(len(points), np.inf)
         for other, rows, distance in cells_in_reach(self.nodes, points, weights, known[:, -1]):
             if other != home:
                 visits[other], border[rows] = rows, np.minimum(border[rows], distance)
@@ -195,22 +210,39 @@ class Search(NamedTuple):
         stays[order] = doubtful[order].cumsum() < self.misses * at_home.size
         return stays
 
-    def answer_visits(self, columns: Sequence[str], cell: pa.Table) -> Batches:
-        """Each point in a cell beside those residents that may be among its nearest others."""
-        residents_first = [("resident", "descending"), ("id", "ascending")]
-        cell, points, weights = self._unpack(cell, residents_first)
-        resident, known = cell["resident"].to_numpy(), matrix(cell["known"])
-        # Residents have searched here already, and distances of 0 keep them from doing so again.
-        unsettled = np.where(resident[:, None], 0, known)
-        best, found = _nearest(points, weights, np.flatnonzero(resident), unsettled)
-        best[resident], found[resident] = known[resident], matrix(cell["positions"])[resident]
-
-        rows, slots = np.nonzero(np.isfinite(best) & (found >= 0))
-        answers = cell.select(["fit", *columns]).take(rows)
-        for name in columns:
-            answers = answers.append_column(f"neighbor_{name}", cell[name].take(found[rows, slots]))
-        answers = answers.append_column("distance", [np.sqrt(best[rows, slots])])
-        yield from answers.to_batches(OUTPUT_BATCH)
+    def answer_visits(self, columns: Sequence[str], pieces: Batches) -> Batches:
+        """Each point in a cell beside those residents that may be among its nearest others.
+
+        The residents come first, so the first lot has them all.
+        """
+        residents, order = [], [("resident", "descending"), ("id", "ascending")]
+        for lot in in_lots(pieces, len, self.cell_limit):
+            cell, points, weights = self._unpack(pa.Table.from_batches(residents + lot), order)
+            resident, known = cell["resident"].to_numpy(), matrix(cell["known"])
+            # Residents have searched here already; distances of 0 keep them from doing so again.
+            unsettled = np.where(resident[:, None], 0, known)
+            best, found = _nearest(points, weights, np.flatnonzero(resident), unsettled)
+            if not residents:
+                residents = cell.filter(resident).to_batches()
+                best[resident] = known[resident]
+                found[resident] = matrix(cell["positions"])[resident]
+            yield from _answers(cell, columns, best, found).to_batches(OUTPUT_BATCH)
+
+    def audit(self, probes: pa.Table, batches: Batches) -> Batches:
+        """The ``probes`` beside their nearest points in each lot of a partition, with the cells."""
+        for lot in in_lots(batches, len, self.cell_limit):
+            both = pa.concat_tables([probes.cast(lot[0].schema), pa.Table.from_batches(lot)])
+            points = features(both["measures"], both["bits"], self.bit_count)
+            known = np.zeros((len(both), self.neighbors))
+            known[: len(probes)] = np.inf
+            weights = self.weights[both["fit"][0].as_py()]
+            nearest = _nearest(points, weights, np.arange(len(probes), len(both)), known)
+            yield from _answers(both, ["id", "cell"], *nearest).to_batches()
+
+    def _search_home(self, pieces: Batches) -> tuple:
+        cell, points, weights = self._unpack(pa.Table.from_batches(pieces), [("id", "ascending")])
+        everyone, nothing = np.arange(len(points)), np.full((len(points), self.neighbors), np.inf)
+        return cell, points, weights, *_nearest(points, weights, everyone, nothing)
 
     def _unpack(self, cell: pa.Table, order: list) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """Sorting makes positions, and the choice among equally near points, repeatable."""

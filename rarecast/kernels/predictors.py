@@ -1,4 +1,4 @@
-"""Fitted models as arrays, and the scores they give to a batch of scaled feature rows."""
+"""Fitted models as arrays, and the scores that trees give to a batch of scaled feature rows."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from rarecast.kernels.batches import lists, pick, rows_by_value
 
-# Down to here it is cheaper to test every node of a level than to look up each row's node.
+# Down to here it is cheaper to test every node than to look up each row's node.
 MASKED_LEVELS = 4
 
 
@@ -19,101 +19,118 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-log_odds))
 
 
-class Trees(NamedTuple):
-    """Equally deep trees, one per row, in heap order: node k has the children 2k and 2k + 1.
+class Route(NamedTuple):
+    """The part of a :class:`Tree` that leads a row to its leaf."""
 
-    A row goes right if its ``feature`` is above the ``threshold``. A node that does not split
-    has an infinite threshold, and so hands its rows and its ``value`` to its left child.
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    levels: int
+    upper_splits: list[int]
+
+    def leaves(self, columns, rows: np.ndarray) -> np.ndarray:
+        """The leaves of some ``rows``; ``columns`` gives all rows' values of each feature."""
+        node = np.zeros(len(columns[0]), np.uint8)
+        for parent in self.upper_splits:
+            goes_right = columns[self.feature[parent]] > self.threshold[parent]
+            node += (goes_right + np.uint8(self.left[parent] - parent)) * (node == parent)
+        node = pick(node, rows).astype(np.intp)
+        if self.levels > MASKED_LEVELS:
+            columns, left = np.asarray(columns), self.left.astype(np.intp)
+            column_start = self.feature.astype(np.intp) * columns.shape[1]
+            for _ in range(MASKED_LEVELS, self.levels):
+                own = pick(columns, pick(column_start, node) + rows)
+                node = pick(left, node) + (own > pick(self.threshold, node))
+        return node
+
+
+class Tree(NamedTuple):
+    """The nodes that exist, level by level.
+
+    A row goes to node ``left``, or to the one after it if its ``feature`` is above the
+    ``threshold``. A leaf has an infinite threshold and is its own ``left``.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
+    left: np.ndarray
+    depth: np.ndarray
     gain: np.ndarray
     value: np.ndarray
+    rows: np.ndarray
 
     @classmethod
-    def unsplit(cls, count: int, depth: int) -> Trees:
-        inner = (count, 2**depth)
+    def of_leaves(cls, first=0, depth=(0,), value=(0.0,), rows=(0,)) -> Tree:
+        """Leaves that are numbered from ``first``; by default, a lone root."""
+        count = len(depth)
         return cls(
-            feature=np.zeros(inner, np.int16),
-            threshold=np.full(inner, np.inf),
-            gain=np.zeros(inner, np.float32),
-            value=np.zeros((count, 2 ** (depth + 1))),
+            feature=np.zeros(count, np.int16),
+            threshold=np.full(count, np.inf),
+            left=np.arange(first, first + count, dtype=np.int32),
+            depth=np.array(depth, np.int16),
+            gain=np.zeros(count, np.float32),
+            value=np.array(value, float),
+            rows=np.array(rows, np.int64),
         )
 
-    def part(self, trees: slice) -> Trees:
-        return Trees(*[array[trees] for array in self])
-
+    @property
+    def is_leaf(self) -> np.ndarray:
+        return self.threshold == np.inf
 
-def descend_by_mask(feature, threshold, columns, rows: int, levels: int) -> np.ndarray:
-    """Each row's node, at most seven ``levels`` down one tree. Reads only the columns it tests."""
-    node = np.ones(rows, np.uint8)
-    for level in range(levels):
-        goes_right = np.zeros(rows, bool)
-        for parent in range(2**level, 2 ** (level + 1)):
-            goes_right |= (columns[feature[parent]] > threshold[parent]) & (node == parent)
-        node += node + goes_right.view(np.uint8)
-    return node
+    def route(self, binned: bool = False) -> Route:
+        upper = np.flatnonzero(~self.is_leaf & (self.depth < MASKED_LEVELS)).tolist()
+        threshold = self.threshold.clip(max=255).astype(np.uint8) if binned else self.threshold
+        return Route(self.feature, threshold, self.left, int(self.depth[-1]), upper)
 
-
-def descend(feature, threshold, columns: np.ndarray, rows: np.ndarray, levels: int) -> np.ndarray:
-    """The nodes of some ``rows``, ``levels`` down one tree; ``columns`` has a row per feature."""
-    size, top = columns.shape[1], min(levels, MASKED_LEVELS)
-    node = pick(descend_by_mask(feature, threshold, columns, size, top), rows).astype(np.intp)
-    column_start = feature.astype(np.intp) * size
-    for _ in range(top, levels):
-        node += node + (pick(columns, pick(column_start, node) + rows) > pick(threshold, node))
-    return node
+    def cut_off(self, depth: float) -> Tree:
+        first, end = self.depth.searchsorted([depth, depth + 1])
+        last = [part[first:end] for part in (self.depth, self.value, self.rows)]
+        leaves = Tree.of_leaves(first, *last)
+        return Tree(*[np.append(above[:first], below) for above, below in zip(self, leaves)])
 
 
 class Linear(NamedTuple):
     intercept: float
     weights: np.ndarray
 
-    def predict(self, features: np.ndarray, _: dict | None = None) -> np.ndarray:
-        # Unlike a matrix product, a row-wise sum gives equal rows exactly equal scores.
-        return sigmoid(self.intercept + (features * self.weights).sum(axis=1))
-
 
 class Ensemble(NamedTuple):
-    """The first ``count`` of some trees, cut off at ``depth``; ensembles may share their trees."""
+    """A forest or boosted trees. One ensemble may be the start of another."""
 
-    trees: Trees
-    count: int
-    depth: int
+    trees: Sequence[Tree]
     boosted: bool
 
     def predict(self, features: np.ndarray, sums: dict | None = None) -> np.ndarray:
         """With a shared ``sums``, an ensemble carries on from a shorter one of the same trees."""
-        known = ({} if sums is None else sums).setdefault((id(self.trees), self.depth), {0: 0.0})
-        start = max(count for count in known if count <= self.count)
+        known = ({} if sums is None else sums).setdefault(id(self.trees[0]), {0: 0.0})
+        start = max(count for count in known if count <= len(self.trees))
         columns, everyone = np.ascontiguousarray(features.T), np.arange(len(features))
         total = np.zeros(len(features)) + known[start]
-        for feature, threshold, _, value in zip(*self.trees.part(slice(start, self.count))):
-            total += pick(value, descend(feature, threshold, columns, everyone, self.depth))
-        known[self.count] = total
-        return sigmoid(total) if self.boosted else total / self.count
+        for tree in self.trees[start:]:
+            total += pick(tree.value, tree.route().leaves(columns, everyone))
+        known[len(self.trees)] = total
+        return sigmoid(total) if self.boosted else total / len(self.trees)
 
     def importances(self, features: int) -> np.ndarray:
         """Each feature's share of the impurity decrease; a forest's trees all count equally."""
-        used = np.s_[: self.count, : 2**self.depth]
-        gain = self.trees.gain[used].astype(float)
-        if not self.boosted:
-            gain = _shares(gain)
-        return _shares(np.bincount(self.trees.feature[used].ravel(), gain.ravel(), features))
+        gains = np.array([np.bincount(tree.feature, tree.gain, features) for tree in self.trees])
+        return shares((gains if self.boosted else shares(gains)).sum(axis=0))
+
+    def smallest_leaf(self) -> int:
+        return int(min(tree.rows[tree.is_leaf].min() for tree in self.trees))
 
 
-def _shares(amounts: np.ndarray) -> np.ndarray:
+def shares(amounts: np.ndarray) -> np.ndarray:
     totals = amounts.sum(axis=-1, keepdims=True)
     return amounts / np.where(totals > 0, totals, 1)
 
 
 def predict_by_fit(
-    predictors: Mapping[int, Sequence[Linear | Ensemble]], fits: np.ndarray, features: np.ndarray
+    ensembles: Mapping[int, Sequence[Ensemble]], fits: np.ndarray, features: np.ndarray
 ) -> pa.Array:
-    """For each row, the list of scores that the predictors of its fit give it."""
-    scores = np.empty((len(features), len(next(iter(predictors.values())))))
+    """For each row, the list of scores that the ensembles of its fit give it."""
+    scores = np.empty((len(features), len(next(iter(ensembles.values())))))
     for fit, rows in rows_by_value(fits).items():
         own, sums = features[rows], {}
-        scores[rows] = np.column_stack([each.predict(own, sums) for each in predictors[fit]])
+        scores[rows] = np.column_stack([each.predict(own, sums) for each in ensembles[fit]])
     return lists(scores)

@@ -1,4 +1,4 @@
-"""Choosing the splits of one tree level from its histogram, and trees under construction.
+"""Drawing a tree's rows and features, and choosing its splits from histograms.
 
 A histogram has one row per statistic: the summed target, the number of rows, and for boosting
 the summed curvature. Its columns run through the bins of each candidate feature of each node.
@@ -6,73 +6,118 @@ the summed curvature. Its columns run through the bins of each candidate feature
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-NO_CUT = 255
+from rarecast.kernels.batches import pick
+from rarecast.kernels.predictors import Tree
 
-# Per node: the feature, its last bin that goes left, the gain and both children's values.
-Splits = Sequence[np.ndarray]
+QUANTILE_BITS = 12
 
 
-def split_gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How much parting two sides reduces the squared error, which for 0/1 is the Gini criterion."""
-    sizes = left[1] * right[1] * (left[1] + right[1])
-    return (left[0] * right[1] - right[0] * left[1]) ** 2 / np.where(sizes > 0, sizes, np.inf)
-
-
-def best_splits(histogram: np.ndarray, candidates: np.ndarray, bin_counts: np.ndarray) -> Splits:
-    """The split of each node with the most gain; ``candidates`` has a row of features per node."""
-    lengths = bin_counts[candidates].ravel()
-    ends = lengths.cumsum()
-    starts = ends - lengths
-    running = histogram.cumsum(axis=1, dtype=float)
-    left = running - np.repeat(running[:, starts] - histogram[:, starts], lengths, axis=1)
-    right = np.repeat(running[:, ends - 1], lengths, axis=1) - running
-
-    gain = split_gain(left, right)
-    firsts = starts[:: candidates.shape[1]]
-    most = np.maximum.reduceat(gain, firsts)
-    node_lengths = lengths.reshape(candidates.shape).sum(axis=1)
-    equally_good = np.flatnonzero(gain == np.repeat(most, node_lengths))
-    best = equally_good[equally_good.searchsorted(firsts)]
-    # Without any gain everything goes left, as it does after a feature's last bin.
-    best = np.where(most > 0, best, ends[:: candidates.shape[1]] - 1)
-
-    chosen = ends.searchsorted(best, side="right")
-    children = np.stack([left[:, best], right[:, best]], axis=2)
-    values = children[0] / np.where(children[-1] > 0, children[-1], np.inf)
-    cut = np.where(most > 0, best - starts[chosen], NO_CUT).astype(np.uint8)
-    return candidates.ravel()[chosen].astype(np.int16), cut, most.astype(np.float32), values
-
-
-class BinnedTrees(NamedTuple):
-    """Trees in heap order, one per row, whose thresholds are still bin numbers."""
+class Splits(NamedTuple):
+    """Per node: its best split, and that split's ``sums`` by statistic, node and side."""
 
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     gain: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def unsplit(cls, count: int, depth: int) -> BinnedTrees:
-        inner = (count, 2**depth)
-        return cls(
-            feature=np.zeros(inner, np.int16),
-            cut=np.full(inner, NO_CUT, np.uint8),
-            gain=np.zeros(inner, np.float32),
-            value=np.zeros((count, 2 ** (depth + 1))),
-        )
-
-    def add_level(self, tree: int, splits: Splits, shrink: float = 1.0) -> None:
-        feature, cut, gain, values = splits
-        nodes = len(cut)
-        level = np.s_[tree, nodes : 2 * nodes]
-        self.feature[level], self.cut[level], self.gain[level] = feature, cut, gain
-        self.value[tree, 2 * nodes : 4 * nodes] = shrink * values.ravel()
-
-    def part(self, trees: slice) -> BinnedTrees:
-        """A view of some of the trees: growing it grows them here too."""
-        return BinnedTrees(*[array[trees] for array in self])
+    sums: np.ndarray
+
+    def applied_to(self, tree: Tree, nodes: np.ndarray, shrink: float = 1.0) -> Tree:
+        """The tree with two new leaves under each of these ``nodes`` that gains by splitting."""
+
+        def value_and_rows(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return shrink * sums[0] / np.where(sums[-1] > 0, sums[-1], np.inf), sums[1]
+
+        if len(tree.left) == 1:
+            tree = Tree.of_leaves(0, [0], *value_and_rows(self.sums.sum(axis=2)))
+        gains, first = self.gain > 0, len(tree.left)
+        parents, sides = nodes[gains], self.sums[:, gains].reshape(len(self.sums), -1)
+        leaves = Tree.of_leaves(first, tree.depth[parents].repeat(2) + 1, *value_and_rows(sides))
+        tree = Tree(*map(np.concatenate, zip(tree, leaves)))
+        tree.feature[parents], tree.threshold[parents] = self.feature[gains], self.threshold[gains]
+        tree.left[parents], tree.gain[parents] = leaves.left[::2], self.gain[gains]
+        return tree
+
+
+class Growth(NamedTuple):
+    """The rules by which the trees of one ensemble grow."""
+
+    trees: int
+    max_depth: float
+    features_per_split: int
+    min_leaf_rows: int
+    row_share: float
+    learning_rate: float
+    seed: int
+
+    def may_split(self, tree: Tree) -> np.ndarray:
+        return (tree.depth < self.max_depth) & (tree.rows >= 2 * self.min_leaf_rows)
+
+    def candidates(self, tree_no: int, nodes: np.ndarray, features: int) -> np.ndarray:
+        """The features that each node tries, drawn alike in every task and every pass."""
+        if self.features_per_split >= features:
+            return np.tile(np.arange(features), (len(nodes), 1))
+        draws = np.random.default_rng([self.seed, tree_no, 1]).random((nodes.max() + 1, features))
+        return draws[nodes].argsort(axis=1)[:, : self.features_per_split]
+
+    def gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How much a split reduces the squared error, which for 0/1 is the Gini criterion."""
+        allowed = np.minimum(left[1], right[1]) >= self.min_leaf_rows
+        sizes = np.where(allowed, left[1] * right[1] * (left[1] + right[1]), np.inf)
+        return (left[0] * right[1] - right[0] * left[1]) ** 2 / sizes
+
+    def best_splits(self, histogram: np.ndarray, tried: np.ndarray, bins: np.ndarray) -> Splits:
+        """``tried`` has a row of features per node, and ``bins`` each feature's number of bins."""
+        lengths = bins[tried].ravel()
+        ends = lengths.cumsum()
+        starts = ends - lengths
+        running = histogram.cumsum(axis=1, dtype=float)
+        left = running - np.repeat(running[:, starts] - histogram[:, starts], lengths, axis=1)
+        right = np.repeat(running[:, ends - 1], lengths, axis=1) - running
+
+        gain = self.gain(left, right)
+        best = first_maxima(gain, starts[:: tried.shape[1]])
+        chosen = ends.searchsorted(best, side="right")
+        sums = np.stack([left[:, best], right[:, best]], axis=2)
+        return Splits(tried.ravel()[chosen], best - starts[chosen], gain[best], sums)
+
+
+def first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where each stretch of ``values``, from one start to the next, first reaches its maximum."""
+    most = np.maximum.reduceat(values, starts).repeat(np.diff(starts, append=len(values)))
+    reached = np.flatnonzero(values == most)
+    return reached[reached.searchsorted(starts)]
+
+
+class RowSample:
+    """How many of each cell's rows are in a tree's sample, read from the cell's hash.
+
+    For n equal rows that is Poisson with replacement and binomial without. Both add up, so a
+    cell of any size is drawn as the powers of two that its size is made of.
+    """
+
+    def __init__(self, weight: np.ndarray, lot: np.ndarray, share: float, replace: bool):
+        self.size, self.parts = len(weight), []
+        for power in range(int(weight.max()).bit_length()):
+            cells = np.flatnonzero(weight >> power & 1)
+            self.parts.append((cells, lot[cells], _quantiles(2**power, share, replace)))
+
+    def draw(self, seed: int, tree_no: int) -> np.ndarray:
+        mixers = np.random.default_rng([seed, tree_no]).integers(2**64, size=64, dtype=np.uint64)
+        drawn = np.zeros(self.size)
+        for (cells, lots, quantiles), mixer in zip(self.parts, mixers | 1):
+            drawn[cells] += pick(quantiles, (lots * mixer >> 64 - QUANTILE_BITS).view(np.int64))
+        return drawn
+
+
+def _quantiles(rows: int, share: float, replace: bool) -> np.ndarray:
+    """Evenly spaced quantiles of the number drawn from so many rows."""
+    mean = rows * share
+    reach = 8 * mean**0.5 + 8
+    counts = np.arange(max(int(mean - reach), 0), int(mean + reach), dtype=float)
+    odds = mean if replace else np.maximum(rows + 1 - counts[1:], 0) * share / (1 - share)
+    masses = np.append(1, odds / counts[1:]).cumprod().cumsum()
+    levels = (np.arange(2**QUANTILE_BITS) + 0.5) / 2**QUANTILE_BITS
+    return counts[masses.searchsorted(levels * masses[-1])]

@@ -7,6 +7,7 @@ conversion of its rows.
 
 from __future__ import annotations
 
+import math
 import operator
 import pickle
 from collections.abc import Callable, Hashable, Iterable
@@ -14,28 +15,54 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from rarecast.kernels.batches import held_back, pack_blocks
 from rarecast.session import broadcast_bytes, shared_folder
 
 UPDATES_PER_CHECKPOINT = 10
+# No task adds up the partial sums of more tasks than this.
+FAN_IN = 32
 
 Statistic = Callable[[tuple[int, object]], Iterable[tuple[Hashable, np.ndarray]]]
 
 
+def sum_in_levels(partial_sums: RDD, keys: int) -> RDD:
+    """Add up (key, sums) pairs, whose keys are whole numbers or tuples of them.
+
+    Each level merges groups of ``FAN_IN`` neighbours. Once there are fewer groups than cores,
+    each group's keys are shared out over several tasks.
+    """
+
+    def merged(pairs: RDD, groups: int) -> RDD:
+        lanes = max(1, min(keys, pairs.context.defaultParallelism // groups))
+        regrouped = pairs.map(lambda pair: ((pair[0][0] // fan_in, pair[0][1]), pair[1]))
+        return regrouped.reduceByKey(
+            operator.add, groups * lanes, lambda at: at[0] * lanes + hash(at[1]) % lanes
+        )
+
+    fan_in, groups = FAN_IN, partial_sums.getNumPartitions()
+    pairs = partial_sums.mapPartitionsWithIndex(
+        lambda task, own: (((task, key), sums) for key, sums in own)
+    )
+    while True:
+        groups = math.ceil(groups / fan_in)
+        pairs = merged(pairs, groups)
+        if groups == 1:
+            return pairs.map(lambda pair: (pair[0][1], pair[1]))
+
+
 class Blocks:
-    """``rows`` as (fit, block) pairs made by ``build``; a context manager that frees them."""
+    """``rows`` as (``key``, block) pairs made by ``build``; a context manager that frees them."""
 
-    def __init__(self, rows: DataFrame, build: Callable[[pa.Table], object]):
+    def __init__(self, rows: DataFrame, build: Callable[[pa.Table], object], key: str = "fit"):
         shared_folder(rows.sparkSession)
-        packed = rows.mapInArrow(partial(pack_blocks, build), "block binary").rdd
+        packed = rows.mapInArrow(partial(pack_blocks, build, key), "block binary").rdd
         self._pairs = packed.map(operator.itemgetter(0)).mapPartitions(held_back).map(pickle.loads)
         self._stored = [self._pairs.persist(StorageLevel.MEMORY_AND_DISK)]
         self._updates = 0
         self._partitions = packed.getNumPartitions()
-        self._cores = packed.context.defaultParallelism
         self._small_bytes = broadcast_bytes(rows.sparkSession)
 
     def __enter__(self) -> Blocks:
@@ -50,14 +77,14 @@ class Blocks:
         """Sum the arrays of ``statistic`` by key, and return ``finish(key, sums)`` per key.
 
         There are at most ``keys`` keys of ``values`` numbers each. While the sums of all partitions
-        stay small they are simply fetched; otherwise they are shuffled and finished in tasks.
+        stay small they are simply fetched; otherwise tasks add them up in levels and finish them.
         """
         partial_sums = self._pairs.flatMap(statistic)
         if 8 * values * keys * self._partitions <= self._small_bytes:
             totals = partial_sums.reduceByKeyLocally(operator.add)
             finished = {key: finish(key, total) for key, total in totals.items()}
         else:
-            totals = partial_sums.reduceByKey(operator.add, min(self._cores, keys))
+            totals = sum_in_levels(partial_sums, keys)
             finished = totals.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
         self._release(keep=1)
         return finished

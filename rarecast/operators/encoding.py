@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 
 def level_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: the ``keep`` columns, column_name and level_value."""
-    text = rows.select(*keep, *[F.col(name).cast("string").alias(name) for name in columns])
-    return text.unpivot(list(keep), list(columns), "column_name", "level_value")
+    text = rows.select(*keep, *[quoted(name).cast("string").alias(name) for name in columns])
+    return text.unpivot(list(keep), list(map(quoted, columns)), "column_name", "level_value")
 
 
 def fit_levels(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, set[str | None]]:
@@ -99,7 +99,7 @@ class Encoding:
         return rows.select(
             *[quoted(name) for name in rows.columns if name not in self.baselines],
             *[
-                F.col(i.column).eqNullSafe(i.value).cast("int").alias(i.stored_as)
+                quoted(i.column).eqNullSafe(i.value).cast("int").alias(i.stored_as)
                 for i in self.indicators
             ],
         )
@@ -116,25 +116,11 @@ class Encoding:
 
     def ones(self) -> Column:
         """The names of an encoded row's indicators that are 1, in code-point order."""
-
-        def stored_one(_: str, own: list[Indicator]) -> Column:
-            return F.coalesce(*[F.when(quoted(i.stored_as) == 1, F.lit([i.name])) for i in own])
-
-        return self._listed(stored_one)
-
-    def ones_of_text(self) -> Column:
-        """The same names for a row that is not encoded, without a column for each indicator."""
-
-        def matched_one(column: str, own: list[Indicator]) -> Column:
-            name = F.concat(F.lit(f"{column}_"), column)
-            return F.when(F.col(column).isin([i.value for i in own]), F.array(name))
-
-        return self._listed(matched_one)
-
-    def _listed(self, at_most_one: Callable[[str, list[Indicator]], Column]) -> Column:
-        none = F.array().cast("array<string>")
-        runs = groupby(sorted(self.indicators, key=lambda i: i.name), lambda i: i.column)
-        return F.concat(none, *[F.coalesce(at_most_one(c, list(own)), none) for c, own in runs])
+        none, lists = F.array().cast("array<string>"), []
+        for _, own in groupby(sorted(self.indicators, key=lambda i: i.name), lambda i: i.column):
+            at_most_one = [F.when(quoted(i.stored_as) == 1, F.lit([i.name])) for i in own]
+            lists.append(F.coalesce(*at_most_one, none))
+        return F.concat(none, *lists)
 
     def _value_of(self, column: str) -> Column:
         own = [i for i in self.indicators if i.column == column]

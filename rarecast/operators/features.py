@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.bins import Bins
 from rarecast.functions.bits import bit, pack_bits
-from rarecast.functions.frames import column_names, require_columns
+from rarecast.functions.frames import column_names, quoted, require_columns
 from rarecast.functions.numbers import finite, mean, scale
 from rarecast.operators.cleaning import is_complete, with_age_group
 from rarecast.operators.encoding import Encoding
@@ -29,16 +29,18 @@ class Term:
     source_value: str | None = ""
     center: float = 0.0
     spread: float = 1.0
+    if_missing: float = 0.0
 
     def value(self, age_bins: Bins) -> Column:
-        """A missing number counts as the centre; null and unseen text match no indicator."""
+        """A missing number counts as ``if_missing``; null and unseen text match no indicator."""
         if self.kind == INTERCEPT:
             return F.lit(1.0)
         is_derived = self.source_column == AGE_GROUP
-        source = age_bins.label(F.col(AGE)) if is_derived else F.col(self.source_column)
+        source = age_bins.label(F.col(AGE)) if is_derived else quoted(self.source_column)
         if self.kind == INDICATOR:
             return source.eqNullSafe(self.source_value).cast("double")
-        return F.coalesce((finite(source.cast("double")) - self.center) / self.spread, F.lit(0.0))
+        scaled = (finite(source.cast("double")) - self.center) / self.spread
+        return F.coalesce(scaled, F.lit(self.if_missing))
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,17 @@ class Scaler:
 class Layout:
     """The model inputs in order: ``measure_count`` real numbers, and after them zeros and ones.
 
-    Rows carry the former in the array ``measures`` and the latter packed in ``bits``.
+    Rows carry the former in the array ``measures`` and the latter packed in ``bits``. The first
+    ``scaled_count`` numbers are standardised, and the others are passed through.
     """
 
     terms: tuple[Term, ...]
     measure_count: int
+    scaled_count: int
+
+    def scaler(self, means: Sequence[float], deviations: Sequence[float]) -> Scaler:
+        scaled, others = slice(self.scaled_count), self.measure_count - self.scaled_count
+        return Scaler([*means[scaled], *[0.0] * others], [*deviations[scaled], *[1.0] * others])
 
     @property
     def bit_count(self) -> int:
@@ -90,8 +98,8 @@ class Layout:
     @property
     def names(self) -> list[str]:
         """Names prefixed by treatment: scaled, encoded for the model, or passed through."""
-        rest = self.terms[self.measure_count :]
-        prefixes = ["num"] * self.measure_count
+        rest = self.terms[self.scaled_count :]
+        prefixes = ["num"] * self.scaled_count
         prefixes += ["cat" if term.source_column == AGE_GROUP else "remainder" for term in rest]
         return [f"{prefix}__{term.term}" for prefix, term in zip(prefixes, self.terms)]
 
@@ -125,7 +133,8 @@ class Examples:
 def to_examples(cleaned: DataFrame, settings: Settings) -> Examples:
     """The complete rows of a cleaned cohort as model inputs.
 
-    The order is measures, age-group indicators, coded gender, flags and category indicators.
+    The order is measures, other numbers, age-group indicators, coded gender, flags and category
+    indicators. A gap in one of the other numbers takes that number's mean.
     """
     require_columns(cleaned, settings.key, settings.target, *settings.measures, *settings.flags)
     complete = cleaned.where(is_complete(settings.required_measures))
@@ -145,11 +154,21 @@ def to_examples(cleaned: DataFrame, settings: Settings) -> Examples:
         own[Term(each.name, INDICATOR, each.column, value)] = match
     bits = age_groups | others
 
+    numbers = _passed_through(rows, settings.numbers)
+    values = [quoted(name).cast("double") for name in settings.measures]
+    values += [term.value(settings.age_bins) for term in numbers]
     table = rows.select(
         F.col(settings.key).cast("bigint").alias("id"),
         F.col(settings.target).cast("int").alias("label"),
-        F.array(*[F.col(name).cast("double") for name in settings.measures]).alias("measures"),
+        F.array(*values).alias("measures"),
         pack_bits(list(bits.values())).alias("bits"),
     )
     measures = [Term(name, NUMBER, name) for name in settings.measures]
-    return Examples(table, Layout((*measures, *bits), len(measures)))
+    return Examples(table, Layout((*measures, *numbers, *bits), len(values), len(measures)))
+
+
+def _passed_through(rows: DataFrame, names: Sequence[str]) -> list[Term]:
+    if not names:
+        return []
+    means = rows.agg(*[mean(finite(quoted(name).cast("double"))) for name in names]).first()
+    return [Term(name, NUMBER, name, if_missing=own or 0.0) for name, own in zip(names, means)]

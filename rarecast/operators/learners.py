@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -10,10 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.kernels.logistic import Penalty, View
 from rarecast.kernels.predictors import Ensemble, Linear
+from rarecast.kernels.splits import Growth
+from rarecast.operators.deep_forests import grow_deep_forests
 from rarecast.operators.logistic import fit_logistic
 from rarecast.operators.models import Model, Predictor
-from rarecast.operators.oversampling import balanced_rows
+from rarecast.operators.oversampling import synthetic_rows, with_synthetic
 from rarecast.operators.training_sets import FINAL, TrainingSets
 from rarecast.operators.trees import grow_boosted, grow_forests, merge_into_cells
 from rarecast.session import once
@@ -21,19 +25,39 @@ from rarecast.settings import BOOSTING, FOREST, LOGISTIC, Settings, require_fami
 
 
 class Parameter(NamedTuple):
-    """A model parameter. It takes values of its default's type, above 0 and up to ``largest``."""
+    default: object
+    sql_type: str
+    allows: Callable[[object], bool]
 
-    default: float
-    largest: float
 
+def _count(default: int, *others: float) -> Parameter:
+    return Parameter(default, "int", lambda it: type(it) is int and 0 < it < 2**31 or it in others)
 
+
+def _number(default: float | None, largest: float) -> Parameter:
+    return Parameter(default, "double", lambda it: type(it) in (int, float) and 0 < it <= largest)
+
+
+# Without a feature_share, a split tries the square root of the features.
 PARAMETERS = {
-    LOGISTIC: {"c": Parameter(1.0, 1e9)},
-    FOREST: {"max_depth": Parameter(10, 14), "trees": Parameter(100, 2000)},
+    LOGISTIC: {
+        "c": _number(1.0, 1e9),
+        "penalty": Parameter("l2", "string", lambda it: it in ("l1", "l2")),
+    },
+    FOREST: {
+        "max_depth": _count(10, math.inf),
+        "trees": _count(100),
+        "feature_share": _number(None, 1),
+        "min_leaf_rows": _count(1),
+        "row_share": _number(1.0, 1),
+    },
     BOOSTING: {
-        "learning_rate": Parameter(0.1, 1.0),
-        "max_depth": Parameter(3, 7),
-        "trees": Parameter(100, 10_000),
+        "learning_rate": _number(0.1, 1),
+        "max_depth": _count(3),
+        "trees": _count(100),
+        "feature_share": _number(1.0, 1),
+        "min_leaf_rows": _count(1),
+        "row_share": _number(1.0, 1),
     },
 }
 
@@ -50,6 +74,9 @@ class Candidate:
 
     def __post_init__(self) -> None:
         require_family(self.family)
+        for name in self.chosen.keys() - PARAMETERS[self.family]:
+            known = ", ".join(PARAMETERS[self.family])
+            raise ValueError(f"{self.family} cannot take {name}; it has {known}")
 
     def __getitem__(self, name: str):
         return self.chosen.get(name, PARAMETERS[self.family][name].default)
@@ -57,20 +84,19 @@ class Candidate:
     def __str__(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in self.chosen.items())
 
-    def allows(self, name: str) -> bool:
-        """Whether the family has this parameter, and the candidate a usable value for it."""
-        if name not in PARAMETERS[self.family]:
-            return False
-        default, largest = PARAMETERS[self.family][name]
-        return isinstance(self[name], (int, type(default))) and 0 < self[name] <= largest
-
     @property
     def is_usable(self) -> bool:
-        return all(self.allows(name) for name in self.chosen)
+        return all(PARAMETERS[self.family][name].allows(self[name]) for name in self.chosen)
 
     def validate(self) -> None:
         if not self.is_usable:
-            raise ValueError(f"{self.family} cannot take {self}; it has {PARAMETERS[self.family]}")
+            raise ValueError(f"{self.family} cannot take {self}")
+
+    def listed(self, name: str) -> object:
+        """A chosen value as a table shows it; None if it is absent, unusable or unlimited."""
+        if name not in self.chosen or self[name] == math.inf:
+            return None
+        return self[name] if PARAMETERS[self.family][name].allows(self[name]) else None
 
 
 def expand_grid(family: str, grid: Mapping[str, Sequence]) -> list[Candidate]:
@@ -78,11 +104,24 @@ def expand_grid(family: str, grid: Mapping[str, Sequence]) -> list[Candidate]:
     return [Candidate(family, dict(zip(grid, values))) for values in product(*grid.values())]
 
 
-def fit_linear(sets: TrainingSets, weighted: DataFrame, cs: Sequence[float]) -> Fitted:
-    """Logistic regression on unscaled, ``weighted`` rows, for every fit that has both classes."""
-    fits = [number for number, fit in sets.fits.items() if fit.minority_rows]
-    rows = sets.scaled(weighted.where(F.col("fit").isin(fits)))
-    optima = fit_logistic(rows, fits, cs, len(sets.layout.terms))
+def fit_linear(
+    sets: TrainingSets, penalties: Sequence[Penalty], synthetic: DataFrame | None = None
+) -> Fitted:
+    """Logistic regression for every fit that has both classes.
+
+    The classes are balanced by the ``synthetic`` rows, or else by weights. Real rows are stored
+    in one part per fold, which the fits share; each fit's synthetic rows are a part below 0.
+    """
+    rows = sets.rows.where(F.col("fold") != FINAL).withColumnRenamed("fold", "part")
+    if synthetic is not None:
+        rows = with_synthetic(rows, synthetic.withColumn("part", FINAL - 1 - F.col("fit")))
+    views = {}
+    for number, fit in sets.fits.items():
+        if fit.minority_rows:
+            parts = [*(set(range(sets.folds)) - {number}), FINAL - 1 - number]
+            weights = fit.class_weights if synthetic is None else (1.0, 1.0)
+            views[number] = View(parts, fit.scaler.centers, fit.scaler.spreads, weights)
+    optima = fit_logistic(rows, views, penalties, len(sets.layout.terms))
     return {fit: [Linear(float(row[0]), row[1:]) for row in own] for fit, own in optima.items()}
 
 
@@ -91,7 +130,8 @@ class Learner:
 
     def __init__(self, sets: TrainingSets, settings: Settings):
         self.sets, self.settings = sets, settings
-        self._balanced = balanced_rows(sets, settings)
+        self._synthetic = synthetic_rows(sets, settings)
+        self._balanced = with_synthetic(sets.fitting_rows(), self._synthetic)
         self._cells = once(lambda: merge_into_cells(sets, self._balanced, settings))
 
     def fit(self, candidates: Sequence[Candidate]) -> Fitted:
@@ -111,29 +151,52 @@ class Learner:
         return self.final_model(family, self.fit([Candidate(family, parameters)])[FINAL][0])
 
     def _logistic(self, candidates: Sequence[Candidate]) -> Fitted:
-        unweighted = self._balanced.withColumn("weight", F.lit(1.0))
-        return fit_linear(self.sets, unweighted, [each["c"] for each in candidates])
+        penalties = [Penalty(each["c"], each["penalty"] == "l1") for each in candidates]
+        return fit_linear(self.sets, penalties, self._synthetic)
+
+    def _growth(self, candidate: Candidate) -> Growth:
+        features, share = len(self.sets.layout.terms), candidate["feature_share"]
+        return Growth(
+            candidate["trees"],
+            candidate["max_depth"],
+            max(int(features * share if share else features**0.5), 1),
+            candidate["min_leaf_rows"],
+            candidate["row_share"],
+            candidate["learning_rate"] if candidate.family == BOOSTING else 1.0,
+            self.settings.seed,
+        )
 
     def _forests(self, candidates: Sequence[Candidate]) -> Fitted:
-        """Only the largest forest is grown; the others are parts of it."""
-        count = max(each["trees"] for each in candidates)
-        depth = max(each["max_depth"] for each in candidates)
-        return {
-            fit: [Ensemble(trees, c["trees"], c["max_depth"], boosted=False) for c in candidates]
-            for fit, trees in grow_forests(self._cells(), count, depth, self.settings.seed).items()
-        }
+        """Of forests that differ only in size, the largest is grown; the others are parts of it."""
+        growths = [self._growth(each) for each in candidates]
+        ensembles, limited = {}, [each for each in growths if each.max_depth < math.inf]
+        for each in sorted({*growths} - {*limited}):
+            deep = grow_deep_forests(self._cells(), self._balanced, each)
+            ensembles |= {(fit, each): forest for fit, forest in deep.items()}
+        for alike in _grouped(limited, trees=0, max_depth=0):
+            depths = {each.max_depth for each in alike}
+            largest = max(alike)._replace(max_depth=max(depths))
+            for fit, trees in grow_forests(self._cells(), largest).items():
+                cut = {depth: [tree.cut_off(depth) for tree in trees] for depth in depths}
+                for each in alike:
+                    ensembles[fit, each] = Ensemble(cut[each.max_depth][: each.trees], False)
+        return {fit: [ensembles[fit, each] for each in growths] for fit in self.sets.fits}
 
     def _boosted(self, candidates: Sequence[Candidate]) -> Fitted:
-        """Only the longest ensemble of each depth and rate is grown; the others are its start."""
-        grown, overlap = {}, self.settings.overlap_trees
-        for depth in {each["max_depth"] for each in candidates}:
-            own = [each for each in candidates if each["max_depth"] == depth]
-            rates = sorted({float(each["learning_rate"]) for each in own})
-            count = max(each["trees"] for each in own)
-            grown[depth] = grow_boosted(self._cells(), rates, count, depth, overlap)
-
-        def start_of(fit: int, each: Candidate) -> Ensemble:
-            trees = grown[each["max_depth"]][fit, each["learning_rate"]]
-            return Ensemble(trees, each["trees"], each["max_depth"], boosted=True)
-
-        return {fit: [start_of(fit, each) for each in candidates] for fit in self.sets.fits}
+        """Of ensembles that differ only in length, the longest is grown; the others begin it."""
+        growths = [self._growth(each) for each in candidates]
+        groups = _grouped(growths, trees=0)
+        ensembles = {
+            (fit, each): Ensemble(trees[: each.trees], boosted=True)
+            for fit, longest in grow_boosted(self._cells(), [max(own) for own in groups]).items()
+            for trees, alike in zip(longest, groups)
+            for each in alike
+        }
+        return {fit: [ensembles[fit, each] for each in growths] for fit in self.sets.fits}
+
+
+def _grouped(growths: Sequence[Growth], **ignored: int) -> list[list[Growth]]:
+    groups = {}
+    for growth in growths:
+        groups.setdefault(growth._replace(**ignored), []).append(growth)
+    return list(groups.values())

@@ -7,7 +7,7 @@ serves every fold and every penalty.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from rarecast.functions.bits import pack_bits
 from rarecast.functions.frames import local_table, union_all
 from rarecast.kernels.batches import rows_by_value
-from rarecast.kernels.logistic import build_block, fit_group, keyed_loss_terms, minimise
+from rarecast.kernels.logistic import (
+    Penalty,
+    View,
+    build_block,
+    fit_group,
+    keyed_loss_terms,
+    minimise,
+)
 from rarecast.operators.blocks import Blocks
 from rarecast.operators.cleaning import is_complete
 from rarecast.operators.features import Scaler
@@ -26,34 +33,37 @@ from rarecast.operators.skew import join_lookup
 from rarecast.session import checkpoint, rows_per_task
 from rarecast.settings import Settings
 
-INPUT_COLUMNS = ("fit", "label", "weight", "measures", "bits", "neighbor_bits", "gap")
+INPUT_COLUMNS = ("part", "label", "measures", "bits", "weight", "neighbor_bits", "gap")
 LARGE_GROUPS_PER_WAVE = 20_000
 
 
 def fit_logistic(
-    rows: DataFrame, fits: Sequence[int], cs: Sequence[float], features: int
+    rows: DataFrame, views: Mapping[int, View], penalties: Sequence[Penalty], features: int
 ) -> dict[int, np.ndarray]:
-    """For each fit, one row of coefficients per penalty C, starting with the intercept.
+    """For each fit of ``views``, one row of coefficients per penalty, starting with the intercept.
 
-    ``rows`` has the ``INPUT_COLUMNS``, the last two only if some rows are synthetic. Every one
-    of ``fits`` must hold both classes.
+    ``rows`` has the ``INPUT_COLUMNS``, the last three only where needed. A row is cached once,
+    however many fits read its part. Every fit must see both classes.
     """
-    if not fits:
+    if not views:
         return {}
-    fits, width = sorted(fits), features + 1
-    fit_of_problem = np.repeat(fits, len(cs))
+    fits, width = sorted(views), features + 1
+    fit_of_problem = np.repeat(fits, len(penalties))
     inputs = rows.select(*[name for name in INPUT_COLUMNS if name in rows.columns])
 
-    with Blocks(inputs, build_block) as blocks:
+    with Blocks(inputs, build_block, key="part") as blocks:
 
         def evaluate(problems: np.ndarray, trial: np.ndarray) -> np.ndarray:
-            by_fit = {f: trial[at] for f, at in rows_by_value(fit_of_problem[problems]).items()}
-            statistic = partial(keyed_loss_terms, by_fit)
-            totals = blocks.reduce(statistic, len(by_fit), len(cs) * (width + 1) ** 2)
-            return np.concatenate([totals[fit] for fit in by_fit])
+            unsolved, readers = rows_by_value(fit_of_problem[problems]), {}
+            for fit, own in unsolved.items():
+                for part in views[fit].parts:
+                    readers.setdefault(part, []).append((fit, views[fit], trial[own]))
+            statistic = partial(keyed_loss_terms, readers)
+            totals = blocks.reduce(statistic, len(unsolved), len(penalties) * (width + 1) ** 2)
+            return np.concatenate([totals[fit] for fit in unsolved])
 
-        optima = minimise(evaluate, np.tile(np.array(cs, float), len(fits)), width)
-    return dict(zip(fits, optima.reshape(len(fits), len(cs), width)))
+        optima = minimise(evaluate, list(penalties) * len(fits), width)
+    return dict(zip(fits, optima.reshape(len(fits), len(penalties), width)))
 
 
 def _standardised(rows: DataFrame, groups: DataFrame, settings: Settings) -> DataFrame:
@@ -101,7 +111,8 @@ def fit_per_group(rows: DataFrame, group: str, settings: Settings, c: float) ->
     for wave in range(waves):
         large = groups.where(is_large & (F.pmod(F.xxhash64("fit"), F.lit(waves)) == wave))
         fits = [row.fit for row in large.select("fit").collect()]
-        optima = fit_logistic(_standardised(rows, large, settings), fits, [c], len(inputs))
+        parts = _standardised(rows, large, settings).withColumnRenamed("fit", "part")
+        optima = fit_logistic(parts, {fit: View([fit]) for fit in fits}, [Penalty(c)], len(inputs))
         solved.append(local_table(spark, [(fit, optima[fit][0].tolist()) for fit in fits], schema))
 
     sized = union_all(solved).join(groups.hint("merge"), "fit")

@@ -10,21 +10,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.bins import Bins
+from rarecast.functions.frames import local_table, union_all
 from rarecast.functions.numbers import add_up, sigmoid
 from rarecast.kernels.batches import features, matrix
 from rarecast.kernels.predictors import Ensemble, Linear, predict_by_fit
-from rarecast.operators.features import Term
+from rarecast.operators.deep_forests import DeepForest
+from rarecast.operators.features import INTERCEPT, Layout, Term
+from rarecast.settings import AGE_GROUP
 
-Predictor = Linear | Ensemble
+Predictor = Linear | Ensemble | DeepForest
 
 
-def scores_by_fit(predictors: Mapping[int, Sequence[Predictor]], bit_count: int) -> Column:
-    """The array of scores that the predictors of a row's fit give its scaled measures and bits."""
+def scores_by_fit(
+    rows: DataFrame, predictors: Mapping[int, Sequence[Predictor]], layout: Layout
+) -> DataFrame:
+    """Each scaled row once per predictor of its ``fit``, with that one's ``slot`` and ``score``."""
+    scorers = {Linear: _linear_scores, Ensemble: _tree_scores, DeepForest: _deep_scores}
+    by_kind = {}
+    for fit, own in predictors.items():
+        for slot, predictor in enumerate(own):
+            by_kind.setdefault(type(predictor), {}).setdefault(fit, {})[slot] = predictor
+    scored = [scorers[kind](rows, own, layout) for kind, own in by_kind.items()]
+    return union_all(each.select(*rows.columns, "slot", "score") for each in scored)
+
+
+def _linear_scores(rows: DataFrame, fitted: Mapping[int, Mapping], layout: Layout) -> DataFrame:
+    listed = [(f, s, *linear) for f, own in fitted.items() for s, linear in own.items()]
+    columns = "fit int, slot int, intercept double, weights array<double>"
+    products = [value * F.col("weights")[at] for at, value in enumerate(layout.values(rows))]
+    paired = rows.join(F.broadcast(local_table(rows.sparkSession, listed, columns)), "fit")
+    return paired.withColumn("score", sigmoid(add_up([F.col("intercept"), *products])))
+
+
+def _tree_scores(rows: DataFrame, fitted: Mapping[int, Mapping], layout: Layout) -> DataFrame:
+    ensembles = {fit: list(own.values()) for fit, own in fitted.items()}
+    slots, bit_count = list(next(iter(fitted.values()))), layout.bit_count
 
     def predict(fit: pa.Array, measures: pa.Array, bits: pa.Array) -> pa.Array:
-        return predict_by_fit(predictors, fit.to_numpy(), features(measures, bits, bit_count))
+        return predict_by_fit(ensembles, fit.to_numpy(), features(measures, bits, bit_count))
 
-    return F.arrow_udf(predict, "array<double>")("fit", "measures", "bits")
+    scores = F.arrow_udf(predict, "array<double>")("fit", "measures", "bits")
+    # Trees score a batch of one fit several times faster than a mix of all of them.
+    by_fit = rows.sortWithinPartitions("fit") if len(fitted) > 1 else rows
+    listed = by_fit.select("*", F.posexplode(scores).alias("place", "score"))
+    return listed.withColumn("slot", F.lit(slots)[F.col("place")])
+
+
+def _deep_scores(rows: DataFrame, fitted: Mapping[int, Mapping], layout: Layout) -> DataFrame:
+    values = layout.values(rows)
+    return union_all(
+        forest.score(rows.where(F.col("fit") == fit), values).withColumn("slot", F.lit(slot))
+        for fit, own in fitted.items()
+        for slot, forest in own.items()
+    )
 
 
 @dataclass(frozen=True)
@@ -36,11 +74,23 @@ class Model:
     age_bins: Bins
     predictor: Predictor
 
+    def with_score(self, records: DataFrame) -> DataFrame:
+        """Add the ``score`` of any kind of model. Inputs that the records lack count as missing."""
+        read = {term.source_column for term in self.terms if term.kind != INTERCEPT}
+        absent = sorted(read - {AGE_GROUP, *map(str.lower, records.columns), *records.columns})
+        records = records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+        if isinstance(self.predictor, DeepForest):
+            values = [term.value(self.age_bins) for term in self.terms]
+            return self.predictor.score(records, values).drop(*absent)
+        return records.withColumn("score", self.score).drop(*absent)
+
     @property
     def score(self) -> Column:
         """The probability of the outcome. A linear model is a plain JVM expression."""
         values = [term.value(self.age_bins) for term in self.terms]
         predictor = self.predictor
+        if isinstance(predictor, DeepForest):
+            raise TypeError("A forest without a depth limit scores by a join; use with_score")
         if isinstance(predictor, Ensemble):
             predict = F.arrow_udf(lambda rows: pa.array(predictor.predict(matrix(rows))), "double")
             return predict(F.array(*values))

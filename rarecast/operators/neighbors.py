@@ -1,9 +1,9 @@
 """Nearest neighbours as a spatial self-join.
 
-A bounded sample cuts feature space into cells of about equal size. Each point first finds
-neighbours in its own cell, which limits how far away its true ones can be. It then visits just
-the cells within that distance, and the best of all answers are kept. The sample affects only
-how the work is spread: the result is exact, and no step forms all pairs.
+Bounded samples cut feature space into cells, again and again until none is too large. Each point
+first finds neighbours in its own cell, which limits how far away its true ones can be. It then
+visits just the cells within that distance, and the best of all answers are kept. The samples
+affect only how the work is spread: the result is exact, and no step forms all pairs.
 
 No cut can part equal points, so only the first k + 1 copies of a point take part in the search.
 Every further copy has k of those as its neighbours, at distance 0.
@@ -14,27 +14,35 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rarecast.functions.frames import bounded_collect, local_table
 from rarecast.functions.numbers import seeded_uniform
 from rarecast.kernels.batches import features, map_groups
 from rarecast.kernels.neighbors import Cut, Search, cut_space
 from rarecast.operators.features import Scaler
 from rarecast.operators.skew import join_lookup
-from rarecast.session import checkpoint, rows_per_task
+from rarecast.session import ROWS_PER_TASK, checkpoint, rows_per_task
 
 PLACE = ("fit", "measures", "bits")
 # A point costs far more to search than a row costs to sort, so cells are this much smaller
-# than other tasks. They grow once the sample has reached its limit.
+# than other tasks. Beyond PREFERRED_CELLS of them they grow, up to the size of another task.
 POINT_COST = 50
+PREFERRED_CELLS = 20_000
 CELLS_PER_TASK = 6
 SAMPLE_POINTS_PER_CELL = 32
 LEAST_SAMPLE_POINTS = 4
-MAX_SAMPLE_VALUES = 1 << 25
+# The most numbers that one task cuts a cell by.
+MAX_SAMPLE_VALUES = 1 << 22
+# The cuts are sent to every task, so more of them are refused.
+MAX_CUTS = 1 << 21
+AUDITED_POINTS = 1000
 
 
 def nearest_neighbors(
@@ -49,8 +57,11 @@ def nearest_neighbors(
 
     ``points`` holds fit, id, measures, bits and any other columns, for one or more similar point
     sets of the given ``sizes``. The result adds the neighbour's columns as ``neighbor_<name>``,
-    the Euclidean ``distance`` after the fit's scaling, and ``neighbor_no``. Allowing a share
-    of ``misses`` spares visits to other cells; no more than that share of neighbours is wrong.
+    the Euclidean ``distance`` after the fit's scaling, and ``neighbor_no``.
+
+    Allowing a share of ``misses`` spares the visits to other cells, and with them two of the
+    three shuffles, if an exact audit of some points shows that it may. Otherwise it spares as
+    many visits as provably fit that share.
     """
     if min(sizes.values(), default=0) <= neighbors:
         raise ValueError(
@@ -61,11 +72,9 @@ def nearest_neighbors(
     searched = first_copies.drop("copies")
 
     weights = {fit: 1 / np.array(scaler.spreads) for fit, scaler in scalers.items()}
-    largest = max(sizes, key=sizes.get)
-    typical = searched.where(F.col("fit") == largest)
-    nodes = _cut_into_cells(typical, sizes[largest], weights[largest], bit_count)
-    search = Search(nodes, weights, bit_count, neighbors, misses)
-    found = _search(searched, sum(sizes.values()), search)
+    limit = max(rows_per_task(points.sparkSession), 2 * SAMPLE_POINTS_PER_CELL, 2 * neighbors + 2)
+    uncut = Search([None], weights, bit_count, neighbors, misses, limit)
+    found = _search(searched, sum(sizes.values()), _cut_into_cells(searched, sizes, uncut))
     return found.unionByName(_link_further_copies(points, first_copies, neighbors))
 
 
@@ -83,19 +92,86 @@ def _cell_points(spark: SparkSession) -> int:
     return max(rows_per_task(spark) // POINT_COST, SAMPLE_POINTS_PER_CELL)
 
 
-def _cut_into_cells(
-    points: DataFrame, size: int, weights: np.ndarray, bit_count: int
-) -> list[Cut | None]:
-    cell_points = _cell_points(points.sparkSession)
-    if size <= cell_points:
-        return [None]
-    affordable = MAX_SAMPLE_VALUES / (size * (len(weights) + bit_count))
-    share = min(SAMPLE_POINTS_PER_CELL / cell_points, affordable)
-    sample = points.where(seeded_uniform(0, F.lit("cells"), "id") < share).toArrow().sort_by("id")
-    if not sample.num_rows:
-        return [None]
-    sampled = features(sample["measures"], sample["bits"], bit_count)
-    return cut_space(sampled, weights, LEAST_SAMPLE_POINTS, SAMPLE_POINTS_PER_CELL)
+def _housed(points: DataFrame, search: Search) -> DataFrame:
+    home = F.arrow_udf(lambda fit, measures, bits: search.homes(fit, measures, bits), "int")
+    cell = home(*PLACE) if search.nodes[0] else F.col("fit")
+    return points.select("fit", *_described(points), cell.alias("cell"))
+
+
+def _cut_into_cells(points: DataFrame, sizes: Mapping[int, int], search: Search) -> Search:
+    """Cut the whole space, and then every cell whose count is still over the limit."""
+    size, largest = max((size, fit) for fit, size in sizes.items())
+    wanted = max(_cell_points(points.sparkSession), size // PREFERRED_CELLS)
+    wanted = min(wanted, search.cell_limit // 2)
+    crowded = [(largest, size)] if size > wanted else []
+    for attempt in count():
+        if not crowded:
+            return search
+        search, crowded = _cut_again(points, search, crowded, wanted, attempt), []
+        if size > search.cell_limit:
+            counts = _housed(points, search).groupBy("cell").count()
+            crowded = counts.where(F.col("count") > search.cell_limit).collect()
+
+
+def _cut_again(
+    points: DataFrame, search: Search, crowded: list[tuple[int, int]], wanted: int, seed: int
+) -> Search:
+    """Cut each (cell, size), in a task of its own, into cells of about ``wanted`` points."""
+
+    def cuts_of(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("id")
+        sampled = features(sample["measures"], sample["bits"], search.bit_count)
+        fit, node = divmod(sample["cell"][0].as_py(), len(search.nodes))
+        nodes = cut_space(sampled, search.weights[fit], LEAST_SAMPLE_POINTS, SAMPLE_POINTS_PER_CELL)
+        cuts = [[node, at, *cut] for at, cut in enumerate(nodes) if cut]
+        return pa.table({"cut": pa.array(cuts, pa.list_(pa.float64()))})
+
+    # Fits share their cuts, so the fit with the most points in a place decides there.
+    fullest = {each[0] % len(search.nodes): each for each in sorted(crowded, key=lambda c: c[::-1])}
+    affordable = MAX_SAMPLE_VALUES / (len(next(iter(search.weights.values()))) + search.bit_count)
+    affordable = max(affordable, 4 * SAMPLE_POINTS_PER_CELL)
+    enough = SAMPLE_POINTS_PER_CELL / wanted
+    shares = [(cell, min(enough, affordable / size)) for cell, size in fullest.values()]
+    shares = local_table(points.sparkSession, shares, "cell int, share double")
+    found = (
+        _housed(points, search)
+        .join(F.broadcast(shares), "cell")
+        .where(seeded_uniform(seed, F.lit("cells"), "id") < F.col("share"))
+        .groupBy("cell")
+        .applyInArrow(cuts_of, "cut array<double>")
+    )
+    what = f"cuts between cells; raise {ROWS_PER_TASK}"
+    cuts = bounded_collect(found, MAX_CUTS - len(search.nodes) // 2, what)
+    nodes, places = list(search.nodes), {}
+    for node, at, axis, left_end, right_start, left in sorted(row.cut for row in cuts):
+        nodes[places.get((node, at), int(node))] = Cut(int(axis), left_end, right_start, len(nodes))
+        places[node, left], places[node, left + 1] = len(nodes), len(nodes) + 1
+        nodes += [None, None]
+    return search._replace(nodes=nodes)
+
+
+def _homes_suffice(housed: DataFrame, size: int, search: Search) -> bool:
+    """Whether few enough true neighbours lie in another cell, by four standard errors."""
+    if not search.nodes[0]:
+        return True
+    if not search.misses or len(search.weights) > 1 or size < 2 * AUDITED_POINTS:
+        return False
+    is_probe = seeded_uniform(0, F.lit("audit"), "id") < AUDITED_POINTS / size
+    audit = partial(search.audit, housed.where(is_probe).toArrow())
+    pairs = "fit int, id long, cell int, neighbor_id long, neighbor_cell int, distance double"
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
+    (at_worst,) = (
+        housed.where(~is_probe)
+        .mapInArrow(audit, pairs)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= search.neighbors)
+        .groupBy("id")
+        .agg(F.avg((F.col("cell") != F.col("neighbor_cell")).cast("int")).alias("missed"))
+        .agg(F.avg("missed") + 4 * F.stddev("missed") / F.sqrt(F.count("*")))
+        .first()
+    )
+    too_small = housed.groupBy("cell").count().where(F.col("count") <= search.neighbors)
+    return at_worst is not None and at_worst < search.misses and too_small.isEmpty()
 
 
 def _described(points: DataFrame) -> list[str]:
@@ -109,20 +185,24 @@ def _search(points: DataFrame, size: int, search: Search) -> DataFrame:
     full_tasks = math.ceil(size / (CELLS_PER_TASK * _cell_points(spark)))
     tasks = max(spark.sparkContext.defaultParallelism, full_tasks)
 
-    def in_each_cell(rows: DataFrame, function: Callable, added: str) -> DataFrame:
+    def in_each_cell(rows: DataFrame, function: Callable, added: str, *order: Column) -> DataFrame:
         schema = StructType([*points.select("fit", *columns).schema, *StructType.fromDDL(added)])
         by_cell = rows.repartition(min(tasks, len(search.nodes) * len(search.weights)), "cell")
+        by_cell = by_cell.sortWithinPartitions("cell", *order)
         return by_cell.mapInArrow(partial(map_groups, function, "cell"), schema)
 
-    home = F.arrow_udf(lambda fit, measures, bits: search.homes(fit, measures, bits), "int")
-    housed = points.select("fit", *columns, home(*PLACE).alias("cell"))
+    housed = _housed(points, search)
+    neighbor = "".join(f"neighbor_{name} {kind}, " for name, kind in points.select(columns).dtypes)
+    if _homes_suffice(housed, size, search):
+        at_home = partial(search.answer_at_home, columns)
+        return in_each_cell(housed, at_home, f"{neighbor} distance double, neighbor_no int")
+
     visit = "cell int, resident boolean, known array<double>, positions array<int>"
     visits = in_each_cell(housed, search.plan_visits, visit)
-    neighbor = "".join(f"neighbor_{name} {kind}, " for name, kind in points.select(columns).dtypes)
     answer = partial(search.answer_visits, columns)
     nearest_first = Window.partitionBy("fit", "id").orderBy("distance", "neighbor_id")
     return (
-        in_each_cell(visits, answer, f"{neighbor} distance double")
+        in_each_cell(visits, answer, f"{neighbor} distance double", F.desc("resident"))
         .withColumn("neighbor_no", F.row_number().over(nearest_first))
         .where(F.col("neighbor_no") <= search.neighbors)
     )

@@ -46,7 +46,7 @@ def _draws(sets: TrainingSets, settings: Settings) -> DataFrame:
     neighbor = F.pmod(seeded_hash(*draw("neighbor")), F.lit(settings.neighbors))
     return union_all(numbered).withColumns(
         {
-            "row_no": F.pmod(seeded_hash(*draw("base")), bases) + 1,
+            "id": F.pmod(seeded_hash(*draw("base")), bases) + 1,
             "neighbor_no": neighbor.cast("int") + 1,
             "gap": seeded_uniform(*draw("gap")),
         }
@@ -54,9 +54,12 @@ def _draws(sets: TrainingSets, settings: Settings) -> DataFrame:
 
 
 def _links(sets: TrainingSets, settings: Settings) -> DataFrame:
-    """Each minority row, with its ``row_no`` from 1, beside each of its neighbours."""
-    minority = slice_by_value(sets.minority_rows(), ["fit"], F.col("id"))
-    numbered = checkpoint(number_rows(minority, "row_no"))
+    """Each minority row beside each of its neighbours.
+
+    A row's ``id`` is here its number from 1, which is unique even if its ``key`` is not.
+    """
+    minority = sets.minority_rows().withColumnRenamed("id", "key")
+    numbered = checkpoint(number_rows(slice_by_value(minority, ["fit"], F.col("key")), "id"))
     links = checkpoint(minority_neighbors(sets, numbered, settings))
 
     link_count = settings.neighbors * sum(fit.minority_rows for fit in sets.fits.values())
@@ -78,13 +81,13 @@ def synthetic_rows(sets: TrainingSets, settings: Settings) -> DataFrame:
     links = _links(sets, settings)
     return (
         _draws(sets, settings)
-        .join(links, ["fit", "row_no", "neighbor_no"])
+        .join(links, ["fit", "id", "neighbor_no"])
         .select(
             "fit",
             "synthetic_no",
             sets.per_fit(lambda fit: fit.minority).alias("label"),
-            F.col("id").alias("base_id"),
-            "neighbor_id",
+            F.col("key").alias("base_id"),
+            F.col("neighbor_key").alias("neighbor_id"),
             "gap",
             F.array(*between).alias("measures"),
             "bits",
@@ -93,10 +96,8 @@ def synthetic_rows(sets: TrainingSets, settings: Settings) -> DataFrame:
     )
 
 
-def balanced_rows(sets: TrainingSets, settings: Settings) -> DataFrame:
-    """The fitting rows together with their :func:`synthetic_rows`, marked as ``synthetic``."""
-    real = sets.fitting_rows().withColumns(
-        {"synthetic": F.lit(False), "gap": F.lit(0.0), "neighbor_bits": F.col("bits")}
-    )
-    synthetic = synthetic_rows(sets, settings).withColumn("synthetic", F.lit(True))
-    return real.unionByName(synthetic, allowMissingColumns=True)
+def with_synthetic(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """Real rows together with :func:`synthetic_rows`, which are marked as ``synthetic``."""
+    unmixed = {"synthetic": F.lit(False), "gap": F.lit(0.0), "neighbor_bits": F.col("bits")}
+    marked = synthetic.withColumn("synthetic", F.lit(True))
+    return real.withColumns(unmixed).unionByName(marked, allowMissingColumns=True)

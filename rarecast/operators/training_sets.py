@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.frames import has_few_splits, spread
+from rarecast.functions.frames import spread
 from rarecast.operators.features import Examples, Layout, Scaler
 from rarecast.operators.levels import outcome_counts
 from rarecast.operators.splits import TEST, TRAIN, stratified_fold, stratified_split
-from rarecast.session import checkpoint
+from rarecast.session import stored
 from rarecast.settings import Settings
 
 FINAL = -1
@@ -49,6 +49,11 @@ class Fit:
     def shortfall(self) -> int:
         return abs(self.negatives - self.positives)
 
+    @property
+    def class_weights(self) -> tuple[float, float]:
+        """The weights by label that balance the classes without resampling."""
+        return self.rows / (2 * self.negatives), self.rows / (2 * self.positives)
+
 
 @dataclass(frozen=True)
 class TrainingSets:
@@ -60,6 +65,7 @@ class TrainingSets:
     rows: DataFrame
     layout: Layout
     fits: Mapping[int, Fit]
+    folds: int
     has_gaps: bool
 
     @property
@@ -85,13 +91,6 @@ class TrainingSets:
         rare = self.fitting_rows().where(label.isin({fit.minority for fit in self.fits.values()}))
         return rare.where(label == self.per_fit(lambda fit: fit.minority))
 
-    def class_weighted_rows(self) -> DataFrame:
-        """The fitting rows with a ``weight`` that balances the classes without resampling."""
-        positives = F.when(F.col("label") == 1, self.per_fit(lambda fit: fit.positives))
-        class_rows = positives.otherwise(self.per_fit(lambda fit: fit.negatives))
-        half = self.per_fit(lambda fit: fit.rows / 2)
-        return self.fitting_rows().withColumn("weight", half / class_rows)
-
     @property
     def scaler_by_row(self) -> Scaler:
         """The scaler of each row's fit, with columns in place of numbers."""
@@ -142,9 +141,8 @@ def training_sets(
         numbers = [*range(settings.folds), *([FINAL] if hold_out else [])]
 
     folded = rows.withColumn("fold", F.when(is_training, fold).otherwise(FINAL)).drop("split")
-    # A large input is cheaper to scan again than to copy; a small one is spread out once.
-    if has_few_splits(folded):
-        folded = checkpoint(spread(folded, "id"))
+    # Every later step reads these narrow rows, and oversampling only one class of them.
+    folded = stored(spread(folded, "id"), "examples", "label")
     summaries = (
         _by_fit(folded, numbers)
         .groupBy("fit")
@@ -152,8 +150,9 @@ def training_sets(
         .collect()
     )
     fits = {
-        row.fit: Fit(row.negatives, row.positives, Scaler(row.centers, row.spreads))
+        row.fit: Fit(row.negatives, row.positives, examples.layout.scaler(row.centers, row.spreads))
         for row in sorted(summaries)
     }
     has_gaps = len(settings.required_measures) < len(settings.measures)
-    return TrainingSets(folded, examples.layout, fits, has_gaps)
+    folds = settings.folds if cross_validate else 1
+    return TrainingSets(folded, examples.layout, fits, folds, has_gaps)

@@ -2,58 +2,64 @@
 
 Two things keep the cost down. Trees see only the bin of each feature, so rows with equal bins
 are merged into one weighted cell first, and the number of cells stops growing with the data.
-And one pass over the cells grows a level of every tree of every fit and learning rate, where an
-estimator per fold and setting would scan them once each.
+And one pass over the cells serves every fit and setting, where an estimator per fold and setting
+would scan them once each.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.bits import word_count
+from rarecast.functions.frames import local_table
 from rarecast.functions.numbers import seeded_hash, seeded_uniform
 from rarecast.kernels import boosting, forest
-from rarecast.kernels.predictors import Trees
-from rarecast.kernels.splits import NO_CUT, BinnedTrees
+from rarecast.kernels.batches import rows_by_value
+from rarecast.kernels.predictors import Tree
+from rarecast.kernels.splits import Growth
 from rarecast.operators.blocks import Blocks
-from rarecast.operators.ordered import with_bucket
 from rarecast.operators.quantiles import equal_count_edges, value_counts
-from rarecast.operators.training_sets import FINAL, TrainingSets
+from rarecast.operators.training_sets import TrainingSets
 from rarecast.session import checkpoint, rows_per_task
 from rarecast.settings import Settings
 
 # Splitting 0/1 features only here keeps trees from telling synthetic rows by their fractions.
 BIT_EDGE = 0.5
-# Rewriting the blocks costs more than replaying a few trees in every pass.
-TREES_PER_UPDATE = 5
+# One pass counts only as many nodes of a fit as have their histograms in this much memory.
+HISTOGRAM_BYTES = 64 << 20
+# An ensemble is sent to every task, so one of more nodes is refused.
+MAX_NODES = 1 << 24
 # The least and the most cells of a partition, as multiples of the rows of an ordinary task.
 SMALLEST_PARTITION, LARGEST_PARTITION = 1 / 32, 8
 
+Nodes = dict[forest.TreeKey, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Cells:
     """Merged fitting ``rows`` of (fit, label, bins, bits, weight, lot).
 
-    ``sizes`` counts them per fit, and ``edges`` holds each feature's bin edges. A cell's ``lot``
-    is the hash from which forests draw their bootstrap samples.
+    ``sizes`` counts them per fit, and ``edges`` holds each fit's bin edges by feature. A cell's
+    ``lot`` is the hash from which trees draw their samples.
     """
 
     rows: DataFrame
     sizes: Mapping[int, int]
-    edges: Sequence[Sequence[float]]
+    edges: Mapping[int, Sequence[Sequence[float]]]
     sets: TrainingSets
 
     @property
     def bin_counts(self) -> np.ndarray:
-        return np.array([len(own) + 1 for own in self.edges])
+        return np.max([[len(own) + 1 for own in edges] for edges in self.edges.values()], axis=0)
 
     def partitioned(self) -> DataFrame:
         """Equal partitions for as many cores as get a worthwhile share, each with few fits.
@@ -69,37 +75,53 @@ class Cells:
         place = ends[index - 1] + seeded_uniform(0, "lot") * (ends[index] - ends[index - 1])
         return self.rows.repartitionById(count, F.floor(place * count).cast("int"))
 
-    def unbin(self, fit: int, trees: BinnedTrees) -> Trees:
-        """The trees with thresholds on the scaled features of their fit."""
-        thresholds = np.full((len(self.edges), NO_CUT + 1), np.inf)
-        for slot, own in enumerate(self.edges):
+    def unbin(self, fit: int, trees: Sequence[Tree]) -> list[Tree]:
+        """The trees with thresholds on the scaled features of their fit, in place of bins."""
+        thresholds = np.full((len(self.bin_counts), self.bin_counts.max()), np.inf)
+        for slot, own in enumerate(self.edges[fit]):
             thresholds[slot, : len(own)] = own
         scaler = self.sets.fits[fit].scaler
         for slot, (center, spread) in enumerate(zip(scaler.centers, scaler.spreads)):
             thresholds[slot] = (thresholds[slot] - center) / spread
-        return Trees(trees.feature, thresholds[trees.feature, trees.cut], trees.gain, trees.value)
+        bins = [np.where(tree.is_leaf, -1, tree.threshold).astype(int) for tree in trees]
+        return [t._replace(threshold=thresholds[t.feature, own]) for t, own in zip(trees, bins)]
 
 
-def _measure_edges(sets: TrainingSets, bins: int) -> list[list[float]]:
-    """Edges from the real training rows; labels and held-out rows play no part in them."""
+def _measure_edges(sets: TrainingSets, bins: int) -> dict[int, list[list[float]]]:
+    """Each fit's edges, from its own real fitting rows. Labels play no part in them."""
     named = {f"measure_{slot}": value for slot, value in enumerate(sets.layout.measures)}
-    training = sets.rows.where(F.col("fold") != FINAL).withColumns(named)
-    found = equal_count_edges(value_counts(training, list(named)), ["measure"], bins).collect()
-    return [sorted(row.value for row in found if row.measure == name) for name in named]
+    counts = value_counts(sets.fitting_rows().withColumns(named), list(named), ["fit"])
+    edges = {fit: {name: [] for name in named} for fit in sets.fits}
+    for fit, name, value in sorted(equal_count_edges(counts, ["fit", "measure"], bins).collect()):
+        edges[fit][name].append(value)
+    return {fit: list(own.values()) for fit, own in edges.items()}
+
+
+def _with_bins(rows: DataFrame, edges: Mapping[int, list], names: Sequence[str]) -> DataFrame:
+    """Add, per measure, the number of its fit's edges below it, found by binary search."""
+    per_fit = local_table(rows.sparkSession, edges.items(), "fit int, edges array<array<double>>")
+    rows = rows.join(F.broadcast(per_fit), "fit").withColumns(dict.fromkeys(names, F.lit(0)))
+
+    def advanced(slot: int, step: int) -> Column:
+        edge = F.get(F.col("edges")[slot], F.col(names[slot]) + (step - 1))
+        return F.col(names[slot]) + F.when(F.col("measures")[slot] > edge, step).otherwise(0)
+
+    most = max(len(own) for by_measure in edges.values() for own in by_measure)
+    for power in reversed(range(most.bit_length())):
+        rows = rows.withColumns({name: advanced(slot, 2**power) for slot, name in enumerate(names)})
+    return rows
 
 
 def merge_into_cells(sets: TrainingSets, balanced: DataFrame, settings: Settings) -> Cells:
     """Bin the unscaled real and synthetic rows, and count those that become equal."""
     edges = _measure_edges(sets, settings.tree_bins)
-    bins = [f"bin_{slot}" for slot in range(len(edges))]
-    for name, value, own in zip(bins, sets.layout.measures, edges):
-        just_above = [math.nextafter(edge, math.inf) for edge in own]
-        balanced = with_bucket(balanced, value, just_above, name)
+    bins = [f"bin_{slot}" for slot in range(sets.layout.measure_count)]
     nearer = F.when(F.col("gap") < BIT_EDGE, F.col("bits")).otherwise(F.col("neighbor_bits"))
     words = {f"word_{slot}": nearer[slot] for slot in range(word_count(sets.layout.bit_count))}
 
     rows = checkpoint(
-        balanced.withColumns(words)
+        _with_bins(balanced, edges, bins)
+        .withColumns(words)
         .groupBy("fit", "label", *bins, *words)
         .agg(F.count("*").alias("weight"))
         .withColumns({"bins": F.array(*bins).cast("array<tinyint>"), "bits": F.array(*words)})
@@ -107,60 +129,128 @@ def merge_into_cells(sets: TrainingSets, balanced: DataFrame, settings: Settings
         .drop(*bins, *words)
     )
     sizes = dict(rows.groupBy("fit").count().collect())
-    return Cells(rows, sizes, edges + [[BIT_EDGE]] * sets.layout.bit_count, sets)
+    bit_edges = [[BIT_EDGE]] * sets.layout.bit_count
+    return Cells(rows, sizes, {fit: own + bit_edges for fit, own in edges.items()}, sets)
+
 
+def _require_bounded(trees: Sequence[Tree]) -> None:
+    if sum(len(tree.left) for tree in trees) > MAX_NODES:
+        raise OverflowError(f"The trees outgrow {MAX_NODES} nodes; raise min_leaf_rows")
 
-def grow_forests(cells: Cells, count: int, depth: int, seed: int) -> dict[int, Trees]:
-    """One forest per fit (Breiman, 2001), in ``depth`` passes.
 
-    A tree depends only on its number and the seed, so the first trees of a forest, cut off at
-    any depth, are exactly the forest that smaller settings would have grown.
+def _in_passes(nodes: Nodes, most: int) -> list[Nodes]:
+    """The nodes in order, dealt into passes that have at most ``most`` of each fit."""
+    passes, dealt = defaultdict(dict), Counter()
+    for key, own in nodes.items():
+        for number, at in rows_by_value((dealt[key[0]] + np.arange(len(own))) // most).items():
+            passes[number][key] = own[at]
+        dealt[key[0]] += len(own)
+    return [passes[number] for number in sorted(passes)]
+
+
+def grow_forests(cells: Cells, growth: Growth, split_above: int = 0) -> dict[int, list[Tree]]:
+    """One forest per fit (Breiman, 2001), level by level. Only nodes that may split are counted.
+
+    A node tries all features if none of its own can split it. A tree depends only on its number
+    and the seed, so the first trees of a forest, cut off at any depth, are exactly the forest
+    that smaller settings would have grown. Nodes of at most ``split_above`` rows stay leaves.
     """
-    forests = {fit: BinnedTrees.unsplit(count, depth) for fit in cells.sets.fits}
+    fits, bin_counts, numbers = cells.sets.fits, cells.bin_counts, range(growth.trees)
+    trees = {(fit, number): Tree.of_leaves() for fit in fits for number in numbers}
+
+    def split(nodes: Nodes, features: int) -> Nodes:
+        """Split the nodes by so many features each, and return those that remain leaves."""
+        node_values = 2 * np.sort(bin_counts)[-features:].sum()
+        for part in _in_passes(nodes, max(HISTOGRAM_BYTES // (8 * node_values), 1)):
+            step = forest.ForestPass(part, growth._replace(features_per_split=features), bin_counts)
+            count = partial(step.histograms, {key: trees[key].route(binned=True) for key in part})
+            mean_values = node_values * sum(map(len, part.values())) // len(part)
+            for key, splits in blocks.reduce(count, len(part), mean_values, step.splits).items():
+                trees[key] = splits.applied_to(trees[key], part[key])
+        return {key: own[trees[key].is_leaf[own]] for key, own in nodes.items()}
+
+    def open_nodes(tree: Tree, depth: int) -> np.ndarray:
+        is_mixed = (tree.value > 0) & (tree.value < 1) & (tree.rows > split_above)
+        return np.flatnonzero((tree.depth == depth) & growth.may_split(tree) & is_mixed)
+
     build = partial(forest.build_block, cells.sets.layout.bit_count)
     with Blocks(cells.partitioned(), build) as blocks:
-        for level in range(depth):
-            above = np.s_[:, : 2**level]
-            grown = {fit: (own.feature[above], own.cut[above]) for fit, own in forests.items()}
-            step = forest.ForestLevel(grown, level, cells.bin_counts, seed)
-            size = len(forests) * count, 2 * 2**level * cells.bin_counts.sum()
-            choose = step._replace(grown={}).splits
-            for (fit, tree), splits in blocks.reduce(step.histograms, *size, choose).items():
-                forests[fit].add_level(tree, splits)
-    return {fit: cells.unbin(fit, trees) for fit, trees in forests.items()}
-
-
-def grow_boosted(
-    cells: Cells, rates: Sequence[float], count: int, depth: int, overlap: bool
-) -> dict[tuple[int, float], Trees]:
-    """One log-loss ensemble (Friedman, 2001) per fit and learning rate.
-
-    Each tree fits the residuals and takes a Newton step in every leaf. The classes must be
-    balanced, as boosting starts from even odds.
-
-    A level takes a pass. With ``overlap`` every pass also starts a new tree, so that ``count``
-    trees take about ``count`` passes. A tree's last splits and its leaves still come from the
-    residuals of all earlier trees; each level above them from residuals one more tree old.
+        nodes, depth = dict.fromkeys(trees, np.array([0])), 0
+        while any(map(len, nodes.values())):
+            for features in sorted({growth.features_per_split, len(bin_counts)}):
+                nodes = split(nodes, features)
+            for fit in fits:
+                _require_bounded([trees[fit, number] for number in numbers])
+            depth += 1
+            nodes = {key: open_nodes(tree, depth) for key, tree in trees.items()}
+    return {fit: cells.unbin(fit, [trees[fit, number] for number in numbers]) for fit in fits}
+
+
+class _BoostedTree:
+    """A tree that is being grown. Of two siblings, only the smaller one's rows are counted.
+
+    The other's histogram is their parent's less that one, exactly, since the sums lie on a grid.
     """
-    fits, stride = cells.sets.fits, 1 if overlap else depth
-    grown = {(fit, rate): BinnedTrees.unsplit(count, depth) for fit in fits for rate in rates}
-    size = len(grown), 3 * 2**depth * cells.bin_counts.sum()
 
-    def boosting_pass(first: int, levels: dict[int, int]) -> boosting.BoostingPass:
-        own = slice(first, max(levels) + 1)
-        recent = {fit: [grown[fit, rate].part(own) for rate in rates] for fit in fits}
-        return boosting.BoostingPass(recent, list(levels.values()), depth, cells.bin_counts)
+    def __init__(self, number: int, growth: Growth, bin_counts: np.ndarray):
+        self.number, self.growth, self.bin_counts = number, growth, bin_counts
+        self.tree = Tree.of_leaves()
+        # The nodes to count, each with its sibling and their parent's histogram.
+        self.waiting: list[tuple] = [(0, None, None)]
+
+    def wanted(self, most: int) -> tuple:
+        return self.tree.route(binned=True), np.array([entry[0] for entry in self.waiting[:most]])
+
+    def split(self, counted: np.ndarray) -> None:
+        histograms = {}
+        for (node, sibling, parent), own in zip(self.waiting, counted.swapaxes(0, 1)):
+            histograms |= {node: own} if parent is None else {node: own, sibling: parent - own}
+        del self.waiting[: counted.shape[1]]
+
+        nodes, bin_counts = np.array(sorted(histograms)), self.bin_counts
+        tried = np.sort(self.growth.candidates(self.number, nodes, len(bin_counts)))
+        is_tried = (tried[:, :, None] == np.arange(len(bin_counts))).any(axis=1)
+        sums = np.stack([histograms[node] for node in nodes], axis=1)
+        sums = sums[:, is_tried.repeat(bin_counts, axis=1)]
+        splits = self.growth.best_splits(sums, tried, bin_counts)
+        tree = self.tree = splits.applied_to(self.tree, nodes, self.growth.learning_rate)
+
+        may_split = self.growth.may_split(tree)
+        for parent in nodes[splits.gain > 0]:
+            children = sorted(tree.left[parent] + [0, 1], key=tree.rows.__getitem__)
+            if may_split[children[1]]:
+                self.waiting.append((*children, histograms[parent]))
+
+
+def grow_boosted(cells: Cells, growths: Sequence[Growth]) -> dict[int, list[list[Tree]]]:
+    """Per fit, one log-loss ensemble (Friedman, 2001) for each of ``growths``.
+
+    Each tree fits the residuals of all earlier ones, a level per pass, and takes a Newton step
+    in every leaf. The classes must be balanced, as boosting starts from even odds.
+    """
+    fits, bin_counts = cells.sets.fits, cells.bin_counts
+    grown = {(fit, slot): [] for fit in fits for slot in range(len(growths))}
+    node_values = 3 * bin_counts.sum()
+    # While it is counted, a node takes a column for each pattern of 0/1 features in a run.
+    most = max(HISTOGRAM_BYTES // (8 * (node_values * len(growths) + 3 * boosting.RUN_CELLS)), 1)
 
-    build = partial(boosting.build_block, cells.sets.layout.bit_count, len(rates))
+    build = partial(boosting.build_block, cells.sets.layout.bit_count, growths)
     with Blocks(cells.partitioned(), build) as blocks:
-        included = 0
-        for now in range((count - 1) * stride + depth):
-            ages = {tree: now - tree * stride for tree in range(included, count)}
-            levels = {tree: level for tree, level in ages.items() if 0 <= level < depth}
-            if min(levels) - included == TREES_PER_UPDATE:
-                blocks.update(boosting_pass(included, levels).catch_up)
-                included = min(levels)
-            step = boosting_pass(included, levels)
-            for (fit, slot), sums in blocks.reduce(step.histograms, *size).items():
-                step.grow(fit, slot, sums, rates[slot])
-    return {(fit, rate): cells.unbin(fit, trees) for (fit, rate), trees in grown.items()}
+        for number in range(max(growth.trees for growth in growths)):
+            trees = {
+                (fit, slot): _BoostedTree(number, growths[slot], bin_counts)
+                for fit, slot in grown
+                if number < growths[slot].trees
+            }
+            while wanted := {key: own.wanted(most) for key, own in trees.items() if own.waiting}:
+                step = boosting.BoostingPass(wanted, number, growths, bin_counts)
+                size = len(wanted), node_values * max(len(nodes) for _, nodes in wanted.values())
+                for key, counted in blocks.reduce(step.histograms, *size).items():
+                    trees[key].split(counted)
+            finished = {key: own.tree for key, own in trees.items()}
+            blocks.update(partial(boosting.add_trees, finished))
+            for key, tree in finished.items():
+                grown[key].append(tree)
+                _require_bounded(grown[key])
+    slots = range(len(growths))
+    return {fit: [cells.unbin(fit, grown[fit, slot]) for slot in slots] for fit in fits}

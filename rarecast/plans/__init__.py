@@ -26,6 +26,7 @@ from rarecast.plans.exports import (
 )
 from rarecast.plans.features import feature_matrix, transform_requests, unseen_category_values
 from rarecast.plans.full_run import full_model_run
+from rarecast.plans.inferred_training import train_on_inferred_columns
 from rarecast.plans.preparation import (
     approx_median_fill,
     build_final_stage,
@@ -49,6 +50,7 @@ from rarecast.plans.profiling import (
     measure_histograms,
     missing_value_profile,
     profile_report,
+    profile_saved_stage,
     target_correlations,
     top_correlation_matrix,
 )
@@ -67,6 +69,8 @@ from rarecast.plans.sampling import (
 from rarecast.plans.scoring import (
     revalidate_saved_models,
     save_and_reload_models,
+    score_export_files,
+    score_with_best_model,
     score_with_saved_logistic,
     score_with_saved_trees,
 )
@@ -76,11 +80,18 @@ from rarecast.plans.training import (
     clinic_logistic_models,
     forest_feature_importances,
     forest_holdout_scores,
+    fully_grown_forest,
     logistic_holdout_scores,
     weighted_logistic_cv,
     weighted_logistic_path,
 )
-from rarecast.plans.tuning import train_and_select_model, tune_boosting, tune_forest, tune_logistic
+from rarecast.plans.tuning import (
+    train_and_select_model,
+    tune_boosting,
+    tune_configured_grid,
+    tune_forest,
+    tune_logistic,
+)
 
 __all__ = [
     "age_group_target_counts",
@@ -114,6 +125,7 @@ __all__ = [
     "forest_feature_importances",
     "forest_holdout_scores",
     "full_model_run",
+    "fully_grown_forest",
     "impute_bmi",
     "impute_bmi_median",
     "indicator_target_counts",
@@ -127,6 +139,7 @@ __all__ = [
     "minority_neighbors",
     "missing_value_profile",
     "profile_report",
+    "profile_saved_stage",
     "rank_grid_candidates",
     "read_patient_exports",
     "reject_export_lines",
@@ -134,6 +147,8 @@ __all__ = [
     "revalidate_saved_models",
     "roc_curve_points",
     "save_and_reload_models",
+    "score_export_files",
+    "score_with_best_model",
     "score_with_saved_logistic",
     "score_with_saved_trees",
     "select_best_family",
@@ -144,8 +159,10 @@ __all__ = [
     "target_correlations",
     "top_correlation_matrix",
     "train_and_select_model",
+    "train_on_inferred_columns",
     "transform_requests",
     "tune_boosting",
+    "tune_configured_grid",
     "tune_forest",
     "tune_logistic",
     "unseen_category_values",

@@ -19,14 +19,15 @@ def read_patient_exports(
 
     Columns are found by each file's own header, and missing-value markers become null.
     """
-    return exports.valid_records(exports.check_lines(read_exports(spark, data_dir, settings)))
+    checked = exports.check_lines(read_exports(spark, data_dir, settings), settings)
+    return exports.valid_records(checked)
 
 
 def reject_export_lines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the lines that cannot be loaded, with the first fault of each, for repair."""
-    checked = exports.check_lines(read_exports(spark, data_dir, settings))
+    checked = exports.check_lines(read_exports(spark, data_dir, settings), settings)
     folder = output_folder(spark, out_dir, "rejects")
     return publish(exports.rejected_lines(checked), f"{folder}/quarantine")
 
@@ -35,7 +36,7 @@ def audit_export_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Say of each file whether it is usable, what it lacks and how many of its lines load."""
-    return exports.audit_files(read_exports(spark, data_dir, settings))
+    return exports.audit_files(read_exports(spark, data_dir, settings), settings)
 
 
 def infer_export_types(

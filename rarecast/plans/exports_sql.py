@@ -16,6 +16,7 @@ _BY_HEADER = ", ".join(
     _given(f"fields[list_position(lower_names, '{name}')]") + f" AS {name}" for name in RECORD_TYPES
 )
 _TYPED = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in RECORD_TYPES.items())
+_TARGET_RULE = "WHEN (stroke IN ('0', '1')) IS NOT TRUE THEN 'bad_target'"
 
 EXPORTS = f"""
 split AS (
@@ -34,7 +35,7 @@ judged AS (
         WHEN fields IS NULL THEN 'malformed'
         WHEN len(fields) > coalesce(len(names), 0) THEN 'too_many_fields'
         WHEN regexp_full_match(id, '[0-9]{{1,18}}') IS NOT TRUE THEN 'bad_id'
-        WHEN (stroke IN ('0', '1')) IS NOT TRUE THEN 'bad_target'
+        {_TARGET_RULE}
         WHEN (hypertension IN ('0', '1') AND heart_disease IN ('0', '1')) IS NOT TRUE
             THEN 'bad_flag'
         WHEN NOT (regexp_full_match(age, '{_DECIMAL}') AND regexp_full_match(bmi, '{_DECIMAL}')
@@ -43,6 +44,8 @@ judged AS (
     FROM body),
 records AS (SELECT file_id, line_no, clinic_id, {_TYPED} FROM judged WHERE reason IS NULL)"""
 
+UNLABELLED_EXPORTS = EXPORTS.replace(_TARGET_RULE, "")
+
 VALID_RECORDS = f"WITH {EXPORTS} SELECT * FROM records"
 
 REJECTED_LINES = f"""WITH {EXPORTS}

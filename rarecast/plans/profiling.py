@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.functions.frames import local_table, present
+from rarecast.functions.frames import local_table, present, union_all
 from rarecast.functions.numbers import percent
 from rarecast.operators import cleaning, correlations, distributions, levels, summaries
 from rarecast.operators.quantiles import measure_values, value_counts
 from rarecast.plans import cohort
+from rarecast.plans.preparation import FINAL, patient_stages
 from rarecast.session import concurrently, once, output_folder, was_cancelled
-from rarecast.settings import AGE_GROUP, CLINIC, DEFAULTS, NO_AGE_GROUP, Settings
+from rarecast.settings import AGE, AGE_GROUP, CLINIC, DEFAULTS, NO_AGE_GROUP, Settings
 from rarecast.sources.outputs import publish
+from rarecast.sources.stages import read_stage
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +27,18 @@ SUMMARY_COLUMNS = (
     "feature string, `{target}` int, class_rows bigint, class_percent double, value_count bigint, "
     "minimum double, q1 double, median double, q3 double, maximum double, target_correlation double"
 )
+# For each chart's table, the column that says what a row is about, and the one that is plotted.
+CHARTS = {
+    "class_balance": (None, "row_count"),
+    "measure_histograms": ("measure", "row_count"),
+    "measure_densities": ("measure", "density"),
+    "target_correlations": ("feature", "correlation"),
+    "top_correlation_matrix": ("feature_a", "correlation"),
+    "indicator_target_counts": ("feature", "row_count"),
+    "age_group_target_counts": (AGE_GROUP, "row_count"),
+    "box_statistics": ("measure", "median"),
+    "box_outliers": ("measure", "measure_value"),
+}
 
 
 def write_profile(rows: DataFrame, folder: str, settings: Settings) -> dict[str, DataFrame]:
@@ -42,14 +57,18 @@ def write_profile(rows: DataFrame, folder: str, settings: Settings) -> dict[str,
 
     tables = {
         "feature_summary": lambda: summaries.feature_summary(rows, counts(), numeric, target),
-        "class_counts": lambda: levels.class_counts(rows, target),
-        "histograms": lambda: distributions.histograms(measure_counts()),
-        "densities": lambda: distributions.densities(measure_counts()),
+        "class_balance": lambda: levels.class_counts(rows, target),
+        "measure_histograms": lambda: distributions.histograms(measure_counts()),
+        "measure_densities": lambda: distributions.densities(measure_counts()).drop("bandwidth"),
         "target_correlations": lambda: correlations.ranked(with_target(), settings),
-        "top_correlations": lambda: correlations.top_matrix(rows, with_target(), settings),
-        "indicator_counts": lambda: levels.binary_feature_counts(rows, settings),
+        "top_correlation_matrix": lambda: correlations.top_matrix(rows, with_target(), settings),
+        "indicator_target_counts": lambda: levels.binary_feature_counts(rows, settings),
+        "age_group_target_counts": lambda: _age_group_counts(rows, settings),
         "box_statistics": lambda: distributions.box_statistics(measure_counts(), target),
+        "box_outliers": lambda: _outliers(rows, measure_counts(), settings),
     }
+    if not present(rows, [AGE], "Counting age groups"):
+        del tables["age_group_target_counts"]
     written, failures = {}, []
 
     def attempt(name: str, build: Callable[[], DataFrame]) -> None:
@@ -80,6 +99,38 @@ def profile_report(
     return written["feature_summary"]
 
 
+def profile_saved_stage(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    out_dir: str | None = None,
+    saved: str | None = None,
+) -> DataFrame:
+    """Write every chart's table from a final stage alone, and sum up what was written.
+
+    The stage is the ``saved`` one of an earlier run, or else is built from the patients first.
+    Returns the rows and the summed absolute plotted values per table and subject.
+    """
+    folder = output_folder(spark, out_dir, "profile")
+    if saved is None:
+        stages = patient_stages(spark, data_dir, folder, settings)
+        stages.finish(stages.preprocess())
+    stage = read_stage(spark, saved or f"{folder}/stages/{FINAL}")
+    settings = replace(settings, gender_codes=stage.encoding.gender_codes)
+    written = write_profile(stage.encoding.decode(stage.rows), folder, settings)
+    plotted = union_all(
+        written[name].select(
+            F.lit(name).alias("table_name"),
+            (F.col(subject) if subject else F.lit(settings.target)).alias("subject"),
+            F.abs(value).cast("double").alias("value"),
+        )
+        for name, (subject, value) in CHARTS.items()
+        if name in written
+    )
+    totals = F.count("*").alias("table_rows"), F.sum("value").alias("value_sum")
+    return plotted.groupBy("table_name", "subject").agg(*totals)
+
+
 def missing_value_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -101,7 +152,10 @@ def age_group_target_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the outcomes in each age group; ages outside every group count under 'none'."""
-    rows = cohort.included(spark, data_dir, settings)
+    return _age_group_counts(cohort.included(spark, data_dir, settings), settings)
+
+
+def _age_group_counts(rows: DataFrame, settings: Settings) -> DataFrame:
     share = percent(F.col("positives"), F.col("row_count"))
     return (
         cleaning.with_age_group(rows, settings, NO_AGE_GROUP)
@@ -167,9 +221,14 @@ def box_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def box_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the values that lie over 1.5 interquartile ranges outside their class's box."""
-    rows, key, target = cohort.cleaned(spark, data_dir, settings), settings.key, settings.target
-    values = measure_values(rows, settings.measures, [key, target])
-    found = distributions.outliers(values, value_counts(rows, settings.measures, [target]), target)
+    rows = cohort.cleaned(spark, data_dir, settings)
+    return _outliers(rows, value_counts(rows, settings.measures, [settings.target]), settings)
+
+
+def _outliers(rows: DataFrame, counts: DataFrame, settings: Settings) -> DataFrame:
+    key, target = settings.key, settings.target
+    values = measure_values(rows, present(rows, settings.measures, "Outliers"), [key, target])
+    found = distributions.outliers(values, counts, target)
     return found.select(key, "measure", target, F.col("value").alias("measure_value"), "side")
 
 

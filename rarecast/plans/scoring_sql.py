@@ -2,6 +2,7 @@
 
 from rarecast.plans.cohort_sql import AGE_GROUP, MEASURES, TEXT_COLUMNS
 from rarecast.plans.evaluation_sql import FAMILY_ORDER, quality_of
+from rarecast.plans.exports_sql import UNLABELLED_EXPORTS
 
 _INPUTS = ", ".join((MEASURES, "hypertension", "heart_disease", *TEXT_COLUMNS, "age_group"))
 
@@ -57,6 +58,17 @@ TREE_SCORES = f"""WITH {SCORED_REQUESTS}
 SELECT model_family, record_id AS request_id, score, (score > 0.5)::INT AS prediction
 FROM tree_scores"""
 
+EXPORT_SCORES = f"""WITH RECURSIVE {UNLABELLED_EXPORTS},
+keyed AS (SELECT *, file_id || ':' || line_no AS origin FROM records),
+{_scores_of("keyed", "origin")},
+scores AS (FROM logistic_scores UNION ALL FROM tree_scores)
+SELECT file_id, line_no, coalesce(reason, 'scored') AS status, keyed.id,
+    max(score) FILTER (model_family = 'logistic_regression') AS logistic_score,
+    max(score) FILTER (model_family = 'random_forest') AS forest_score,
+    max(score) FILTER (model_family = 'gradient_boosting') AS boosting_score
+FROM judged LEFT JOIN keyed USING (file_id, line_no) LEFT JOIN scores ON record_id = origin
+GROUP BY ALL"""
+
 SAVED_MODEL_QUALITY = f"""WITH RECURSIVE
 included AS (SELECT * FROM patients WHERE gender IS DISTINCT FROM 'Other'),
 {_scores_of("included", "id")},

@@ -79,6 +79,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, of which a reader skips what it does not need."""
+    spark = rows.sparkSession
+    folder = fresh_folder(shared_folder(spark), name)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:

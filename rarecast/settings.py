@@ -37,6 +37,7 @@ class Settings:
     key: str = "id"
     target: str = "stroke"
     measures: tuple[str, ...] = ("age", "avg_glucose_level", "bmi")
+    numbers: tuple[str, ...] = ()
     flags: tuple[str, ...] = ("hypertension", "heart_disease")
     categories: tuple[str, ...] = ("ever_married", "work_type", "residence_type", "smoking_status")
 
@@ -56,7 +57,6 @@ class Settings:
     folds: int = 5
     neighbors: int = 5
     tree_bins: int = 32
-    overlap_trees: bool = True
     grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=DEFAULT_GRIDS.copy)
     select_on: str = "test"
 

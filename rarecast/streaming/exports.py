@@ -9,11 +9,11 @@ from rarecast.session import output_folder
 from rarecast.settings import DEFAULTS, Settings
 from rarecast.sources.appends import append_batch, read_appended
 from rarecast.sources.csv_files import number_lines, with_origin
-from rarecast.sources.tables import RECORD_TYPES, as_ddl, file_stream
+from rarecast.sources.tables import as_ddl, file_stream
 from rarecast.streaming.sinks import run
 
 # A loaded record names the path of its file, and its line there.
-LOADED_TYPES = {"file_id": "string", "line_no": "bigint", **RECORD_TYPES}
+ORIGIN_TYPES = {"file_id": "string", "line_no": "bigint"}
 
 
 def stream_ingest_exports(
@@ -29,7 +29,7 @@ def stream_ingest_exports(
     records, quarantine = f"{folder}/loaded_records", f"{folder}/quarantined_lines"
 
     def load(text: DataFrame, batch_id: int) -> None:
-        checked = exports.check_lines(number_lines(text)).persist()
+        checked = exports.check_lines(number_lines(text), settings).persist()
         try:
             append_batch(exports.valid_records(checked), batch_id, records)
             append_batch(exports.rejected_lines(checked), batch_id, quarantine)
@@ -39,4 +39,4 @@ def stream_ingest_exports(
     reader = file_stream(spark, settings.stream_files_per_batch)
     arriving = with_origin(reader.text(f"{data_dir}/{settings.export_folder}"))
     run(spark, arriving.writeStream.foreachBatch(load), records, settings)
-    return read_appended(spark, records, as_ddl(LOADED_TYPES))
+    return read_appended(spark, records, as_ddl(ORIGIN_TYPES | exports.record_types(settings)))

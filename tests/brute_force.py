@@ -80,15 +80,13 @@ def _best_sides(features, residuals, rows):
     return min(options, key=error, default=[rows])
 
 
-def boosted_scores(features, labels, rate, count, depth, overlap):
+def boosted_scores(features, labels, rate, count, depth):
     """The training scores of gradient boosting on the log loss, for balanced classes."""
-    log_odds, history = np.zeros(len(labels)), []
-    for tree in range(count):
+    log_odds = np.zeros(len(labels))
+    for _ in range(count):
         probability = 1 / (1 + np.exp(-log_odds))
-        history.append(labels - probability)
-        leaves = [np.arange(len(labels))]
-        for levels_below in reversed(range(depth)):
-            residuals = history[max(0, tree - levels_below * overlap)]
+        residuals, leaves = labels - probability, [np.arange(len(labels))]
+        for _ in range(depth):
             leaves = [side for leaf in leaves for side in _best_sides(features, residuals, leaf)]
         curvature = probability * (1 - probability)
         for leaf in leaves:

@@ -3,20 +3,23 @@
 from dataclasses import replace
 
 import pyarrow.parquet as pq
+import pytest
 
 from rarecast import DEFAULTS, plans
 from rarecast.plans import evaluation_sql, profiling_sql
 from rarecast.sources import read_published
-from tests.support import assert_matches_sql, frame, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, write_tables
 
 PROFILE_TABLES = {
-    "class_counts": profiling_sql.CLASS_BALANCE,
-    "histograms": profiling_sql.HISTOGRAMS,
-    "densities": profiling_sql.DENSITIES,
+    "class_balance": profiling_sql.CLASS_BALANCE,
+    "measure_histograms": profiling_sql.HISTOGRAMS,
+    "measure_densities": profiling_sql.DENSITIES,
     "target_correlations": profiling_sql.TARGET_CORRELATIONS,
-    "top_correlations": profiling_sql.TOP_CORRELATION_MATRIX,
-    "indicator_counts": profiling_sql.INDICATOR_COUNTS,
+    "top_correlation_matrix": profiling_sql.TOP_CORRELATION_MATRIX,
+    "indicator_target_counts": profiling_sql.INDICATOR_COUNTS,
     "box_statistics": profiling_sql.BOX_STATISTICS,
+    "box_outliers": profiling_sql.BOX_OUTLIERS,
+    "age_group_target_counts": profiling_sql.AGE_GROUP_COUNTS,
 }
 EVALUATION_TABLES = {
     "confusion_matrices": evaluation_sql.CONFUSION_MATRICES,
@@ -34,7 +37,22 @@ def test_the_profile_writes_the_table_behind_each_chart(spark, odd_dir, tmp_path
     plans.profile_report(spark, odd_dir, out_dir=tmp_path)
     for name, sql in PROFILE_TABLES.items():
         written = read_published(spark, f"{tmp_path}/profile/{name}")
-        assert_matches_sql(written.drop("bandwidth"), sql, odd_dir)
+        assert_matches_sql(written, sql, odd_dir)
+
+
+def test_a_saved_stage_gives_the_same_tables_without_the_patients(spark, odd_dir, tmp_path):
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    summary = plans.profile_saved_stage(spark, odd_dir, out_dir=first).toArrow()
+    again = plans.profile_saved_stage(spark, "", out_dir=second, saved=f"{first}/stages/final")
+    assert_same_rows(again.toArrow(), summary)
+    totals = summary.to_pandas().groupby("table_name").sum()
+    for name, sql in PROFILE_TABLES.items():
+        written = read_published(spark, f"{second}/profile/{name}")
+        assert_matches_sql(written, sql, odd_dir)
+        assert totals.table_rows[name] == written.count()
+    assert totals.value_sum["age_group_target_counts"] == totals.value_sum["class_balance"]
+    with pytest.raises(FileNotFoundError, match="No complete stage"):
+        plans.profile_saved_stage(spark, odd_dir, saved=f"{second}/stages/final")
 
 
 def test_the_profile_skips_absent_features(spark, odd_dir, tmp_path):
@@ -48,7 +66,7 @@ def test_without_a_target_the_profile_writes_what_it_can(spark, odd_dir, tmp_pat
     data_dir = without_columns(odd_dir, tmp_path, "stroke")
     assert plans.profile_report(spark, data_dir, out_dir=tmp_path).isEmpty()
     failed = frame(read_published(spark, f"{tmp_path}/profile/failures")).profile_table
-    assert set(PROFILE_TABLES) - set(failed) == {"histograms", "densities"}
+    assert set(PROFILE_TABLES) - set(failed) == {"measure_histograms", "measure_densities"}
 
 
 def test_correlations_can_be_ranked_by_magnitude(spark, odd_dir):

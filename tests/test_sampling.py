@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rarecast import DEFAULTS, plans
-from rarecast.operators import splits
+from rarecast.operators import neighbors, splits
 from rarecast.session import ROWS_PER_TASK
 from rarecast.sources.outputs import read_published
 from tests import brute_force
@@ -114,6 +114,37 @@ def test_neighbors_are_found_across_the_borders_of_many_cells(spark, medium_dir)
     assert np.mean(rough[0] <= rough[1][:, -1:] + 1e-9) >= 0.9
 
 
+def test_no_cell_exceeds_its_limit_however_small_the_samples_are(spark, medium_dir, monkeypatch):
+    def watched(points, size, search):
+        cells = neighbors._housed(points, search).groupBy("cell").count()
+        sizes.extend(count for _, count in cells.collect())
+        return search_cells(points, size, search)
+
+    sizes, search_cells = [], neighbors._search
+    monkeypatch.setattr(neighbors, "MAX_SAMPLE_VALUES", 1)
+    monkeypatch.setattr(neighbors, "_search", watched)
+    limits = {ROWS_PER_TASK: "100", "spark.sql.execution.arrow.maxRecordsPerBatch": "40"}
+    with configured(spark, limits):
+        found, true = checked_distances(plans.minority_neighbors(spark, medium_dir), medium_dir)
+    np.testing.assert_allclose(found, true)
+    assert max(sizes) <= 100
+
+
+def test_the_approximate_search_saves_two_of_three_shuffles(spark, tmp_path, capsys):
+    random = np.random.default_rng(1)
+    rows = [
+        patient(key, age=age, bmi=bmi, hypertension=int(key % 3 == 0), stroke=key % 2)
+        for key, (age, bmi) in enumerate(random.uniform(18, 90, (6000, 2)).tolist())
+    ]
+    data_dir, shuffles = write_tables(tmp_path, patients=patients_table(rows)), []
+    with configured(spark, {ROWS_PER_TASK: "25000"}):
+        for job in (plans.minority_neighbors, plans.approx_minority_neighbors):
+            (result := job(spark, data_dir)).explain()
+            shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+    found, true = checked_distances(result, data_dir)
+    assert shuffles == [3, 1] and 0.9 <= np.mean(found <= true[:, -1:] + 1e-9) < 1
+
+
 def test_a_class_of_copies_has_only_neighbors_at_distance_zero(spark, tmp_path, tight_limits):
     rows = [patient(key, stroke=int(key < 200)) for key in range(400)]
     data_dir = write_tables(tmp_path, patients=patients_table(rows))
@@ -202,8 +233,8 @@ def test_no_validation_row_is_a_parent_within_its_fold(spark, small_dir, tmp_pat
     features, _ = brute_force.model_inputs(small_dir)
     validated = []
     for fold in range(5):
-        own = frame(read_published(spark, f"{tmp_path}/fold_{fold}/fitting"))
-        judged = frame(read_published(spark, f"{tmp_path}/fold_{fold}/validation"))
+        own = frame(read_published(spark, f"{tmp_path}/fitting").where(f"fold = {fold}"))
+        judged = frame(read_published(spark, f"{tmp_path}/validation").where(f"fold = {fold}"))
         validated += list(judged.id)
         assert own.stroke.mean() == 0.5
         assert not own[["id", "base_id", "neighbor_id"]].isin(set(judged.id)).any(axis=None)

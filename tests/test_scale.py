@@ -1,14 +1,16 @@
 """What keeps jobs alive on a large cluster: bounded tasks, lean plans and recoverable state."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rarecast import plans
-from rarecast.operators import blocks, neighbors
+from rarecast.operators import blocks, logistic, neighbors
 from rarecast.operators.ordered import SLICE, running_sums, slice_by_sorting, slice_by_value
 from rarecast.operators.skew import join_lookup
 from rarecast.session import (
@@ -114,3 +116,29 @@ def test_updated_blocks_are_recovered_when_their_cache_is_lost(spark, monkeypatc
             assert sums == {0: 4950 + 100 * updates}
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
+
+
+def test_no_task_adds_up_more_than_a_fixed_number_of_partial_sums(spark, monkeypatch):
+    def add(*partial_sums):
+        """Add, and note the most partial sums that have met in one task."""
+        task = TaskContext.get().taskAttemptId()
+        totals, tasks, counts, mosts = zip(*partial_sums)
+        here = sum(count if own == task else 1 for own, count in zip(tasks, counts))
+        return sum(totals), task, here, max(here, *mosts)
+
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    monkeypatch.setattr(blocks, "operator", SimpleNamespace(add=add))
+    pairs = spark.sparkContext.parallelize([(0, (n, None, 1, 1)) for n in range(20)], 20)
+    ((_, (total, *_, most)),) = blocks.sum_in_levels(pairs, keys=1).collect()
+    assert (total, most) == (190, 3)
+
+
+def test_logistic_folds_share_one_copy_of_the_rows(spark, odd_dir, monkeypatch):
+    def counted(rows, *others, **named):
+        cached.append(rows.count())
+        return blocks.Blocks(rows, *others, **named)
+
+    cached = []
+    monkeypatch.setattr(logistic, "Blocks", counted)
+    folds = plans.weighted_logistic_cv(spark, odd_dir).where("setting_no = 1").collect()
+    assert cached == [sum(fold.validation_rows for fold in folds)]

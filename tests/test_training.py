@@ -6,6 +6,9 @@ import numpy as np
 import pytest
 
 from rarecast import DEFAULTS, plans
+from rarecast.kernels.logistic import Penalty, View, loss_terms, minimise
+from rarecast.kernels.splits import RowSample
+from rarecast.operators import trees as tree_growing
 from rarecast.operators.learners import Candidate, Learner
 from rarecast.operators.splits import fold_sizes
 from rarecast.operators.training_sets import FINAL
@@ -106,14 +109,11 @@ def scores_of(model, spark, data_dir):
     return frame(scored, "id").score.to_numpy()
 
 
-@pytest.mark.parametrize("overlap", [False, True])
-def test_boosting_equals_an_exhaustive_search_for_splits(
-    spark, coarse_dir, learner, monkeypatch, overlap
-):
+@pytest.mark.parametrize(("trees", "depth"), [(12, 3), (2, 5)])
+def test_boosting_equals_an_exhaustive_search_for_splits(spark, coarse_dir, learner, trees, depth):
     features, labels = (each.to_numpy() for each in brute_force.model_inputs(coarse_dir))
-    expected = brute_force.boosted_scores(features, labels, 0.2, 8, 3, overlap)
-    monkeypatch.setattr(learner, "settings", replace(DEFAULTS, overlap_trees=overlap))
-    model = learner.train(BOOSTING, learning_rate=0.2, trees=8)
+    expected = brute_force.boosted_scores(features, labels, 0.2, trees, depth)
+    model = learner.train(BOOSTING, learning_rate=0.2, trees=trees, max_depth=depth)
     np.testing.assert_allclose(scores_of(model, spark, coarse_dir), expected, atol=1e-5)
 
 
@@ -128,8 +128,9 @@ def test_a_deep_forest_learns_each_groups_share_of_positives(spark, coarse_dir,
     [Candidate(FOREST, {"trees": 5, "max_depth": 6}), Candidate(BOOSTING, {"trees": 7})],
     ids=lambda candidate: candidate.family,
 )
-def test_trees_do_not_depend_on_how_the_work_is_divided(spark, learner, candidate):
+def test_trees_do_not_depend_on_how_the_work_is_divided(spark, learner, candidate, monkeypatch):
     (in_few_tasks,) = learner.fit([candidate])[FINAL]
+    monkeypatch.setattr(tree_growing, "HISTOGRAM_BYTES", 10_000)
     with configured(spark, {ROWS_PER_TASK: "12", BROADCAST_BYTES: "0"}):
         (in_many_tasks,) = learner.fit([candidate])[FINAL]
     np.testing.assert_equal(tuple(in_many_tasks.trees), tuple(in_few_tasks.trees))
@@ -171,3 +172,53 @@ def test_age_is_among_the_most_important_features(spark, small_dir, job):
     assert list(top.rank_no) == list(range(1, 16)) and top.feature.is_unique
     assert top.importance.is_monotonic_decreasing and 0.9 < top.importance.sum() <= 1 + 1e-9
     assert "num__age" in list(top.feature[:5])
+
+
+def test_importances_are_those_of_a_tree_worked_out_by_hand(spark, tmp_path):
+    """Of 40 rows, the 10 with hypertension are positive, and so are 10 others with heart disease.
+
+    The squared error is 10. Parting the first ten leaves 20/3, and parting the others none.
+    """
+    rows = [
+        patient(key, hypertension=int(key < 10), heart_disease=int(key > 29)) for key in range(40)
+    ]
+    rows = [row | {"stroke": row["hypertension"] + row["heart_disease"]} for row in rows]
+    data_dir = write_tables(tmp_path, patients=patients_table(rows))
+    sets = cohort.model_inputs(spark, data_dir, DEFAULTS)
+    ensemble = Learner(sets, DEFAULTS).train(BOOSTING, trees=1).predictor
+    shares = dict(zip(sets.layout.names, ensemble.importances(len(sets.layout.names))))
+    expected = {"remainder__hypertension": 1 / 3, "remainder__heart_disease": 2 / 3}
+    assert {name: share for name, share in shares.items() if share} == pytest.approx(expected)
+
+    (tree,) = ensemble.trees
+    forest = ensemble._replace(trees=[tree, tree.cut_off(1)], boosted=False)
+    assert sorted(forest.importances(len(shares)))[-2:] == pytest.approx([1 / 3, 2 / 3])
+    assert forest.importances(len(shares))[tree.feature[0]] == pytest.approx(2 / 3)
+
+
+@pytest.mark.parametrize("rows", [1, 7, 65, 10**7 + 3])
+@pytest.mark.parametrize(("share", "with_replacement"), [(1.0, True), (0.3, False)])
+def test_one_sampler_draws_cells_of_every_size(rows, share, with_replacement):
+    lots = np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64)
+    sample = RowSample(np.full(len(lots), rows), lots, share, with_replacement)
+    drawn, mean = sample.draw(42, 0), rows * share
+    assert drawn.mean() == pytest.approx(mean, rel=0.015)
+    assert drawn.var() == pytest.approx(mean if with_replacement else mean * (1 - share), rel=0.02)
+    assert abs(np.corrcoef(drawn, sample.draw(42, 1))[0, 1]) < 0.01
+
+
+def test_the_l1_optimum_meets_its_conditions_and_drops_features():
+    random = np.random.default_rng(1)
+    measures = random.normal(size=(500, 8))
+    labels = (measures[:, 0] - measures[:, 1] + random.logistic(size=500) > 0).astype(int)
+    block = {"measures": measures, "label": labels, "bits": np.zeros((500, 1), int)}
+    (optimum,) = minimise(lambda _, at: loss_terms(block, View(), at), [Penalty(0.05, True)], 10)
+    slopes = 0.05 * loss_terms(block, View(), optimum[None])[0, 2:11]
+    used = optimum[1:] != 0
+    np.testing.assert_allclose(slopes[used], -np.sign(optimum[1:][used]), atol=1e-6)
+    assert (np.abs(slopes[~used]) <= 1).all() and used[:2].all() and used.sum() < 5
+
+
+def test_linear_models_score_without_python(spark, odd_dir, capsys):
+    plans.logistic_holdout_scores(spark, odd_dir).explain("formatted")
+    assert "Python" not in capsys.readouterr().out

@@ -8,13 +8,14 @@ import pytest
 
 from rarecast import DEFAULTS, plans
 from rarecast.operators import distributions, tuning
-from rarecast.operators.learners import Candidate, expand_grid
+from rarecast.operators.learners import Candidate, Learner, expand_grid
 from rarecast.plans import cohort, exports_sql, preparation_sql
 from rarecast.settings import BOOSTING, FAMILIES, FOREST, LOGISTIC
 from rarecast.sources.model_store import load_model
 from rarecast.sources.outputs import read_published
 from tests import brute_force
-from tests.support import frame, run_sql
+from tests.odd_tables import patient, patients_table
+from tests.support import frame, read_pandas, run_sql, write_tables
 
 SMALL_GRIDS = replace(
     DEFAULTS,
@@ -59,7 +60,7 @@ def test_a_failing_setting_does_not_stop_the_search(spark, odd_dir):
     assert list(trials.mean_auc.notna()) == [True, False, True] and trials.is_best.sum() == 1
 
 
-def test_a_fit_that_breaks_down_fails_alone_but_a_cancellation_ends_the_search(monkeypatch):
+def test_a_fit_that_breaks_down_fails_alone_but_any_other_error_ends_the_search(monkeypatch):
     def run_together(_, candidates):
         if any(candidate["c"] == 10 for candidate in candidates):
             raise failure
@@ -71,9 +72,62 @@ def test_a_fit_that_breaks_down_fails_alone_but_a_cancellation_ends_the_search(m
     trials, best = tuning.search(learner, LOGISTIC)
     assert [trial.mean_auc for trial in trials] == [0.01, 0.1, 1, None, 1] and best is trials[2]
 
-    failure = RuntimeError("Job 7 cancelled as part of cancellation of all jobs")
-    with pytest.raises(RuntimeError, match="cancelled"):
-        tuning.search(learner, LOGISTIC)
+    for failure in (RuntimeError("Job 7 cancelled"), OSError("the storage is unreachable")):
+        with pytest.raises(type(failure)):
+            tuning.search(learner, LOGISTIC)
+
+
+def test_a_folds_model_does_not_depend_on_its_validation_rows(spark, tmp_path_factory):
+    def trees_by_fold(shift):
+        """Rows fill the folds in the order of their keys, so the first fifth is fold 0."""
+        ages = [key * 37 % 90 + 0.5 + shift * (key < 60) for key in range(300)]
+        rows = [patient(key, age=age, stroke=int(key % 4 == 0)) for key, age in enumerate(ages)]
+        data_dir = write_tables(tmp_path_factory.mktemp("folds"), patients=patients_table(rows))
+        sets = cohort.model_inputs(spark, data_dir, DEFAULTS, cross_validate=True)
+        fitted = Learner(sets, DEFAULTS).fit([Candidate(FOREST, {"trees": 1, "max_depth": 4})])
+        return {fold: own[0].trees[0] for fold, own in fitted.items()}
+
+    before, after = trees_by_fold(0), trees_by_fold(7.3)
+    np.testing.assert_allclose(np.array(after[0]), np.array(before[0]), rtol=1e-12)
+    assert list(after[1].threshold) != list(before[1].threshold)
+
+
+def test_configured_parameters_take_effect(spark, small_dir, tmp_path):
+    grids = {
+        LOGISTIC: {"c": (0.01,), "penalty": ("l1", "l2", "l3")},
+        FOREST: {"trees": (8,), "feature_share": (0.2, 0.5), "min_leaf_rows": (50,)},
+        BOOSTING: {"trees": (8,), "feature_share": (0.5, 1), "row_share": (0.5, 1)},
+    }
+    result = plans.tune_configured_grid(spark, small_dir, replace(DEFAULTS, grids=grids), tmp_path)
+    trials = frame(result, "model_family", "setting_no")
+    assert list(trials.mean_auc.isna()) == [False] * 6 + [True] + [False] * 2
+    assert list(trials.penalty.dropna()) == ["l1", "l2"]
+    assert list(trials.row_share.dropna()) == [0.5, 1, 0.5, 1]
+    assert trials.mean_auc.dropna().is_unique and trials.mean_auc.min() > 0.7
+    assert (trials.smallest_leaf[trials.model_family == FOREST] >= 50).all()
+    assert trials.test_auc.notna().equals(trials.is_best) and trials.is_best.sum() == 3
+    winner = trials.model_family[trials.test_auc.idxmax()]
+    assert load_model(spark, f"{tmp_path}/models/best").family == winner
+
+
+def test_the_default_grids_beat_age_alone_and_hold_up_on_test_rows(spark, medium_dir, tmp_path):
+    features, labels = brute_force.model_inputs(medium_dir)
+    test_ids = frame(plans.train_and_select_model(spark, medium_dir, out_dir=tmp_path)).id.unique()
+    families = frame(read_published(spark, f"{tmp_path}/evaluation/families"))
+    assert len(families) == 3 and labels.sum() >= 1000
+    assert families.cv_auc.min() > brute_force.roc_auc(labels, features.age)
+    assert families.test_auc.min() > brute_force.roc_auc(labels[test_ids], features.age[test_ids])
+    assert (families.cv_auc - families.test_auc).abs().max() <= 0.06
+
+    scored = plans.score_with_best_model(spark, medium_dir, saved=f"{tmp_path}/models/best")
+    scores = frame(scored, "request_id")
+    requests = read_pandas(medium_dir, "score_requests").drop_duplicates("request_id")
+    assert list(scores.request_id) == sorted(requests.request_id)
+    assert set(scores.model_family) == set(families.model_family[families.is_best])
+    known = requests[np.isfinite(requests.age) & requests.patient_id.isin(labels.index)]
+    first = scores.merge(known).drop_duplicates("patient_id")
+    outcomes = labels[first.patient_id]
+    assert brute_force.roc_auc(outcomes, first.score) > brute_force.roc_auc(outcomes, first.age)
 
 
 def test_the_saved_model_is_the_one_with_the_best_test_scores(spark, small_dir, tmp_path):
@@ -117,7 +171,7 @@ def test_the_whole_run_survives_a_profiling_failure_and_restarts(
     complete = len(records.dropna(subset=brute_force.MEASURES))
     assert rows_in("quarantine") == run_sql(exports_sql.REJECTED_LINES, odd_dir).num_rows
     assert rows_in("incomplete") == len(records) - complete
-    assert (rows_in("profile/failures"), rows_in("profile/densities")) == (1, 600)
+    assert (rows_in("profile/failures"), rows_in("profile/measure_densities")) == (1, 600)
     assert set(first.model_family) == set(FAMILIES)
     assert (first.train_rows == complete * 4 // 5).all()
     assert (first[["tp", "fp", "fn", "tn"]].sum(axis=1) == complete - first.train_rows).all()
