@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm.boilerplate import drop_boilerplate
-from rarecast.llm.frames import spare_names, stored
+from rarecast.llm.frames import spare_names
 from rarecast.llm.mixing import keyword_topic, mix
 from rarecast.llm.near_duplicates import drop_near_duplicates
 from rarecast.llm.piece_models import load_vocabulary
@@ -18,6 +18,7 @@ from rarecast.llm.pieces import encode_and_verify
 from rarecast.llm.quality import keep_good_documents
 from rarecast.llm.queries import corpus_marginals, read_documents
 from rarecast.llm.text import has_word, words
+from rarecast.session import stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
