@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
-from rarecast.llm.frames import attach, fits_broadcast, spare_names, stored
+from rarecast.llm.frames import attach, fits_broadcast, spare_names
 from rarecast.llm.text import has_word, let, lines, stripped
+from rarecast.session import stored
 
 MAX_RATIO = 0.01
 MIN_PAGES = 4

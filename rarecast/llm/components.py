@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.llm.frames import attach, stored
-from rarecast.session import broadcast_bytes
+from rarecast.llm.frames import attach
+from rarecast.session import broadcast_bytes, stored
 
 LINK_BYTES = 64
 

@@ -1,4 +1,4 @@
-"""Storing, naming and joining the operators' intermediate tables, in DataFrame operations alone."""
+"""Naming and joining the operators' intermediate tables, in DataFrame operations alone."""
 
 from __future__ import annotations
 
@@ -7,19 +7,11 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.frames import column_names
 from rarecast.operators.skew import MAX_HOT_GROUPS, MAX_SALTS
-from rarecast.session import broadcast_bytes, fresh_folder, rows_per_task, shared_folder
+from rarecast.session import broadcast_bytes, rows_per_task, stored
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def stored(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = fresh_folder(shared_folder(spark), name)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def spare_names(rows: DataFrame, *wanted: str) -> list[str]:
     """Names for working columns that none of the caller's columns has."""
     return column_names(wanted, reserved=rows.columns)

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
 from rarecast.llm.components import components
-from rarecast.llm.frames import attach, fits_broadcast, spare_names, stored, use_small_batches
+from rarecast.llm.frames import attach, fits_broadcast, spare_names, use_small_batches
 from rarecast.llm.kernels.order_minhash import Likeness, connect, sketch_batches
+from rarecast.session import stored
 
 BLOCK_WORDS = 250_000
 # Each text counts as so many more words, which bounds the number of texts in a block too.
 TEXT_OVERHEAD = 500
+# Each time that a text visits other blocks, the number it has seen grows by this factor.
+WIDENING = 32
 # How often sketching may overlook a pair that is exactly at the threshold.
 MISS_RATE = 1e-4
 ROW_BYTES = 96
@@ -59,9 +62,11 @@ def duplicate_classes(
     originals = copies.where(F.col("node") == F.col("original")).select("node", "digest")
     distinct = sketches.join(originals, ["node", "digest"]).dropDuplicates(["node", "digest"])
     members = stored(_clustered(_candidates(distinct, likeness)), "clusters")
-    classes = _verified(texts, members, likeness, block_words).toDF("original", "class_id")
+    small = fits_broadcast(members, ROW_BYTES)
+    loaded = _with_texts(texts, members, block_words, small)
+    classes = _verified(loaded, likeness, block_words, small).toDF("original", "class_id")
 
-    named = attach(copies, classes, "original", F.col("node"), fits_broadcast(classes, ROW_BYTES))
+    named = attach(copies, classes, "original", F.col("node"), small)
     class_id = F.coalesce("class_id", "original")
     return named.select(
         F.col("node").alias(key),
@@ -174,65 +179,80 @@ def _clustered(candidates: DataFrame) -> DataFrame:
     small = fits_broadcast(candidates, F.size("buckets") * ROW_BYTES)
     stars = attach(entries, centres, "signature", F.col("node"), small).select("node", "smaller")
     return candidates.join(components(stars), "node", "left").select(
-        "node", "digest", "n_words", "centrality", F.coalesce("smaller", "node").alias("cluster")
+        "node",
+        "digest",
+        "centrality",
+        (F.col("n_words") + TEXT_OVERHEAD).alias("load"),
+        F.coalesce("smaller", "node").alias("cluster"),
     )
 
 
-def _verified(
-    texts: DataFrame, members: DataFrame, likeness: Likeness, block_words: int
-) -> DataFrame:
-    """The true classes within the clusters, as links (node, smaller) to their smallest nodes.
-
-    Most clusters fit one block. Every block of a larger one also gets the cluster's most central
-    text, which joins a large group of near copies in linear work. Texts that this leaves outside
-    the central class are then held against all blocks of their cluster.
-    """
-    load = F.col("n_words") + TEXT_OVERHEAD
-    blocks = F.least(F.ceil(F.sum(load) / block_words), F.count("*"))
+def _with_texts(texts: DataFrame, members: DataFrame, block_words: int, small: bool) -> DataFrame:
+    """The members' texts, with their cluster's number of ``blocks`` and its ``centre``."""
+    blocks = F.least(F.ceil(F.sum("load") / block_words), F.count("*"))
     centre = F.max_by("node", F.struct("centrality", F.bitwise_not("node")))
     plans = (
         members.groupBy("cluster")
         .agg(blocks.alias("blocks"), centre.alias("centre"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    small = fits_broadcast(members, ROW_BYTES)
     planned = attach(members, plans, "cluster", F.col("node"), small).dropna(subset="blocks")
-    # A row may be repeated any number of times, but its text is needed once.
     loaded = texts.join(F.broadcast(planned) if small else planned, ["node", "digest"])
-    loaded = stored(loaded.drop("digest", "centrality", "size").distinct(), "candidate-texts")
+    # A row may be repeated any number of times, but its text is needed once.
+    return stored(loaded.drop("digest", "centrality", "size").distinct(), "candidate-texts")
 
-    def linked(rows: DataFrame, *block: str) -> DataFrame:
-        def connect_block(table: pa.Table) -> pa.Table:
-            return connect(likeness, table)
 
-        keys = ["cluster", *block]
+def _verified(loaded: DataFrame, likeness: Likeness, block_words: int, small: bool) -> DataFrame:
+    """The true classes within the clusters, as links (node, smaller) to their smallest nodes.
+
+    Most clusters fit one block. Every block of a larger one also gets the cluster's most central
+    text, which joins a large group of near copies in linear work. A text that is still outside
+    the central class visits ever more of the other blocks, until it joins or has seen them all.
+    """
+
+    def connect_block(table: pa.Table) -> pa.Table:
+        return connect(likeness, table)
+
+    def linked(rows: DataFrame, *keys: str) -> DataFrame:
         groups = rows.select(*keys, "label", "probes", "text").groupBy(*keys)
         return groups.applyInArrow(connect_block, "node bigint, smaller bigint")
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(count))
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    is_centre = F.col("node") == F.col("centre")
-    visits = F.explode(F.when(is_centre, every("blocks")).otherwise(F.array(own("blocks"))))
-    dealt = loaded.withColumns({"label": F.col("node"), "probes": F.lit(True), "block": visits})
-    classes = components(linked(dealt, "block"))
-
-    large = loaded.where(F.col("blocks") > 1)
-    for name, label in (("node", "label"), ("centre", "central")):
-        large = attach(large, classes.toDF(name, label), name, F.col("node"), small)
-        large = large.withColumn(label, F.coalesce(label, name))
-    outside = F.col("label") != F.col("central")
-    lots = stored(large.where(outside).groupBy("cluster").agg(blocks.alias("lots")), "outsiders")
-    if lots.isEmpty():
-        return classes
-    unsettled = attach(large, lots, "cluster", F.col("node"), small).dropna(subset="lots")
-    visitors = unsettled.where(outside).withColumns(
-        {"probes": F.lit(True), "lot": own("lots"), "block": F.explode(every("blocks"))}
-    )
-    hosts = unsettled.withColumns(
-        {"probes": F.lit(False), "lot": F.explode(every("lots")), "block": own("blocks")}
-    )
-    return components(classes.union(linked(visitors.unionByName(hosts), "lot", "block")))
+    blocks = F.col("blocks")
+    home = F.pmod(F.xxhash64("node"), blocks)
+    homes = F.when(F.col("node") == F.col("centre"), _numbers(0, blocks)).otherwise(F.array(home))
+    at_first = {"label": F.col("node"), "probes": F.lit(True), "block": F.explode(homes)}
+    classes = components(linked(loaded.withColumns(at_first), "cluster", "block"))
+
+    seen = 1
+    while not loaded.where(blocks > seen).isEmpty():
+        rows = _with_classes(loaded.where(blocks > seen), classes, small)
+        outside = F.col("label") != F.col("central")
+        steps = _numbers(seen, F.least(blocks, F.lit(seen * WIDENING)))
+        # A block receives its visitors in lots of a block's size.
+        needed = F.ceil(F.sum(F.col("load") * F.size(steps) / blocks) / block_words)
+        lots = stored(rows.where(outside).groupBy("cluster").agg(needed.alias("lots")), "lots")
+        if lots.isEmpty():
+            break
+        rows = attach(rows, lots, "cluster", F.col("node"), small).dropna(subset="lots")
+        hosts = rows.withColumns(
+            {"probes": F.lit(False), "block": home, "lot": F.explode(_numbers(0, F.col("lots")))}
+        )
+        visited = F.explode(F.transform(steps, lambda step: (home + step) % blocks))
+        visitors = rows.where(outside).withColumns(
+            {"probes": F.lit(True), "block": visited, "lot": F.pmod(F.hash("node"), "lots")}
+        )
+        found = linked(hosts.unionByName(visitors), "cluster", "block", "lot")
+        classes, seen = components(classes.union(found)), seen * WIDENING
+    return classes
+
+
+def _with_classes(rows: DataFrame, classes: DataFrame, small: bool) -> DataFrame:
+    """Add the class so far of each row, as ``label``, and of its centre, as ``central``."""
+    for node, name in (("node", "label"), ("centre", "central")):
+        rows = attach(rows, classes.toDF(node, name), node, F.col("node"), small)
+        rows = rows.withColumn(name, F.coalesce(name, node))
+    return rows
+
+
+def _numbers(first: int, end: Column) -> Column:
+    return F.sequence(F.lit(first), end - 1)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.llm.boilerplate import drop_boilerplate
-from rarecast.llm.frames import stored
 from rarecast.llm.language_id import fit_languages, identify_language
 from rarecast.llm.language_model import score_documents
 from rarecast.llm.mixing import Marginal, keyword_topic, mix
@@ -17,7 +16,7 @@ from rarecast.llm.quality import BASE_RULES, assess_quality
 from rarecast.llm.text import in_fold, words
 from rarecast.llm.token_counts import count_tokens
 from rarecast.llm.vector_search import nearest_by_inner_product
-from rarecast.session import broadcast_bytes
+from rarecast.session import broadcast_bytes, stored
 from rarecast.sources.tables import read_table
 
 

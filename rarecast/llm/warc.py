@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
-from rarecast.llm.frames import attach, fits_broadcast, stored
+from rarecast.llm.frames import attach, fits_broadcast
 from rarecast.llm.text import let
+from rarecast.session import stored
 
 RECORD_COLUMNS = (
     "record_id",

@@ -30,7 +30,8 @@ def brute_counts(texts, held_out):
     """Each text's training count of every token, and the totals N and V."""
     tokens = [[word.encode().lower() for word in words(text)] + [None] for text in texts]
     counts = Counter(token for own, out in zip(tokens, held_out) if not out for token in own)
-    return [np.array([counts[token] for token in own]) for own in tokens], counts.total(), len(counts)
+    per_text = [np.array([counts[token] for token in own]) for own in tokens]
+    return per_text, counts.total(), len(counts)
 
 
 def assert_base_columns(rows, texts):
@@ -77,7 +78,8 @@ def test_an_untrained_network_is_the_unigram_model_of_frequent_and_rare_tokens(s
     texts = [*ODD_TEXTS * 2, "x" * 100, "X" * 100, prose(1, 30_000)]
     texts += [prose(seed, 50) for seed in range(30)]
     recipe = Recipe(Training(learning_rate=0.0), token_symbols=20, frequent_tokens=300, phases=1)
-    rows = frame(score_documents(documents(spark, texts), F.col("doc_id") % 4 == 1, recipe), "doc_id")
+    scored = score_documents(documents(spark, texts), F.col("doc_id") % 4 == 1, recipe)
+    rows = frame(scored, "doc_id")
     assert_base_columns(rows, texts)
     counts, total, distinct = brute_counts(texts, rows.held_out)
     unigram = [np.log10((own + 1) / (total + distinct + ENDINGS)).sum() for own in counts]

@@ -18,7 +18,6 @@ TARGETS = {
     "lang": {"en": 0.6, "fr": 0.4},
     "topic": {"law": 0.5, "science": 0.5},
 }
-MARGINALS = [Marginal(F.col(name), weights) for name, weights in TARGETS.items()]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +38,7 @@ def mixed(docs, marginals, **options):
 
 
 def test_weights_equal_plain_raking_and_the_sample_meets_the_targets(skewed):
-    rows = mixed(skewed, MARGINALS)
+    rows = mixed(skewed, [Marginal(F.col(name), weights) for name, weights in TARGETS.items()])
     wanted = {name: rows[name].map(own).fillna(0.2) for name, own in TARGETS.items()}
 
     def shares(amounts, name):
@@ -50,7 +49,8 @@ def test_weights_equal_plain_raking_and_the_sample_meets_the_targets(skewed):
         weights = weights * wanted[name] / shares(weights * rows.tokens, name)
     np.testing.assert_allclose(rows.weight, weights, rtol=1e-3)
     for name in TARGETS:
-        expected, drawn = (shares(rows.tokens * rows[by], name) for by in ("probability", "sampled"))
+        expected = shares(rows.tokens * rows.probability, name)
+        drawn = shares(rows.tokens * rows.sampled, name)
         np.testing.assert_allclose(expected, wanted[name], atol=0.005)
         np.testing.assert_allclose(drawn, wanted[name], atol=0.04)
     assert rows.probability.max() == 1

@@ -2,6 +2,7 @@
 
 import os
 import struct
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,7 +82,8 @@ def test_tied_scores_go_as_in_the_library(kind, options):
 
     vocabulary, library = Vocabulary.parse(model), SentencePieceProcessor(model_proto=model)
     size = library.vocab_size()
-    lists = [[(first + step * at) % size for at in range(4)] for first in range(size) for step in range(4)]
+    strides = product(range(size), range(4))
+    lists = [[(first + step * at) % size for at in range(4)] for first, step in strides]
     assert next(decode_batches(vocabulary, [pa.array(lists)])).to_pylist() == library.decode(lists)
 
 
@@ -117,8 +119,10 @@ def test_a_model_with_unknown_rules_is_refused():
 
 
 def test_the_queries_agree_with_the_library(spark, small_dir, real_model):
-    docs, library = read_pandas(small_dir, "documents"), SentencePieceProcessor(model_proto=real_model)
+    docs = read_pandas(small_dir, "documents")
+    library = SentencePieceProcessor(model_proto=real_model)
     expected = dict(zip(docs.doc_id, library.encode(list(docs.text))))
-    assert by_id(queries.piece_round_trip(spark, small_dir).where("round_trip"), "piece_ids") == expected
+    restored = queries.piece_round_trip(spark, small_dir).where("round_trip")
+    assert by_id(restored, "piece_ids") == expected
     counts = by_id(queries.token_counts(spark, small_dir), "n_tokens")
     assert counts == {number: len(ids) for number, ids in expected.items()}

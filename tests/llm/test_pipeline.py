@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rarecast.functions.frames import local_table
-from rarecast.llm.frames import stored
+from rarecast.session import stored
 from tests.llm.corpora import DOCUMENT_COLUMNS, ODD_TEXTS, by_id, edited, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="No tokenizer folder")
@@ -20,7 +20,7 @@ def corpus(spark, rows):
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = {number: prose(number, 120) for number in range(60)}
-    rows = [(n, f"Site menu\n{text}", "en", "big" if n < 54 else "small") for n, text in clean.items()]
+    rows = [(n, f"Site menu\n{clean[n]}", "en", "big" if n < 54 else "small") for n in clean]
     rows += [
         (60, "buy " * 80, "en", "small"),
         (61, None, "en", "small"),

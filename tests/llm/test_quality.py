@@ -50,7 +50,7 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
         "! ".join(clean[:20]): ["exclamation_ratio"],
         " ".join(f"{word} {word}" for word in clean[:8]): ["echo_word_ratio"],
         " ".join(word for word in clean if len(word) > 3): ["stop_word_ratio"],
-        "\nmenu\n".join(lines) + "\nmenu" * 3: ["duplicate_line_ratio"],
+        "\nmenu\n".join(lines) + "\nmenu" * 4: ["duplicate_line_ratio"],
         "\n".join(f"• {line}" for line in lines): ["bullet_line_ratio"],
         "... \r\n".join(lines): ["ellipsis_line_ratio"],
         None: ["n_words", "mean_word_length"],
@@ -87,5 +87,6 @@ def test_the_query_matches_sql_and_the_labels(spark, small_dir):
     verdicts = queries.quality_verdicts(spark, small_dir)
     counts = verdicts.select("doc_id", *COUNTS, "base_failed")
     assert_matches_sql(counts, queries_sql.TEXT_COUNTS, small_dir)
-    judged = verdicts.where("NOT base_failed").join(read_table(spark, small_dir, "labels"), "doc_id")
+    labels = read_table(spark, small_dir, "labels")
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert all(row.kept == bool(row.quality) for row in judged.collect())

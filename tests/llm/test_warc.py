@@ -68,7 +68,8 @@ def test_every_outcome(spark):
         ("a", 30, [tag], [], "other_profile", "a1"),
     ]
     records += [revisit(n, *case[:2], *case[2], warc=case[3]) for n, case in enumerate(cases)]
-    found = sorted((int(row.record_id), row.status, row.response_id) for row in resolved(spark, records))
+    rows = resolved(spark, records)
+    found = sorted((int(row.record_id), row.status, row.response_id) for row in rows)
     assert found == [(number, *case[4:]) for number, case in enumerate(cases)]
 
 
