@@ -34,18 +34,28 @@ def fits_broadcast(table: DataFrame, row_bytes: Column | int) -> bool:
 def attach(rows: DataFrame, lookup: DataFrame, key: str, row_id: Column, small: bool) -> DataFrame:
     """Left-join a table with one row per ``key``, however many of ``rows`` share a key.
 
-    ``small`` is the answer of :func:`fits_broadcast`. A larger lookup is shuffled, and the rows
-    of hot keys are dealt out by ``row_id`` over copies of their lookup row.
+    ``small`` is the answer of :func:`fits_broadcast`. A larger lookup is shuffled and salted.
     """
     if small:
         return rows.join(F.broadcast(lookup), key, "left")
+    dealt, copies, salt = salted(rows, lookup, key, row_id)
+    return dealt.join(copies.hint("merge"), [key, salt], "left").drop(salt)
+
+
+def salted(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: Column
+) -> tuple[DataFrame, DataFrame, str]:
+    """Both sides of a join with a further key, and that key's name.
+
+    The rows of a hot key are dealt out by ``row_id`` over copies of its lookup rows.
+    """
     tasks, salt = spare_names(rows, "_tasks", "_salt")
     needed = F.least(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)), F.lit(MAX_SALTS))
     sizes = rows.groupBy(key).agg(needed.alias(tasks)).where(F.col(tasks) > 1)
     hot = F.broadcast(stored(sizes.orderBy(F.desc(tasks)).limit(MAX_HOT_GROUPS), "hot-keys"))
-    salts = F.coalesce(tasks, F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(row_id), salts))
-    copies = lookup.join(hot, key, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.drop(tasks).join(copies.drop(tasks).hint("merge"), [key, salt], "left").drop(salt)
+    salts, draw = F.coalesce(tasks, F.lit(1)), F.xxhash64(row_id)
+    # A null key matches nothing, so its rows may go anywhere.
+    own_salt = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = rows.join(hot, key, "left").withColumn(salt, own_salt).drop(tasks)
+    return dealt, lookup.join(hot, key, "left").withColumn(salt, every_salt).drop(tasks), salt

@@ -6,11 +6,12 @@ full response for the same URL, provided their validators agree (RFC 9111, secti
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
-from rarecast.llm.frames import attach, fits_broadcast
+from rarecast.llm.frames import attach, fits_broadcast, salted
+from rarecast.llm.kernels.archives import record_batches
 from rarecast.llm.text import let
 from rarecast.session import stored
 
@@ -55,6 +56,12 @@ SLICE_MICROS = 1 << 32
 BLANK_LINE = "\r\n\r\n"
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed records of plain or gzipped WARC files. A task holds one file at a time."""
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return parse_records(files.mapInArrow(record_batches, "record binary"))
+
+
 def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     """Split raw WARC records, one per row, into the columns that :func:`resolve_revisits` reads.
 
@@ -153,8 +160,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     wanted = revisits.select("source").distinct()
     if fits_broadcast(wanted, F.octet_length("source.canonical_url") + 64):
         responses = responses.join(F.broadcast(wanted), "source", "left_semi")
-    responses = responses.groupBy("source").agg(F.max("response").alias("response"))
-    paired = attach(revisits, responses, "source", F.struct("record_id", "at"), small=False)
+    revisits, responses, salt = salted(revisits, responses, "source", F.struct("record_id", "at"))
+    # Simultaneous and repeated responses are settled within the join's own shuffle.
+    chosen = responses.groupBy("source", salt).agg(F.max("response").alias("response"))
+    paired = revisits.join(chosen.hint("merge"), ["source", salt], "left")
 
     resolved = F.col("status") == "resolved"
     merged = _merged_headers(F.col("response.http_headers"), F.col("http_headers"))

@@ -3,13 +3,14 @@
 All records here are made up.
 """
 
+import gzip
 import random
 from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import local_table
-from rarecast.llm.warc import canonical_url, parse_records, resolve_revisits
+from rarecast.llm.warc import canonical_url, parse_records, read_records, resolve_revisits
 from tests.llm.corpora import by_id, documents
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -106,6 +107,16 @@ def test_the_sliced_as_of_join_equals_a_search_of_all_captures(spark, tight_limi
     assert found == [(name, latest(site, second)) for name, site, second in others]
 
 
+def test_plain_and_gzipped_files_are_cut_by_their_declared_lengths(spark, tmp_path):
+    nested = b"\r\n\r\n" + response("inner", "a", 2, 'ETag: "2"')
+    first = [response("a0", "a", 0), response("a1", "a", 1, 'ETag: "1"', payload=nested)]
+    (tmp_path / "monday.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
+    (tmp_path / "friday.warc").write_bytes(revisit("again", "a", 3, 'ETag: "1"') + b"WARC/1.1")
+    records = read_records(spark, str(tmp_path))
+    (found,) = resolve_revisits(records).collect()
+    assert (found.response_id, found.payload, records.count()) == ("a1", nested, 4)
+
+
 def test_canonical_urls(spark):
     forms = {
         "HTTPS://u@WWW.Example.org.:443/A/?b=2&utm_source=x&a=1#top": "example.org/A?a=1&b=2",
