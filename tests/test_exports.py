@@ -51,9 +51,10 @@ def test_files_on_disk_are_ingested_like_the_table_of_their_lines(spark, small_d
 
 def test_a_second_round_trip_changes_nothing(spark, odd_dir, tmp_path):
     once = plans.csv_round_trip(spark, odd_dir, tmp_path)
+    before = once.toArrow()
     write_csv(once.select(*reversed(once.columns)), f"{tmp_path}/patients")
     twice = read_csv(spark, f"{tmp_path}/patients", dict(cohort.patients(spark, odd_dir).dtypes))
-    assert_same_rows(twice.toArrow(), once.toArrow())
+    assert_same_rows(twice.toArrow(), before)
 
 
 def test_any_csv_reader_sees_each_patient_once_after_two_runs(spark, small_dir, tmp_path):
