@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
@@ -11,6 +12,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 16 << 20
 HELD_BYTES = 256 << 20
+# More tracked objects than this mean that a worker has imported further libraries.
+LIBRARY_OBJECTS = 30_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -91,6 +94,18 @@ def pack_blocks(build: Callable[[pa.Table], object], key: str, batches: Batches)
     return (pa.record_batch({"block": [block]}) for block in held_back(packed()))
 
 
+def over_blocks(statistic: Callable[[tuple], Iterable], pairs: Iterable[tuple]) -> Iterator:
+    """Apply ``statistic`` to a partition's pairs.
+
+    A worker collects garbage after every task, and walking the objects of its libraries takes
+    longer than a short pass. They are therefore set aside once.
+    """
+    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return chain.from_iterable(map(statistic, pairs))
+
+
 def map_groups(function: Callable[[Batches], Batches], key: str, batches: Batches) -> Batches:
     """Stream each group of a partition that is sorted by ``key`` through ``function``."""
     pieces = (

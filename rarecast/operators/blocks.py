@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from rarecast.kernels.batches import held_back, pack_blocks
+from rarecast.kernels.batches import held_back, over_blocks, pack_blocks
 from rarecast.session import broadcast_bytes, shared_folder
 
 UPDATES_PER_CHECKPOINT = 10
@@ -79,7 +79,7 @@ class Blocks:
         There are at most ``keys`` keys of ``values`` numbers each. While the sums of all partitions
         stay small they are simply fetched; otherwise tasks add them up in levels and finish them.
         """
-        partial_sums = self._pairs.flatMap(statistic)
+        partial_sums = self._pairs.mapPartitions(partial(over_blocks, statistic))
         if 8 * values * keys * self._partitions <= self._small_bytes:
             totals = partial_sums.reduceByKeyLocally(operator.add)
             finished = {key: finish(key, total) for key, total in totals.items()}
