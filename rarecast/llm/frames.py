@@ -10,6 +10,8 @@ from rarecast.operators.skew import MAX_HOT_GROUPS, MAX_SALTS
 from rarecast.session import broadcast_bytes, rows_per_task, stored
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A stage with more groups than this gives each task several, one after another.
+MAX_TASKS = 200_000
 
 
 def spare_names(rows: DataFrame, *wanted: str) -> list[str]:

@@ -57,7 +57,8 @@ class MultiIndex:
         self.codes, self.flips, self.tables = codes.view(np.uint64), flips_by_count(), []
         for values in codes.view(np.uint16).reshape(-1, SUBSTRINGS).T:
             sizes = np.bincount(values, minlength=1 << SUBSTRING_BITS)
-            self.tables.append((values.argsort(kind="stable"), sizes, sizes.cumsum()))
+            rows, starts = values.argsort(kind="stable"), np.append(0, sizes.cumsum())
+            self.tables.append((sizes > 0, starts.astype(np.int32), rows, self.codes[rows]))
 
     def rings(self, code: np.int64) -> Iterator[np.ndarray]:
         """The rows at Hamming distance 0, 1, 2 and so on from ``code``, each ring complete.
@@ -69,13 +70,14 @@ class MultiIndex:
         distances = np.full(len(self.codes), CODE_BITS + 1, np.uint8)
         for radius in range(CODE_BITS + 1):
             flipped, table = divmod(radius, SUBSTRINGS)
-            rows, sizes, ends = self.tables[table]
+            occupied, starts, rows, codes = self.tables[table]
             buckets = self.flips[flipped] ^ parts[table]
-            buckets = buckets[sizes.take(buckets) > 0]
-            counts = sizes.take(buckets)
-            places = np.repeat(ends.take(buckets) - counts.cumsum(), counts)
-            found = rows.take(places + np.arange(len(places)))
-            distances[found] = np.bitwise_count(self.codes.take(found) ^ code.view(np.uint64))
+            buckets = buckets.take(occupied.take(buckets).nonzero()[0])
+            ends = starts[1:].take(buckets)
+            counts = ends - starts.take(buckets)
+            found = (ends - counts.cumsum()).repeat(counts)
+            found += np.arange(len(found))
+            distances[rows.take(found)] = np.bitwise_count(codes.take(found) ^ code.view(np.uint64))
             yield np.flatnonzero(distances == radius)
 
 
@@ -85,36 +87,43 @@ def radius_for(cosine: float, deviations: float) -> float:
     return CODE_BITS * differ + deviations * math.sqrt(CODE_BITS * differ * (1 - differ))
 
 
-def search(shard: pa.Table, queries: pa.Table, count: int, deviations: float) -> pa.Table:
-    """Each query's ``count`` largest inner products in one shard, as lists of ids and scores.
+class Shard:
+    """Some vectors with the index of their codes."""
 
-    The radius grows until it covers the widest angle at which even the shard's longest vector
-    would beat the results so far. Every code within it is reranked on its original vector.
-    """
-    ids, vectors = shard["id"].to_numpy(), matrix(shard["vector"])
-    index, longest = MultiIndex(shard["code"].to_numpy()), np.linalg.norm(vectors, axis=1).max()
-    found_ids, found_scores = [], []
-    asked = zip(queries["id"].to_numpy(), matrix(queries["vector"]), queries["code"].to_numpy())
-    for own_id, query, code in asked:
-        best, scores, reach = np.empty(0, np.int64), np.empty(0), CODE_BITS
-        for radius, rows in enumerate(index.rings(code)):
-            if len(rows):
-                new_ids, new = ids.take(rows), np.einsum("ij,j", vectors.take(rows, axis=0), query)
-                to_beat = scores[-1] if len(best) == count else -np.inf
-                wanted = (new_ids != own_id) & (new >= to_beat)
-                best, scores = np.append(best, new_ids[wanted]), np.append(scores, new[wanted])
+    def __init__(self, rows: pa.Table):
+        self.ids, self.vectors = rows["id"].to_numpy(), matrix(rows["vector"])
+        self.index = MultiIndex(rows["code"].to_numpy())
+        self.longest = np.linalg.norm(self.vectors, axis=1).max()
+        # Single precision is enough to rule out most candidates, up to this error.
+        self.shrunk = (self.vectors / self.longest).astype(np.float32)
+        self.error = (self.vectors.shape[1] + 2) * np.finfo(np.float32).eps
+
+    def nearest(self, own_id: int, query: np.ndarray, code: np.int64, count: int, margin: float):
+        """The ids and inner products of the ``count`` best rows found, the best first.
+
+        The radius grows until it covers the widest angle at which even the longest vector would
+        beat the results so far. Every code within it is reranked on its vector.
+        """
+        length = np.linalg.norm(query)
+        direction = (query / length).astype(np.float32)
+        best, scores, to_beat = np.empty(0, np.int64), np.empty(0), -1.0
+        for radius, rows in enumerate(self.index.rings(code)):
+            rows = rows[self.shrunk.take(rows, axis=0) @ direction >= to_beat - self.error]
+            if len(rows := rows[self.ids[rows] != own_id]):
+                best = np.append(best, self.ids[rows])
+                scores = np.append(scores, (self.vectors[rows] * query).sum(axis=1))
                 order = np.lexsort((best, -scores))[:count]
                 best, scores = best[order], scores[order]
                 if len(best) == count:
-                    reach = radius_for(scores[-1] / (longest * np.linalg.norm(query)), deviations)
-            if radius >= reach:
+                    to_beat = scores[-1] / self.longest / length
+            if radius >= radius_for(to_beat, margin):
                 break
-        found_ids.append(best)
-        found_scores.append(scores)
-    return pa.table(
-        {
-            "query_id": queries["id"],
-            "ids": pa.array(found_ids, pa.list_(pa.int64())),
-            "scores": pa.array(found_scores, pa.list_(pa.float64())),
-        }
-    )
+        return best, scores
+
+
+def search(rows: pa.Table, queries: pa.Table, count: int, deviations: float) -> pa.Table:
+    """Each query's largest inner products in one shard, as lists of ids and of scores."""
+    shard = Shard(rows)
+    asked = zip(queries["id"].to_numpy(), matrix(queries["vector"]), queries["code"].to_numpy())
+    ids, scores = zip(*[shard.nearest(*query, count, deviations) for query in asked])
+    return pa.table({"query_id": queries["id"], "ids": list(ids), "scores": list(scores)})

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
+from rarecast.llm.frames import MAX_TASKS
 from rarecast.llm.kernels.hamming import encode, learn_rotation, matrix, search
 from rarecast.llm.text import uniform
 from rarecast.session import stored
 
-# The numbers in one shard of vectors, or in one block of queries: 16 MiB as doubles.
-SHARD_NUMBERS = 1 << 21
-MAX_TASKS = 200_000
+# The numbers in one shard of vectors, or in one block of queries: 32 MiB as doubles. At 64
+# dimensions that is one vector for each bucket of a substring's table.
+SHARD_NUMBERS = 1 << 22
 FOUND = "query_id long, ids array<long>, scores array<double>"
 
 
