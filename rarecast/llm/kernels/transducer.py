@@ -7,136 +7,143 @@ pieces that may adjoin follows. Weights are negated scores in the tropical semir
 
 from __future__ import annotations
 
-import math
 import re
-import struct
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rarecast.llm.kernels.vocabulary import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Memo, Vocabulary
+from rarecast.llm.kernels import lattices
+from rarecast.llm.kernels.lattices import LABEL_BITS, NO_PIECE, PathRules
+from rarecast.llm.kernels.vocabulary import BYTE, CONTROL, SPACE, UNKNOWN, Vocabulary
 
-REMEMBERED_CHARACTERS = 4_000_000
-REMEMBERED_PIECES = 600_000
+STRETCHES_AT_ONCE = 20_000
 UNKNOWN_TEXT = " ⁇ "
-# The normaliser's states.
+# The normaliser's states. A space leads to the last of them, and any other character to IN_TEXT.
 START, IN_TEXT, AFTER_SPACE = range(3)
-# The label of a lexicon arc that reads nothing.
-EPSILON = ""
-
-
-def compile_normaliser(vocabulary: Vocabulary) -> dict[int, tuple[tuple[str, int], ...]]:
-    """Each state's arcs as (output, next state): for a space, and for any other character.
-
-    The second arc also copies its character.
-    """
-    prefix = SPACE * vocabulary.dummy_prefix
-    if not vocabulary.squeeze_spaces:
-        return {
-            START: ((prefix + SPACE, IN_TEXT), (prefix, IN_TEXT)),
-            IN_TEXT: ((SPACE, IN_TEXT), ("", IN_TEXT)),
-        }
-    return {
-        START: (("", START), (prefix, IN_TEXT)),
-        IN_TEXT: (("", AFTER_SPACE), ("", IN_TEXT)),
-        AFTER_SPACE: (("", AFTER_SPACE), (SPACE, IN_TEXT)),
-    }
-
-
-def compile_lexicon(vocabulary: Vocabulary) -> dict:
-    """The root state. A state maps characters to states, and EPSILON to (weight, piece, ids)."""
-    root: dict = {}
-    for number, (piece, kind) in enumerate(zip(vocabulary.pieces, vocabulary.kinds)):
-        if kind == NORMAL:
-            state = root
+
+
+class Normaliser:
+    """Each arc writes a number of space marks, and then its own character unless it is a space."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        # By state, for another character and for a space.
+        self.marks = np.array([[0, 1], [0, 1], [0, not vocabulary.squeeze_spaces]])
+        self.marks[START] += vocabulary.dummy_prefix
+
+    def transduce(self, stretches: pa.Array, initial: int) -> tuple[np.ndarray, np.ndarray]:
+        """The output's code points, and the stretches' bounds in it."""
+        text, bounds = lattices.laid_out(stretches)
+        codes = lattices.code_points(text)
+        is_space = codes == ord(" ")
+        states = np.where(np.roll(is_space, 1), AFTER_SPACE, IN_TEXT)
+        states[bounds[:-1]] = initial
+        written = np.append(0, (self.marks.take(2 * states + is_space) + ~is_space).cumsum())
+        output = np.full(written[-1], ord(SPACE))
+        output[written[1:][~is_space] - 1] = codes[~is_space]
+        return output, written[bounds]
+
+
+class Lexicon:
+    """State 0 is the root, and the arc in place i of ``arcs`` leads to state i + 1."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        arcs, finals = {}, {}
+        for number, piece in vocabulary.ordinary_pieces():
+            state = 0
             for character in piece:
-                state = state.setdefault(character, {})
-            state[EPSILON] = (-vocabulary.scores[piece], piece, _packed(number))
-    return root
+                state = arcs.setdefault(state << LABEL_BITS | ord(character), len(arcs) + 1)
+            finals[state] = number
+        self.arcs, self.outputs = pd.Index(list(arcs)), np.full(len(arcs) + 1, NO_PIECE)
+        self.outputs[list(finals)] = list(finals.values())
+        self.weights = -np.array(vocabulary.scores_by_id())
+
+    def read(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The next states; 0 where there is no such arc."""
+        return self.arcs.get_indexer(states << LABEL_BITS | codes) + 1
 
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.fallback_weight = vocabulary, -vocabulary.unknown_score
-        self.normaliser, self.lexicon = compile_normaliser(vocabulary), compile_lexicon(vocabulary)
-        self.unknown_id = _packed(vocabulary.kinds.index(UNKNOWN))
-        self.byte_ids = {
-            int(piece[1:-1], 16): _packed(number)
-            for number, piece in enumerate(vocabulary.pieces)
-            if vocabulary.kinds[number] == BYTE
-        }
-        self.alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
-        self.adjoining = Memo(vocabulary.may_adjoin, REMEMBERED_PIECES)
-        self.paths = Memo(self._transduce, REMEMBERED_CHARACTERS)
-
-    def encode(self, text: str) -> bytes:
-        """The ids as packed 32-bit integers.
-
-        All paths meet in one state between stretches, so their shortest paths concatenate.
-        """
-        if self.vocabulary.squeeze_spaces:
-            text = text.rstrip(" " + SPACE)
-        if not text:
-            return b""
-        first, *others = self.vocabulary.stretches(text)
-        return self._transduce(first, START) + b"".join(map(self.paths.__getitem__, others))
-
-    def _transduce(self, stretch: str, state: int = IN_TEXT) -> bytes:
-        normal = ""
-        for character in stretch:
-            copied = character != " "
-            output, state = self.normaliser[state][copied]
-            normal += output + character if copied else output
-        if not self.alphabet.issuperset(normal):
-            self._add_fallback_arcs(set(normal) - self.alphabet)
-        return self._shortest_path(normal)
-
-    def _add_fallback_arcs(self, characters: set[str]) -> None:
-        """There is one such arc for every character without a piece, so they are made on demand."""
-        for character in characters:
-            ids = self.unknown_id
-            if self.vocabulary.byte_fallback:
-                ids = b"".join(self.byte_ids[byte] for byte in character.encode())
-            self.lexicon.setdefault(character, {})[EPSILON] = (self.fallback_weight, character, ids)
-        self.alphabet |= characters
-
-    def _shortest_path(self, normal: str) -> bytes:
-        """Compose the text with the lexicon on the fly, and relax the arcs in topological order.
-
-        Of equally short paths the first found stays, which is the tokenizer's tie rule.
+        self.vocabulary, self.rules = vocabulary, PathRules(vocabulary)
+        self.normaliser, self.lexicon = Normaliser(vocabulary), Lexicon(vocabulary)
+        spelled = range(256 * vocabulary.byte_fallback)
+        self.byte_ids = np.array([vocabulary.pieces.index(f"<0x{byte:02X}>") for byte in spelled])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """All paths meet in one state between stretches, so their shortest paths concatenate."""
+        trimmed = lattices.trimmed(self.vocabulary, texts)
+        stretches, bounds = lattices.stretches(self.vocabulary, trimmed)
+        coded, firsts = stretches.dictionary_encode(), np.unique(bounds)[:-1]
+        which = coded.indices.to_numpy().copy()
+        which[firsts] = len(coded.dictionary) + np.arange(len(firsts))
+        paths = [
+            self._transduce(own[start : start + STRETCHES_AT_ONCE], initial)
+            for own, initial in ((coded.dictionary, IN_TEXT), (stretches.take(firsts), START))
+            for start in range(0, len(own), STRETCHES_AT_ONCE)
+        ]
+        ids = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(which)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values, mask=texts.is_null())
+
+    def _transduce(self, stretches: pa.Array, initial: int) -> pa.Array:
+        codes, bounds = self.normaliser.transduce(stretches, initial)
+        ends, labels = self._shortest_paths(codes, self.rules.depths(codes, bounds))
+        bounds, unknown = ends.searchsorted(bounds), labels >= self.rules.first_fallback
+        sizes = np.ones(len(labels), np.int32)
+        if self.vocabulary.byte_fallback:
+            spelled = [chr(code).encode() for code in codes[ends[unknown]].tolist()]
+            sizes[unknown] = list(map(len, spelled))
+            fallback = self.byte_ids[list(b"".join(spelled))]
+        else:
+            sizes[unknown & np.roll(unknown, 1)] = 0
+            sizes[bounds[:-1]], fallback = 1, self.vocabulary.kinds.index(UNKNOWN)
+        ids = labels.astype(np.int32).repeat(sizes)
+        ids[unknown.repeat(sizes)] = fallback
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum())[bounds].astype(np.int32), ids)
+
+    def _shortest_paths(self, codes: np.ndarray, depths: np.ndarray) -> tuple:
+        """The last position and the label of every arc on the shortest paths.
+
+        The input is composed with the lexicon on the fly, a character at a time. A walk is a
+        position in the input, a state of the lexicon, and the position ``before`` it left the root.
         """
-        size, root, adjoining = len(normal), self.lexicon, self.adjoining
-        free = not self.vocabulary.merging
-        distance = [0.0] + [math.inf] * size
-        arrived_by = [(0.0, "", b"")] * (size + 1)
-        for start in range(size):
-            state, so_far, previous = root, distance[start], arrived_by[start][1]
-            end = start
-            while end < size and (state := state.get(normal[end])):
-                end += 1
-                arc = state.get(EPSILON)
-                if arc and so_far + arc[0] < distance[end]:
-                    if free or adjoining[previous, arc[1]]:
-                        distance[end], arrived_by[end] = so_far + arc[0], arc
-        path = [b""]
-        while size:
-            _, piece, ids = arrived_by[size]
-            size -= len(piece)
-            # A run of unknown characters shares one id.
-            if not ids == self.unknown_id == path[-1]:
-                path.append(ids)
-        return b"".join(reversed(path))
+        goes_on = np.append(depths[1:] > 0, False)
+        # Entry i is for the paths that end at position i; entry -1 is for the empty path.
+        shortest = np.append(np.full(len(codes), np.inf), 0)
+        last, came_from = np.full(len(shortest), NO_PIECE), np.full(len(shortest), -1)
+        front = places = np.flatnonzero(depths == 0)
+        states, before = np.zeros_like(places), np.full_like(places, -1)
+        while len(front):
+            read = codes.take(places)
+            falls_back = (states == 0) & ~self.rules.has_piece.take(read)
+            states = self.lexicon.read(states, read)
+            labels = self.lexicon.outputs.take(states)
+            labels[falls_back] = self.rules.first_fallback + read[falls_back]
+
+            arcs = np.flatnonzero(labels != NO_PIECE)
+            arcs = arcs[self.rules.may_adjoin(last.take(before.take(arcs)), labels.take(arcs))]
+            ends, labels, origins = places.take(arcs), labels.take(arcs), before.take(arcs)
+            distances = shortest.take(origins) + self.lexicon.weights.take(labels, mode="clip")
+            won = lattices.relax(shortest, ends, distances, np.minimum)
+            last[ends[won]], came_from[ends[won]] = labels[won], origins[won]
+
+            alive = np.flatnonzero((states > 0) & goes_on.take(places))
+            front = front[goes_on.take(front)]
+            states = np.append(states.take(alive), np.zeros_like(front))
+            before = np.append(before.take(alive), front)
+            places, front = np.append(places.take(alive), front) + 1, front + 1
+
+        on_path, ends = np.zeros(len(codes), bool), np.flatnonzero(~goes_on)
+        while len(ends):
+            on_path[ends], ends = True, came_from.take(ends)
+            ends = ends[ends >= 0]
+        return np.flatnonzero(on_path), last[:-1][on_path]
 
 
 def encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    encoder = Encoder(vocabulary)
-    for texts in batches:
-        packed = [encoder.encode(text.as_py() or "") for text in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        yield pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
+    return map(Encoder(vocabulary).encode, batches)
 
 
 def decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,10 +162,6 @@ def decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Itera
         yield pc.if_else(lists.is_null(), None, pa.array(texts, pa.string()))
 
 
-def _packed(number: int) -> bytes:
-    return struct.pack("<i", number)
-
-
 def _surface(piece: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(piece[1:-1], 16)])

@@ -2,74 +2,90 @@
 
 from __future__ import annotations
 
-import heapq
-import math
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rarecast.llm.kernels.vocabulary import SPACE, Memo, Vocabulary
+from rarecast.llm.kernels import lattices
+from rarecast.llm.kernels.lattices import NO_PIECE, PathRules
+from rarecast.llm.kernels.vocabulary import SPACE, Vocabulary
 
-REMEMBERED_CHARACTERS = 6_000_000
-REMEMBERED_PIECES = 600_000
+STRETCHES_AT_ONCE = 20_000
+# The code points from which UTF-8 takes one, two, three and four bytes.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 class PieceCounter:
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.unknown_score = vocabulary, vocabulary.unknown_score
+        self.vocabulary, self.rules = vocabulary, PathRules(vocabulary)
         self.matcher = ahocorasick.Automaton()
-        for piece, score in vocabulary.scores.items():
-            self.matcher.add_word(piece, (len(piece), score, 1, piece))
+        for number, piece in vocabulary.ordinary_pieces():
+            self.matcher.add_word(piece, number)
         self.matcher.make_automaton()
-        self.alphabet = {piece for piece in vocabulary.scores if len(piece) == 1}
-        self.adjoining = Memo(vocabulary.may_adjoin, REMEMBERED_PIECES)
-        self.counts = Memo(self._viterbi, REMEMBERED_CHARACTERS)
+        self.scores = np.array(vocabulary.scores_by_id())
+        self.lengths = np.array([*map(len, vocabulary.pieces), 1])
 
-    def count(self, text: str | None) -> int:
-        vocabulary = self.vocabulary
-        if text and vocabulary.squeeze_spaces:
-            text = re.sub(" +", " ", text.lstrip(" ").rstrip(" " + SPACE))
-        if not text:
-            return 0
-        stretches = vocabulary.stretches(" " * vocabulary.dummy_prefix + text)
-        return sum(map(self.counts.__getitem__, stretches))
+    def count(self, texts: pa.Array) -> pa.Array:
+        texts = lattices.trimmed(self.vocabulary, texts)
+        if self.vocabulary.squeeze_spaces:
+            texts = pc.replace_substring_regex(texts, "  +", " ")
+        if self.vocabulary.dummy_prefix:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+        stretches, bounds = lattices.stretches(self.vocabulary, texts)
+        coded = stretches.dictionary_encode()
+        counts = np.zeros(len(coded.dictionary), np.int64)
+        for start in range(0, len(counts), STRETCHES_AT_ONCE):
+            some = slice(start, start + STRETCHES_AT_ONCE)
+            counts[some] = self._viterbi(coded.dictionary[some])
+        running = np.append(0, counts.take(coded.indices.to_numpy()).cumsum())
+        return pa.array(np.diff(running[bounds]))
 
-    def _matches(self, stretch: str):
-        """(last position, (length, score, ids, piece)), by last position and longest first."""
-        found = self.matcher.iter(stretch)
-        if self.alphabet.issuperset(stretch):
-            return found
-        # Without byte fallback, 0 ids marks a character that shares one id with its whole run.
-        by_bytes = self.vocabulary.byte_fallback
-        unknown = [
-            (at, (1, self.unknown_score, len(character.encode()) * by_bytes, character))
-            for at, character in enumerate(stretch)
-            if character not in self.alphabet
-        ]
-        return heapq.merge(found, unknown, key=lambda match: match[0])
+    def _matches(self, text: str, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last position and the label of every match; at one position, the longest first."""
+        found = np.fromiter(chain.from_iterable(self.matcher.iter(text)), np.int64)
+        unknown = np.flatnonzero(~self.rules.has_piece.take(codes))
+        fallbacks = self.rules.first_fallback + codes[unknown]
+        return np.append(found[::2], unknown), np.append(found[1::2], fallbacks)
 
-    def _viterbi(self, stretch: str) -> int:
-        """Carry each prefix's best score and piece count forward; there are no back pointers.
+    def _viterbi(self, stretches: pa.Array) -> np.ndarray:
+        """Carry each prefix's best score and piece count forward; there are no back pointers."""
+        text, bounds = lattices.laid_out(stretches)
+        text = text.replace(" ", SPACE)
+        codes = lattices.code_points(text)
+        depths = self.rules.depths(codes, bounds)
+        all_ends, all_labels = self._matches(text, codes)
+        steps = depths.astype(np.min_scalar_type(depths.max())).take(all_ends)
 
-        Only a strictly better score replaces another, so of equal paths the one with the longest
-        last piece wins, as in the tokenizer. A BPE model admits only pieces that may adjoin.
-        """
-        stretch = stretch.replace(" ", SPACE)
         # Entry i is for the prefix that ends at position i; entry -1 is for the empty one.
-        best = [-math.inf] * len(stretch) + [0.0]
-        counts, last = [0] * len(best), [""] * len(best)
-        free, adjoining, known = not self.vocabulary.merging, self.adjoining, self.vocabulary.scores
-        for end, (length, score, ids, piece) in self._matches(stretch):
-            before = end - length
-            if best[before] + score > best[end] and (free or adjoining[last[before], piece]):
-                best[end], last[end] = best[before] + score, piece
-                counts[end] = counts[before] + (ids or before < 0 or last[before] in known)
-        return counts[-2]
+        best, counts = np.append(np.full(len(codes), -np.inf), 0), np.zeros(len(codes) + 1, int)
+        last = np.full(len(best), NO_PIECE)
+        by_step = np.split(steps.argsort(kind="stable"), np.bincount(steps).cumsum()[:-1])
+        for depth, matches in enumerate(by_step):
+            ends, labels = all_ends.take(matches), all_labels.take(matches)
+            lengths = self.lengths.take(labels, mode="clip")
+            before = np.where(lengths > depth, -1, ends - lengths)
+            scores = best.take(before) + self.scores.take(labels, mode="clip")
+            fits = (lengths <= depth + 1) & self.rules.may_adjoin(last.take(before), labels)
+            won = lattices.relax(best, ends, np.where(fits, scores, -np.inf), np.maximum)
+            ends, labels, before = ends.take(won), labels.take(won), before.take(won)
+            counts[ends] = counts.take(before) + self._ids(last.take(before), labels)
+            last[ends] = labels
+        return np.add.reduceat(counts[:-1] * (np.roll(depths, -1) == 0), bounds[:-1])
+
+    def _ids(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray | int:
+        """How many ids each piece adds: one, its bytes, or none within a run of unknowns."""
+        unknown = labels - self.rules.first_fallback
+        if unknown.max() < 0:
+            return 1
+        if self.vocabulary.byte_fallback:
+            return np.searchsorted(UTF8_STEPS, unknown.clip(0), side="right")
+        return (unknown < 0) | (previous < self.rules.first_fallback) | (previous == NO_PIECE)
 
 
 def count_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    counter = PieceCounter(vocabulary)
-    for texts in batches:
-        yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+    return map(PieceCounter(vocabulary).count, batches)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 SPACE = "▁"
@@ -14,24 +13,6 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 # A character without a piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
-# A word with the spaces before it, or the spaces at the end of a text.
-STRETCH = re.compile(f"[ {SPACE}]*+[^ {SPACE}]+|[ {SPACE}]+")
-
-
-class Memo(dict):
-    """A function's results by argument. Once the arguments' lengths add up, it starts afresh."""
-
-    def __init__(self, function: Callable, capacity: int):
-        super().__init__()
-        self.function, self.capacity, self.used = function, capacity, 0
-
-    def __missing__(self, key):
-        self.used += len(key)
-        if self.used > self.capacity:
-            self.clear()
-            self.used = len(key)
-        self[key] = value = self.function(key)
-        return value
 
 
 @dataclass(frozen=True)
@@ -84,21 +65,21 @@ class Vocabulary:
             spans_words=any(SPACE in piece.lstrip(SPACE) for piece in scores),
         )
 
-    @property
-    def unknown_score(self) -> float:
-        return min(self.scores.values()) - UNKNOWN_PENALTY
+    def ordinary_pieces(self) -> list[tuple[int, str]]:
+        return [entry for entry, kind in zip(enumerate(self.pieces), self.kinds) if kind == NORMAL]
 
-    def stretches(self, text: str) -> list[str]:
-        """Cut a text wherever every segmentation has a boundary, so that parts can be reused."""
-        return [text] if self.spans_words else STRETCH.findall(text)
+    def scores_by_id(self) -> list[float]:
+        """Followed by the score of a character without a piece."""
+        unknown = min(self.scores.values()) - UNKNOWN_PENALTY
+        return [*(self.scores.get(piece, unknown) for piece in self.pieces), unknown]
 
-    def may_adjoin(self, pair: tuple[str, str]) -> bool:
+    def may_adjoin(self, first: str, second: str) -> bool:
         """Whether a BPE model would leave these pieces side by side; the first may be empty.
 
         A sequence of pieces is a text's BPE encoding exactly if that holds for every neighbouring
         pair. The best-scored merge goes first, and among equals the leftmost.
         """
-        symbols, score = list(pair[0] + pair[1]), self.scores.get
+        symbols, score = list(first + second), self.scores.get
         gains = [score(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
         while gains and (best := max(gains)) > -math.inf:
             at = gains.index(best)
@@ -108,7 +89,7 @@ class Vocabulary:
                 gains[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
             if at < len(gains):
                 gains[at] = score(symbols[at] + symbols[at + 1], -math.inf)
-        return symbols == [piece for piece in pair if piece]
+        return symbols == [piece for piece in (first, second) if piece]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

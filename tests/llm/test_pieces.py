@@ -55,11 +55,11 @@ def assert_like_the_library(model, texts):
     counter, encoder = PieceCounter(vocabulary), Encoder(vocabulary)
 
     @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-    @given(texts)
-    def encodes_alike(text):
-        ids = library.encode(text)
-        assert list(memoryview(encoder.encode(text)).cast("i")) == ids
-        assert counter.count(text) == len(ids)
+    @given(st.lists(texts, max_size=4))
+    def encodes_alike(batch):
+        ids, sliced = library.encode(batch, num_threads=1), pa.array(["cut off", *batch])[1:]
+        assert encoder.encode(sliced).to_pylist() == ids
+        assert counter.count(sliced).to_pylist() == list(map(len, ids))
 
     encodes_alike()
 
