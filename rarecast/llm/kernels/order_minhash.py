@@ -57,6 +57,12 @@ def labelled_shingles(words: np.ndarray, width: int) -> np.ndarray:
     return _scrambled(shingles)
 
 
+def shingle_lists(likeness: Likeness, texts: pa.Array) -> pa.Array:
+    words = (word_hashes(text.as_py()) for text in texts)
+    shingles = [labelled_shingles(each, likeness.shingle_words).view(np.int64) for each in words]
+    return pa.array(shingles, pa.list_(pa.int64()))
+
+
 def sketch_batches(likeness: Likeness, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Per text, its number of words and one signature for each random order of the shingles."""
     orders = np.random.default_rng(likeness.seed).integers(1 << 63, size=(likeness.signatures, 1))

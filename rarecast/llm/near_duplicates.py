@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from rarecast.functions.frames import quoted
 from rarecast.llm.components import components
 from rarecast.llm.frames import attach, fits_broadcast, spare_names, use_small_batches
-from rarecast.llm.kernels.order_minhash import Likeness, connect, sketch_batches
+from rarecast.llm.kernels.order_minhash import (
+    SLACK,
+    Likeness,
+    connect,
+    shingle_lists,
+    sketch_batches,
+)
 from rarecast.session import stored
 
 BLOCK_WORDS = 250_000
@@ -193,7 +199,8 @@ def _with_texts(texts: DataFrame, members: DataFrame, block_words: int, small: b
     centre = F.max_by("node", F.struct("centrality", F.bitwise_not("node")))
     plans = (
         members.groupBy("cluster")
-        .agg(blocks.alias("blocks"), centre.alias("centre"), F.count("*").alias("size"))
+        .agg(blocks, centre, F.min("load"), F.count("*"))
+        .toDF("cluster", "blocks", "centre", "least_load", "size")
         .where(F.col("size") > 1)
     )
     planned = attach(members, plans, "cluster", F.col("node"), small).dropna(subset="blocks")
@@ -225,6 +232,8 @@ def _verified(loaded: DataFrame, likeness: Likeness, block_words: int, small: bo
 
     seen = 1
     while not loaded.where(blocks > seen).isEmpty():
+        if seen == WIDENING:
+            loaded = _without_loners(loaded.where(blocks > seen), likeness)
         rows = _with_classes(loaded.where(blocks > seen), classes, small)
         outside = F.col("label") != F.col("central")
         steps = _numbers(seen, F.least(blocks, F.lit(seen * WIDENING)))
@@ -246,6 +255,33 @@ def _verified(loaded: DataFrame, likeness: Likeness, block_words: int, small: bo
     return classes
 
 
+def _without_loners(rows: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the texts that have too many shingles to themselves to be linked to any other.
+
+    Counting a cluster's shingles is linear work, where visiting all its blocks in vain is not.
+    """
+
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        return shingle_lists(likeness, texts)
+
+    def shingle_count(load: str) -> Column:
+        return F.greatest(F.col(load) - TEXT_OVERHEAD - likeness.shingle_words + 1, F.lit(1))
+
+    shingle = F.explode(F.arrow_udf(shingles_of, "array<bigint>")("text")).alias("shingle")
+    private = (
+        rows.select("cluster", "node", shingle)
+        .groupBy("cluster", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("texts"))
+        .where(F.col("texts") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    shared = shingle_count("load") - F.coalesce("private", F.lit(0))
+    least_union = shingle_count("load") + F.greatest(shingle_count("least_load") - shared, F.lit(0))
+    may_link = shared + SLACK >= likeness.similarity * least_union
+    return stored(rows.join(private, "node", "left").where(may_link).drop("private"), "linkable")
+
+
 def _with_classes(rows: DataFrame, classes: DataFrame, small: bool) -> DataFrame:
     """Add the class so far of each row, as ``label``, and of its centre, as ``central``."""
     for node, name in (("node", "label"), ("centre", "central")):

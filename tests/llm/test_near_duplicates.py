@@ -6,12 +6,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import local_table
-from rarecast.llm import queries
+from rarecast.llm import near_duplicates, queries
 from rarecast.llm.components import components
 from rarecast.llm.kernels.order_minhash import Likeness, sketch_batches, within_edits
 from rarecast.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -81,7 +82,10 @@ def test_classes_equal_all_pairs(spark):
     assert [found[number] for number in range(12)] == [0, 0, 0, 0, 4, 5, 6, 6, 8, 8, 10, 11]
 
 
-def test_a_cluster_of_many_blocks_loses_no_link(spark, tight_limits):
+@pytest.mark.parametrize(("limits", "widening"), [("tight_limits", 32), ("spark", 3)])
+def test_a_cluster_of_many_blocks_loses_no_link(spark, request, monkeypatch, limits, widening):
+    request.getfixturevalue(limits)
+    monkeypatch.setattr(near_duplicates, "WIDENING", widening)
     chance, base = random.Random(3), prose(4, 150)
     texts = [edited(base, *chance.sample(range(150), chance.randint(1, 5))) for _ in range(70)]
     texts += [edited(text, 0) for text in texts[:30]] + [texts[0]] * 40
@@ -90,6 +94,15 @@ def test_a_cluster_of_many_blocks_loses_no_link(spark, tight_limits):
     assert 5 < len(set(found.values())) < 60
 
 
+def test_only_texts_that_cannot_link_are_spared_the_visits(spark):
+    base, load = prose(3, 49), 49 + near_duplicates.TEXT_OVERHEAD
+    texts = enumerate([base, edited(base, 25), edited(base, 0, 10)])
+    columns = "cluster long, node long, text string, load long, least_load long"
+    rows = local_table(spark, [(0, *each, load, load) for each in texts], columns)
+    remaining = near_duplicates._without_loners(rows, Likeness())
+    assert sorted(row.node for row in remaining.collect()) == [0, 1]
+
+
 def test_dropping_keeps_one_row_of_each_class_and_every_column(spark):
     long = prose(5, 120_000)
     rows = [(1, long), (2, edited(long, 9, 60_000, 119_990)), (3, "twice"), (3, "twice")]
