@@ -24,9 +24,7 @@ class HotGroups:
     total_rows: int
 
 
-def hot_groups(
-    rows: DataFrame, keys: Sequence[str], most: int = MAX_HOT_GROUPS
-) -> HotGroups | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Count the groups, with map-side combining, and name the hot ones if there are any."""
     spark = rows.sparkSession
     hot = (
@@ -34,7 +32,7 @@ def hot_groups(
         .agg(F.count("*").alias(HOT_ROWS))
         .where(F.col(HOT_ROWS) > rows_per_task(spark))
         .orderBy(F.desc(HOT_ROWS), *keys)
-        .limit(most)
+        .limit(MAX_HOT_GROUPS)
         .toArrow()
     )
     if not hot.num_rows:
