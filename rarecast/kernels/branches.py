@@ -17,7 +17,8 @@ def to_branches(
 ) -> Batches:
     """Each row once per crown of its fit, with the leaf it reaches and its features ``packed``.
 
-    With ``growth``, only the rows of each tree's bootstrap sample, with how often each is drawn.
+    With ``growth``, only the rows of each tree's bootstrap sample, with how often each is drawn,
+    and none for the leaves that are pure already.
     """
 
     def routed(batch: pa.RecordBatch, own: Sequence[Tree]) -> Batches:
@@ -31,6 +32,9 @@ def to_branches(
             drawn = sample.draw(growth.seed, number) if growth else drawn
             chosen = np.flatnonzero(drawn)
             leaves = crown.route().leaves(columns, chosen).astype(np.int32)
+            if growth:
+                is_mixed = crown.value[leaves] % 1 > 0
+                chosen, leaves = chosen[is_mixed], leaves[is_mixed]
             added = {"tree_no": np.full_like(leaves, number), "branch_no": leaves}
             taken = dict(zip(rows.column_names, rows.take(chosen).columns))
             yield pa.record_batch(taken | added | {"drawn": drawn[chosen]})

@@ -56,7 +56,7 @@ class DeepForest:
             if not visitors.num_rows:
                 return pa.table({})
             crown, at = crowns[key[0].as_py()], key[1].as_py()
-            # No branch grows where the tree's sample has no rows.
+            # No branch grows from a pure leaf, or where the tree's sample has no rows.
             tree = Tree.of_leaves(value=[crown.value[at]])
             if branch.num_rows:
                 tree = Tree(*[branch[name][0].values.to_numpy() for name in Tree._fields])
@@ -92,7 +92,8 @@ class DeepForest:
         return shares(shares(np.array(gains)).sum(axis=0))
 
     def smallest_leaf(self) -> int:
-        return self.branches.agg(F.min(F.array_min("rows"))).first()[0]
+        (in_branches,) = self.branches.agg(F.min(F.array_min("rows"))).first()
+        return min(in_branches or math.inf, *[int(crown.rows.min()) for crown in self.crowns])
 
 
 def grow_deep_forests(cells: Cells, balanced: DataFrame, growth: Growth) -> dict[int, DeepForest]:
