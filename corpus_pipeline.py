@@ -2,10 +2,14 @@
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder.
 Its result is written as Parquet into the shared folder, so a lost executor repeats no stage.
+
+    python corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from rarecast.llm.pieces import encode_and_verify
 from rarecast.llm.quality import keep_good_documents
 from rarecast.llm.queries import corpus_marginals, read_documents
 from rarecast.llm.text import has_word, words
-from rarecast.session import stored
+from rarecast.session import build_session, stored
+from rarecast.sources.outputs import publish
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +87,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the table documents")
+    parser.add_argument("out_dir", help="the folder to write the encoded corpus to")
+    given = parser.parse_args()
+    publish(run(build_session(), given.data_dir), f"{given.out_dir}/encoded_corpus")
