@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
-from rarecast.llm.frames import use_small_batches
+from rarecast.llm.frames import MAX_TASKS, use_small_batches
 from rarecast.llm.kernels.recurrent import Network, Training
 from rarecast.llm.kernels.tokens import (
     END,
@@ -190,9 +190,10 @@ def _trained(network: Network, texts: DataFrame, phase: int, total: int, recipe:
 
     tasks = max(math.ceil(total / recipe.phases / recipe.tokens_per_task), 1)
     kind = "task long, tokens long, weights binary"
-    dealt = texts.select(F.pmod(F.xxhash64("draw"), F.lit(tasks)).alias("task"), "draw", "symbols")
-    # Training costs far more than its bytes suggest, so Spark must not merge these partitions.
-    copies = dealt.repartition(2 * tasks, "task").groupBy("task").applyInArrow(train, kind)
+    task = F.pmod(F.xxhash64("draw"), F.lit(tasks)).cast("int").alias("task")
+    # Training costs far more than its bytes suggest, so each share gets a partition of its own.
+    dealt = texts.select(task, "draw", "symbols").repartitionById(min(tasks, MAX_TASKS), "task")
+    copies = dealt.groupBy("task").applyInArrow(train, kind)
     while tasks > 1:
         copies = copies.groupBy("task").applyInArrow(average, kind)
         tasks = math.ceil(tasks / AVERAGED_AT_ONCE)
