@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-# The most symbols that scoring works on at once, which keeps its arrays in the processor's cache.
-SCORED_AT_ONCE = 32_768
+# The most symbols in one window of scoring, and in one softmax, which should stay in the cache.
+SCORED_AT_ONCE, SOFTMAX_ROWS = 32_768, 2048
+# Up to here a score's exponential is safe in single precision.
+SAFE_SCORE = 50
 # Few symbols are dealt over fewer lanes, so that they still make this many updates.
 LEAST_UPDATES = 100
 
@@ -37,12 +40,13 @@ class Network:
         shapes = [
             (3, self.start + 1, hidden),
             (3, hidden, hidden),
-            (classes, hidden + 1),
-            (self.start, hidden + 1),
+            (self.start + classes, hidden),
+            (self.start + classes,),
         ]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat
-        self.inputs, self.recurrent, self.class_output, self.symbol_output = (
+        # The outputs are those of the symbols, followed by those of the classes.
+        self.inputs, self.recurrent, self.outputs, self.biases = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), shapes)
         )
 
@@ -52,77 +56,114 @@ class Network:
         network, random = cls(bounds, training.hidden), np.random.default_rng(training.seed)
         network.inputs[:] = random.normal(0, 0.1, network.inputs.shape)
         # From quick to slow: the units start out remembering for two to fifty steps.
-        network.inputs[0] -= np.linspace(0, 4, training.hidden)
+        network.inputs[0] -= np.linspace(0, 2, training.hidden)
         network.recurrent[:] = random.normal(0, 0.5 / training.hidden**0.5, network.recurrent.shape)
-        network.class_output[:, -1] = np.log(np.add.reduceat(masses, bounds[:-1]))
-        network.symbol_output[:, -1] = np.log(masses)
+        shares = masses / masses.sum()
+        network.biases[:] = np.log(np.append(shares, np.add.reduceat(shares, bounds[:-1])))
         return network
 
-    def advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """The states after each step of ``inputs[step, lane]``, and what backpropagation needs."""
-        gates = self.inputs.take(inputs, axis=1)
-        carries_on = (inputs != self.start)[:, :, None].astype(self.flat.dtype)
-        states, trace = np.empty_like(gates[0]), []
-        for step in range(len(inputs)):
-            before = state * carries_on[step]
-            fed = before @ self.recurrent
-            update, reset = 0.5 + 0.5 * np.tanh(0.5 * (gates[:2, step] + fed[:2]))
-            candidate = np.tanh(gates[2, step] + reset * fed[2])
-            states[step] = state = before + update * (candidate - before)
-            trace.append((before, update, reset, candidate, fed[2], carries_on[step]))
-        return states, trace
+    def advance(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None):
+        """The states after each step of ``inputs[step, lane]``. ``trace`` collects the gates."""
+        states = np.empty((*inputs.shape, self.hidden), self.flat.dtype)
+        restarts = inputs == self.start
+        for step, any_restarts in enumerate(restarts.any(axis=1).tolist()):
+            if any_restarts:
+                state = state.copy()
+                state[restarts[step]] = 0
+            gates, fed = self.inputs.take(inputs[step], axis=1), state @ self.recurrent
+            # A gate is (1 + tanh x) / 2, which is the logistic function of 2x.
+            both, candidate = gates[:2], gates[2]
+            both += fed[:2]
+            np.tanh(both, out=both)
+            both += 1
+            both *= 0.5
+            candidate += both[1] * fed[2]
+            change = np.tanh(candidate, out=candidate) - state
+            change *= both[0]
+            if trace is not None:
+                trace.append((state, *gates, fed[2], change, restarts[step]))
+            state = np.add(state, change, out=states[step])
+        return states
 
     def predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Network | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's natural log probability.
 
-        With ``gradient``, also add the loss's slopes to it, and return those by the states.
+        Given an empty ``gradient``, also put the loss's slopes into it, and return the states'.
         """
         order = self.class_of.take(targets).argsort(kind="stable")
-        targets = targets.take(order)
-        classes = self.class_of.take(targets)
-        features = np.ones((len(order), self.hidden + 1), states.dtype)
-        features[:, :-1] = states.take(order, axis=0)
-        into = gradient and gradient.class_output
-        logs, slopes = _softmax(self.class_output, features, classes, into)
+        states, targets = states.take(order, axis=0), targets.take(order).astype(np.intp)
+        classes, numbers = self.class_of.take(targets).astype(np.intp), np.arange(len(order))
+        logs, slopes = np.zeros(len(order), states.dtype), gradient and np.zeros_like(states)
+        # A bias enters as a factor, which spares a pass over the scores. States lie in [-1, 1].
+        priors = np.exp(self.biases)
+        is_safe = (np.abs(self.outputs) @ np.ones(self.hidden, states.dtype)).max() < SAFE_SCORE
+        if gradient:
+            inverse_priors, ones = 1 / priors, np.ones_like(logs)
+            weighted = self.outputs * priors[:, None]
+
+        def softmax(rows: slice, units: slice, wanted: np.ndarray) -> None:
+            scores = self.outputs[units] @ states[rows].T
+            if not is_safe:
+                scores -= scores.max(axis=0)
+            chosen = (wanted - units.start) * len(wanted) + numbers[: len(wanted)]
+            logs[rows] += scores.take(chosen)
+            totals = priors[units] @ np.exp(scores, out=scores)
+            logs[rows] -= np.log(totals)
+            if gradient:
+                scores *= np.reciprocal(totals)
+                scores.ravel()[chosen] -= inverse_priors.take(wanted)
+                gradient.outputs[units] += scores @ states[rows]
+                gradient.biases[units] += scores @ ones[rows]
+                slopes[rows] += scores.T @ weighted[units]
+
+        for first in range(0, len(order), SOFTMAX_ROWS):
+            rows = slice(first, first + SOFTMAX_ROWS)
+            softmax(rows, slice(self.start, None), self.start + classes[rows])
         edges = classes.searchsorted(np.arange(len(self.bounds))).tolist()
-        for first, last, low, high in zip(edges, edges[1:], self.bounds, self.bounds[1:]):
-            if last > first and high - low > 1:
-                rows, members = slice(first, last), self.symbol_output[low:high]
-                into = gradient and gradient.symbol_output[low:high]
-                within = _softmax(members, features[rows], targets[rows] - low, into)
-                logs[rows] += within[0]
-                if gradient:
-                    slopes[rows] += within[1]
+        for (first, last), (low, high) in zip(pairwise(edges), pairwise(self.bounds.tolist())):
+            if last > first:
+                softmax(slice(first, last), slice(low, high), targets[first:last])
+        logs += self.biases.take(targets) + self.biases[self.start :].take(classes)
+        if gradient:
+            gradient.outputs *= priors[:, None]
+            gradient.biases *= priors
         back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return logs.take(back), gradient and slopes[:, :-1].take(back, axis=0)
+        back[order] = numbers
+        return logs.take(back), gradient and slopes.take(back, axis=0)
 
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's summed loss, and the state for the next window."""
-        gradient = Network(self.bounds, self.hidden, np.zeros_like(self.flat))
-        states, trace = self.advance(inputs, state)
+        gradient, trace = Network(self.bounds, self.hidden, np.zeros_like(self.flat)), []
+        states = self.advance(inputs, state, trace)
         slopes = self.predict(states.reshape(-1, self.hidden), targets.ravel(), gradient)[1]
         slopes, later = slopes.reshape(states.shape), 0.0
         by_gate = np.empty((3, *states.shape), states.dtype)
-        backwards = np.ascontiguousarray(self.recurrent.transpose(0, 2, 1))
+        # The first two gates are twice as steep as the logistic function.
+        steepness = np.array([2, 2, 1], states.dtype)[:, None, None]
+        backwards = np.ascontiguousarray(self.recurrent.transpose(0, 2, 1) * steepness)
         for step in reversed(range(len(inputs))):
-            before, update, reset, candidate, fed, carries_on = trace[step]
-            slope = slopes[step] + later
-            through = slope * update
-            by_gate[0, step] = through * (1 - update) * (candidate - before)
-            by_gate[2, step] = through * (1 - candidate * candidate)
-            by_fed = by_gate[2, step] * reset
-            by_gate[1, step] = by_fed * fed * (1 - reset)
-            by_recurrence = np.stack([by_gate[0, step], by_gate[1, step], by_fed])
-            gradient.recurrent += before.T @ by_recurrence
-            later = (slope - through + (by_recurrence @ backwards).sum(axis=0)) * carries_on
+            before, update, reset, candidate, fed, change, restarts = trace[step]
+            by_update, by_reset, by_candidate = by_gate[:, step]
+            later = slopes[step] + later
+            through = later * update
+            later -= through
+            np.multiply(later, change, out=by_update)
+            np.multiply(through, 1 - candidate * candidate, out=by_candidate)
+            by_fed = by_candidate * reset
+            np.multiply(by_fed * fed, 1 - reset, out=by_reset)
+            for gate, slope in enumerate((by_update, by_reset, by_fed)):
+                gradient.recurrent[gate] += before.T @ slope
+                later += slope @ backwards[gate]
+            later[restarts] = 0
         cells = inputs.reshape(-1, 1).astype(np.intp) * self.hidden + np.arange(self.hidden)
         for gate in range(3):
             np.add.at(gradient.inputs[gate].ravel(), cells.ravel(), by_gate[gate].ravel())
+        gradient.inputs *= steepness
+        gradient.recurrent *= steepness
         return gradient.flat, states[-1]
 
     def train(self, symbols: np.ndarray, lengths: np.ndarray, training: Training, rates: tuple):
@@ -141,11 +182,17 @@ class Network:
         for count, (start, rate) in enumerate(zip(starts, np.linspace(*rates, len(starts))), 1):
             window = slice(start, start + training.window)
             gradient, state = self.backpropagate(inputs[window], targets[window], state)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            step = float(rate * (1 - 0.99**count) ** 0.5 / (1 - 0.9**count))
+            # These are 10 and 100 times Adam's moments, which leaves their ratio as it is.
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            step = np.sqrt(square, out=gradient)
             # The large constant keeps the weights of seldom seen symbols from jumping.
-            self.flat -= step * mean / (np.sqrt(square) + 0.3)
+            step += 3
+            np.divide(mean, step, out=step)
+            step *= float(rate * (1 - 0.99**count) ** 0.5 / (1 - 0.9**count))
+            self.flat -= step
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each whole document's natural log probability, with its state carried across windows."""
@@ -157,7 +204,7 @@ class Network:
             width = min(max(SCORED_AT_ONCE // lanes, 1), lengths[lanes // 2] - done)
             steps = np.arange(done, done + width)[:, None]
             places, real = starts[:lanes] + steps, steps < lengths[:lanes]
-            states = self.advance(inputs.take(places, mode="clip"), state[:lanes])[0]
+            states = self.advance(inputs.take(places, mode="clip"), state[:lanes])
             targets = symbols.take(places, mode="clip").ravel()
             logs = self.predict(states.reshape(-1, self.hidden), targets)[0].reshape(real.shape)
             totals[order[:lanes]] += logs.sum(axis=0, where=real, dtype=np.float64)
@@ -168,20 +215,3 @@ class Network:
         inputs = np.roll(symbols, 1)
         inputs[np.cumsum(lengths) - lengths] = self.start
         return inputs
-
-
-def _softmax(
-    weights: np.ndarray, features: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    scores = weights @ features.T
-    scores -= scores.max(axis=0)
-    chosen = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
-    logs = scores.take(chosen)
-    totals = np.exp(scores, out=scores).sum(axis=0)
-    logs -= np.log(totals)
-    if gradient is None:
-        return logs, None
-    scores *= 1 / totals
-    scores.ravel()[chosen] -= 1
-    gradient += scores @ features
-    return logs, scores.T @ weights

@@ -22,8 +22,8 @@ BOUNDS = np.array([0, 1, 4, 9])
 
 
 def random_network():
-    size = len(Network(BOUNDS, 3).flat)
-    return Network(BOUNDS, 3, np.random.default_rng(0).normal(size=size))
+    size = len(Network(BOUNDS, 4).flat)
+    return Network(BOUNDS, 4, np.random.default_rng(0).normal(size=size))
 
 
 def brute_counts(texts, held_out):
@@ -45,12 +45,12 @@ def assert_base_columns(rows, texts):
 
 def test_backpropagation_equals_numerical_slopes():
     network, chance = random_network(), np.random.default_rng(1)
-    inputs, targets = chance.integers(10, size=(6, 4)), chance.integers(9, size=(6, 4))
-    state = chance.normal(size=(4, 3))
+    inputs, targets = chance.integers(10, size=(6, 5)), chance.integers(9, size=(6, 5))
+    state = chance.normal(size=(5, 4))
 
     def loss(flat):
-        moved = Network(BOUNDS, 3, flat)
-        states = moved.advance(inputs, state)[0].reshape(-1, 3)
+        moved = Network(BOUNDS, 4, flat)
+        states = moved.advance(inputs, state).reshape(-1, 4)
         return -moved.predict(states, targets.ravel())[0].sum()
 
     steps = 1e-6 * np.eye(len(network.flat))
@@ -58,8 +58,11 @@ def test_backpropagation_equals_numerical_slopes():
     np.testing.assert_allclose(network.backpropagate(inputs, targets, state)[0], slopes, atol=1e-6)
 
 
-def test_the_factored_softmax_sums_to_one():
-    logs = random_network().predict(np.tile([0.3, -0.8, 0.5], (9, 1)), np.arange(9))[0]
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_factored_softmax_sums_to_one(scale):
+    network = random_network()
+    network.outputs *= scale
+    logs = network.predict(np.tile([0.3, -0.8, 0.5, 1.0], (9, 1)), np.arange(9))[0]
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
@@ -68,7 +71,7 @@ def test_windows_and_neighbouring_documents_change_no_likelihood(monkeypatch):
     symbols = np.random.default_rng(2).integers(9, size=lengths.sum())
     whole = []
     for own in np.split(symbols, lengths.cumsum()[:-1]):
-        states = network.advance(np.append(network.start, own[:-1])[:, None], np.zeros((1, 3)))[0]
+        states = network.advance(np.append(network.start, own[:-1])[:, None], np.zeros((1, 4)))
         whole.append(network.predict(states[:, 0], own)[0].sum())
     monkeypatch.setattr(recurrent, "SCORED_AT_ONCE", 6)
     np.testing.assert_allclose(network.log_likelihoods(symbols, lengths), whole)
