@@ -10,13 +10,31 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 BATCH_BYTES = 4 << 20
+GZIP_MARK = b"\x1f\x8b"
 DECLARED_LENGTH = re.compile(rb"(?i)\ncontent-length:[ \t]*(\d+)")
 
 
+class Inflated(io.RawIOBase):
+    """What gzipped bytes hold, up to where they were cut off. Any other damage is an error."""
+
+    def __init__(self, content: bytes):
+        # Half the mark of a further member would count as damage, not as a cut.
+        self._members = gzip.GzipFile(fileobj=io.BytesIO(content.removesuffix(GZIP_MARK[:1])))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._members.readinto1(buffer)
+        except EOFError:
+            return 0
+
+
 def records(content: bytes) -> Iterator[bytes]:
     """Each record's header and as many bytes as it declares, whatever those look like."""
-    source = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=source) if content.startswith(b"\x1f\x8b") else source
+    is_gzipped = content.startswith(GZIP_MARK)
+    stream = io.BufferedReader(Inflated(content)) if is_gzipped else io.BytesIO(content)
     header = []
     for line in stream:
         if line.strip():
@@ -24,11 +42,18 @@ def records(content: bytes) -> Iterator[bytes]:
         elif header:
             head, header = b"".join([*header, line]), []
             declared = DECLARED_LENGTH.search(head)
-            yield head + stream.read(int(declared[1]) if declared else 0)
+            yield b"".join([head, *_block(stream, int(declared[1]) if declared else 0)])
     if header:
         yield b"".join(header)
 
 
+def _block(stream: io.BufferedIOBase, length: int) -> Iterator[bytes]:
+    """Read in steps, so that a wrongly declared length claims no memory."""
+    while part := stream.read(min(length, BATCH_BYTES)):
+        length -= len(part)
+        yield part
+
+
 def record_batches(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for content in (content for batch in files for content in batch["content"]):

@@ -57,7 +57,11 @@ BLANK_LINE = "\r\n\r\n"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed records of plain or gzipped WARC files. A task holds one file at a time."""
+    """The parsed records of plain or gzipped WARC files. A task holds one file at a time.
+
+    A file that was cut off gives its records up to the cut, and an unfinished one is
+    ``truncated``. Damage within gzipped data is an error, since records after it would be lost.
+    """
     files = spark.read.format("binaryFile").load(path).select("content")
     return parse_records(files.mapInArrow(record_batches, "record binary"))
 

@@ -7,9 +7,11 @@ import gzip
 import random
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import local_table
+from rarecast.llm.kernels import archives
 from rarecast.llm.warc import canonical_url, parse_records, read_records, resolve_revisits
 from tests.llm.corpora import by_id, documents
 
@@ -117,6 +119,28 @@ def test_plain_and_gzipped_files_are_cut_by_their_declared_lengths(spark, tmp_pa
     assert (found.response_id, found.payload, records.count()) == ("a1", nested, 4)
 
 
+def test_a_gzipped_file_may_be_cut_off_anywhere():
+    whole = [response(f"a{number}", "a", number) for number in range(2)]
+    first, second = map(gzip.compress, whole)
+    for length in range(len(second) + 1):
+        complete, *rest = archives.records(first + second[:length])
+        assert complete == whole[0].removesuffix(b"\r\n\r\n")
+        assert len(rest) <= 1 and whole[1].startswith(b"".join(rest))
+    with pytest.raises(gzip.BadGzipFile):
+        list(archives.records(first + b"damage" + second))
+
+
+def test_unfinished_records_are_marked_as_truncated(spark, tmp_path):
+    # Files that were deliberately corrupted for this test.
+    long = response("cut", "a", 2, payload=random.Random(0).randbytes(50_000))
+    members = gzip.compress(response("whole", "a", 1)) + gzip.compress(long)[:30_000]
+    overstated = response("overstated", "a", 3).replace(b"Length: ", b"Length: " + b"9" * 20)
+    (tmp_path / "cut.warc.gz").write_bytes(members)
+    (tmp_path / "overstated.warc.gz").write_bytes(gzip.compress(overstated))
+    found = dict(read_records(spark, str(tmp_path)).select("record_id", "truncated").collect())
+    assert found == {"whole": False, "cut": True, "overstated": True}
+
+
 def test_canonical_urls(spark):
     forms = {
         "HTTPS://u@WWW.Example.org.:443/A/?b=2&utm_source=x&a=1#top": "example.org/A?a=1&b=2",
