@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rarecast.llm.kernels.character_map import CharacterMap, raw_bytes
 from rarecast.llm.kernels.vocabulary import SPACE, Vocabulary
 
 LABEL_BITS = 22
@@ -23,19 +24,25 @@ NO_PIECE = (1 << LABEL_BITS) - 1
 VERDICT_BITS = 22
 
 
-def trimmed(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """Null becomes empty, and a model that squeezes spaces drops those at both ends."""
-    texts = texts.fill_null("").cast(pa.large_string())
+def prepared(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """The texts after the character map, with the spaces that the model wants at their ends.
+
+    Null becomes empty. A text that only the map has emptied still gets its leading space.
+    """
+    texts = mapped = texts.fill_null("").cast(pa.large_string())
+    if vocabulary.character_map:
+        mapped = CharacterMap(vocabulary.character_map).rewrite(texts)
     if vocabulary.squeeze_spaces:
-        return pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), " " + SPACE)
-    return texts
+        texts = mapped = pc.utf8_rtrim(pc.utf8_ltrim(mapped, " "), " " + SPACE)
+    if vocabulary.dummy_prefix:
+        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(mapped, 0, 0, " "))
+    return mapped
 
 
 def stretches(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Every word with the spaces before it, and where each text's begin and end among them."""
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
-    is_cut, bounds = np.zeros(len(data) + 1, bool), bounds - bounds[0]
+    data, bounds = raw_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
     if not vocabulary.spans_words:
         is_cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32) & (data[:-1] != SPACE.encode()[-1])
     is_cut[bounds] = True

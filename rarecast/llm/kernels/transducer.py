@@ -1,8 +1,9 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers.
 
-The normaliser rewrites spaces. The lexicon is a trie that reads characters, and writes a piece's
-id, or a character's bytes, on each arc back to its root. For a BPE model, an acceptor of the
-pieces that may adjoin follows. Weights are negated scores in the tropical semiring (min, +).
+After the model's character map, the normaliser rewrites spaces. The lexicon is a trie that reads
+characters, and writes a piece's id, or a character's bytes, on each arc back to its root. For a
+BPE model, an acceptor of the pieces that may adjoin follows. Weights are negated scores in the
+tropical semiring (min, +).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from rarecast.llm.kernels.vocabulary import BYTE, CONTROL, SPACE, UNKNOWN, Vocab
 STRETCHES_AT_ONCE = 20_000
 UNKNOWN_TEXT = " ⁇ "
 # The normaliser's states. A space leads to the last of them, and any other character to IN_TEXT.
-START, IN_TEXT, AFTER_SPACE = range(3)
+IN_TEXT, AFTER_SPACE = range(2)
 
 
 class Normaliser:
@@ -30,16 +31,15 @@ class Normaliser:
 
     def __init__(self, vocabulary: Vocabulary):
         # By state, for another character and for a space.
-        self.marks = np.array([[0, 1], [0, 1], [0, not vocabulary.squeeze_spaces]])
-        self.marks[START] += vocabulary.dummy_prefix
+        self.marks = np.array([[0, 1], [0, not vocabulary.squeeze_spaces]])
 
-    def transduce(self, stretches: pa.Array, initial: int) -> tuple[np.ndarray, np.ndarray]:
+    def transduce(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The output's code points, and the stretches' bounds in it."""
         text, bounds = lattices.laid_out(stretches)
         codes = lattices.code_points(text)
         is_space = codes == ord(" ")
         states = np.where(np.roll(is_space, 1), AFTER_SPACE, IN_TEXT)
-        states[bounds[:-1]] = initial
+        states[bounds[:-1]] = IN_TEXT
         written = np.append(0, (self.marks.take(2 * states + is_space) + ~is_space).cumsum())
         output = np.full(written[-1], ord(SPACE))
         output[written[1:][~is_space] - 1] = codes[~is_space]
@@ -74,21 +74,18 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """All paths meet in one state between stretches, so their shortest paths concatenate."""
-        trimmed = lattices.trimmed(self.vocabulary, texts)
-        stretches, bounds = lattices.stretches(self.vocabulary, trimmed)
-        coded, firsts = stretches.dictionary_encode(), np.unique(bounds)[:-1]
-        which = coded.indices.to_numpy().copy()
-        which[firsts] = len(coded.dictionary) + np.arange(len(firsts))
+        prepared = lattices.prepared(self.vocabulary, texts)
+        stretches, bounds = lattices.stretches(self.vocabulary, prepared)
+        coded = stretches.dictionary_encode()
         paths = [
-            self._transduce(own[start : start + STRETCHES_AT_ONCE], initial)
-            for own, initial in ((coded.dictionary, IN_TEXT), (stretches.take(firsts), START))
-            for start in range(0, len(own), STRETCHES_AT_ONCE)
+            self._transduce(coded.dictionary[start : start + STRETCHES_AT_ONCE])
+            for start in range(0, len(coded.dictionary), STRETCHES_AT_ONCE)
         ]
-        ids = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(which)
+        ids = pa.chunked_array(paths, pa.list_(pa.int32())).combine_chunks().take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values, mask=texts.is_null())
 
-    def _transduce(self, stretches: pa.Array, initial: int) -> pa.Array:
-        codes, bounds = self.normaliser.transduce(stretches, initial)
+    def _transduce(self, stretches: pa.Array) -> pa.Array:
+        codes, bounds = self.normaliser.transduce(stretches)
         ends, labels = self._shortest_paths(codes, self.rules.depths(codes, bounds))
         bounds, unknown = ends.searchsorted(bounds), labels >= self.rules.first_fallback
         sizes = np.ones(len(labels), np.int32)

@@ -30,12 +30,9 @@ class PieceCounter:
         self.lengths = np.array([*map(len, vocabulary.pieces), 1])
 
     def count(self, texts: pa.Array) -> pa.Array:
-        texts = lattices.trimmed(self.vocabulary, texts)
+        texts = lattices.prepared(self.vocabulary, texts)
         if self.vocabulary.squeeze_spaces:
             texts = pc.replace_substring_regex(texts, "  +", " ")
-        if self.vocabulary.dummy_prefix:
-            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         stretches, bounds = lattices.stretches(self.vocabulary, texts)
         coded = stretches.dictionary_encode()
         counts = np.zeros(len(coded.dictionary), np.int64)

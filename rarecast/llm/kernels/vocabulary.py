@@ -27,15 +27,17 @@ class Vocabulary:
     squeeze_spaces: bool
     # Whether some piece reaches from a word into the space after it.
     spans_words: bool
+    # The compiled rules that replace characters first; empty if the model has none.
+    character_map: bytes
 
     @classmethod
     def parse(cls, model: bytes) -> Vocabulary:
         """Read a unigram or BPE model. One whose rules are not all known here is an error."""
         parts = list(_fields(model))
         entries = [dict(_fields(value)) for number, value in parts if number == 1]
-        trainer, normaliser = (
+        trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in parts if number == wanted)))
-            for wanted in (2, 3)
+            for wanted in (2, 3, 5)
         )
         pieces = [entry[1].decode() for entry in entries]
         kinds = [entry.get(3, NORMAL) for entry in entries]
@@ -43,7 +45,7 @@ class Vocabulary:
             "a type other than unigram or BPE": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
             "no ordinary pieces": NORMAL not in kinds,
             "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
-            "a character map": bool(normaliser.get(2)),
+            "rules that rewrite decoded text": bool(denormaliser.get(2)),
             "unescaped spaces": not normaliser.get(5, True),
             "spaces as suffixes": bool(trainer.get(24)),
         }
@@ -63,6 +65,7 @@ class Vocabulary:
             dummy_prefix=bool(normaliser.get(3, True)),
             squeeze_spaces=bool(normaliser.get(4, True)),
             spans_words=any(SPACE in piece.lstrip(SPACE) for piece in scores),
+            character_map=normaliser.get(2, b""),
         )
 
     def ordinary_pieces(self) -> list[tuple[int, str]]:

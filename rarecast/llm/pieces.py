@@ -30,10 +30,11 @@ def decode(
 ) -> DataFrame:
     """Add ``text``: what the ids spell.
 
-    With byte fallback and no squeezing of spaces this undoes :func:`encode`, except that the
-    tokenizer's own space mark, U+2581, comes back as a space. A null list gives null and an empty
-    list the empty text. Null ids and ids outside the vocabulary read as the unknown piece, and
-    stray bytes as U+FFFD. Rows and other columns are treated as in :func:`encode`.
+    With byte fallback this undoes :func:`encode`, except that mapped characters and squeezed
+    spaces stay so, and that the tokenizer's own space mark, U+2581, comes back as a space. A null
+    list gives null and an empty list the empty text. Null ids and ids outside the vocabulary read
+    as the unknown piece, and stray bytes as U+FFFD. Rows and other columns are treated as in
+    :func:`encode`.
     """
     return apply_model(docs, text, "string", decode_batches, vocabulary, quoted(ids))
 

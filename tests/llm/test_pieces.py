@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from rarecast.functions.frames import local_table
 from rarecast.llm import queries
+from rarecast.llm.kernels.character_map import CharacterMap
 from rarecast.llm.kernels.transducer import Encoder, decode_batches
 from rarecast.llm.kernels.viterbi import PieceCounter
 from rarecast.llm.kernels.vocabulary import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, Vocabulary
@@ -43,6 +44,12 @@ def model_file(kind, byte_fallback=True, prefix=True, squeeze=False, extra=()):
     return b"".join(entries) + trainer + message(3, bytes([0x18, prefix, 0x20, squeeze]))
 
 
+def mapping_model_file(rules, kind, **options):
+    """A model with one of the library's character maps. Messages laid end to end are merged."""
+    character_map = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    return character_map + model_file(kind, **options)
+
+
 @pytest.fixture(scope="module")
 def real_model():
     if "TOKENIZER_DIR" not in os.environ:
@@ -87,6 +94,37 @@ def test_tied_scores_go_as_in_the_library(kind, options):
     assert next(decode_batches(vocabulary, [pa.array(lists)])).to_pylist() == library.decode(lists)
 
 
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_rewrites_every_character_as_the_library_does(rules):
+    characters = [chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(characters[start : start + 7]) for start in range(0, len(characters), 7)]
+    # Sequences that compose, but not across two texts.
+    texts += ["e\u0301", "e", "\u0301", "", "\u1100\u1161\u11a8\u1100\u1161", "ｶﾞｶ"]
+    model = mapping_model_file(rules, UNIGRAM, prefix=False)
+    # One more normaliser setting leaves spaces unescaped, so that only the map acts.
+    library = SentencePieceNormalizer(model_proto=model + bytes([0x1A, 2, 0x28, False]))
+    character_map = CharacterMap(Vocabulary.parse(model).character_map)
+    rewritten = character_map.rewrite(pa.array(texts, pa.large_string()))
+    assert rewritten.to_pylist() == library.normalize(texts) != texts
+
+
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+@pytest.mark.parametrize("options", [{}, {"squeeze": True}, {"prefix": False}], ids=str)
+def test_mapped_texts_go_as_in_the_library(kind, options):
+    # Characters that are folded, composed, spelled out, deleted, or turned into spaces.
+    texts = st.text("abcAｂe\u0301ﬁ¨\x01\x00 \n\u3000▁", max_size=12)
+    assert_like_the_library(mapping_model_file("nmt_nfkc_cf", kind, **options), texts)
+
+
+def test_a_character_map_reaches_the_executors(spark):
+    texts, model = [*ODD_TEXTS, "\x01", "ａｂ\n" * 50_000], mapping_model_file("nmt_nfkc", UNIGRAM)
+    vocabulary, library = Vocabulary.parse(model), SentencePieceProcessor(model_proto=model)
+    result = encode_and_verify(count_tokens(documents(spark, texts), vocabulary), vocabulary)
+    for row, text in zip(sorted(result.collect()), texts, strict=True):
+        assert row.piece_ids == (None if text is None else library.encode(text))
+        assert row.n_tokens == len(row.piece_ids or [])
+
+
 def test_any_text_goes_as_in_the_library(real_model):
     assert_like_the_library(real_model, st.text() | st.text(" ▁\ttheinga=.0", max_size=60))
 
