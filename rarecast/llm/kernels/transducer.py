@@ -139,24 +139,40 @@ class Encoder:
         return np.flatnonzero(on_path), last[:-1][on_path]
 
 
-def encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    return map(Encoder(vocabulary).encode, batches)
+class Decoder:
+    """The inverted cascade, which has one path per input: ids to bytes, and bytes to text."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.unknown = vocabulary, vocabulary.kinds.index(UNKNOWN)
+        self.surfaces = pa.array(map(_surface, vocabulary.pieces, vocabulary.kinds), pa.binary())
 
-def decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Run the inverted cascade, which has one path per input: ids to bytes, and bytes to text."""
-    surfaces = pa.array(map(_surface, vocabulary.pieces, vocabulary.kinds), pa.binary())
-    unknown = vocabulary.kinds.index(UNKNOWN)
-    for lists in batches:
+    def decode(self, lists: pa.Array) -> pa.Array:
         offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
         ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces.take(ids)), b"")
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown)
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.surfaces.take(ids)), b"")
         texts = [
-            _as_text(raw[_added_spaces(vocabulary, ids[start:end]) :])
+            _as_text(raw[_added_spaces(self.vocabulary, ids[start:end]) :])
             for raw, start, end in zip(joined.to_pylist(), offsets, offsets[1:])
         ]
-        yield pc.if_else(lists.is_null(), None, pa.array(texts, pa.string()))
+        return pc.if_else(lists.is_null(), None, pa.array(texts, pa.string()))
+
+
+def encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return map(Encoder(vocabulary).encode, batches)
+
+
+def decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return map(Decoder(vocabulary).decode, batches)
+
+
+def round_trip_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Per text, its ids and whether they decode to it."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+    for texts in batches:
+        ids = encoder.encode(texts)
+        restored = pc.equal(decoder.decode(ids), texts).fill_null(texts.is_null())
+        yield pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
 
 
 def _surface(piece: str, kind: int) -> bytes:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.frames import quoted
-from rarecast.llm.kernels.transducer import decode_batches, encode_batches
+from rarecast.llm.frames import spare_names
+from rarecast.llm.kernels.transducer import decode_batches, encode_batches, round_trip_batches
 from rarecast.llm.kernels.vocabulary import Vocabulary
 from rarecast.llm.piece_models import apply_model
 
@@ -40,11 +41,14 @@ def decode(
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add piece_ids, n_pieces and round_trip: whether the ids decode to the text, null to null."""
-    decoded = decode(encode(docs, vocabulary, text), vocabulary, text="round_trip")
-    return decoded.withColumns(
-        {
-            "round_trip": F.col("round_trip").eqNullSafe(quoted(text)),
-            "n_pieces": F.array_size("piece_ids").cast("long"),
-        }
-    )
+    """Add piece_ids, n_pieces and round_trip: whether the ids decode to the text, null to null.
+
+    Rows and other columns are treated as in :func:`encode`. Both directions share one Python
+    worker, where :func:`decode` after :func:`encode` would keep two in every task.
+    """
+    (both,) = spare_names(docs, "_encoded")
+    source, kind = quoted(text).cast("string"), "ids array<int>, restored boolean"
+    encoded = apply_model(docs, both, kind, round_trip_batches, vocabulary, source)
+    ids, restored = F.col(both)["ids"], F.col(both)["restored"]
+    added = {"piece_ids": ids, "round_trip": restored, "n_pieces": F.array_size(ids).cast("long")}
+    return encoded.withColumns(added).drop(both)

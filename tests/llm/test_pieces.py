@@ -19,7 +19,7 @@ from rarecast.llm.kernels.transducer import Encoder, decode_batches
 from rarecast.llm.kernels.viterbi import PieceCounter
 from rarecast.llm.kernels.vocabulary import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, Vocabulary
 from rarecast.llm.piece_models import DEFAULT_MODEL, load_vocabulary
-from rarecast.llm.pieces import decode, encode_and_verify
+from rarecast.llm.pieces import decode, encode, encode_and_verify
 from rarecast.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan, prose
 from tests.support import read_pandas
@@ -143,6 +143,15 @@ def test_odd_long_and_repeated_texts(spark, real_model):
     assert encode_and_verify(count_tokens(docs.limit(0), vocabulary), vocabulary).isEmpty()
 
 
+def test_a_round_trip_takes_one_worker_and_equals_its_two_steps(spark):
+    vocabulary = Vocabulary.parse(model_file(BPE, squeeze=True))
+    docs = documents(spark, ODD_TEXTS).withColumn("_encoded", F.lit(1))
+    both, apart = encode_and_verify(docs, vocabulary), decode(encode(docs, vocabulary), vocabulary)
+    assert plan(both).count("piece_model(") == 1
+    for row, steps in zip(sorted(both.collect()), sorted(apart.collect()), strict=True):
+        assert row[:6] == steps[:6] and row.round_trip == (steps.decoded == row.text)
+
+
 def test_ids_that_no_text_gives_still_decode(spark):
     vocabulary = Vocabulary.parse(model_file(BPE))
     stray_byte, word = (vocabulary.pieces.index(piece) for piece in ("<0xFF>", "▁ab"))
