revalidate_saved_models: shuffle leaner rows of score counts

Symptom: Revalidating 3M patients (34 MB) shuffled 193 MB, nearly six times the input.
Evidence: Counting equal scores moved 96 MB and ranking them 97 MB; every row carried the family's name, and the ranking window sent each score twice, once negated as its sort key.
Fix: Families travel as numbers, and the counts are gathered by slice, in score order, before the window adds its sort key; equal scores are still combined before any shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 776 s, shuffle 1.36 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 51 -> 41 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 5018 -> 3432 s, shuffle 5.69 -> 4.93 GB, spill 2.95 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 120 -> 78 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 944 -> 669 s, shuffle 1.36 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 638 -> 570 MB.

@@ -101,6 +101,19 @@ def slice_by_sorting(rows: DataFrame, keys: Sequence[str], position: Column) ->
     return Sliced(fixed, keys, position, True)
 
 
+def gather_slices(sliced: Sliced) -> Sliced:
+    """Bring each slice into one partition, so that a window over it moves nothing.
+
+    This shuffles less than the window would, which sends ``position`` as a further column. The
+    rows also leave in order, so they compress better and the window has little left to sort.
+    """
+    parts = [*sliced.keys, SLICE] if sliced.has_hot_groups else sliced.keys
+    # Given no count, Spark merges partitions by their bytes, and leaner rows make fuller tasks.
+    count = int(sliced.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = sliced.rows.sortWithinPartitions(sliced.position)
+    return sliced.with_rows(in_order.repartition(count, *parts))
+
+
 def running_sums(
     sliced: Sliced, amounts: Mapping[str, Column], look_ahead: bool = False
 ) -> DataFrame:
