@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.operators import exports
@@ -29,12 +32,14 @@ def stream_ingest_exports(
     records, quarantine = f"{folder}/loaded_records", f"{folder}/quarantined_lines"
 
     def load(text: DataFrame, batch_id: int) -> None:
-        checked = exports.check_lines(number_lines(text), settings).persist()
-        try:
+        with ExitStack() as cleanup:
+            # Counting lines, finding headers and parsing would each read all the files again.
+            text.persist(StorageLevel.DISK_ONLY)
+            cleanup.callback(text.unpersist)
+            checked = exports.check_lines(number_lines(text), settings).persist()
+            cleanup.callback(checked.unpersist)
             append_batch(exports.valid_records(checked), batch_id, records)
             append_batch(exports.rejected_lines(checked), batch_id, quarantine)
-        finally:
-            checked.unpersist()
 
     reader = file_stream(spark, settings.stream_files_per_batch)
     arriving = with_origin(reader.text(f"{data_dir}/{settings.export_folder}"))
